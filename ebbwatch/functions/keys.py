@@ -1,0 +1,10 @@
+"""Join conditions."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+
+def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Equality on `keys` under which null matches null, since a null segment is a group too."""
+    return [left[key].eqNullSafe(right[key]) for key in keys]
