@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 
 class Calendar(Protocol):
-    """An ascending series of reporting moments."""
+    """An ascending series of reporting moments, none of them after the day `end`."""
+
+    end: date
 
     def __len__(self) -> int:
         """The number of periods."""
@@ -88,6 +90,10 @@ class RunTimes:
         if not self.times or list(self.times) != sorted(set(self.times)):
             raise ValueError("run times must be ascending, distinct and at least one")
 
+    @property
+    def end(self) -> date:
+        return self.times[-1].date()
+
     def __len__(self) -> int:
         return len(self.times)
 

@@ -1,5 +1,7 @@
 """Keeping stored order, customer and activity tables in step with their change feeds."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from ebbwatch.operators.changes import (
     corrected_totals,
     latest_changes,
 )
+from ebbwatch.operators.segment_history import segment_history
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.schemas import CUSTOMER_CHANGES
 from ebbwatch.sources.scratch import Scratch
@@ -29,13 +32,14 @@ class MergedTable:
         self.feed = feed
         self.table = KeyedTable(spark, path, [feed.key])
 
-    def create_if_absent(self, rows: DataFrame) -> None:
+    def start_from(self, rows: DataFrame) -> Self:
         """Store the rows that the feed starts from, unless the table is there already."""
         if self.table.version is None:
             unset = {
                 name: F.lit(None).cast(CUSTOMER_CHANGES[name]) for name in (*self.feed.sequence, "op")
             }
             self.table.replace(rows.withColumns({"origin": F.lit("unchanged"), **unset}))
+        return self
 
     def merge(self, changes: DataFrame) -> None:
         """Apply each key's latest change. Columns that the feed does not carry keep their values."""
@@ -65,10 +69,11 @@ class ActivityTable:
         schema = f"{ORDER_TOTALS_SCHEMA}, refreshed boolean"
         self.table = KeyedTable(spark, path, ["o_custkey"], schema)
 
-    def create_if_absent(self, orders: DataFrame) -> None:
+    def start_from(self, orders: DataFrame) -> Self:
         """Store the totals of the uncorrected orders, unless the table is there already."""
         if self.table.version is None:
             self.table.replace(order_totals(orders).withColumn("refreshed", F.lit(False)))
+        return self
 
     def refresh(self, orders: DataFrame, changes: DataFrame) -> None:
         """Recompute the customers that `changes` affect, and delete those left without orders.
@@ -83,3 +88,10 @@ class ActivityTable:
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+def store_segment_history(customers: DataFrame, changes: DataFrame, path: str) -> DataFrame:
+    """Rebuild the stored `segment_history` from all edits so far, and return the stored table."""
+    table = KeyedTable(customers.sparkSession, path, ["c_custkey"])
+    table.replace(segment_history(customers, changes))
+    return table.read()

@@ -21,16 +21,20 @@ ORDER_TOTALS_SCHEMA = (
 )
 
 
+def attributed_orders(orders: DataFrame, through: date | None = None) -> DataFrame:
+    """The orders that name a customer and, given `through`, are dated on or before that day."""
+    orders = orders.where(F.col("o_custkey").isNotNull())
+    return orders if through is None else orders.where(F.col("o_orderdate") <= F.lit(through))
+
+
 def order_totals(orders: DataFrame, through: date | None = None) -> DataFrame:
     """Order count, revenue, and last and first order date per o_custkey, of a table or a stream.
 
     Every row counts, whatever its status and even if repeated. With `through`, only rows dated on
     or before that day do.
     """
-    if through is not None:
-        orders = orders.where(F.col("o_orderdate") <= F.lit(through))
     return (
-        orders.where(F.col("o_custkey").isNotNull())
+        attributed_orders(orders, through)
         .groupBy("o_custkey")
         .agg(
             F.count("*").alias("total_orders"),
@@ -55,7 +59,7 @@ def totals_by_view(orders: DataFrame, views: Mapping[str, Column]) -> DataFrame:
             F.max(day).alias(f"{name}_last"),
             F.min(day).alias(f"{name}_first"),
         ]
-    return orders.where(F.col("o_custkey").isNotNull()).groupBy("o_custkey").agg(*totals)
+    return attributed_orders(orders).groupBy("o_custkey").agg(*totals)
 
 
 def join_customers(customers: DataFrame, totals: DataFrame, how: str = "inner") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.calendars import Calendar, days_since
 from ebbwatch.functions.numeric import money_sum, or_zero
 from ebbwatch.functions.rules import churn_date, risk_tier
-from ebbwatch.operators.activity import join_customers
+from ebbwatch.operators.activity import attributed_orders, join_customers
 from ebbwatch.policy import STANDARD, ChurnPolicy
 
 
@@ -27,7 +27,7 @@ def standings(orders: DataFrame, calendar: Calendar, counts_from: Column | None
     """
     moment = F.col("o_orderdate") if counts_from is None else counts_from
     added = (
-        orders.where(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull())
+        attributed_orders(orders, through=calendar.end)
         .withColumn("moment", moment)
         .groupBy("o_custkey", calendar.period_of(F.col("moment")).alias("start"))
         .agg(
@@ -145,7 +145,7 @@ def order_rhythm(orders: DataFrame, through: date) -> DataFrame:
     """
     dates = F.col("dates")
     return (
-        orders.where(F.col("o_custkey").isNotNull() & (F.col("o_orderdate") <= F.lit(through)))
+        attributed_orders(orders, through)
         .groupBy("o_custkey")
         .agg(
             F.sort_array(F.collect_set("o_orderdate")).alias("dates"),

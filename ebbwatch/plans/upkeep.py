@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.jobs.intake import load_order_export, store_cleaned_orders
-from ebbwatch.jobs.merges import ActivityTable, MergedTable
+from ebbwatch.jobs.merges import ActivityTable, MergedTable, store_segment_history
 from ebbwatch.operators import quality, segment_history
 from ebbwatch.operators.activity import orders_with_customers
 from ebbwatch.operators.changes import CUSTOMER_FEED, ORDER_FEED
 from ebbwatch.plans.year_end import read_churned, read_tables
 from ebbwatch.sources.configured import Source, Sources
-from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.order_files import is_header
 from ebbwatch.sources.schemas import ORDER_CORE
 from ebbwatch.sources.scratch import fresh_folder
@@ -66,7 +65,7 @@ def order_change_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The stored order table after merging in the feed of corrections and cancellations."""
     warehouse = Warehouse(spark, folder)
     table = MergedTable(spark, fresh_folder(spark, "merged-orders"), ORDER_FEED)
-    table.create_if_absent(warehouse.orders().select(*ORDER_CORE))
+    table.start_from(warehouse.orders().select(*ORDER_CORE))
     table.merge(warehouse.table("order_changes"))
     return table.read()
 
@@ -76,7 +75,7 @@ def customer_change_merge(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     table = MergedTable(spark, fresh_folder(spark, "merged-customers"), CUSTOMER_FEED)
     columns = (CUSTOMER_FEED.key, *CUSTOMER_FEED.values, "c_acctbal")
-    table.create_if_absent(warehouse.table("dw_customers").select(*columns))
+    table.start_from(warehouse.table("dw_customers").select(*columns))
     table.merge(warehouse.table("customer_changes"))
     return table.read()
 
@@ -85,7 +84,7 @@ def activity_correction_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The stored per-customer activity after refreshing just those that corrections affect."""
     warehouse = Warehouse(spark, folder)
     table = ActivityTable(spark, fresh_folder(spark, "activity"))
-    table.create_if_absent(warehouse.orders())
+    table.start_from(warehouse.orders())
     table.refresh(warehouse.orders(), warehouse.table("order_changes"))
     return table.read()
 
@@ -93,10 +92,8 @@ def activity_correction_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def customer_segment_history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored history of each customer's segment, one row per unbroken period."""
     warehouse = Warehouse(spark, folder)
-    table = KeyedTable(spark, fresh_folder(spark, "segment-history"), ["c_custkey"])
-    changes = warehouse.table("customer_changes")
-    table.replace(segment_history.segment_history(warehouse.customers(), changes))
-    return table.read()
+    changes, path = warehouse.table("customer_changes"), fresh_folder(spark, "segment-history")
+    return store_segment_history(warehouse.customers(), changes, path)
 
 
 def segment_at_last_order(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,16 +53,9 @@ class Sources:
     by_table: Mapping[str, Source]
 
     @classmethod
-    def in_folder(
-        cls, folder: str, format: str = "parquet", options: Mapping[str, str] | None = None
-    ) -> "Sources":
+    def in_folder(cls, folder: str, format: str = "parquet") -> "Sources":
         """Every table at `<folder>/<name>.<format>`."""
-        return cls(
-            {
-                name: Source(f"{folder}/{name}.{format}", format=format, options=options or {})
-                for name in TABLES
-            }
-        )
+        return cls({name: Source(f"{folder}/{name}.{format}", format=format) for name in TABLES})
 
     @classmethod
     def from_toml(cls, path: str) -> "Sources":

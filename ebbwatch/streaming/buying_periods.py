@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.numeric import money_sum
 from ebbwatch.functions.rules import churn_date, is_churned
+from ebbwatch.operators.activity import attributed_orders
 from ebbwatch.operators.risk import summed
 from ebbwatch.policy import STANDARD, ChurnPolicy
 from ebbwatch.sources.keyed_table import KeyedTable
@@ -31,8 +32,9 @@ class BuyingPeriodStream(StreamJob):
         self.periods = KeyedTable(spark, f"{folder}/periods", ["o_custkey"], _PERIODS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        in_scope = F.col("o_custkey").isNotNull() & (F.col("o_orderdate") <= F.lit(self.policy.as_of))
-        return stream.where(in_scope).select("o_custkey", "o_orderdate", "o_totalprice")
+        return attributed_orders(stream, through=self.policy.as_of).select(
+            "o_custkey", "o_orderdate", "o_totalprice"
+        )
 
     def apply(self, batch: DataFrame, version: int) -> None:
         days = batch.groupBy("o_custkey", F.col("o_orderdate").alias("period_start")).agg(
