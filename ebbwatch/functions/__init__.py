@@ -1 +1 @@
-"""Column expressions: exact arithmetic, calendars, churn rules and text."""
+"""Building blocks: exact arithmetic, calendars, churn rules, text and joins."""

@@ -4,31 +4,38 @@ A calendar numbers its moments from 0. Working with these period numbers lets on
 orders serve every Monday, quarter end or report run at once.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from typing import Protocol
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-class Calendar(Protocol):
+class Calendar(ABC):
     """An ascending series of reporting moments, none of them after the day `end`."""
 
     end: date
 
+    @abstractmethod
     def __len__(self) -> int:
         """The number of periods."""
 
+    @abstractmethod
     def period_of(self, moment: Column) -> Column:
-        """The first period at or after `moment`: 0 before the start, len() or more past the end."""
+        """The first period at or after `moment`; len() or more if there is none."""
 
+    @abstractmethod
     def date_of(self, period: Column) -> Column:
         """The date on which a period is reported."""
 
+    def periods_within(self, days: int) -> int:
+        """How many consecutive periods are sure to fit into `days` days; at least 1."""
+        return 1
+
 
 @dataclass(frozen=True)
-class Mondays:
+class Mondays(Calendar):
     """Every Monday from `start` through `end`."""
 
     start: date
@@ -59,9 +66,12 @@ class Mondays:
     def date_of(self, period: Column) -> Column:
         return F.date_add(F.lit(self.first), period * 7)
 
+    def periods_within(self, days: int) -> int:
+        return max(days // 7, 1)
+
 
 @dataclass(frozen=True)
-class QuarterEnds:
+class QuarterEnds(Calendar):
     """The last day of every calendar quarter, from the start of year 1 through `end`."""
 
     end: date
@@ -81,7 +91,7 @@ class QuarterEnds:
 
 
 @dataclass(frozen=True)
-class RunTimes:
+class RunTimes(Calendar):
     """A short, ascending list of local times, such as a batch of requested report runs."""
 
     times: tuple[datetime, ...]

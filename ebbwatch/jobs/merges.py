@@ -30,7 +30,7 @@ class MergedTable:
 
     def __init__(self, spark: SparkSession, path: str, feed: Feed) -> None:
         self.feed = feed
-        self.table = KeyedTable(spark, path, [feed.key])
+        self.table = KeyedTable(spark, path, [feed.key], hot_keys=True)
 
     def start_from(self, rows: DataFrame) -> Self:
         """Store the rows that the feed starts from, unless the table is there already."""
@@ -46,9 +46,15 @@ class MergedTable:
         key, sequence = self.feed.key, self.feed.sequence
         with Scratch(self.table.spark) as scratch:
             winners = scratch.materialize(latest_changes(changes, self.feed))
-            stored = self.table.read(matching=winners.select(key))
+            stored = self.table.read()
             kept = [name for name in stored.columns if name not in (*winners.columns, "origin")]
-            held = stored.groupBy(key).agg(F.max(F.struct(*sequence, "origin", *kept)).alias("held"))
+            # Copies of a key are folded before any shuffle. A small feed is broadcast instead, and
+            # Catalyst then applies the semi-join first.
+            held = (
+                stored.groupBy(key)
+                .agg(F.max(F.struct(*sequence, "origin", *kept)).alias("held"))
+                .join(winners.select(key), key, "left_semi")
+            )
 
             old = F.col("held")
             is_newer = F.struct(*sequence) > F.struct(*(old[name].alias(name) for name in sequence))

@@ -5,6 +5,7 @@ outcomes were known by that date. Later orders only ever reach the outcome colum
 rows, which serve to test the model.
 """
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -26,34 +27,37 @@ class Examples(NamedTuple):
 
 
 def buyer_examples(
-    customers: DataFrame, orders: DataFrame, scored_on: date, horizon_days: int, population: Column
+    customers: DataFrame,
+    orders: DataFrame,
+    scored_on: date,
+    horizon_days: int,
+    population: Column,
+    revenue_views: Mapping[str, Column] | None = None,
 ) -> Examples:
-    """The history and the next horizon of each buyer in `population`, from one pass over the orders.
+    """The history and next_orders of each buyer in `population`, from one pass over the orders.
 
-    `customers` must have c_acctbal, which is taken as it is on file now.
+    `customers` must have c_acctbal, which is taken as it is on file now. Each of `revenue_views`
+    adds the revenue of a selection of orders, for showing beside a prediction.
     """
     day, horizon = F.col("o_orderdate"), timedelta(days=horizon_days)
-    views, moments = {}, []
+    views, moments = dict(revenue_views or {}), []
+    shown = [or_zero(f"{view}_revenue").alias(f"{view}_revenue") for view in views]
     for use, cutoff in (("training", scored_on - horizon), ("scoring", scored_on)):
-        past, prior, following = f"{use}_past", f"{use}_prior", f"{use}_next"
-        views[past] = day <= F.lit(cutoff)
-        views[prior] = views[past] & (day > F.lit(cutoff - horizon))
-        views[following] = ~views[past] & (day <= F.lit(cutoff + horizon))
+        views[use] = day <= F.lit(cutoff)
+        views[f"after_{use}"] = (day > F.lit(cutoff)) & (day <= F.lit(cutoff + horizon))
         moments.append(
             F.struct(
                 F.lit(use).alias("use"),
-                days_since(f"{past}_last", cutoff).alias("days_since_last_order"),
-                days_since(f"{past}_first", cutoff).alias("tenure_days"),
-                F.col(f"{past}_orders").alias("total_orders"),
-                F.col(f"{past}_revenue").alias("total_revenue"),
-                or_zero(f"{prior}_revenue").alias("prior_revenue"),
-                F.col(f"{following}_orders").alias("next_orders"),
-                or_zero(f"{following}_revenue").alias("next_revenue"),
+                days_since(f"{use}_last", cutoff).alias("days_since_last_order"),
+                days_since(f"{use}_first", cutoff).alias("tenure_days"),
+                F.col(f"{use}_orders").alias("total_orders"),
+                F.col(f"{use}_revenue").alias("total_revenue"),
+                F.col(f"after_{use}_orders").alias("next_orders"),
             )
         )
     rows = materialize(
         join_customers(customers, totals_by_view(orders, views))
-        .select("c_custkey", "c_acctbal", F.inline(F.array(*moments)))
+        .select("c_custkey", "c_acctbal", *shown, F.inline(F.array(*moments)))
         .where((F.col("total_orders") > 0) & population)
     )
     return Examples(*(rows.where(F.col("use") == use) for use in Examples._fields))

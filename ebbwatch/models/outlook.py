@@ -63,12 +63,14 @@ def revenue_forecast(
     The expected orders start from the buyer's own pace, which keeps very large accounts in
     proportion; the model learns how far that pace holds up.
     """
-    examples = buyer_examples(customers, orders, scored_on, horizon_days, F.lit(True))
+    ahead = F.datediff("o_orderdate", F.lit(scored_on))
+    beside = {"prior": ahead.between(1 - horizon_days, 0), "actual": ahead.between(1, horizon_days)}
+    examples = buyer_examples(customers, orders, scored_on, horizon_days, F.lit(True), beside)
     own_pace = F.col("total_orders") * horizon_days / (F.col("tenure_days") + SMOOTHING_DAYS)
     expected = learn_count(examples.training, buyer_features(), F.col("next_orders"), own_pace)
     return examples.scoring.select(
         "c_custkey",
         "prior_revenue",
         (expected * mean_order_value()).alias("forecast_revenue"),
-        F.col("next_revenue").alias("actual_revenue"),
+        "actual_revenue",
     )

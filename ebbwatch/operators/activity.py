@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.calendars import days_since
+from ebbwatch.functions.joins import spread_join
 from ebbwatch.functions.numeric import money_sum, or_zero
 from ebbwatch.functions.rules import is_churned, is_lapsed
 from ebbwatch.policy import STANDARD, ChurnPolicy
@@ -142,11 +143,8 @@ def inactivity_overlap(activity: DataFrame, policy: ChurnPolicy = STANDARD) -> D
 
 
 def orders_with_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Every order with its customer's columns and whether that customer is known.
-
-    Nothing can be aggregated first here, so adaptive execution splits the busiest customers.
-    """
-    joined = orders.join(customers, F.col("o_custkey") == F.col("c_custkey"), "left")
+    """Every order with its customer's columns and whether that customer is known."""
+    buyers = customers.withColumn("o_custkey", F.col("c_custkey"))
     details = [column for column in customers.columns if column != "c_custkey"]
     found = F.col("c_custkey").isNotNull().alias("customer_found")
-    return joined.select(*orders.columns, found, *details)
+    return spread_join(orders, buyers, ["o_custkey"], "left").select(*orders.columns, found, *details)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.joins import spread_join
 from ebbwatch.operators.activity import order_totals
 
 DELETE = "D"
@@ -31,23 +32,25 @@ def latest_changes(changes: DataFrame, feed: Feed) -> DataFrame:
     return changes.groupBy(feed.key).agg(latest.alias("change")).select(feed.key, "change.*")
 
 
-def affected_customers(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """The o_custkey of everyone who owns a changed order or is given one by a change."""
-    owners = orders.join(changes, "o_orderkey", "left_semi").select("o_custkey")
-    receivers = changes.where(F.col("op") != DELETE).select("o_custkey")
-    return owners.union(receivers).where(F.col("o_custkey").isNotNull()).distinct()
+def affected_customers(orders: DataFrame, winners: DataFrame) -> DataFrame:
+    """The o_custkey of everyone who owns a changed order or is given one by a winning change."""
+    changed = spread_join(orders, winners.select("o_orderkey"), ["o_orderkey"], "left_semi")
+    owners = changed.select("o_custkey").union(_surviving(winners).select("o_custkey"))
+    return owners.dropna().distinct()
 
 
 def corrected_totals(orders: DataFrame, winners: DataFrame, customer_keys: DataFrame) -> DataFrame:
     """The `order_totals` of the given customers once the winning changes are applied.
 
-    They are added up afresh from these customers' orders, because a cancelled latest order cannot
-    be subtracted from a stored maximum.
+    They are added up afresh, because a cancelled latest order cannot be subtracted from a stored
+    maximum. If the customers are few enough to broadcast, Catalyst moves their filter below the
+    aggregate, and the orders of all others are dropped where they are read.
     """
-    columns = [ORDER_FEED.key, *ORDER_FEED.values]
+    changed = _surviving(winners)
+    untouched = spread_join(orders, winners.select("o_orderkey"), ["o_orderkey"], "left_anti")
+    totals = order_totals(untouched.select(*changed.columns).union(changed))
+    return totals.join(customer_keys, "o_custkey", "left_semi")
 
-    def theirs(rows: DataFrame) -> DataFrame:
-        return rows.join(customer_keys, "o_custkey", "left_semi").select(*columns)
 
-    untouched = theirs(orders).join(winners, "o_orderkey", "left_anti")
-    return order_totals(untouched.unionByName(theirs(winners.where(F.col("op") != DELETE))))
+def _surviving(winners: DataFrame) -> DataFrame:
+    return winners.where(F.col("op") != DELETE).select(*ORDER_FEED.values)

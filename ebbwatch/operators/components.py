@@ -8,14 +8,15 @@ passes, and all passes together cost little more than the first.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.joins import spread_join
 from ebbwatch.sources.scratch import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `node` of the edges (`a`, `b`) with a `component`, which is one of its nodes.
 
-    No neighbourhood is ever gathered: a node's choice is a partial aggregate, and both sides of
-    each join are stored tables, so that adaptive execution can split the edges of a hub.
+    No neighbourhood is ever gathered: a node's choice is a partial aggregate, and the joins
+    spread the edges of a hub over many tasks.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.materialize(edges.select("a", "b"))
@@ -26,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         labels = passes.pop()
         while passes:
-            labels = _move(passes.pop(), "host", labels)
+            labels = _move(passes.pop(), ["host"], labels)
+            labels = scratch.materialize(labels) if passes else labels
         return materialize(labels.withColumnRenamed("host", "component"))
 
 
@@ -38,12 +40,15 @@ def _choose_hosts(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, hosts: DataFrame) -> DataFrame:
-    moved = _move(_move(edges, "a", hosts), "b", hosts).where(F.col("a") != F.col("b"))
+    moved = _move(edges, ["a", "b"], hosts).where(F.col("a") != F.col("b"))
     return moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _move(rows: DataFrame, column: str, hosts: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their hosts. A node without one is finished and stays."""
-    moves = hosts.select(F.col("node").alias("old"), F.col("host").alias("new"))
-    moved = rows.join(moves, F.col(column) == F.col("old"), "left")
-    return moved.withColumn(column, F.coalesce("new", column)).select(*rows.columns)
+def _move(rows: DataFrame, columns: list[str], hosts: DataFrame) -> DataFrame:
+    """Replace the nodes in `columns` by their hosts. A node without one is finished and stays."""
+    moved = rows
+    for column in columns:
+        moves = hosts.select(F.col("node").alias(column), F.col("host").alias("new"))
+        moved = spread_join(moved, moves, [column], "left", keyed_like=rows)
+        moved = moved.withColumn(column, F.coalesce("new", column)).select(*rows.columns)
+    return moved

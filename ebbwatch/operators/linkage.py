@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.calendars import days_since
+from ebbwatch.functions.joins import spread_join
 from ebbwatch.functions.rules import is_churned
 from ebbwatch.functions.text import tidy
 from ebbwatch.operators.components import connected_components
@@ -15,7 +16,7 @@ def account_links(customers: DataFrame) -> DataFrame:
     """Edges (`a`, `b`) that connect all accounts with the same phone digits or tidied address.
 
     Each account is linked only to the first holder of a contact, so a phone that n accounts share
-    gives n - 1 edges. The holders are stored, which lets adaptive execution split such a contact.
+    gives n - 1 edges and not all pairs.
     """
     details = F.array(F.regexp_replace("c_phone", "[^0-9]+", ""), tidy("c_address"))
     contacts = customers.select("c_custkey", F.posexplode(details).alias("kind", "contact")).where(
@@ -26,7 +27,7 @@ def account_links(customers: DataFrame) -> DataFrame:
         .agg(F.min("c_custkey").alias("a"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    linked = contacts.join(first_holders, ["kind", "contact"])
+    linked = spread_join(contacts, first_holders, ["kind", "contact"], "inner")
     return linked.select("a", F.col("c_custkey").alias("b")).where(F.col("a") != F.col("b"))
 
 
@@ -57,14 +58,10 @@ def linked_account_risk(
         )
     )
     group_silence = days_since("group_last_order_date", policy.as_of)
-    return (
-        accounts.where(churned)
-        .join(groups, "component")
-        .select(
-            "c_custkey",
-            "group_id",
-            "group_size",
-            "group_last_order_date",
-            (~is_churned(group_silence, policy)).alias("still_buying"),
-        )
+    return spread_join(accounts.where(churned), groups, ["component"], "inner").select(
+        "c_custkey",
+        "group_id",
+        "group_size",
+        "group_last_order_date",
+        (~is_churned(group_silence, policy)).alias("still_buying"),
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.keys import same_keys
+from ebbwatch.functions.joins import same_keys
 from ebbwatch.functions.text import lines, long_date, tidy
 
 DEFAULT_SENDER = "reports@head-office.example"

@@ -18,24 +18,29 @@ from ebbwatch.operators.activity import attributed_orders, join_customers
 from ebbwatch.policy import STANDARD, ChurnPolicy
 
 
-def standings(orders: DataFrame, calendar: Calendar, counts_from: Column | None = None) -> DataFrame:
+def standings(
+    orders: DataFrame, calendar: Calendar, counts_from: Column | None = None, stride: int = 1
+) -> DataFrame:
     """One row per o_custkey and span of periods in which its totals stay the same.
 
     A dated order counts from its date on, or from the moment `counts_from`. Orders are folded per
     period first, so the window sees at most one row per period even for the busiest customer.
-    new_revenue is what was added at the start of the span.
+    new_revenue is what the span added. A `stride` folds that many periods at a time; a span's
+    totals then hold only from its last order on.
     """
-    moment = F.col("o_orderdate") if counts_from is None else counts_from
+    period = calendar.period_of(F.col("moment"))
     added = (
         attributed_orders(orders, through=calendar.end)
-        .withColumn("moment", moment)
-        .groupBy("o_custkey", calendar.period_of(F.col("moment")).alias("start"))
+        .withColumn("moment", F.col("o_orderdate") if counts_from is None else counts_from)
+        .withColumn("period", period)
+        .where(F.col("period") < len(calendar))
+        .groupBy("o_custkey", F.ceil(F.col("period") / stride).alias("fold"))
         .agg(
+            F.min("period").alias("start"),
             F.count("*").alias("new_orders"),
             money_sum("o_totalprice").alias("new_revenue"),
             F.max("o_orderdate").alias("latest"),
         )
-        .where(F.col("start") < len(calendar))
     )
     history = Window.partitionBy("o_custkey").orderBy("start")
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -64,8 +69,13 @@ def churn_spans(
     policy: ChurnPolicy,
     counts_from: Column | None = None,
 ) -> DataFrame:
-    """The spans in which known customers are churned, with their columns and totals."""
-    spans = standings(orders, calendar, counts_from)
+    """The spans in which known customers are churned, with their columns and totals.
+
+    Nobody can churn between two orders that are closer than the threshold, so orders that count
+    from their own date are folded over stretches of that length before the shuffle.
+    """
+    stride = calendar.periods_within(policy.silent_days + 1) if counts_from is None else 1
+    spans = standings(orders, calendar, counts_from, stride)
     churned = spans.withColumn("start", churned_from(calendar, policy))
     return join_customers(customers, churned.where(F.col("start") < F.col("stop")))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbwatch.functions.keys import same_keys
+from ebbwatch.functions.joins import same_keys, spread_join
 from ebbwatch.sources.files import Folder
 
 
@@ -28,7 +28,8 @@ class KeyedTable:
 
     A job that may repeat a step, as a stream does after a restart, names the version it writes
     and derives it from the one before. Writing a version twice then has the effect of once.
-    Without a `schema`, the table takes that of its first rows.
+    Without a `schema`, the table takes that of its first rows. `hot_keys` says that one key can
+    have any number of rows; such keys must not be null.
     """
 
     def __init__(
@@ -38,11 +39,13 @@ class KeyedTable:
         keys: Sequence[str],
         schema: str | None = None,
         compact_after: int = 8,
+        hot_keys: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.hot_keys = hot_keys
         self._schema = StructType.fromDDL(schema) if schema else None
         self._folder = Folder(spark, path)
 
@@ -88,8 +91,11 @@ class KeyedTable:
         if not full:
             return changed
         base = narrow(self._scan(full, self.schema))
-        untouched = base.join(touched, same_keys(base, touched, self.keys), "left_anti")
-        return untouched.unionByName(changed)
+        if self.hot_keys:
+            untouched = spread_join(base, touched.select(*self.keys), self.keys, "left_anti")
+        else:
+            untouched = base.join(touched, same_keys(base, touched, self.keys), "left_anti")
+        return changed.unionByName(untouched)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""

@@ -22,8 +22,8 @@ class BuyingPeriodStream(StreamJob):
     """Maintains `periods` from the orders dated through the policy's anchor date.
 
     A late order can extend a period or fuse two, and so withdraw a churn. Session windows cannot
-    take back a row, so the stored periods are the state: a batch merges its order days with those
-    of the same customers and replaces just their rows. The policy must stay the same across runs.
+    take back a row, so the stored periods are the state: a batch merges its orders with the
+    periods of the same customers and replaces just their rows. The policy must not change.
     """
 
     def __init__(self, spark: SparkSession, folder: str, policy: ChurnPolicy = STANDARD) -> None:
@@ -37,16 +37,19 @@ class BuyingPeriodStream(StreamJob):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        days = batch.groupBy("o_custkey", F.col("o_orderdate").alias("period_start")).agg(
+        # No churn fits between two days of one stretch, so each stretch is a single piece.
+        stretch = F.floor(F.unix_date("o_orderdate") / (self.policy.silent_days + 1))
+        pieces = batch.groupBy("o_custkey", stretch.alias("stretch")).agg(
+            F.min("o_orderdate").alias("period_start"),
             F.max("o_orderdate").alias("period_end"),
             F.count("*").alias("total_orders"),
             money_sum("o_totalprice").alias("total_revenue"),
         )
         with Scratch(self.spark) as scratch:
-            days = scratch.materialize(days)
-            earlier = self.periods.read(version - 1, matching=days.select("o_custkey"))
-            periods = fuse_periods(days.unionByName(earlier.select(*days.columns)), self.policy)
-            self.periods.upsert(periods, version=version)
+            pieces = scratch.materialize(pieces.drop("stretch"))
+            earlier = self.periods.read(version - 1, matching=pieces.select("o_custkey"))
+            pieces = pieces.unionByName(earlier.select(*pieces.columns))
+            self.periods.upsert(fuse_periods(pieces, self.policy), version=version)
 
 
 def fuse_periods(pieces: DataFrame, policy: ChurnPolicy) -> DataFrame:

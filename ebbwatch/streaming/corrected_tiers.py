@@ -59,10 +59,12 @@ class CorrectedTierStream(StreamJob):
         with Scratch(self.spark) as scratch:
             arrived = scratch.materialize(latest_changes(batch, ORDER_FEED))
             earlier = self.winners.read(version - 1, matching=arrived.select(ORDER_FEED.key))
-            rivals = arrived.unionByName(earlier)
-            self.winners.upsert(latest_changes(rivals, ORDER_FEED), version=version)
+            winning = latest_changes(arrived.unionByName(earlier), ORDER_FEED)
+            self.winners.upsert(winning, version=version)
 
-            affected = scratch.materialize(affected_customers(self.orders, rivals))
+            earlier_owners = earlier.select("o_custkey").dropna()
+            affected = affected_customers(self.orders, arrived).union(earlier_owners).distinct()
+            affected = scratch.materialize(affected)
             totals = corrected_totals(self.orders, self.winners.read(version), affected)
             is_affected = F.col("c_custkey") == F.col("o_custkey")
             customers = self.customers.join(affected, is_affected, "left_semi")

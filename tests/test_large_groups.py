@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.joins import spread_join
 from ebbwatch.operators.components import connected_components
 from ebbwatch.operators.linkage import account_links
 from ebbwatch.operators.ordering import slice_in_order, with_position
@@ -25,6 +26,18 @@ from tests.support import (
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_spread_join_equals_a_plain_one_and_gives_no_task_a_hot_key(spark, how):
+    third = F.col("id") % 3
+    key = F.when(third == 0, 0).when(third == 1, F.col("id"))
+    facts = spark.range(0, 30_000, 1, 32).select(key.alias("key"))
+    table = spark.range(0, 30_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = spread_join(facts, table, ["key"], how)
+    assert rows(joined) == rows(facts.join(table, ["key"], how))
+    per_task = Counter(rows(joined.select("key", F.spark_partition_id())))
+    assert max(per_task.values()) < 3000
+
+
 def test_a_run_of_equal_values_is_spread_over_slices(spark):
     sliced = slice_in_order(spark.range(4000).withColumn("value", F.lit(1)), "value", "id")
     sizes = [size for _, size in rows(sliced.groupBy("slice").count())]
@@ -49,8 +62,12 @@ def test_positions_agree_with_a_plain_sort(spark):
         (customers.rfm_scores, customers_sql.RFM_SCORES),
         (segments.risk_concentration, segments_sql.RISK_CONCENTRATION),
         (segments.policy_comparison, segments_sql.POLICY_COMPARISON),
+        (customers.linked_account_risk, customers_sql.LINKED_ACCOUNT_RISK),
+        (upkeep.source_contract, upkeep_sql.SOURCE_CONTRACT),
+        (upkeep.order_change_merge, upkeep_sql.ORDER_CHANGE_MERGE),
+        (upkeep.activity_correction_refresh, upkeep_sql.ACTIVITY_CORRECTION_REFRESH),
     ],
-    ids=["rfm", "concentration", "policies"],
+    ids=["rfm", "concentration", "policies", "links", "source", "merge", "refresh"],
 )
 def test_results_stay_exact_across_tasks(spark, odd_folder, plan, sql):
     assert_matches_sql(plan(spark, odd_folder), sql, odd_folder)

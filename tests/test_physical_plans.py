@@ -3,10 +3,16 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from ebbwatch.operators.activity import orders_with_customers
+from ebbwatch.operators.changes import (
+    ORDER_FEED,
+    affected_customers,
+    corrected_totals,
+    latest_changes,
+)
 from ebbwatch.plans import customers, history, reports, segments, upkeep
+from ebbwatch.sources.scratch import materialize
+from ebbwatch.sources.warehouse import Warehouse
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -73,15 +79,12 @@ def test_top_lists_are_cut_before_the_shuffle(spark, odd_folder, executed):
     assert re.search("WindowGroupLimit.*Partial", executed(customers.outreach_lists(spark, odd_folder)))
 
 
-def test_a_customer_with_a_third_of_the_orders_is_split_in_a_join(spark, configure, executed):
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.shuffle.partitions": "32",
-        }
-    )
-    buyer = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    orders = spark.range(0, 30_000, 1, 8).select(buyer.alias("o_custkey"), F.xxhash64("id").alias("n"))
-    accounts = spark.range(1000).select(F.col("id").alias("c_custkey"))
-    assert "skew=true" in executed(orders_with_customers(accounts, orders))
+def test_a_small_feed_filters_the_orders_without_shuffling_them(spark, odd_folder, configure, executed):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    warehouse = Warehouse(spark, odd_folder)
+    winners = materialize(latest_changes(warehouse.table("order_changes"), ORDER_FEED))
+    affected = materialize(affected_customers(warehouse.orders(), winners))
+    plan = executed(corrected_totals(warehouse.orders(), winners, affected))
+    (scan,) = order_scans(plan)
+    first_stage = plan[: plan.index(scan)].rpartition("Exchange hashpartitioning")[2]
+    assert re.search("(?s)partial_.*BroadcastHashJoin.*LeftSemi.*LeftAnti", first_stage)
