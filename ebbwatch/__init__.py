@@ -1,5 +1,6 @@
 """Customer-retention analytics on Spark: who stopped buying, what is at stake, who is told."""
 
+from ebbwatch.analysis import Analysis, analyze
 from ebbwatch.policy import STANDARD, ChurnPolicy
 
-__all__ = ["STANDARD", "ChurnPolicy"]
+__all__ = ["STANDARD", "Analysis", "ChurnPolicy", "analyze"]

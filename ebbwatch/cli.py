@@ -23,7 +23,7 @@ from ebbwatch.plans.catalog import catalog
 from ebbwatch.policy import ChurnPolicy
 from ebbwatch.session import build_session
 from ebbwatch.sources.configured import Sources
-from ebbwatch.sources.schemas import TABLES, ddl
+from ebbwatch.sources.warehouse import FILES_PER_BATCH, arriving_files
 from ebbwatch.streaming.activity import ActivityStream, SegmentAlertStream
 from ebbwatch.streaming.buying_periods import BuyingPeriodStream
 from ebbwatch.streaming.corrected_tiers import CorrectedTierStream
@@ -110,8 +110,7 @@ def stream(args: Namespace) -> None:
         fixed = _sources(args).customers(spark), _sources(args).orders(spark)
         job, table = CorrectedTierStream(spark, args.output, *fixed, policy), "order_changes"
 
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    arrivals = reader.option("maxFilesPerTrigger", args.files_per_batch).parquet(args.arrivals)
+    arrivals = arriving_files(spark, args.arrivals, table, args.files_per_batch)
     if args.every:
         job.start(arrivals, args.every).awaitTermination()
     else:
@@ -171,7 +170,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("job", choices=["activity", "alerts", "weeks", "periods", "tiers"])
     options.add_argument("--arrivals", required=True, metavar="FOLDER", help="the folder to watch")
     options.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
-    options.add_argument("--files-per-batch", type=int, default=10_000, metavar="N")
+    options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
 
     options = add(query)
     options.add_argument("name", choices=list(catalog()), metavar="NAME")

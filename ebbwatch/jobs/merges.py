@@ -16,7 +16,7 @@ from ebbwatch.operators.changes import (
 )
 from ebbwatch.operators.segment_history import segment_history
 from ebbwatch.sources.keyed_table import KeyedTable
-from ebbwatch.sources.schemas import CUSTOMER_CHANGES
+from ebbwatch.sources.schemas import subset
 from ebbwatch.sources.scratch import Scratch
 
 
@@ -35,14 +35,13 @@ class MergedTable:
     def start_from(self, rows: DataFrame) -> Self:
         """Store the rows that the feed starts from, unless the table is there already."""
         if self.table.version is None:
-            unset = {
-                name: F.lit(None).cast(CUSTOMER_CHANGES[name]) for name in (*self.feed.sequence, "op")
-            }
+            marks = subset(self.feed.schema, *self.feed.sequence, "op")
+            unset = {name: F.lit(None).cast(kind) for name, kind in marks.items()}
             self.table.replace(rows.withColumns({"origin": F.lit("unchanged"), **unset}))
         return self
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply each key's latest change. Columns that the feed does not carry keep their values."""
+        """Apply each key's latest change. Columns that the feed lacks keep their values."""
         key, sequence = self.feed.key, self.feed.sequence
         with Scratch(self.table.spark) as scratch:
             winners = scratch.materialize(latest_changes(changes, self.feed))

@@ -86,7 +86,8 @@ def summarize(facts: DataFrame, model: ChatModel | None) -> DataFrame:
     if model is None:
         nothing = F.lit(None).cast("string")
         return computed.withColumns({"summary_source": F.lit("computed"), "model_error": nothing})
-    return with_model_summary(facts, model).select(*computed.columns, "summary_source", "model_error")
+    written = with_model_summary(facts, model)
+    return written.select(*computed.columns, "summary_source", "model_error")
 
 
 def run_report(

@@ -1,4 +1,4 @@
-"""Working off a table of requested report runs. Whatever keeps time only has to add the requests."""
+"""Working off a table of requested report runs, to which a scheduler only has to add rows."""
 
 from collections.abc import Sequence
 
@@ -69,7 +69,7 @@ def _reports(
     calendar, period = RunTimes(tuple(run.requested_at for run in runs)), F.col("period")
     loaded_and_due = F.greatest("o_loaded_at", F.col("o_orderdate").cast("timestamp_ntz"))
     churned = snapshots(customers, orders, calendar, policy, counts_from=loaded_and_due)
-    every_run = customers.sparkSession.range(len(runs)).select(F.col("id").cast("int").alias("period"))
+    every_run = orders.sparkSession.range(len(runs)).select(F.col("id").cast("int").alias("period"))
     facts = report_facts(churned, policy, by=["period"], expected=every_run)
     return (
         with_report_text(summarize(facts, model), calendar.time_of(period))

@@ -13,7 +13,11 @@ from ebbwatch.sources.partitions import replace_partitions
 
 
 def backfill_mondays(
-    customers: DataFrame, orders: DataFrame, path: str, weeks: Mondays, policy: ChurnPolicy = STANDARD
+    customers: DataFrame,
+    orders: DataFrame,
+    path: str,
+    weeks: Mondays,
+    policy: ChurnPolicy = STANDARD,
 ) -> DataFrame:
     """Store the churned customers of each of `weeks`, replacing those Mondays and no others."""
     return _store(customers, orders, path, weeks, weeks.dates(), policy)

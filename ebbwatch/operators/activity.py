@@ -147,4 +147,5 @@ def orders_with_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     buyers = customers.withColumn("o_custkey", F.col("c_custkey"))
     details = [column for column in customers.columns if column != "c_custkey"]
     found = F.col("c_custkey").isNotNull().alias("customer_found")
-    return spread_join(orders, buyers, ["o_custkey"], "left").select(*orders.columns, found, *details)
+    joined = spread_join(orders, buyers, ["o_custkey"], "left")
+    return joined.select(*orders.columns, found, *details)

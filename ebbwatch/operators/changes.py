@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.joins import spread_join
 from ebbwatch.operators.activity import order_totals
+from ebbwatch.sources.schemas import CUSTOMER_CHANGES, ORDER_CHANGES, Schema
 
 DELETE = "D"
 
@@ -15,14 +16,23 @@ DELETE = "D"
 class Feed:
     """The shape of a change feed: whom a change is for, which is later, and what it sets."""
 
+    schema: Schema
     key: str
     sequence: tuple[str, ...]
     values: tuple[str, ...]
 
 
-ORDER_FEED = Feed("o_orderkey", ("change_id",), ("o_custkey", "o_totalprice", "o_orderdate"))
+ORDER_FEED = Feed(
+    ORDER_CHANGES,
+    key="o_orderkey",
+    sequence=("change_id",),
+    values=("o_custkey", "o_totalprice", "o_orderdate"),
+)
 CUSTOMER_FEED = Feed(
-    "c_custkey", ("changed_at", "change_id"), ("c_name", "c_nationkey", "c_mktsegment")
+    CUSTOMER_CHANGES,
+    key="c_custkey",
+    sequence=("changed_at", "change_id"),
+    values=("c_name", "c_nationkey", "c_mktsegment"),
 )
 
 

@@ -5,7 +5,7 @@ shrinks the graph by a constant factor whatever its shape, so a chain of n nodes
 passes, and all passes together cost little more than the first.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.joins import spread_join
@@ -33,10 +33,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_hosts(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = F.col("a"), F.col("b")
-    lower_end = F.when(F.xxhash64(F.lit(seed), a) <= F.xxhash64(F.lit(seed), b), a).otherwise(b)
-    offers = edges.select(F.explode(F.array(a, b)).alias("node"), lower_end.alias("host"))
-    return offers.groupBy("node").agg(F.min_by("host", F.xxhash64(F.lit(seed), "host")).alias("host"))
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    lower_end = F.when(lot("a") <= lot("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("host"))
+    return offers.groupBy("node").agg(F.min_by("host", lot("host")).alias("host"))
 
 
 def _contract(edges: DataFrame, hosts: DataFrame) -> DataFrame:

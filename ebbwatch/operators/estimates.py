@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.calendars import Mondays
@@ -64,19 +64,19 @@ def risk_quantiles(
 
     Each estimate is one of the values, at most 1/accuracy of them away from the exact place.
     """
-    measures = {"revenue": "total_revenue", "days": "days_since_last_order"}
-    fractions = [point / 100 for point in points]
-    summaries = [
-        F.struct(
+
+    def summary(measure: str, column: str) -> Column:
+        values = F.percentile_approx(column, [point / 100 for point in points], accuracy)
+        return F.struct(
             F.lit(measure).alias("measure"),
             F.count(column).alias("customers"),
-            F.percentile_approx(column, fractions, accuracy).cast(f"array<{MONEY}>").alias("values"),
+            values.cast(f"array<{MONEY}>").alias("values"),
         )
-        for measure, column in measures.items()
-    ]
+
+    both = F.array(summary("revenue", "total_revenue"), summary("days", "days_since_last_order"))
     return (
         activity.groupBy("c_mktsegment")
-        .agg(F.array(*summaries).alias("summaries"))
+        .agg(both.alias("summaries"))
         .select("c_mktsegment", F.inline("summaries"))
         .select("*", F.posexplode("values").alias("place", "estimate"))
         .select(

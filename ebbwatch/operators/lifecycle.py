@@ -5,7 +5,7 @@ These jobs look back from the policy's anchor date and ignore orders that are un
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise, product
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,7 +72,7 @@ def threshold_sweep(
     )
     candidates = F.lit(sorted(set(thresholds)))
     exceeded = F.filter(candidates, lambda threshold: F.col("days") > threshold)
-    every_threshold = orders.sparkSession.range(1).select(F.explode(candidates).alias("threshold_days"))
+    every_threshold = orders.sparkSession.tvf.explode(candidates).toDF("threshold_days")
     churned, ended = or_zero(F.sum("open")), or_zero(F.sum("ended"))
     return (
         by_length.withColumn("threshold_days", F.explode(exceeded))
@@ -169,11 +169,11 @@ def net_revenue_retention(
     views = {f"y{year}": F.year("o_orderdate") == year for year in years}
     buyers = join_customers(customers, totals_by_view(orders.where(in_range), views))
 
-    def spend(year: int) -> Column:
-        return F.greatest(f"y{year}_revenue", F.lit(0))
+    def spend(year: int, name: str) -> Column:
+        return F.greatest(f"y{year}_revenue", F.lit(0)).alias(name)
 
     pairs = [
-        F.struct(F.lit(year).alias("order_year"), spend(before).alias("was"), spend(year).alias("now"))
+        F.struct(F.lit(year).alias("order_year"), spend(before, "was"), spend(year, "now"))
         for before, year in pairwise(years)
     ]
     was, now = F.col("was"), F.col("now")
@@ -242,47 +242,46 @@ def tier_forecast(
     ]
     dated = orders.where(F.col("o_orderdate") <= F.lit(quarter_ends[-1]))
     buyers = join_customers(customers, totals_by_view(dated, views))
-    paths = buyers.groupBy("c_mktsegment", *states).count()
+    chains = _markov_chains(buyers.groupBy("c_mktsegment", *states).count(), list(views))
 
-    # The last state of a path leads nowhere yet; those rows are the starting counts.
-    steps = pairwise([*map(F.col, views), F.lit(None).cast("string")])
-    moves = F.array(*(F.struct(old.alias("old"), new.alias("new")) for old, new in steps))
+    def advance(counts: Column, _: Column) -> Column:
+        def arriving_in(new: str) -> Column:
+            return sum(counts[n] * F.col(f"{old}_to_{new}") for n, old in enumerate(BUYER_STATES))
+
+        return F.array(*map(arriving_in, BUYER_STATES))
+
+    expected = F.aggregate(F.sequence(F.lit(1), "quarters_ahead"), "now", advance)
+    by_state = F.explode(F.map_from_arrays(F.lit(list(BUYER_STATES)), expected))
+    ahead = F.explode(F.lit(list(range(1, quarters_ahead + 1))))
+    return chains.withColumn("quarters_ahead", ahead).select(
+        "c_mktsegment", "quarters_ahead", by_state.alias("risk_state", "expected_customers")
+    )
+
+
+def _markov_chains(paths: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Per segment: the customers `now` in each state, and the chance X_to_Y of every move.
+
+    `paths` has the `count` of customers that went through the states in the columns `steps`.
+    """
 
     def tally(old: str, new: str | None) -> Column:
         taken = (F.col("old") == old) & F.col("new").eqNullSafe(new)
         return or_zero(F.sum(F.when(taken, F.col("count")))).cast("double")
 
-    chains = (
-        paths.select("c_mktsegment", "count", F.inline(moves))
-        .groupBy("c_mktsegment")
-        .agg(
-            F.array(*(tally(state, None) for state in BUYER_STATES)).alias("now"),
-            *(tally(old, new).alias(f"{old}_{new}") for old, new in product(BUYER_STATES, repeat=2)),
-        )
-    )
-    chances = {}
+    chances = []
     for old in BUYER_STATES:
-        seen = sum(F.col(f"{old}_{new}") for new in BUYER_STATES)
-        for new in BUYER_STATES:
-            chance = F.try_divide(f"{old}_{new}", seen)
-            chances[f"{old}_{new}"] = F.coalesce(chance, F.lit(float(old == new)))
-
-    def advance(counts: Column, _: Column) -> Column:
-        return F.array(
-            *(
-                sum(counts[n] * F.col(f"{old}_{new}") for n, old in enumerate(BUYER_STATES))
-                for new in BUYER_STATES
-            )
-        )
+        seen = {new: tally(old, new) for new in BUYER_STATES}
+        all_seen = sum(seen.values())
+        for new, moved in seen.items():
+            chance = F.coalesce(F.try_divide(moved, all_seen), F.lit(float(old == new)))
+            chances.append(chance.alias(f"{old}_to_{new}"))
 
-    expected = F.aggregate(F.sequence(F.lit(1), "quarters_ahead"), "now", advance)
-    by_state = F.map_from_arrays(F.lit(list(BUYER_STATES)), expected)
+    # The last state of a path leads nowhere yet; those rows are the starting counts.
+    states = [*map(F.col, steps), F.lit(None).cast("string")]
+    moves = (F.struct(old.alias("old"), new.alias("new")) for old, new in pairwise(states))
+    now = F.array(*(tally(state, None) for state in BUYER_STATES))
     return (
-        chains.withColumns(chances)
-        .withColumn("quarters_ahead", F.explode(F.lit(list(range(1, quarters_ahead + 1)))))
-        .select(
-            "c_mktsegment",
-            "quarters_ahead",
-            F.explode(by_state).alias("risk_state", "expected_customers"),
-        )
+        paths.select("c_mktsegment", "count", F.inline(F.array(*moves)))
+        .groupBy("c_mktsegment")
+        .agg(now.alias("now"), *chances)
     )

@@ -39,10 +39,10 @@ def linked_account_risk(
     `activity` must include non-buyers, since a chain can lead through them.
     """
     labels = connected_components(links).withColumnRenamed("node", "c_custkey")
-    churned, linked = is_churned(F.col("days_since_last_order"), policy), F.col("component").isNotNull()
+    churned = is_churned(F.col("days_since_last_order"), policy)
     accounts = materialize(
         activity.join(labels, "c_custkey", "left")
-        .where(churned | linked)
+        .where(churned | F.col("component").isNotNull())
         .select(
             "c_custkey",
             "last_order_date",

@@ -129,7 +129,8 @@ def holdout_sample(churned: DataFrame, percent: int = 10, seed: int = 0) -> Data
     if not 0 <= percent <= 100:
         raise ValueError("percent must be from 0 to 100")
     strata = ["c_mktsegment", "churn_risk_tier"]
-    tickets = churned.select("c_custkey", *strata, F.xxhash64(F.lit(seed), "c_custkey").alias("lot"))
+    lot = F.xxhash64(F.lit(seed), "c_custkey")
+    tickets = churned.select("c_custkey", *strata, lot.alias("lot"))
     rounding = F.pmod(F.xxhash64(F.lit(seed), *strata), F.lit(100))
     drawn = 100 * F.col("position") <= percent * F.col("group_size") + rounding
     queued = with_position(tickets, ["lot", "c_custkey"], by=strata)

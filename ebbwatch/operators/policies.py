@@ -20,7 +20,9 @@ def policy_comparison(activity: DataFrame, policies: DataFrame) -> DataFrame:
     scored = _churned_under(policies, customers).select(
         "policy_name", tier.alias("churn_risk_tier"), "revenue_at_risk", F.lit(1).alias("customers")
     )
-    every_tier = policies.select("policy_name", F.explode(F.lit(list(TIERS))).alias("churn_risk_tier"))
+    every_tier = policies.select(
+        "policy_name", F.explode(F.lit(list(TIERS))).alias("churn_risk_tier")
+    )
     return (
         scored.unionByName(every_tier, allowMissingColumns=True)
         .groupBy("policy_name", "churn_risk_tier")

@@ -87,7 +87,7 @@ def _count_faults(
 def reconcile_revenue(
     customers: DataFrame, orders: DataFrame, policy: ChurnPolicy = STANDARD
 ) -> DataFrame:
-    """Put every order row and cent in one bucket: a tier, active, or a reason for being left out."""
+    """Put every order row and cent in one bucket: a tier, active, or why it is left out."""
     totals = orders.groupBy("o_custkey").agg(
         F.count("*").alias("order_rows"),
         money_sum("o_totalprice").alias("amount"),
@@ -113,7 +113,8 @@ def drop_repeated_orders(orders: DataFrame) -> DataFrame:
     columns break any tie that is left, so a retried task picks the same row.
     """
     others = [name for name in orders.columns if name not in ("o_orderkey", *_LOAD_PRECEDENCE)]
-    kept = orders.groupBy("o_orderkey").agg(F.max(F.struct(*_LOAD_PRECEDENCE, *others)).alias("row"))
+    winner = F.max(F.struct(*_LOAD_PRECEDENCE, *others))
+    kept = orders.groupBy("o_orderkey").agg(winner.alias("row"))
     return kept.select("o_orderkey", "row.*").select(*orders.columns)
 
 

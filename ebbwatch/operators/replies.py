@@ -122,7 +122,7 @@ def fact_check(calls: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
 
 
 def _verdict(claim: Column, actual: Column, tolerance: Decimal) -> Column:
-    """Judge in decimals, so that a claim exactly at the tolerance passes."""
+    """Compare in decimals, so that a claim exactly at the tolerance passes."""
     exact, margin = claim.try_cast(_CLAIM), F.abs(actual.cast(_CLAIM)) * tolerance
     lowest, highest = ((actual.cast(_CLAIM) + side * margin).cast(_CLAIM) for side in (-1, 1))
     return (

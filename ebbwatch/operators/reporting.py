@@ -96,8 +96,8 @@ def report_facts(
 
 def for_display(table: DataFrame) -> DataFrame:
     """A segment or tier table with its money and shares as text, like $1,234.50 and 20.20%."""
-    shown = {name: render(F.col(name)) for name, render in _DISPLAY.items() if name in table.columns}
-    return table.withColumns(shown)
+    shown = [name for name in table.columns if name in _DISPLAY]
+    return table.withColumns({name: _DISPLAY[name](F.col(name)) for name in shown})
 
 
 def display_tables(churned: DataFrame, by: Sequence[str] = ()) -> DataFrame:

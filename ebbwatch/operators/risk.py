@@ -174,6 +174,7 @@ def segment_churn_rates(activity: DataFrame, policy: ChurnPolicy = STANDARD) ->
     days = F.col("days_since_last_order")
     buyers, churned = F.col("buyers"), F.col("churned_customers")
     segments = Window.partitionBy()
+    overall_rate = fraction(F.sum(churned).over(segments), F.sum(buyers).over(segments))
     counts = (
         activity.where(days.isNotNull())
         .groupBy("c_mktsegment")
@@ -181,7 +182,7 @@ def segment_churn_rates(activity: DataFrame, policy: ChurnPolicy = STANDARD) ->
             F.count("*").alias("buyers"),
             F.count_if(is_churned(days, policy)).alias("churned_customers"),
         )
-        .withColumn("overall", fraction(F.sum(churned).over(segments), F.sum(buyers).over(segments)))
+        .withColumn("overall", overall_rate)
     )
     expected = buyers * F.col("overall")
     deviation = F.sqrt(expected * (1 - F.col("overall")))

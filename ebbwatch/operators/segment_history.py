@@ -78,19 +78,19 @@ def segment_at_last_order(churned: DataFrame, changes: DataFrame) -> DataFrame:
 
     Edits are first reduced to each day's last, which bounds the rows that one customer can join.
     """
-    edit = F.struct("changed_at", "change_id", "c_mktsegment")
     daily = (
         changes.where(F.col("op") != DELETE)
         .groupBy(F.col("c_custkey").alias("edited_key"), F.to_date("changed_at").alias("day"))
-        .agg(F.max(edit).alias("edit"))
+        .agg(F.max(F.struct("changed_at", "change_id", "c_mktsegment")).alias("edit"))
     )
-    in_force = (F.col("c_custkey") == F.col("edited_key")) & (F.col("day") <= F.col("last_order_date"))
-    then = F.when(F.col("edit").isNull(), F.col("c_mktsegment")).otherwise(F.col("edit.c_mktsegment"))
+    in_force = [F.col("c_custkey") == F.col("edited_key"), F.col("day") <= F.col("last_order_date")]
+    edit, on_file = F.col("edit"), F.col("c_mktsegment")
+    then = F.when(edit.isNull(), on_file).otherwise(edit.c_mktsegment)
     return (
         churned.join(daily, in_force, "left")
-        .groupBy("c_custkey", "c_mktsegment", "total_revenue")
-        .agg(F.max("edit").alias("edit"))
-        .groupBy(F.col("c_mktsegment").alias("segment_on_file"), then.alias("segment_then"))
+        .groupBy("c_custkey", on_file, "total_revenue")
+        .agg(F.max(edit).alias("edit"))
+        .groupBy(on_file.alias("segment_on_file"), then.alias("segment_then"))
         .agg(
             F.count("*").alias("churned_customers"), F.sum("total_revenue").alias("revenue_at_risk")
         )

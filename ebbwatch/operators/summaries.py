@@ -133,14 +133,14 @@ def with_model_summary(
     model: ChatModel,
     attempts: int = 3,
     pause_seconds: float = 1.0,
-    concurrency: int | None = None,
+    concurrency: int = 4,
 ) -> DataFrame:
     """Add a `summary` that is the first choice of the model's answer to each report's prompt.
 
-    The model runs on the executors, in `concurrency` tasks at most. A call that raises is tried
-    again after a doubling pause. A report without a usable answer keeps its computed summary;
-    `summary_source` and `model_error` tell which happened. The answers are stored before they are
-    used, so every later reader sees the same text and the model is not asked again.
+    The model runs on the executors, with as many calls at a time as the `concurrency` that its
+    service allows. A call that raises is tried again after a doubling pause. A report without a
+    usable answer keeps its computed summary; `summary_source` and `model_error` say so. Answers
+    are stored before use, so every reader sees the same text and the model is not asked again.
     """
     if attempts < 1:
         raise ValueError("attempts must be at least 1")
@@ -167,8 +167,7 @@ def with_model_summary(
 
     prompted = with_prompt(with_computed_summary(facts))
     schema = StructType(list(prompted.schema)).add("reply", "string").add("model_error", "string")
-    tasks = concurrency or facts.sparkSession.sparkContext.defaultParallelism
-    answered = materialize(prompted.repartition(tasks).mapInArrow(ask_all, schema))
+    answered = materialize(prompted.repartition(concurrency).mapInArrow(ask_all, schema))
     usable = F.col("content").isNotNull()
     return (
         with_first_choice(answered)

@@ -153,7 +153,8 @@ def order_rhythm(orders: DataFrame, through: date) -> DataFrame:
 
     The arrays hold at most one entry per calendar day, however many orders a customer places.
     """
-    dates = F.col("dates")
+    later_dates = F.slice("dates", 2, F.size("dates") - 1)
+    gaps = F.transform(later_dates, lambda day, n: F.datediff(day, F.get("dates", n)))
     return (
         attributed_orders(orders, through)
         .groupBy("o_custkey")
@@ -162,10 +163,5 @@ def order_rhythm(orders: DataFrame, through: date) -> DataFrame:
             money_sum("o_totalprice").alias("total_revenue"),
             F.max("o_orderdate").alias("last_order_date"),
         )
-        .withColumn(
-            "gaps",
-            F.transform(
-                F.slice(dates, 2, F.size(dates) - 1), lambda day, n: F.datediff(day, F.get(dates, n))
-            ),
-        )
+        .withColumn("gaps", gaps)
     )

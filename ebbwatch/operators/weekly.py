@@ -135,8 +135,8 @@ def tier_transitions(
     later_weeks = _span(start + 1, stop, from_state=state)
     pairs = (
         _state_spans(customers, orders, calendar, policy)
-        .withColumn("before", before)
-        .select(state.alias("to_state"), "total_revenue", F.inline(F.array(first_week, later_weeks)))
+        .withColumns({"before": before, "to_state": state})
+        .select("to_state", "total_revenue", F.inline(F.array(first_week, later_weeks)))
     )
     totals = span_totals(pairs, calendar, ["from_state", "to_state"], _customers_and_revenue())
     return _dated(totals.where(F.col("customers") > 0), calendar, weeks).select(

@@ -40,16 +40,16 @@ FROM {activity()} GROUP BY ALL"""
 
 OUTREACH_LISTS = f"""
 SELECT c_nationkey,
-    CAST(row_number() OVER (PARTITION BY c_nationkey ORDER BY state, revenue DESC, c_custkey) AS INT)
-        AS seq,
+    CAST(row_number() OVER (PARTITION BY c_nationkey ORDER BY state, revenue DESC, c_custkey)
+        AS INT) AS seq,
     c_custkey, c_name, c_phone, c_mktsegment, state AS churn_risk_tier, revenue AS total_revenue,
     days AS days_since_last_order
 FROM {CHURNED} WHERE state <> 'LOW' QUALIFY seq <= 20"""
 
 OVERDUE_CUSTOMERS = f"""
 WITH gaps AS (
-    SELECT o_custkey, o_orderdate - lag(o_orderdate) OVER (PARTITION BY o_custkey ORDER BY o_orderdate)
-        AS gap
+    SELECT o_custkey,
+        o_orderdate - lag(o_orderdate) OVER (PARTITION BY o_custkey ORDER BY o_orderdate) AS gap
     FROM (SELECT DISTINCT o_custkey, o_orderdate FROM {orders_through()})),
 usual AS (SELECT o_custkey, median(gap) AS median_gap FROM gaps GROUP BY ALL)
 SELECT c_custkey, c_mktsegment, days AS days_since_last_order, revenue AS total_revenue, median_gap,
@@ -60,7 +60,8 @@ WHERE days <= 300 AND (is_overdue OR churn_date <= DATE '1999-01-31')"""
 RFM_SCORES = f"""
 SELECT c_custkey, days AS days_since_last_order, orders AS total_orders,
     coalesce(revenue, 0) AS total_revenue,
-    CAST(1 + 5 * (rank() OVER (ORDER BY days DESC) - 1) // count(*) OVER () AS INT) AS recency_score,
+    CAST(1 + 5 * (rank() OVER (ORDER BY days DESC) - 1) // count(*) OVER () AS INT)
+        AS recency_score,
     CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INT) AS frequency_score,
     CAST(1 + 5 * (rank() OVER (ORDER BY coalesce(revenue, 0)) - 1) // count(*) OVER () AS INT)
         AS value_score

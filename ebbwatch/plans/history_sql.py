@@ -85,7 +85,8 @@ WITH states AS {history(mondays("1997-12-29"))},
 grid AS (
     SELECT c_custkey, unnest((SELECT list(as_of) FROM {mondays("1998-01-05")})) AS as_of
     FROM dw_customers)
-SELECT grid.as_of, coalesce(was.state, 'NONE') AS from_state, coalesce(now.state, 'NONE') AS to_state,
+SELECT grid.as_of, coalesce(was.state, 'NONE') AS from_state,
+    coalesce(now.state, 'NONE') AS to_state,
     count(*) AS customers, sum(now.revenue) AS total_revenue
 FROM grid
 LEFT JOIN states now ON now.c_custkey = grid.c_custkey AND now.as_of = grid.as_of
@@ -103,7 +104,8 @@ pairs AS (
         ON was.c_custkey = now.c_custkey AND was.as_of = now.as_of - 7)
 SELECT as_of, c_mktsegment,
     count(*) FILTER (opens) AS opening_customers, count(*) FILTER (NOT opens) AS entered_customers,
-    count(*) FILTER (NOT closes) AS returned_customers, count(*) FILTER (closes) AS closing_customers,
+    count(*) FILTER (NOT closes) AS returned_customers,
+    count(*) FILTER (closes) AS closing_customers,
     coalesce(sum(old), 0) AS opening_revenue,
     coalesce(sum(new) FILTER (NOT opens), 0) AS entered_revenue,
     coalesce(sum(old) FILTER (NOT closes), 0) AS returned_revenue,
@@ -125,7 +127,8 @@ counts AS (
         (SELECT sum(revenue) FROM buyers WHERE days > t) AS revenue_at_risk,
         (SELECT count(*) FROM order_days WHERE next_day - day > t) AS ended_silences
     FROM generate_series(30, 720, 30) AS candidates(t))
-SELECT *, ended_silences / nullif(ended_silences + churned_customers, 0) AS return_rate FROM counts"""
+SELECT *, ended_silences / nullif(ended_silences + churned_customers, 0) AS return_rate
+FROM counts"""
 
 TIER_WIN_BACK_RATES = f"""
 WITH since AS (

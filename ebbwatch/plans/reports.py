@@ -146,4 +146,5 @@ def _territory_facts(spark: SparkSession, folder: str) -> DataFrame:
 def _stored(name: str, rows: DataFrame) -> DataFrame:
     spark, stamp = rows.sparkSession, run_stamp(RUN_TIME)
     archive = ReportArchive(spark, fresh_folder(spark, name), BY_TERRITORY)
-    return archive.store(name, rows.withColumn("run_stamp", F.lit(stamp)), [stamp]).drop("run_stamp")
+    stamped = rows.withColumn("run_stamp", F.lit(stamp))
+    return archive.store(name, stamped, [stamp]).drop("run_stamp")

@@ -15,7 +15,7 @@ def _text_table(rows: str, cells: Mapping[str, str]) -> str:
     """`cells` maps each header, with the space that a count's header gets, to its expression."""
     shown = ", ".join(
         f"coalesce(CAST({cell} AS VARCHAR), 'NULL') AS c{n}, "
-        f"CAST(greatest({len(header)}, max(length(c{n})) OVER (PARTITION BY report)) AS INT) AS w{n}"
+        f"greatest({len(header)}, max(length(c{n})) OVER (PARTITION BY report))::INT AS w{n}"
         for n, (header, cell) in enumerate(cells.items())
     )
     head = ", ".join(f"lpad('{header}', max(w{n}), ' ')" for n, header in enumerate(cells))
@@ -63,8 +63,8 @@ FROM {alerts("c_nationkey")} GROUP BY report"""
 
 TERRITORY_FINDINGS = f"""
 SELECT c_nationkey,
-    string_agg(concat_ws(chr(10), heading, repeat('-', 60), text), repeat(chr(10), 2) ORDER BY place)
-        AS findings
+    string_agg(concat_ws(chr(10), heading, repeat('-', 60), text), repeat(chr(10), 2)
+        ORDER BY place) AS findings
 FROM (
     SELECT c_nationkey, if(section = 'segment', 1, 2) AS place,
         if(section = 'segment', 'SEGMENT CHURN SUMMARY', 'RISK TIER BREAKDOWN') AS heading, text
@@ -150,8 +150,8 @@ WITH claims AS (
         * CASE lower(regexp_extract(content, '(?i)\${_NUMBER}( thousand| million| billion)?', 2))
             WHEN ' thousand' THEN 1000 WHEN ' million' THEN 1000000
             WHEN ' billion' THEN 1000000000 ELSE 1 END AS revenue,
-        TRY_CAST(replace(regexp_extract(content, '{_NUMBER} customers', 1), ',', '') AS DECIMAL(26, 6))
-            AS customers,
+        TRY_CAST(replace(regexp_extract(content, '{_NUMBER} customers', 1), ',', '')
+            AS DECIMAL(26, 6)) AS customers,
         list_sum([f.amount FOR f IN figures]) AS actual_revenue,
         CAST(list_sum([f.accounts FOR f IN figures]) AS BIGINT) AS actual_customers
     FROM {_FIRST_CHOICES} WHERE content IS NOT NULL)

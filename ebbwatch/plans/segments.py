@@ -48,7 +48,7 @@ def segment_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def territory_risk_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue at risk drilled down from the business through regions and territories to segments."""
+    """Revenue at risk drilled down through regions and territories to segments."""
     territories = Warehouse(spark, folder).table("territories")
     return risk.territory_rollup(read_churned(spark, folder, "c_nationkey"), territories)
 

@@ -37,7 +37,8 @@ WITH placed AS (
     FROM {CHURNED} LEFT JOIN territories ON n_nationkey = c_nationkey),
 levels AS (
     SELECT 'segment' AS rollup_level, r_name, n_name, c_mktsegment, count(*) AS churned_customers,
-        sum(revenue) AS revenue_at_risk, sum(sum(revenue)) OVER (PARTITION BY r_name, n_name) AS parent
+        sum(revenue) AS revenue_at_risk,
+        sum(sum(revenue)) OVER (PARTITION BY r_name, n_name) AS parent
     FROM placed GROUP BY r_name, n_name, c_mktsegment
     UNION ALL
     SELECT 'territory', r_name, n_name, NULL, count(*), sum(revenue),
@@ -63,7 +64,8 @@ SELECT *, {percent("sum(revenue_at_risk) OVER so_far", "sum(revenue_at_risk) OVE
 FROM curve WINDOW so_far AS (ORDER BY top_percent)"""
 
 SEGMENT_CHURN_RATES = f"""
-WITH buyers AS (SELECT c_mktsegment, days > 300 AS churned FROM {activity()} WHERE days IS NOT NULL),
+WITH buyers AS (
+    SELECT c_mktsegment, days > 300 AS churned FROM {activity()} WHERE days IS NOT NULL),
 counts AS (
     SELECT c_mktsegment, count(*) AS buyers, count(*) FILTER (churned) AS churned_customers,
         (SELECT count(*) FILTER (churned) / count(*) FROM buyers) AS p

@@ -34,7 +34,7 @@ def stream_weekly_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_churn_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's buying periods with their churn and win-back events, from the order stream."""
+    """Each customer's buying periods with churn and win-back events, from the order stream."""
     job = BuyingPeriodStream(spark, fresh_folder(spark, "period-stream"))
     job.catch_up(Warehouse(spark, folder).stream("dw_orders"))
     return job.periods.read()

@@ -36,7 +36,8 @@ _FAULTS = (
     (
         "dw_customers",
         "untidy_segment",
-        "c_mktsegment = '' OR c_mktsegment <> trim(c_mktsegment, ' ') OR c_mktsegment GLOB '*[a-z]*'",
+        "c_mktsegment = '' OR c_mktsegment <> trim(c_mktsegment, ' ') "
+        "OR c_mktsegment GLOB '*[a-z]*'",
     ),
     ("dw_customers", "null_nation", "c_nationkey IS NULL"),
     (
@@ -107,8 +108,8 @@ UNION ALL
 SELECT edit.c_custkey, edit.c_name, edit.c_nationkey, edit.c_mktsegment, c_acctbal,
     if(filed.c_custkey IS NULL, 'inserted', 'updated')
 FROM customer_changes edit LEFT JOIN dw_customers filed ON filed.c_custkey = edit.c_custkey
-QUALIFY op <> 'D'
-    AND row_number() OVER (PARTITION BY edit.c_custkey ORDER BY changed_at DESC, change_id DESC) = 1"""
+QUALIFY op <> 'D' AND row_number() OVER (
+    PARTITION BY edit.c_custkey ORDER BY changed_at DESC, change_id DESC) = 1"""
 
 ACTIVITY_CORRECTION_REFRESH = f"""
 WITH owners AS (SELECT o_custkey FROM dw_orders SEMI JOIN order_changes USING (o_orderkey))

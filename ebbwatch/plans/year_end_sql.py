@@ -114,7 +114,8 @@ def alerts(report: str = "0", share: str = "20.5", silence: str = "510") -> str:
                 'ALERT: ' || coalesce(c_mktsegment, 'NULL') || ' customers have been silent for '
                 || avg_days_silent || ' days on average - exceeds {silence} day threshold.'
             FROM summary WHERE avg_days_silent > {silence})
-        SELECT report, CAST(row_number() OVER (PARTITION BY report ORDER BY seq, rule) AS INT) AS seq,
+        SELECT report,
+            CAST(row_number() OVER (PARTITION BY report ORDER BY seq, rule) AS INT) AS seq,
             c_mktsegment, rule, CAST(observed AS DECIMAL(18, 2)) AS observed,
             CAST(threshold AS DECIMAL(18, 2)) AS threshold, message
         FROM fired

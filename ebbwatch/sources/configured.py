@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType, StructField, TimestampType
+from pyspark.sql.types import FloatType, StringType, StructField, TimestampType
 
 from ebbwatch.sources.schemas import CUSTOMER_CORE, ORDER_CORE, PRICE, TABLES, Schema, subset
 
@@ -65,7 +65,8 @@ class Sources:
         """
         by_table = {}
         for name, section in tomllib.loads(Path(path).read_text(encoding="utf-8")).items():
-            options = {key: expandvars(str(text)) for key, text in section.pop("options", {}).items()}
+            written = section.pop("options", {})
+            options = {key: expandvars(str(value)) for key, value in written.items()}
             try:
                 by_table[name] = Source(**section, options=options)
             except TypeError as error:
@@ -95,7 +96,8 @@ def conform(rows: DataFrame, schema: Schema, name: str = "the input") -> DataFra
     missing = [column for column in schema if column not in found]
     if missing:
         raise SourceError(f"{name} lacks required columns: {', '.join(missing)}")
-    return rows.select(*(_convert(found[column], schema[column]).alias(column) for column in schema))
+    converted = (_convert(found[column], kind).alias(column) for column, kind in schema.items())
+    return rows.select(*converted)
 
 
 def _convert(column: StructField, kind: str) -> Column:
@@ -108,6 +110,8 @@ def _convert(column: StructField, kind: str) -> Column:
         # An instant is read on the UTC clock, so that the session's zone cannot change its date.
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         value = F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch)
+    elif isinstance(column.dataType, StringType) and kind != "string":
+        value = F.nullif(F.trim(value), F.lit(""))
     return value.cast(kind)
 
 

@@ -36,7 +36,8 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     status = (
         F.when(is_header(), "header")
         .when(fields.isNull() | (F.size(fields) != len(FIELDS)), "bad_shape")
-        .when(~reads("o_orderkey", _KEY) | ~(empty("o_custkey") | reads("o_custkey", _KEY)), "bad_key")
+        .when(~reads("o_orderkey", _KEY), "bad_key")
+        .when(~(empty("o_custkey") | reads("o_custkey", _KEY)), "bad_key")
         .when(~(empty("o_totalprice") | reads("o_totalprice", _PRICE)), "bad_price")
         .when(~(empty("o_orderdate") | real_date), "bad_date")
         .otherwise("ok")

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -15,20 +14,23 @@ def replace_partitions(
     """Make `rows` the whole content of the partitions `values`, and return the stored table.
 
     Other partitions are not touched. Dynamic overwrite alone would keep the old rows of a
-    partition for which a rerun finds nothing, so such a partition is overwritten with no rows.
+    partition for which a rerun finds nothing, so such a partition is written with no rows.
     """
     table = Folder(rows.sparkSession, path)
     partitions = {f"{column}={value}" for value in values}
     # Every write names its files afresh, so one surviving file shows that its partition was missed.
     witnesses = [
         file
-        for partition in table.find(f"{column}=*")
-        if unquote(partition) in partitions
+        for partition in partitions.intersection(table.find(f"{column}=*"))
         for file in table.find(f"{partition}/part-*")[:1]
     ]
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(column).parquet(path)
-    for file in filter(table.find, witnesses):
-        nothing = rows.drop(column).limit(0)
-        nothing.write.mode("overwrite").parquet(f"{path}/{file.split('/')[0]}")
+
+    empty = [file.split("/")[0] for file in witnesses if table.find(file)]
+    if not table.find(f"{column}=*"):
+        # Readers take the schema from a file, so even a table without rows needs one.
+        empty = sorted(partitions)[:1]
+    for partition in empty:
+        rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{partition}")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

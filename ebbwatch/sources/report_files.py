@@ -1,12 +1,12 @@
-"""Reports as text files: `<folder>/run_stamp=<minute>/[<column>=<value>/]churn_report_<minute>.txt`."""
+"""Reports as text files, in one folder per run minute and, below that, per report."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.sources.files import Folder
-from ebbwatch.sources.schemas import ddl
+from ebbwatch.sources.schemas import Schema, ddl
 
 # The name under which a report is saved and attached, given the minute of its run.
 FILE_NAME = "churn_report_%s.txt"
@@ -34,7 +34,7 @@ def save_reports(
             files.rename(written, f"{written.rpartition('/')[0]}/{FILE_NAME % stamp}")
 
 
-def read_reports(spark: SparkSession, folder: str, by: Mapping[str, str] | None = None) -> DataFrame:
+def read_reports(spark: SparkSession, folder: str, by: Schema | None = None) -> DataFrame:
     """The saved reports without their final newline. `by` maps the report's keys to their types."""
     keys = {"run_stamp": "string", **(by or {})}
     if not Folder(spark, folder).find(f"{'*/' * len(keys)}{FILE_NAME % '*'}"):

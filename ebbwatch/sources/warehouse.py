@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.sources.schemas import CUSTOMER_CORE, TABLES, ddl
 
+# A backlog is taken in batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -17,20 +20,23 @@ class Warehouse:
     spark: SparkSession
     folder: str
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
-
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))
+        return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, **options: str) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table's present and future files as a stream."""
         # The file source takes a plain path for a folder; a glob also matches a single file.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(ddl(TABLES[name])).options(**options).parquet(pattern)
+        return arriving_files(self.spark, pattern, name, files_per_batch)
 
     def customers(self, *extra_columns: str) -> DataFrame:
         return self.table("dw_customers").select(*CUSTOMER_CORE, *extra_columns)
 
     def orders(self) -> DataFrame:
         return self.table("dw_orders")
+
+
+def arriving_files(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
+    """The Parquet files at `path` as a stream with the declared schema of the table `name`."""
+    reader = spark.readStream.schema(ddl(TABLES[name]))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

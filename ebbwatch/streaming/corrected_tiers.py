@@ -29,7 +29,7 @@ class CorrectedTierStream(StreamJob):
     """Maintains `tiers` over fixed customers and orders, rescoring only the customers affected.
 
     The orders are never rewritten. `winners` holds the latest change of each order, deletes
-    included, so an older change that arrives later loses. The policy must stay the same across runs.
+    included, so an older change that arrives later loses. The policy must not change.
     """
 
     def __init__(

@@ -39,7 +39,7 @@ class StreamJob(ABC):
         """Write `version` of the job's tables from one prepared batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as '5 minutes', or else stop when the input is used up."""
+        """Run a batch at an interval such as '5 minutes', or else until the input is used up."""
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)

@@ -126,7 +126,8 @@ def _customer_change(pick: random.Random, change_id: int) -> Record:
 
 def _export_line(pick: random.Random, line_id: int) -> Record:
     keys = ["17"] * 20 + [" 007 ", "9" * 18, "9" * 19, "", "-1", "١", "5\n", " O_OrderKey"]
-    prices = ["-0.5", "12", "9" * 16 + ".99", ""] * 4 + ["9" * 17, "1.", "1.005", "$3", "1e3", "\t1"]
+    prices = ["-0.5", "12", "9" * 16 + ".99", ""] * 4
+    prices += ["9" * 17, "1.", "1.005", "$3", "1e3", "\t1"]
     dates = ["1999-02-28", "2000-02-29", "0001-01-01", "1582-10-10", ""] * 2
     dates += ["1900-02-29", "0000-01-01", "1999-2-3", "1999-02-03 10:00", "1999-02-03\n"]
     fields = [pick.choice(keys), pick.choice(keys), "F", pick.choice(prices), pick.choice(dates)]
@@ -140,7 +141,8 @@ def _call(pick: random.Random, call_id: int) -> Record:
     heads = pick.choice(["105 customers", "1,060 customers", "94.9 customers", "100 Customers"])
     filler = " word" * pick.choice([0, 245, 246, 247, 296, 297, 298])
     content = pick.choice([f"{revenue}\t{heads}\r\n{filler}"] * 6 + ["", " ", None, 12, {"a": 1}])
-    first = {"message": {"content": content}, "finish_reason": pick.choice(["stop", "length", None])}
+    reason = pick.choice(["stop", "length", None])
+    first = {"message": {"content": content}, "finish_reason": reason}
     body = json.dumps({"choices": [first, {"message": {"content": "second"}}]})
     broken = [None, "", body[:-1], body + "]", f"[{body}]", '{"choices": []}', '{"error": {}}']
     figure = {"accounts": 50, "amount": money(500_000)}

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch import STANDARD
+from ebbwatch import STANDARD, analyze
 from ebbwatch.operators import risk
 from ebbwatch.operators.activity import (
     customer_activity,
@@ -54,7 +54,8 @@ def test_the_silent_list_breaks_ties_by_key_and_stops_at_its_length(everyone):
 
 def test_tiers_at_their_boundaries(everyone):
     tiers = dict(rows(risk.customer_risk_tiers(everyone), "c_custkey", "churn_risk_tier"))
-    assert tiers == {3: "MEDIUM", 4: "MEDIUM", 6: "HIGH"} | dict.fromkeys([2, 5, 8, 9, 10, 12], "LOW")
+    low = dict.fromkeys([2, 5, 8, 9, 10, 12], "LOW")
+    assert tiers == {3: "MEDIUM", 4: "MEDIUM", 6: "HIGH", **low}
 
 
 def test_the_segment_summary_takes_halves_away_from_zero(everyone):
@@ -122,3 +123,14 @@ def test_revenues_that_cancel_out_give_no_share(spark):
     segments = risk.segment_risk(churned)
     assert rows(segments, "c_mktsegment", "pct_of_total_risk") == [("A", None), ("B", None)]
     assert rows(segment_alerts(segments), "rule") == [("none",)]
+
+
+def test_the_tables_of_an_analysis_agree_with_each_other(boundary):
+    analysis = analyze(*boundary, replace(STANDARD, silent_days=400, share_alert_pct=100))
+    assert rows(analysis.churned, "c_custkey") == [(5,), (6,), (10,), (12,)]
+    assert rows(analysis.totals) == [(4, money("3000500.01"))]
+    assert rows(analysis.tiers.agg(*risk.summed(*analysis.totals.columns))) == rows(analysis.totals)
+    assert rows(analysis.ranking, "risk_rank", "cumulative_pct")[-1] == (3, 100)
+    overall = analysis.distribution.where("is_total")
+    assert rows(overall, "churn_risk_tier", "pct_of_customers") == [("HIGH", 25), ("LOW", 75)]
+    assert rows(analysis.alerts, "rule") == [("silence",), ("silence",)]

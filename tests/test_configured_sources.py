@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.sources.configured import Source, SourceError, Sources, conform, require_key
+from ebbwatch.sources.schemas import PRICE
 from tests.support import money, rows
 
 
@@ -15,7 +16,8 @@ def foreign_tables(spark):
     return {
         "dw_orders": spark.createDataFrame(
             orders,
-            "O_TotalPrice double, extra string, O_ORDERDATE timestamp_ntz, o_custkey int, o_orderkey int",
+            "O_TotalPrice double, extra string, O_ORDERDATE timestamp_ntz, "
+            "o_custkey int, o_orderkey int",
         ),
         "dw_customers": spark.createDataFrame(
             [("", 1, 'a "b", c'), (None, 2, None), (" pad ", 3, "é")],
@@ -31,16 +33,22 @@ def test_every_kind_of_source_gives_the_same_rows(spark, tmp_path, foreign_table
         if kind == "table":
             writer.saveAsTable(f"foreign_{name}")
         else:
-            writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-            writer.save(f"{tmp_path}/{name}.{kind}", kind)
+            writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            writer.save(f"{tmp_path}/{name}.{kind}", kind, header=True)
     in_catalog = Sources({name: Source(table=f"foreign_{name}") for name in foreign_tables})
     sources = in_catalog if kind == "table" else Sources.in_folder(str(tmp_path), kind)
 
     prices = ["1.01", "-1.01", "12345678.90", None, None, None, None]
-    orders = sources.orders(spark)
+    customers, orders, day = sources.customers(spark), sources.orders(spark), date(1998, 3, 1)
     assert [kind for _, kind in orders.dtypes] == ["bigint", "bigint", "decimal(18,2)", "date"]
-    assert rows(orders) == [(n, 1, money(price), date(1998, 3, 1)) for n, price in enumerate(prices)]
-    assert rows(sources.customers(spark)) == [(1, 'a "b", c', ""), (2, None, None), (3, "é", " pad ")]
+    assert rows(orders) == [(n, 1, money(price), day) for n, price in enumerate(prices)]
+    assert rows(customers) == [(1, 'a "b", c', ""), (2, None, None), (3, "é", " pad ")]
+
+
+def test_blank_text_is_null_except_in_a_text_column(spark):
+    source = spark.sql("SELECT ' 7 ' AS key, '' AS day, ' ' AS price, ' ' AS name, 1.005F AS fee")
+    schema = {"key": "bigint", "day": "date", "price": PRICE, "name": "string", "fee": PRICE}
+    assert rows(conform(source, schema)) == [(7, None, None, " ", money("1.01"))]
 
 
 @pytest.mark.parametrize("zone", ["Pacific/Kiritimati", "Pacific/Pago_Pago"])
@@ -56,7 +64,9 @@ def test_a_missing_column_is_named(spark):
         conform(spark.range(1), {"id": "bigint", "o_orderdate": "date"}, "dw_orders")
 
 
-@pytest.mark.parametrize(("keys", "fault"), [([1, None], "is null"), ([1, 2, 2], "repeats the value 2")])
+@pytest.mark.parametrize(
+    ("keys", "fault"), [([1, None], "is null"), ([1, 2, 2], "repeats the value 2")]
+)
 def test_a_customer_key_must_identify_its_row(spark, keys, fault):
     customers = spark.range(1).select(F.explode(F.lit(keys)).alias("c_custkey"))
     with pytest.raises(SourceError, match=f"c_custkey {fault}"):

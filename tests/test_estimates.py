@@ -25,7 +25,8 @@ def folder(request):
 
 def area_under_curve(scores: pd.Series, happened: pd.Series) -> float:
     positives, negatives = happened.sum(), (~happened).sum()
-    return (scores.rank()[happened].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    pairs_won = scores.rank()[happened].sum() - positives * (positives + 1) / 2
+    return pairs_won / (positives * negatives)
 
 
 @ANY_WAREHOUSE
@@ -103,7 +104,8 @@ def test_models_cope_with_next_to_no_history(spark, histories):
     customers = frame(spark, "dw_customers", [customer(key) for key in range(len(histories))])
     placed = [order(0, key, days) for key, history in enumerate(histories) for days in history]
     inputs = customers, frame(spark, "dw_orders", placed), days_ago(0)
-    assert all(0 <= score <= 1 for (score,) in rows(outlook.churn_propensity(*inputs), "churn_score"))
+    scores = rows(outlook.churn_propensity(*inputs), "churn_score")
+    assert all(0 <= score <= 1 for (score,) in scores)
     forecasts = rows(outlook.revenue_forecast(*inputs), "forecast_revenue")
     assert len(forecasts) == len(histories) and all(0 <= amount < np.inf for (amount,) in forecasts)
 
@@ -115,7 +117,7 @@ def test_clusters_are_compact_and_numbered_from_the_most_valuable(spark, folder)
     assert [row[:4] for row in found] == rows(read_churned(spark, folder), *clustered.columns[:4])
     assert len({row[1:] for row in found}) == len({row[1:4] for row in found})
     if len(found) >= 200:
-        points = np.log([(days, n, 1 + max(float(value or 0), 0)) for _, days, n, value, _ in found])
+        points = np.log([(days, n, 1 + max(float(paid or 0), 0)) for _, days, n, paid, _ in found])
         points = (points - points.mean(axis=0)) / points.std(axis=0)
         labels = np.array([row[4] for row in found])
         assert set(labels) == set(range(5))
@@ -128,6 +130,9 @@ def test_clusters_are_compact_and_numbered_from_the_most_valuable(spark, folder)
 
 def test_identical_customers_form_one_cluster(spark):
     alike = spark.range(4).selectExpr(
-        "id AS c_custkey", "400 AS days_since_last_order", "1 AS total_orders", "-5.0 AS total_revenue"
+        "id AS c_custkey",
+        "400 AS days_since_last_order",
+        "1 AS total_orders",
+        "-5.0 AS total_revenue",
     )
     assert rows(churned_clusters(alike), "cluster_id") == [(0,)] * 4

@@ -24,7 +24,7 @@ def half_away_from_zero(value: Fraction, places: int) -> Fraction:
 def test_ratios_agree_with_exact_fractions(spark):
     pick = random.Random(5)
     cents = [(n, d) for n in range(-15, 16) for d in (-200, -8, -2, 2, 3, 8, 200, 20_000)]
-    cents += [(pick.randrange(-(10**26), 10**26), pick.randrange(10**13, 10**24)) for _ in range(300)]
+    cents += [(pick.randint(-(10**26), 10**26), pick.randint(10**13, 10**24)) for _ in range(300)]
     cents += [(10**22 * 41 + miss, 10**22 * 4000) for miss in (-1, 0, 1)]
     pairs = [(Decimal(n).scaleb(-2), Decimal(d).scaleb(-2)) for n, d in cents]
     n, d = F.col("n"), F.col("d")
@@ -64,7 +64,8 @@ def test_money_and_percent_text(spark):
         "$12,345,678,901,234,567,890.01",
         "NULL",
     ]
-    assert evaluate(spark, percentage(decimals[0]), percentage(decimals[-1])) == ["1234.50%", "NULL"]
+    shares = percentage(decimals[0]), percentage(decimals[-1])
+    assert evaluate(spark, *shares) == ["1234.50%", "NULL"]
 
 
 def test_tidy_touches_only_spaces_and_ascii_letters(spark):
@@ -90,7 +91,8 @@ def test_a_range_without_a_monday_is_refused():
 
 
 @pytest.mark.parametrize(
-    ("end", "last"), [(date(1998, 12, 31), date(1998, 12, 31)), (date(1998, 12, 30), date(1998, 9, 30))]
+    ("end", "last"),
+    [(date(1998, 12, 31), date(1998, 12, 31)), (date(1998, 12, 30), date(1998, 9, 30))],
 )
 def test_only_complete_quarters_are_in_the_calendar(spark, end, last):
     quarters = QuarterEnds(end)

@@ -1,4 +1,4 @@
-"""Order files, repeated loads and model replies. All lines and replies are made up for the tests."""
+"""Order files, repeated loads and model replies. Lines and replies are made up for the tests."""
 
 import json
 from datetime import date, datetime
@@ -19,7 +19,8 @@ def call(call_id, body, status=200, **columns):
 
 
 def test_lines_are_typed_or_quarantined_and_a_reload_adds_nothing(spark, tmp_path):
-    texts = ["O_ORDERKEY|x", " 07 ||F|-1.5|1999-02-28|1-RUSH||1| soon ", "7|8|F|1|1999-02-29||||", None]
+    padded = " 07 ||F|-1.5|1999-02-28|1-RUSH||1| soon "
+    texts = ["O_ORDERKEY|x", padded, "7|8|F|1|1999-02-29||||", None]
     lines = [{"line_id": n, "file_name": "a.tbl", "raw_line": text} for n, text in enumerate(texts)]
     load_order_export(frame(spark, "order_export", lines[:3]), str(tmp_path))
     orders, quarantine = load_order_export(frame(spark, "order_export", lines), str(tmp_path))
@@ -41,7 +42,8 @@ def test_cleaning_keeps_the_latest_load_and_is_idempotent(spark, tmp_path):
 
 def test_unusable_calls_are_set_aside_with_their_raw_reply(spark, tmp_path):
     good = reply("fine")
-    malformed = [good[:-1], good + " x", good + "]", good + ',"1"', good.replace('"', "'"), "", None]
+    malformed = [good[:-1], good + " x", good + "]", good + ',"1"']
+    malformed += [good.replace('"', "'"), "", None]
     empty = [reply(""), reply(None), reply(12), reply(["a"]), f"[{good}]", '{"choices": []}']
     cases = [(good, None, "timeout"), (good, 429, "http_error")]
     cases += [(body, 200, "malformed") for body in malformed]
@@ -68,7 +70,7 @@ def test_the_latest_usable_call_wins_and_its_text_is_unchanged(spark, tmp_path):
 def test_claims_are_read_as_whole_numbers_and_judged_exactly(spark):
     cases = {
         "$1.05 MILLION, 105 customers": (1_050_000, "ok", 105, "ok"),
-        "$1,050,000.01 of $1 million; 94 customers": (1_050_000.01, "overstated", 94, "understated"),
+        "$1,050,000.01, $1 million; 94 customers": (1_050_000.01, "overstated", 94, "understated"),
         "$950 thousand in 1998, 3, 95 customers": (950_000, "ok", 95, "ok"),
         "$1  million in release 1.2.100 customers": (1, "understated", 100, "ok"),
         f"${'9' * 40} and 100 Customers": (1e40, "overstated", None, "unchecked"),
@@ -76,5 +78,6 @@ def test_claims_are_read_as_whole_numbers_and_judged_exactly(spark):
     }
     figures = [{"accounts": 100, "amount": money(1_000_000)}]
     calls = [call(n, reply(prose), figures=figures) for n, prose in enumerate(cases)]
-    checked = fact_check(frame(spark, "summary_calls", calls)).drop("actual_revenue", "actual_customers")
-    assert [row[1:] for row in rows(checked)] == list(cases.values())
+    checked = fact_check(frame(spark, "summary_calls", calls))
+    claims = checked.drop("actual_revenue", "actual_customers")
+    assert [row[1:] for row in rows(claims)] == list(cases.values())

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def test_a_spread_join_equals_a_plain_one_and_gives_no_task_a_hot_key(spark, how
     third = F.col("id") % 3
     key = F.when(third == 0, 0).when(third == 1, F.col("id"))
     facts = spark.range(0, 30_000, 1, 32).select(key.alias("key"))
-    table = spark.range(0, 30_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    table = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
     joined = spread_join(facts, table, ["key"], how)
     assert rows(joined) == rows(facts.join(table, ["key"], how))
     per_task = Counter(rows(joined.select("key", F.spark_partition_id())))
@@ -46,12 +47,13 @@ def test_a_run_of_equal_values_is_spread_over_slices(spark):
 
 def test_positions_agree_with_a_plain_sort(spark):
     pick = random.Random(2)
-    records = [(n, pick.choice(["big"] * 6 + [None, "", "small"]), pick.randrange(4)) for n in range(600)]
+    names = ["big"] * 6 + [None, "", "small"]
+    records = [(n, pick.choice(names), pick.randrange(4)) for n in range(600)]
     table = literal_frame(spark, records, "id int, team string, score int")
     teams = defaultdict(list)
     for key, team, _ in sorted(records, key=lambda record: (-record[2], record[0])):
         teams[team].append(key)
-    expected = [(key, n, len(keys)) for keys in teams.values() for n, key in enumerate(keys, start=1)]
+    expected = [(key, n, len(keys)) for keys in teams.values() for n, key in enumerate(keys, 1)]
     placed = with_position(table, [F.desc("score"), "id"], by=["team"])
     assert rows(placed, "id", "position", "group_size") == sorted(expected)
 
@@ -90,9 +92,10 @@ def test_the_history_of_an_account_that_fills_many_slices(spark, tmp_path):
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = random.Random(6).sample(range(-(2**40), 2**40), 1503)
     chain, hub, ring = nodes[:1000], nodes[1000:1500], nodes[1500:]
-    edges = [*zip(chain, chain[1:]), *((node, hub[0]) for node in hub), *zip(ring, ring[1:] + ring[:1])]
+    edges = [*pairwise(chain), *((node, hub[0]) for node in hub), *pairwise(ring + ring[:1])]
+    labels = connected_components(literal_frame(spark, edges, "a long, b long"))
     found = defaultdict(list)
-    for node, component in rows(connected_components(literal_frame(spark, edges, "a long, b long"))):
+    for node, component in rows(labels):
         found[component].append(node)
     assert sorted(found.values()) == sorted(map(sorted, (chain, hub, ring)))
     assert all(component in members for component, members in found.items())
@@ -100,7 +103,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
 
 def test_a_shared_phone_gives_one_link_per_account(spark):
     accounts = [customer(key, c_phone=f"00{'-' * (key % 3)}1") for key in range(200)]
-    assert rows(account_links(frame(spark, "dw_customers", accounts))) == [(0, n) for n in range(1, 200)]
+    links = account_links(frame(spark, "dw_customers", accounts))
+    assert rows(links) == [(0, n) for n in range(1, 200)]
 
 
 @pytest.mark.parametrize("warehouse", ["sample_folder", "odd_folder", "empty_folder"])
@@ -110,14 +114,15 @@ def test_the_holdout_is_a_tenth_of_every_stratum(spark, request, warehouse):
     churned = rows(read_churned(spark, folder), "c_custkey", "c_mktsegment", "churn_risk_tier")
     assert [row[:3] for row in sample] == churned
     drawn = Counter(row[1:3] for row in sample if row[3])
-    assert all(abs(drawn[stratum] - n / 10) < 1 for stratum, n in Counter(r[1:] for r in churned).items())
+    sizes = Counter(row[1:] for row in churned)
+    assert all(abs(drawn[stratum] - size / 10) < 1 for stratum, size in sizes.items())
 
 
 def test_the_draw_follows_the_seed_and_nothing_else(spark, large_sample_folder):
     churned = read_churned(spark, large_sample_folder)
 
     def drawn(table, seed):
-        return {key for (key,) in rows(holdout_sample(table, seed=seed).where("in_holdout"), "c_custkey")}
+        return {key for key, *_, held_out in rows(holdout_sample(table, seed=seed)) if held_out}
 
     first = drawn(churned, 1)
     assert drawn(churned.repartition(3).sortWithinPartitions("total_revenue"), 1) == first

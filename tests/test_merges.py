@@ -54,7 +54,9 @@ def test_columns_outside_the_feed_survive_a_delete_and_a_later_insert(spark, tmp
     assert rows(table.read(), *columns) == [("NEW", 12, "00-1", "updated")]
 
 
-def test_a_stop_during_the_merge_leaves_the_earlier_table(spark, tmp_path, odd, odd_folder, monkeypatch):
+def test_a_stop_during_the_merge_leaves_the_earlier_table(
+    spark, tmp_path, odd, odd_folder, monkeypatch
+):
     orders = frame(spark, "dw_orders", odd["dw_orders"]).select(ORDER_FEED.key, *ORDER_FEED.values)
     changes = frame(spark, "order_changes", odd["order_changes"])
     table = MergedTable(spark, str(tmp_path), ORDER_FEED).start_from(orders)
@@ -74,7 +76,8 @@ def test_a_stop_during_the_merge_leaves_the_earlier_table(spark, tmp_path, odd,
 def test_a_refresh_follows_cancelled_and_moved_orders_and_can_be_repeated(spark, tmp_path):
     placed = [order(1, 1, 500), order(2, 1, 10), order(3, 2, 30), order(4, 3, 40)]
     orders = frame(spark, "dw_orders", placed)
-    changes = frame(spark, "order_changes", [order_change(1, "D", 2), order_change(2, "U", 3, 4, 30, 7)])
+    cancelled, moved = order_change(1, "D", 2), order_change(2, "U", 3, buyer=4, days=30, price=7)
+    changes = frame(spark, "order_changes", [cancelled, moved])
     table = ActivityTable(spark, str(tmp_path)).start_from(orders)
     for _ in range(2):
         table.refresh(orders, changes)

@@ -76,10 +76,11 @@ def test_the_end_of_the_calendar_reaches_the_scan(spark, odd_folder, executed, q
 
 def test_top_lists_are_cut_before_the_shuffle(spark, odd_folder, executed):
     assert "TakeOrderedAndProject" in executed(customers.silent_customers(spark, odd_folder))
-    assert re.search("WindowGroupLimit.*Partial", executed(customers.outreach_lists(spark, odd_folder)))
+    per_territory = executed(customers.outreach_lists(spark, odd_folder))
+    assert re.search("WindowGroupLimit.*Partial", per_territory)
 
 
-def test_a_small_feed_filters_the_orders_without_shuffling_them(spark, odd_folder, configure, executed):
+def test_a_small_feed_needs_no_shuffle_of_the_orders(spark, odd_folder, configure, executed):
     configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
     warehouse = Warehouse(spark, odd_folder)
     winners = materialize(latest_changes(warehouse.table("order_changes"), ORDER_FEED))

@@ -25,7 +25,8 @@ def test_the_report_run_reads_back_its_file_and_message(spark, request, warehous
     (run,) = reports.risk_report_run(spark, folder).collect()
     *_, customers, revenue = run_sql(segments_sql.RISK_TOTALS, folder)[1][-1]
     assert (run.churned_customers, run.revenue_at_risk) == (customers, revenue)
-    assert run.alerts.split("\n") == [row[-1] for row in run_sql(segments_sql.SEGMENT_ALERTS, folder)[1]]
+    _, alert_rows = run_sql(segments_sql.SEGMENT_ALERTS, folder)
+    assert run.alerts.split("\n") == [row[-1] for row in alert_rows]
     assert run.file_name == "churn_report_1999-01-04_08-00.txt"
     assert run.subject == "Churn Risk Report - January 04, 1999"
     assert f" {customers} customers" in run.summary
@@ -33,8 +34,8 @@ def test_the_report_run_reads_back_its_file_and_message(spark, request, warehous
     assert run.body.index(run.alerts) < run.body.index(run.summary)
 
     _, segments, tiers, alerts, summary = run.report.split(f"\n{'-' * 60}\n")
-    for section, sql in ((segments, segments_sql.SEGMENT_RISK), (tiers, segments_sql.TIER_BREAKDOWN)):
-        assert section.split("\n\n")[0].count("\n") == len(run_sql(sql, folder)[1])
+    for text, sql in ((segments, segments_sql.SEGMENT_RISK), (tiers, segments_sql.TIER_BREAKDOWN)):
+        assert text.split("\n\n")[0].count("\n") == len(run_sql(sql, folder)[1])
     assert (alerts, summary) == (f"{run.alerts}\n\nAI EXECUTIVE SUMMARY", run.summary)
 
 

@@ -44,18 +44,26 @@ def test_prompts_hold_exactly_their_own_tables_in_order(spark, folder):
     prompts = reports.summary_prompts(spark, folder)
     beside_alerts = ["churned_customers", "revenue_at_risk", "prompt"]
     assert_matches_sql(prompts, reports_sql.TERRITORY_ALERT_LINES, folder, more=beside_alerts)
+    per_territory = {
+        "Segments": year_end_sql.segments("c_nationkey"),
+        "Segments by tier": year_end_sql.tiers("c_nationkey"),
+    }
     tables = {
-        title: run_sql(f"SELECT report, * EXCLUDE (report) FROM {table('c_nationkey')}", folder)[1]
-        for title, table in (("Segments", year_end_sql.segments), ("Segments by tier", year_end_sql.tiers))
+        title: run_sql(f"SELECT report, * EXCLUDE (report) FROM {sql}", folder)[1]
+        for title, sql in per_territory.items()
     }
+
+    def words(values):
+        return " ".join("NULL" if value is None else str(value) for value in values).split()
+
     for territory, churned, revenue, alerts, prompt in rows(prompts):
         assert "250-300 words" in prompt and prompt.endswith(f"\n{alerts}")
         assert f"customers: {churned}\n" in prompt
         assert f"risk: {'NULL' if revenue is None else revenue}\n" in prompt
         for title, table in tables.items():
             shown = prompt.split(f"\n{title}\n")[1].split("\n\n")[0].split("\n")[1:]
-            cells = [["NULL" if v is None else str(v) for v in row[2:]] for row in table if row[0] == territory]
-            assert [line.split() for line in shown] == [" ".join(row).split() for row in cells]
+            own_rows = [words(row[2:]) for row in table if row[0] == territory]
+            assert [line.split() for line in shown] == own_rows
 
 
 def test_reports_and_messages_carry_the_same_texts(spark, folder, summaries):
@@ -71,7 +79,8 @@ def test_reports_and_messages_carry_the_same_texts(spark, folder, summaries):
         report_of[territory] = report
 
     outbox = reports.report_outbox(spark, folder)
-    assert_matches_sql(outbox, reports_sql.OUTBOX_ENVELOPES, folder, ["message_id", "body", "attachment"])
+    freely_worded = ["message_id", "body", "attachment"]
+    assert_matches_sql(outbox, reports_sql.OUTBOX_ENVELOPES, folder, freely_worded)
     messages = outbox.collect()
     assert len({message.message_id for message in messages}) == len(messages)
     for message in messages:
@@ -91,7 +100,7 @@ def test_a_segment_without_revenue_is_not_the_most_exposed(spark):
     assert with_computed_summary(report_facts(churned)).first().top_segment == "credited"
 
 
-def test_the_model_is_asked_once_per_report_and_its_first_choice_is_kept(spark, odd_folder, tmp_path):
+def test_the_model_is_asked_once_and_its_first_choice_is_kept(spark, odd_folder, tmp_path):
     log = str(tmp_path)
 
     # The replies are made up for the test.
@@ -102,7 +111,7 @@ def test_the_model_is_asked_once_per_report_and_its_first_choice_is_kept(spark,
     written = reports.model_written_summaries(spark, odd_folder, model)
     first_read = rows(written, "summary", "summary_source", "model_error")
     assert first_read == rows(written, "summary", "summary_source", "model_error")
-    assert {(text[0], source, error) for text, source, error in first_read} == {("a", "model", None)}
+    assert {(text[0], *rest) for text, *rest in first_read} == {("a", "model", None)}
     requests = [json.loads(path.read_text()) for path in tmp_path.iterdir()]
     assert [request["max_tokens"] for request in requests] == [1024] * len(first_read)
     prompts = rows(reports.summary_prompts(spark, odd_folder), "prompt")

@@ -19,10 +19,12 @@ PAIRS = "key int, value int"
 
 def test_upserts_and_compaction_agree_with_a_dictionary(spark, tmp_path):
     pick, keys = random.Random(3), [None, *range(6)]
-    table, expected, history = KeyedTable(spark, str(tmp_path), ["key"], PAIRS, compact_after=3), {}, []
+    table = KeyedTable(spark, str(tmp_path), ["key"], PAIRS, compact_after=3)
+    expected, history = {}, []
     assert rows(table.read()) == []
     for step in range(9):
-        written = [(key, step * 10 + n) for key in pick.sample(keys, 2) for n in range(pick.randint(1, 2))]
+        chosen = pick.sample(keys, 2)
+        written = [(key, step * 10 + n) for key in chosen for n in range(pick.randint(1, 2))]
         cleared = [(key, 0) for key in pick.sample(keys, 2)]
         table.upsert(literal_frame(spark, written, PAIRS), literal_frame(spark, cleared, PAIRS))
         expected |= {key: [row for row in written if row[0] == key] for key, _ in written + cleared}
@@ -71,10 +73,12 @@ def test_only_the_named_partitions_are_replaced_even_by_nothing(spark, tmp_path)
         return rows(replace_partitions(results, str(tmp_path / "table"), "as_of", replaced))
 
     assert store([], days) == []
+    assert spark.read.parquet(str(tmp_path / "table")).columns == ["segment", "as_of"]
     store([(kept, ""), (kept, None), (rerun, "old"), (emptied, "old")], days)
     untouched = files_under(tmp_path / "table" / f"as_of={kept}")
-    assert store([(rerun, " new ")], [rerun, emptied]) == [(kept, ""), (kept, None), (rerun, " new ")]
-    assert store([], [rerun, emptied]) == [(kept, ""), (kept, None)]
+    kept_rows = [(kept, ""), (kept, None)]
+    assert store([(rerun, " new ")], [rerun, emptied]) == [*kept_rows, (rerun, " new ")]
+    assert store([], [rerun, emptied]) == kept_rows
     assert files_under(tmp_path / "table" / f"as_of={kept}") == untouched
 
 

@@ -44,7 +44,7 @@ def deliver(spark, tmp_path):
         folder = tmp_path / f"{table}.parquet"
         folder.mkdir(exist_ok=True)
         pq.write_table(arrow_table(table, records), folder / f"{uuid4().hex}.parquet")
-        return Warehouse(spark, str(tmp_path)).stream(table, maxFilesPerTrigger="1")
+        return Warehouse(spark, str(tmp_path)).stream(table, files_per_batch=1)
 
     return add_file
 
@@ -82,7 +82,8 @@ def test_a_batch_writes_only_the_customers_that_it_changed(spark, tmp_path, deli
         query.stop()
     (second_batch,) = (tmp_path / "job" / "totals").glob("*2-upsert-*")
     written = spark.read.parquet(str(second_batch))
-    assert rows(written, "o_custkey", "total_orders", "first_order_date") == [(3, 2, days_ago(2000))]
+    columns = ("o_custkey", "total_orders", "first_order_date")
+    assert rows(written, *columns) == [(3, 2, days_ago(2000))]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
