@@ -24,9 +24,10 @@ from ebbwatch.policy import ChurnPolicy
 from ebbwatch.session import build_session
 from ebbwatch.sources.configured import Sources
 from ebbwatch.sources.warehouse import FILES_PER_BATCH, arriving_files
-from ebbwatch.streaming.activity import ActivityStream, SegmentAlertStream
+from ebbwatch.streaming.activity import ActivityStream
 from ebbwatch.streaming.buying_periods import BuyingPeriodStream
 from ebbwatch.streaming.corrected_tiers import CorrectedTierStream
+from ebbwatch.streaming.segment_alerts import SegmentAlertStream
 from ebbwatch.streaming.weekly_orders import WeeklyOrderStream
 
 

@@ -7,7 +7,12 @@ from ebbwatch.functions.calendars import days_since
 from ebbwatch.functions.numeric import or_zero
 from ebbwatch.functions.rules import TIERS, all_clear, is_churned, risk_tier
 from ebbwatch.operators.alerts import row_alerts
-from ebbwatch.operators.risk import summed, with_segment_metrics
+from ebbwatch.operators.risk import (
+    exposure_of_recency,
+    recency_counts,
+    summed,
+    with_segment_metrics,
+)
 
 # Earlier years share this year's join key. The exact test of silence still applies to them.
 _FIRST_KEYED_YEAR = 1970
@@ -36,19 +41,8 @@ def policy_alerts(activity: DataFrame, policies: DataFrame) -> DataFrame:
     Customers are first folded into one row per segment and last order date, so the work per policy
     does not grow with their number.
     """
-    days = activity.groupBy("c_mktsegment", "last_order_date").agg(
-        F.count("*").alias("customers"),
-        F.count("total_revenue").alias("valued_customers"),
-        F.sum("total_revenue").alias("revenue_at_risk"),
-    )
-    exposures = (
-        _churned_under(policies, days)
-        .groupBy("policy_name", "policy", "c_mktsegment")
-        .agg(
-            *summed("customers", "valued_customers", "revenue_at_risk"),
-            F.sum(F.col("customers") * F.col("days")).alias("days_silent"),
-        )
-    )
+    churned = _churned_under(policies, recency_counts(activity))
+    exposures = exposure_of_recency(churned, F.col("days"), "policy_name", "policy", "c_mktsegment")
     fired = with_segment_metrics(exposures, by=["policy_name"]).select(
         "policy_name", F.explode(row_alerts(F.col("policy"))).alias("alert")
     )

@@ -13,7 +13,8 @@ from ebbwatch.functions.numeric import fraction, or_zero, percent_of, rounded_ra
 from ebbwatch.functions.rules import is_churned, risk_tier
 from ebbwatch.policy import STANDARD, ChurnPolicy
 
-EXPOSURE_COLUMNS = ("customers", "valued_customers", "revenue_at_risk", "days_silent")
+RECENCY_MEASURES = ("customers", "valued_customers", "revenue_at_risk")
+EXPOSURE_COLUMNS = (*RECENCY_MEASURES, "days_silent")
 SEGMENT_COLUMNS = (
     "c_mktsegment",
     "churned_customers",
@@ -32,14 +33,24 @@ def customer_risk_tiers(activity: DataFrame, policy: ChurnPolicy = STANDARD) ->
     return activity.where(is_churned(days, policy)).withColumn("churn_risk_tier", tier)
 
 
-def exposure(churned: DataFrame, *keys: str | Column) -> DataFrame:
+def exposure(churned: DataFrame, *keys: str) -> DataFrame:
     """The additive figures of churned customers per group, from which means and shares follow."""
-    return churned.groupBy(*keys).agg(
-        F.count("*").alias("customers"),
-        F.count("total_revenue").alias("valued_customers"),
-        F.sum("total_revenue").alias("revenue_at_risk"),
-        F.sum("days_since_last_order").alias("days_silent"),
-    )
+    silence = F.sum("days_since_last_order").alias("days_silent")
+    return churned.groupBy(*keys).agg(*_customer_measures(), silence)
+
+
+def recency_counts(buyers: DataFrame) -> DataFrame:
+    """Buyers and their revenue per segment and last order date.
+
+    The calendar bounds this table, yet it gives the exposure under any anchor date and threshold.
+    """
+    return buyers.groupBy("c_mktsegment", "last_order_date").agg(*_customer_measures())
+
+
+def exposure_of_recency(counts: DataFrame, days: Column, *keys: str) -> DataFrame:
+    """The `exposure` of churned rows of `recency_counts`, whose customers are silent for `days`."""
+    silence = F.sum(F.col("customers") * days).alias("days_silent")
+    return counts.groupBy(*keys).agg(*summed(*RECENCY_MEASURES), silence)
 
 
 def summed(*columns: str) -> list[Column]:
@@ -197,6 +208,14 @@ def segment_churn_rates(activity: DataFrame, policy: ChurnPolicy = STANDARD) ->
     return tested.withColumn("chi_square", F.sum(F.pow("z_score", 2)).over(segments))
 
 
+def _customer_measures() -> list[Column]:
+    return [
+        F.count("*").alias("customers"),
+        F.count("total_revenue").alias("valued_customers"),
+        F.sum("total_revenue").alias("revenue_at_risk"),
+    ]
+
+
 def _most_exposed_first(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(
         F.desc_nulls_first("revenue_at_risk"), F.asc_nulls_last("c_mktsegment")

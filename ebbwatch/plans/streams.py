@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.sources.scratch import fresh_folder
 from ebbwatch.sources.warehouse import Warehouse
-from ebbwatch.streaming.activity import ActivityStream, SegmentAlertStream
+from ebbwatch.streaming.activity import ActivityStream
 from ebbwatch.streaming.buying_periods import BuyingPeriodStream
 from ebbwatch.streaming.corrected_tiers import CorrectedTierStream
+from ebbwatch.streaming.segment_alerts import SegmentAlertStream
 from ebbwatch.streaming.weekly_orders import WeeklyOrderStream
 
 

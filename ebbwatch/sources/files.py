@@ -18,6 +18,10 @@ class Folder:
         paths = (match.getPath().toString() for match in matches)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def size(self, relative: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self.file_system.getContentSummary(self._child(relative)).getLength()
+
     def rename(self, old: str, new: str) -> None:
         if not self.file_system.rename(self._child(old), self._child(new)):
             raise OSError(f"could not rename {old} to {new} in {self.hadoop_path}")

@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from ebbwatch.functions.joins import same_keys, spread_join
 from ebbwatch.sources.files import Folder
 
+_COMPACT_SHARE = 0.25
+_MOST_UPSERTS = 200
+
 
 class _Write(NamedTuple):
     version: int
@@ -111,7 +114,7 @@ class KeyedTable:
             markers = clearing.select(*self.keys, F.lit(True).alias("_is_marker"))
             marked = marked.unionByName(markers, allowMissingColumns=True)
         self._write(marked.withColumn("_version", F.lit(version).cast("long")), version, "upsert")
-        if len(self._live_writes(version)) > self.compact_after:
+        if self._is_worth_compacting(self._live_writes(version)):
             self.replace(self.read(version), version)
 
     def superseded_folders(self) -> list[str]:
@@ -121,6 +124,13 @@ class KeyedTable:
         spare = (write for write in self._complete_writes() if write not in needed)
         return [f"{self.path}/{write.folder}" for write in spare]
 
+    def _is_worth_compacting(self, writes: Sequence[_Write]) -> bool:
+        """Rewriting waits for a fair share of change, so its cost follows that of the upserts."""
+        if len(writes) <= self.compact_after:
+            return False
+        first, *later = (self._folder.size(write.folder) for write in writes)
+        return sum(later) >= first * _COMPACT_SHARE or len(later) >= _MOST_UPSERTS
+
     def _complete_writes(self) -> list[_Write]:
         writes = []
         for marker in self._folder.find("*-*-*/_SUCCESS"):

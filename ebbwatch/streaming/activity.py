@@ -1,11 +1,8 @@
-"""Customer activity and the segment summary, kept current from an append-only stream of orders."""
+"""Every customer's order totals, kept current from an append-only stream of orders."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.operators.activity import ORDER_TOTALS_SCHEMA, activity_from_totals, order_totals
-from ebbwatch.operators.alerts import with_alert_flags
-from ebbwatch.operators.risk import customer_risk_tiers, segment_risk
-from ebbwatch.policy import STANDARD, ChurnPolicy
+from ebbwatch.operators.activity import ORDER_TOTALS_SCHEMA, order_totals
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.streaming.job import StreamJob
 
@@ -28,35 +25,3 @@ class ActivityStream(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.totals.upsert(batch, version=version)
-
-
-class SegmentAlertStream(ActivityStream):
-    """Also publishes `summary`: the segment summary with its alert flags, replaced at every batch.
-
-    Churn is the absence of orders, so it is not part of the stream's state. It is judged from the
-    stored totals, and a new anchor date needs no order to be read again.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, customers: DataFrame, policy: ChurnPolicy = STANDARD
-    ) -> None:
-        super().__init__(spark, folder)
-        self.customers = customers
-        self.policy = policy
-        self.summary = KeyedTable(spark, f"{folder}/summary", ["c_mktsegment"])
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        super().apply(batch, version)
-        self.publish()
-
-    def catch_up(self, stream: DataFrame) -> None:
-        """Take in what has arrived, and publish under this job's policy even if nothing has."""
-        published = self.summary.version
-        super().catch_up(stream)
-        if self.summary.version == published:
-            self.publish()
-
-    def publish(self) -> None:
-        activity = activity_from_totals(self.customers, self.totals.read(), self.policy.as_of)
-        segments = segment_risk(customer_risk_tiers(activity, self.policy))
-        self.summary.replace(with_alert_flags(segments, self.policy))

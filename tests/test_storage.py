@@ -38,6 +38,19 @@ def test_upserts_and_compaction_agree_with_a_dictionary(spark, tmp_path):
     assert spare and not any(folder in file for folder in spare for file in needed)
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    def pairs(count):
+        return spark.range(0, count, 1, 1).selectExpr("id AS key", "hash(id) AS value")
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], PAIRS, compact_after=1)
+    table.replace(pairs(20_000))
+    table.upsert(pairs(3))
+    assert len(list(tmp_path.glob("*-full-*"))) == 1
+    table.upsert(pairs(10_000))
+    assert len(list(tmp_path.glob("*-full-*"))) == 2
+    assert table.read().count() == 20_000
+
+
 def test_a_lookup_does_not_find_replaced_rows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(literal_frame(spark, [(1, 7), (2, 7), (3, 8)], PAIRS))

@@ -11,9 +11,10 @@ from ebbwatch import STANDARD
 from ebbwatch.plans import streams_sql
 from ebbwatch.plans.year_end import read_tables
 from ebbwatch.sources.warehouse import Warehouse
-from ebbwatch.streaming.activity import ActivityStream, SegmentAlertStream
+from ebbwatch.streaming.activity import ActivityStream
 from ebbwatch.streaming.buying_periods import BuyingPeriodStream
 from ebbwatch.streaming.corrected_tiers import CorrectedTierStream
+from ebbwatch.streaming.segment_alerts import SegmentAlertStream
 from ebbwatch.streaming.weekly_orders import WeeklyOrderStream
 from tests.support import (
     arrow_table,
@@ -102,6 +103,14 @@ def test_a_return_clears_a_segment_and_a_new_anchor_needs_no_order(spark, tmp_pa
     assert published(stream, later) == [("A", 350, False), ("B", 600, True)]
 
 
+def test_revenue_is_null_again_once_the_last_priced_customer_has_returned(spark, tmp_path, deliver):
+    customers = frame(spark, "dw_customers", [customer(1), customer(2)])
+    job = SegmentAlertStream(spark, str(tmp_path / "job"), customers)
+    job.catch_up(deliver("dw_orders", [order(1, 1, 400, price=5), order(2, 2, 400, price=None)]))
+    job.catch_up(deliver("dw_orders", [order(3, 1, 0)]))
+    assert rows(job.summary.read(), "churned_customers", "revenue_at_risk") == [(1, None)]
+
+
 def test_a_late_order_fuses_two_periods_and_withdraws_their_events(spark, tmp_path, deliver):
     job = BuyingPeriodStream(spark, str(tmp_path / "job"))
     columns = ("period_start", "total_orders", "churn_date", "is_win_back")
