@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.calendars import Calendar, Mondays, RunTimes
+from ebbwatch.functions.calendars import Mondays, RunTimes
 from ebbwatch.operators.timeline import snapshots
 from ebbwatch.policy import STANDARD, ChurnPolicy
 from ebbwatch.sources.partitions import replace_partitions
@@ -19,8 +19,12 @@ def backfill_mondays(
     weeks: Mondays,
     policy: ChurnPolicy = STANDARD,
 ) -> DataFrame:
-    """Store the churned customers of each of `weeks`, replacing those Mondays and no others."""
-    return _store(customers, orders, path, weeks, weeks.dates(), policy)
+    """Store the churned customers of each of `weeks`, replacing those Mondays and no others.
+
+    Rebalancing gives each Monday a few full-sized files in place of a small one from every task.
+    """
+    churned = snapshots(customers, orders, weeks, policy).drop("period")
+    return replace_partitions(churned.hint("rebalance", "as_of"), path, "as_of", weeks.dates())
 
 
 def store_report_dates(
@@ -38,17 +42,5 @@ def store_report_dates(
     """
     calendar = RunTimes(tuple(datetime.combine(day, time.min) for day in sorted(set(days))))
     counts_from = F.greatest("o_orderdate", F.to_date("o_loaded_at")) if as_loaded else None
-    return _store(customers, orders, path, calendar, days, policy, counts_from)
-
-
-def _store(
-    customers: DataFrame,
-    orders: DataFrame,
-    path: str,
-    calendar: Calendar,
-    days: Sequence[date],
-    policy: ChurnPolicy,
-    counts_from: Column | None = None,
-) -> DataFrame:
     churned = snapshots(customers, orders, calendar, policy, counts_from).drop("period")
     return replace_partitions(churned, path, "as_of", days)

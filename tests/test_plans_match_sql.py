@@ -1,5 +1,6 @@
 """Every plan whose result SQL can state, compared with that SQL on three kinds of warehouse."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -15,11 +16,30 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Starts the selected comparisons side by side, since one alone leaves most cores idle."""
+
+    def compare(name, folder):
+        assert_matches_sql(PLANS[name](spark.newSession(), folder), SQL[name], folder)
+
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["warehouse"])
+        for test in request.session.items
+        if test.function is test_plan_matches_sql
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, warehouse): pool.submit(compare, name, request.getfixturevalue(warehouse))
+        for name, warehouse in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("warehouse", ["sample_folder", "odd_folder", "empty_folder"])
 @pytest.mark.parametrize("name", SQL)
-def test_plan_matches_sql(spark, request, name, warehouse):
-    folder = request.getfixturevalue(warehouse)
-    assert_matches_sql(PLANS[name](spark, folder), SQL[name], folder)
+def test_plan_matches_sql(comparisons, name, warehouse):
+    comparisons[name, warehouse].result()
 
 
 def test_only_free_text_and_estimates_go_without_sql():
