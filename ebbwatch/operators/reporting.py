@@ -6,6 +6,7 @@ report can pick up the figures of another.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -178,7 +179,8 @@ def _section(heading: str, body: Column) -> Column:
     return lines(heading, SECTION_RULE, body)
 
 
-def _table(rows: str, names: Sequence[str], plain: bool) -> Column:
+@cache
+def _table(rows: str, names: tuple[str, ...], plain: bool) -> Column:
     columns = [
         TableColumn(name, cell if plain else _DISPLAY.get(name, cell), int(name in _COUNTS))
         for name in names

@@ -60,7 +60,7 @@ def _checked(name: str, kind: type, value: object) -> date | int | Decimal:
         number = kind(str(value))
         fits = number < 1_000_000 if kind is int else number == round(number, 2)
         if fits and number >= 0:
-            return number
+            return round(number, 2)
     except (ValueError, ArithmeticError):
         pass
     raise ValueError(f"{name} must be {_EXPECTED[kind]}, not {value!r}")

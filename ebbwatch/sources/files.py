@@ -1,5 +1,6 @@
 """File listings and renames on whichever file system a path names."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -18,13 +19,19 @@ class Folder:
         paths = (match.getPath().toString() for match in matches)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def has(self, relative: str) -> bool:
+        return self.file_system.exists(self._child(relative))
+
     def size(self, relative: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self.file_system.getContentSummary(self._child(relative)).getLength()
 
+    def add_folder(self, relative: str) -> None:
+        self.file_system.mkdirs(self._child(relative))
+
     def rename(self, old: str, new: str) -> None:
         if not self.file_system.rename(self._child(old), self._child(new)):
             raise OSError(f"could not rename {old} to {new} in {self.hadoop_path}")
 
-    def _child(self, relative: str):
+    def _child(self, relative: str) -> JavaObject:
         return self._new_path(self.hadoop_path, relative)

@@ -6,7 +6,7 @@ over the last full version.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -55,7 +55,7 @@ class KeyedTable:
     @property
     def version(self) -> int | None:
         """The latest complete version, or None before the first write."""
-        return max((write.version for write in self._complete_writes()), default=None)
+        return next((write.version for write in self._newest_first()), None)
 
     @property
     def schema(self) -> StructType:
@@ -63,42 +63,40 @@ class KeyedTable:
             writes = self._live_writes()
             if not writes:
                 raise FileNotFoundError(f"no table has been stored at {self.path}")
-            stored = self.spark.read.parquet(f"{self.path}/{writes[0].folder}")
-            self._schema = stored.drop("_version", "_is_marker").schema
+            self._schema = self.spark.read.parquet(f"{self.path}/{writes[0].folder}").schema
         return self._schema
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows as of `version`, by default the latest.
 
-        `matching` keeps only rows that equal one of its rows in its columns. It is applied before
-        the upserts are laid over, so that a small lookup does not shuffle the whole table.
+        `matching` keeps only the keys that it holds. It is applied to each file as it is read, so
+        a small lookup does not shuffle the table.
         """
 
-        def narrow(rows: DataFrame) -> DataFrame:
+        def scan(writes: Sequence[_Write], schema: StructType) -> DataFrame:
+            folders = (f"{self.path}/{write.folder}" for write in writes)
+            rows = self.spark.read.schema(schema).parquet(*folders)
             if matching is None:
                 return rows
-            return rows.join(matching, same_keys(rows, matching, matching.columns), "left_semi")
+            return rows.join(matching, same_keys(rows, matching, self.keys), "left_semi")
 
         writes = self._live_writes(version)
-        full = [write for write in writes if write.is_full]
-        upserts = writes[len(full) :]
+        if not writes:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        base, upserts = scan(writes[:1], self.schema), writes[1:]
         if not upserts:
-            return narrow(self._scan(full, self.schema))
+            return base
 
         marked = StructType(list(self.schema)).add("_version", "long").add("_is_marker", "boolean")
-        touched = newest = self._scan(upserts, marked)
+        touched = newest = scan(upserts, marked)
         if len(upserts) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
             newest = touched.withColumn("_age", age).where(F.col("_age") == 1)
-        changed = narrow(newest.where(~F.col("_is_marker")).select(*self.schema.names))
-        if not full:
-            return changed
-        base = narrow(self._scan(full, self.schema))
         if self.hot_keys:
             untouched = spread_join(base, touched.select(*self.keys), self.keys, "left_anti")
         else:
             untouched = base.join(touched, same_keys(base, touched, self.keys), "left_anti")
-        return changed.unionByName(untouched)
+        return newest.where(~F.col("_is_marker")).select(*base.columns).unionByName(untouched)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
@@ -109,6 +107,9 @@ class KeyedTable:
     ) -> None:
         """Replace all rows of the keys in `rows`. Keys that are only in `clearing` lose theirs."""
         version = self._or_next(version)
+        if not self._live_writes(version - 1):
+            self.replace(rows, version)
+            return
         marked = self._typed(rows).withColumn("_is_marker", F.lit(False))
         if clearing is not None:
             markers = clearing.select(*self.keys, F.lit(True).alias("_is_marker"))
@@ -121,34 +122,35 @@ class KeyedTable:
         """Folders that neither the latest version nor a repeat of it needs, for a clean-up job."""
         latest = self.version or 0
         needed = {*self._live_writes(latest), *self._live_writes(latest - 1)}
-        spare = (write for write in self._complete_writes() if write not in needed)
+        spare = (write for write in self._newest_first(latest) if write not in needed)
         return [f"{self.path}/{write.folder}" for write in spare]
 
     def _is_worth_compacting(self, writes: Sequence[_Write]) -> bool:
         """Rewriting waits for a fair share of change, so its cost follows that of the upserts."""
         if len(writes) <= self.compact_after:
             return False
-        first, *later = (self._folder.size(write.folder) for write in writes)
-        return sum(later) >= first * _COMPACT_SHARE or len(later) >= _MOST_UPSERTS
+        full, *upserts = (self._folder.size(write.folder) for write in writes)
+        return sum(upserts) >= full * _COMPACT_SHARE or len(upserts) >= _MOST_UPSERTS
 
-    def _complete_writes(self) -> list[_Write]:
-        writes = []
-        for marker in self._folder.find("*-*-*/_SUCCESS"):
-            folder = marker.split("/")[0]
+    def _newest_first(self, up_to: int | None = None) -> Iterator[_Write]:
+        """The complete writes; of one version, a full write comes before an upsert."""
+        attempts = []
+        for folder in self._folder.find("[0-9]*-{full,upsert}-*"):
             version, kind, _ = folder.split("-")
-            writes.append(_Write(int(version), kind == "full", folder))
-        return sorted(writes)
+            attempts.append(_Write(int(version), kind == "full", folder))
+        for write in sorted(attempts, reverse=True):
+            in_range = up_to is None or write.version <= up_to
+            if in_range and self._folder.has(f"{write.folder}/_SUCCESS"):
+                yield write
 
     def _live_writes(self, version: int | None = None) -> list[_Write]:
-        """The last full write up to `version`, if any, and one write of each later version."""
+        """The last full write up to `version`, followed by one upsert of each later version."""
         live: dict[int, _Write] = {}
-        for write in self._complete_writes():
-            if version is not None and write.version > version:
-                break
+        for write in self._newest_first(version):
+            live.setdefault(write.version, write)
             if write.is_full:
-                live.clear()
-            live[write.version] = write
-        return list(live.values())
+                break
+        return sorted(live.values())
 
     def _or_next(self, version: int | None) -> int:
         if version is not None:
@@ -161,11 +163,6 @@ class KeyedTable:
             self._schema = rows.schema
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
 
-    def _scan(self, writes: Sequence[_Write], schema: StructType) -> DataFrame:
-        if not writes:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{w.folder}" for w in writes))
-
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}")

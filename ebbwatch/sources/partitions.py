@@ -27,7 +27,7 @@ def replace_partitions(
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(column).parquet(path)
 
-    empty = [file.split("/")[0] for file in witnesses if table.find(file)]
+    empty = [file.split("/")[0] for file in witnesses if table.has(file)]
     if not table.find(f"{column}=*"):
         # Readers take the schema from a file, so even a table without rows needs one.
         empty = sorted(partitions)[:1]

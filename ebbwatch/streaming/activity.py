@@ -14,6 +14,7 @@ class ActivityStream(StreamJob):
     lifetime sum. Each batch writes only the customers that it changed.
     """
 
+    name = "activity"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

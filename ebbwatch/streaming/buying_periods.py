@@ -23,14 +23,19 @@ class BuyingPeriodStream(StreamJob):
 
     A late order can extend a period or fuse two, and so withdraw a churn. Session windows cannot
     take back a row, so the stored periods are the state: a batch merges its orders with the
-    periods of the same customers and replaces just their rows. The policy must not change.
+    periods of the same customers and replaces just their rows.
     """
 
+    name = "periods"
+
     def __init__(self, spark: SparkSession, folder: str, policy: ChurnPolicy = STANDARD) -> None:
         super().__init__(spark, folder)
         self.policy = policy
         self.periods = KeyedTable(spark, f"{folder}/periods", ["o_custkey"], _PERIODS)
 
+    def fixed_settings(self) -> str:
+        return f"{self.policy.as_of} {self.policy.silent_days}"
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return attributed_orders(stream, through=self.policy.as_of).select(
             "o_custkey", "o_orderdate", "o_totalprice"

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from ebbwatch.operators.activity import activity_from_totals, order_totals
 from ebbwatch.operators.changes import (
@@ -29,9 +28,11 @@ class CorrectedTierStream(StreamJob):
     """Maintains `tiers` over fixed customers and orders, rescoring only the customers affected.
 
     The orders are never rewritten. `winners` holds the latest change of each order, deletes
-    included, so an older change that arrives later loses. The policy must not change.
+    included, so an older change that arrives later loses.
     """
 
+    name = "tiers"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -47,10 +48,12 @@ class CorrectedTierStream(StreamJob):
         self.winners = KeyedTable(spark, f"{folder}/winners", [ORDER_FEED.key], ddl(_WINNERS))
         self.tiers = KeyedTable(spark, f"{folder}/tiers", ["c_custkey"], _TIERS)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def fixed_settings(self) -> str:
+        return repr(self.policy)
+
+    def seed(self) -> None:
         if self.tiers.version is None:
             self.tiers.replace(self._score(self.customers, order_totals(self.orders)), version=0)
-        return super().start(stream, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_WINNERS)

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a checkpoint and batches that can be repeated."""
 
+import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -7,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ebbwatch.sources.files import Folder
+
 # State never expires, since no order is too late to count, so it is kept off the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,10 +23,11 @@ _STATE_DEFAULTS = {
 class StreamJob(ABC):
     """A stream that maintains keyed tables, kept with its checkpoint in one shared `folder`.
 
-    Batch n writes version n + 1 of each table from version n; version 0 is free for starting rows.
-    A batch that Spark replays after a stop thus writes the same version again and counts once.
+    Batch n writes version n + 1 of each table from version n. A batch that Spark replays after a
+    stop thus writes the same version again and counts once.
     """
 
+    name: str
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -34,12 +38,21 @@ class StreamJob(ABC):
         """The part of the work that runs as a streaming query, with Spark's own state."""
         return stream
 
+    def fixed_settings(self) -> str:
+        """The settings that the stored tables depend on, and that a later run must not change."""
+        return ""
+
+    def seed(self) -> None:
+        """Write version 0 of the tables that do not start empty, unless it is there."""
+
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
         """Write `version` of the job's tables from one prepared batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as '5 minutes', or else until the input is used up."""
+        self._claim_folder()
+        self.seed()
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
@@ -54,6 +67,14 @@ class StreamJob(ABC):
         """Take in all that has arrived since the last run, then return."""
         self.start(stream).awaitTermination()
 
+    def _claim_folder(self) -> None:
+        """Refuse to carry on from the tables of another job, or of other fixed settings."""
+        digest = hashlib.sha256(self.fixed_settings().encode()).hexdigest()[:16]
+        claim, folder = f"job-{self.name}-{digest}", Folder(self.spark, self.folder)
+        if folder.find("job-*") not in ([], [claim]):
+            raise ValueError(f"{self.folder} belongs to another job or to other thresholds")
+        folder.add_folder(claim)
+
 
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:

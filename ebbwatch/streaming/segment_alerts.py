@@ -36,6 +36,7 @@ class SegmentAlertStream(StreamJob):
     the segment that `customers` gave it when its latest order arrived.
     """
 
+    name = "alerts"
     output_mode = "update"
 
     def __init__(

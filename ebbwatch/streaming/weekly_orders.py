@@ -20,6 +20,7 @@ class WeeklyOrderStream(StreamJob):
     aggregate folds a flood of copies within each task before they are shuffled.
     """
 
+    name = "weeks"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame) -> None:

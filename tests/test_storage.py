@@ -56,7 +56,9 @@ def test_a_lookup_does_not_find_replaced_rows(spark, tmp_path):
     table.replace(literal_frame(spark, [(1, 7), (2, 7), (3, 8)], PAIRS))
     table.upsert(literal_frame(spark, [(1, 8), (4, 7)], PAIRS))
     table.upsert(literal_frame(spark, [(4, 9), (3, 7)], PAIRS))
-    assert rows(table.read(matching=literal_frame(spark, [(7,)], "value int"))) == [(2, 7), (3, 7)]
+    wanted = literal_frame(spark, [(1,), (2,), (4,), (4,), (5,)], "key int")
+    assert rows(table.read(matching=wanted)) == [(1, 8), (2, 7), (4, 9)]
+    assert rows(table.read(1, matching=wanted)) == [(1, 8), (2, 7), (4, 7)]
 
 
 def test_writing_a_version_twice_counts_once(spark, tmp_path):

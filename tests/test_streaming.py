@@ -135,3 +135,12 @@ def test_an_older_change_does_not_revive_a_cancelled_order(spark, tmp_path, deli
     assert churned_after(order_change(1, "U", 2, buyer=2, days=10)) == [(1, 500)]
     assert churned_after(order_change(3, "D", 2)) == [(1, 500), (2, 450)]
     assert churned_after(order_change(2, "U", 2, buyer=1, days=10)) == [(1, 500), (2, 450)]
+
+
+def test_a_folder_is_not_taken_over_by_other_thresholds_or_another_job(spark, tmp_path, deliver):
+    folder, stream = str(tmp_path / "job"), deliver("dw_orders", [order(1, 1, 700)])
+    BuyingPeriodStream(spark, folder).catch_up(stream)
+    stricter = BuyingPeriodStream(spark, folder, replace(STANDARD, silent_days=90))
+    for intruder in (stricter, ActivityStream(spark, folder)):
+        with pytest.raises(ValueError, match="belongs to another job"):
+            intruder.catch_up(stream)
