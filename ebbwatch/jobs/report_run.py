@@ -15,6 +15,7 @@ from ebbwatch.operators.reporting import report_facts, territory_title, with_rep
 from ebbwatch.operators.risk import customer_risk_tiers
 from ebbwatch.operators.summaries import ChatModel, with_computed_summary, with_model_summary
 from ebbwatch.policy import STANDARD, ChurnPolicy
+from ebbwatch.sources.files import Folder
 from ebbwatch.sources.partitions import replace_partitions
 from ebbwatch.sources.report_files import read_reports, save_reports
 from ebbwatch.sources.schemas import CUSTOMERS, subset
@@ -66,6 +67,7 @@ class ReportArchive:
         once and file and message carry the same text. Messages come last, so none announces a
         report that is not there. Without `recipients` they are addressed to their sender.
         """
+        Folder(self.spark, self.folder).claim("-by-".join(["reports", *self.by]))
         reports = self.store("summaries", reports, stamps)
         keys = ["run_stamp", *self.by]
         self.store("segments", reports.select(*keys, F.inline("segments")), stamps)

@@ -26,8 +26,14 @@ class Folder:
         """The bytes in a file, or in all files below a folder."""
         return self.file_system.getContentSummary(self._child(relative)).getLength()
 
-    def add_folder(self, relative: str) -> None:
-        self.file_system.mkdirs(self._child(relative))
+    def claim(self, owner: str) -> None:
+        """Mark this folder as the output of `owner`, and fail if it is somebody else's."""
+        mark = f"_owner-{owner}"
+        marks = self.find("_owner-*")
+        if marks not in ([], [mark]):
+            raise ValueError(f"{self.hadoop_path} belongs to another job or to other settings")
+        if not marks:
+            self.file_system.mkdirs(self._child(mark))
 
     def rename(self, old: str, new: str) -> None:
         if not self.file_system.rename(self._child(old), self._child(new)):

@@ -51,7 +51,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as '5 minutes', or else until the input is used up."""
-        self._claim_folder()
+        settings = hashlib.sha256(self.fixed_settings().encode()).hexdigest()[:16]
+        Folder(self.spark, self.folder).claim(f"{self.name}-{settings}")
         self.seed()
         writer = (
             self.prepare(stream)
@@ -67,14 +68,6 @@ class StreamJob(ABC):
         """Take in all that has arrived since the last run, then return."""
         self.start(stream).awaitTermination()
 
-    def _claim_folder(self) -> None:
-        """Refuse to carry on from the tables of another job, or of other fixed settings."""
-        digest = hashlib.sha256(self.fixed_settings().encode()).hexdigest()[:16]
-        claim, folder = f"job-{self.name}-{digest}", Folder(self.spark, self.folder)
-        if folder.find("job-*") not in ([], [claim]):
-            raise ValueError(f"{self.folder} belongs to another job or to other thresholds")
-        folder.add_folder(claim)
-
 
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:

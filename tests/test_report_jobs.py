@@ -77,6 +77,9 @@ def test_territory_files_and_messages_carry_one_model_answer(spark, odd_folder,
         answer = saved[territory].split("\n")[-1]
         assert answer.startswith("Written at") and answer in body
 
+    with pytest.raises(ValueError, match="belongs to another job"):
+        run_report(*tables, str(tmp_path), RUN_TIME)
+
 
 def test_after_a_stop_the_open_runs_are_finished_and_the_others_left_alone(
     spark, odd_folder, tmp_path, monkeypatch

@@ -1,15 +1,21 @@
-"""The later steps of the report, fed with the known tier breakdown of TPC-H at scale factor 1."""
+"""Figures known from outside this library: of TPC-H, and of the sample tables in its layout."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from ebbwatch import ChurnPolicy, analyze
+from ebbwatch.functions.calendars import Mondays
 from ebbwatch.operators import reporting, risk
 from ebbwatch.operators.alerts import segment_alerts
+from ebbwatch.operators.timeline import snapshots
+from ebbwatch.sources.configured import Source, Sources
 from tests.support import rows
 
-# Per segment at 1998-12-31: mean days of silence, then customers and revenue of HIGH, LOW, MEDIUM.
+# TPC-H at scale factor 1 on 1998-12-31. Per segment: the mean days of silence, then the customers
+# and revenue of HIGH, LOW and MEDIUM.
 BREAKDOWN = {
     "AUTOMOBILE": (501, (2453, "5633634471.53"), (2674, "2723991120.85"), (3048, "7024280716.83")),
     "BUILDING": (494, (2514, "5793276805.92"), (2513, "2538106091.10"), (3120, "7252895725.21")),
@@ -83,3 +89,19 @@ def test_the_tables_as_text(churned):
             "AUTOMOBILE MEDIUM 3048 $7,024,280,716.83",
         )
     ]
+
+
+def test_the_sample_in_tpch_layout_gives_the_figures_worked_out_in_cents(spark, sample_folder):
+    files = {"dw_customers": "customer.parquet", "dw_orders": "orders.parquet"}
+    sources = Sources({name: Source(f"{sample_folder}/{file}") for name, file in files.items()})
+    tables = sources.customers(spark), sources.orders(spark)
+    segments = analyze(*tables, ChurnPolicy(as_of="2001-12-31")).segments
+    assert [" ".join(map(str, row)) for row in rows(segments)] == [
+        "1 MACHINERY 167 400561525.79 2398572.01 522 21.16",
+        "2 BUILDING 168 384317584.85 2287604.67 538 20.30",
+        "3 AUTOMOBILE 166 376697818.03 2269263.96 534 19.90",
+        "4 HOUSEHOLD 151 367183284.03 2431677.38 549 19.40",
+        "5 FURNITURE 159 364275015.90 2291037.84 544 19.24",
+    ]
+    july = snapshots(*tables, Mondays(date(2001, 7, 1), date(2001, 7, 31)))
+    assert [count for _, count in rows(july.groupBy("as_of").count())] == [444, 445, 433, 432, 427]
