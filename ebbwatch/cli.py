@@ -16,6 +16,7 @@ from ebbwatch.jobs.merges import ActivityTable, MergedTable, store_segment_histo
 from ebbwatch.jobs.report_run import BY_TERRITORY, run_report, run_stamp, run_territory_reports
 from ebbwatch.jobs.requested_runs import run_requested_reports
 from ebbwatch.jobs.snapshots import backfill_mondays
+from ebbwatch.operators.activity import order_totals
 from ebbwatch.operators.changes import CUSTOMER_FEED, ORDER_FEED
 from ebbwatch.operators.outbox import DEFAULT_SENDER
 from ebbwatch.operators.summaries import ChatModel
@@ -23,6 +24,7 @@ from ebbwatch.plans.catalog import catalog
 from ebbwatch.policy import ChurnPolicy
 from ebbwatch.session import build_session
 from ebbwatch.sources.configured import Sources
+from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.warehouse import FILES_PER_BATCH, arriving_files
 from ebbwatch.streaming.activity import ActivityStream
 from ebbwatch.streaming.buying_periods import BuyingPeriodStream
@@ -46,13 +48,17 @@ def report(args: Namespace) -> None:
     """Run the churn report: tables, alerts, a summary, a text file and an outbox message."""
     policy, sources, spark = _policy(args), _sources(args), _spark(args)
     run_time = args.run_time or datetime.now()
+    if args.totals:
+        totals = KeyedTable(spark, args.totals, ["o_custkey"]).read()
+    else:
+        totals = order_totals(sources.orders(spark))
     settings = (args.output, run_time, policy, args.sender, args.model)
     if args.by_territory:
         customers = sources.customers(spark, *BY_TERRITORY)
         recipients = sources.load(spark, "report_recipients")
-        run_territory_reports(customers, sources.orders(spark), recipients, *settings)
+        run_territory_reports(customers, totals, recipients, *settings)
     else:
-        run_report(sources.customers(spark), sources.orders(spark), *settings)
+        run_report(sources.customers(spark), totals, *settings)
     print(f"Saved under {args.output}/reports/run_stamp={run_stamp(run_time)}")
 
 
@@ -156,6 +162,7 @@ def _parser() -> ArgumentParser:
     options = add(report, job, thresholds, delivery)
     options.add_argument("--run-time", type=datetime.fromisoformat, help="by default, now")
     options.add_argument("--by-territory", action="store_true", help="one report per territory")
+    options.add_argument("--totals", metavar="FOLDER", help="stored activity, in place of orders")
 
     add(requests, job, thresholds, delivery)
 

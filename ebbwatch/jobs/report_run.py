@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.calendars import local_time
-from ebbwatch.operators.activity import customer_activity
+from ebbwatch.operators.activity import activity_from_totals
 from ebbwatch.operators.alerts import numbered_rows
 from ebbwatch.operators.outbox import DEFAULT_SENDER, address_reports, compose_messages
 from ebbwatch.operators.reporting import report_facts, territory_title, with_report_text
 from ebbwatch.operators.risk import customer_risk_tiers
-from ebbwatch.operators.summaries import ChatModel, with_computed_summary, with_model_summary
+from ebbwatch.operators.summaries import ChatModel, with_summary
 from ebbwatch.policy import STANDARD, ChurnPolicy
 from ebbwatch.sources.files import Folder
 from ebbwatch.sources.partitions import replace_partitions
@@ -82,28 +82,23 @@ class ReportArchive:
         return reports
 
 
-def summarize(facts: DataFrame, model: ChatModel | None) -> DataFrame:
-    """Add the model's summary if there is a model, and the computed one otherwise."""
-    computed = with_computed_summary(facts)
-    if model is None:
-        nothing = F.lit(None).cast("string")
-        return computed.withColumns({"summary_source": F.lit("computed"), "model_error": nothing})
-    written = with_model_summary(facts, model)
-    return written.select(*computed.columns, "summary_source", "model_error")
-
-
 def run_report(
     customers: DataFrame,
-    orders: DataFrame,
+    totals: DataFrame,
     folder: str,
     run_time: datetime,
     policy: ChurnPolicy = STANDARD,
     sender: str = DEFAULT_SENDER,
     model: ChatModel | None = None,
 ) -> ReportArchive:
-    """Publish one report on all customers, addressed to its sender; all-clear if none churned."""
-    churned = customer_risk_tiers(customer_activity(customers, orders, policy.as_of), policy)
-    report = with_report_text(summarize(report_facts(churned, policy), model), local_time(run_time))
+    """Publish one report on all customers, addressed to its sender; all-clear if none churned.
+
+    `totals` are `order_totals`: of the orders themselves, or as a stream keeps them stored, in
+    which case the run reads no order at all.
+    """
+    churned = customer_risk_tiers(activity_from_totals(customers, totals, policy.as_of), policy)
+    facts = report_facts(churned, policy)
+    report = with_report_text(with_summary(facts, model), local_time(run_time))
     archive = ReportArchive(customers.sparkSession, folder)
     archive.publish(report, [run_stamp(run_time)], sender)
     return archive
@@ -117,12 +112,12 @@ def territory_reports(
 ) -> DataFrame:
     """The finished report of every territory with churned customers, not yet stored."""
     facts = report_facts(customer_risk_tiers(activity, policy), policy, BY_TERRITORY)
-    return with_report_text(summarize(facts, model), local_time(run_time), territory_title())
+    return with_report_text(with_summary(facts, model), local_time(run_time), territory_title())
 
 
 def run_territory_reports(
     customers: DataFrame,
-    orders: DataFrame,
+    totals: DataFrame,
     recipients: DataFrame,
     folder: str,
     run_time: datetime,
@@ -131,7 +126,7 @@ def run_territory_reports(
     model: ChatModel | None = None,
 ) -> ReportArchive:
     """Publish one report per territory, with a message to each of its `recipients`."""
-    activity = customer_activity(customers, orders, policy.as_of)
+    activity = activity_from_totals(customers, totals, policy.as_of)
     reports = territory_reports(activity, run_time, policy, model)
     archive = ReportArchive(customers.sparkSession, folder, BY_TERRITORY)
     archive.publish(reports, [run_stamp(run_time)], sender, recipients)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.calendars import RunTimes
 from ebbwatch.functions.text import minute_stamp
-from ebbwatch.jobs.report_run import ReportArchive, run_stamp, summarize
+from ebbwatch.jobs.report_run import ReportArchive, run_stamp
 from ebbwatch.operators.outbox import DEFAULT_SENDER
 from ebbwatch.operators.reporting import report_facts, with_report_text
-from ebbwatch.operators.summaries import ChatModel
+from ebbwatch.operators.summaries import ChatModel, with_summary
 from ebbwatch.operators.timeline import snapshots
 from ebbwatch.policy import STANDARD, ChurnPolicy
 from ebbwatch.sources.keyed_table import KeyedTable
@@ -72,7 +72,7 @@ def _reports(
     every_run = orders.sparkSession.range(len(runs)).select(F.col("id").cast("int").alias("period"))
     facts = report_facts(churned, policy, by=["period"], expected=every_run)
     return (
-        with_report_text(summarize(facts, model), calendar.time_of(period))
+        with_report_text(with_summary(facts, model), calendar.time_of(period))
         .withColumns(
             {
                 "run_id": F.get(F.lit([run.run_id for run in runs]), period).cast("bigint"),

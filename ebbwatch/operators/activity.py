@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.calendars import days_since
 from ebbwatch.functions.joins import spread_join
 from ebbwatch.functions.numeric import money_sum, or_zero
-from ebbwatch.functions.rules import is_churned, is_lapsed
+from ebbwatch.functions.rules import is_churned, is_lapsed, risk_state
 from ebbwatch.policy import STANDARD, ChurnPolicy
 
 ORDER_TOTALS_SCHEMA = (
@@ -63,6 +63,11 @@ def totals_by_view(orders: DataFrame, views: Mapping[str, Column]) -> DataFrame:
     return attributed_orders(orders).groupBy("o_custkey").agg(*totals)
 
 
+def view_state(view: str, as_of: date, policy: ChurnPolicy) -> Column:
+    """The risk state at `as_of` that one view of `totals_by_view` gives a customer."""
+    return risk_state(days_since(f"{view}_last", as_of), F.col(f"{view}_revenue"), policy)
+
+
 def join_customers(customers: DataFrame, totals: DataFrame, how: str = "inner") -> DataFrame:
     """Attach figures that are keyed by o_custkey to their customers."""
     return customers.join(totals, F.col("c_custkey") == F.col("o_custkey"), how).drop("o_custkey")

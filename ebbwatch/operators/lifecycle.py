@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.calendars import QuarterEnds, days_since
 from ebbwatch.functions.numeric import fraction, money_sum, or_zero
-from ebbwatch.functions.rules import TIERS, churn_date, is_churned, risk_state, risk_tier
-from ebbwatch.operators.activity import join_customers, totals_by_view
+from ebbwatch.functions.rules import TIERS, churn_date, is_churned, risk_tier
+from ebbwatch.operators.activity import join_customers, totals_by_view, view_state
 from ebbwatch.operators.timeline import churned_from, order_rhythm, span_totals, standings
 from ebbwatch.policy import STANDARD, ChurnPolicy
 
@@ -236,10 +236,7 @@ def tier_forecast(
     of them. A state from which no move was seen keeps its customers.
     """
     views = {f"q{n}": F.col("o_orderdate") <= F.lit(end) for n, end in enumerate(quarter_ends)}
-    states = [
-        risk_state(days_since(f"{view}_last", end), F.col(f"{view}_revenue"), policy).alias(view)
-        for view, end in zip(views, quarter_ends)
-    ]
+    states = [view_state(view, end, policy).alias(view) for view, end in zip(views, quarter_ends)]
     dated = orders.where(F.col("o_orderdate") <= F.lit(quarter_ends[-1]))
     buyers = join_customers(customers, totals_by_view(dated, views))
     chains = _markov_chains(buyers.groupBy("c_mktsegment", *states).count(), list(views))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.joins import same_keys
+from ebbwatch.functions.numeric import or_zero
 from ebbwatch.functions.text import lines, long_date, tidy
+from ebbwatch.operators.risk import exposure, summed
 
 DEFAULT_SENDER = "reports@head-office.example"
 
@@ -18,21 +20,30 @@ CLOSING = "Full report attached."
 
 
 def address_reports(reports: DataFrame, recipients: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per report and distinct `recipient` listed for it; a null key matches a null key.
-
-    The list is kept by hand, so addresses are tidied and entries without an @ are dropped.
-    """
-    if not by:
-        raise ValueError("a recipient list needs the columns that identify a report")
-    addresses = (
-        recipients.select(*by, tidy("recipient").alias("recipient"))
-        .where(F.col("recipient").contains("@"))
-        .distinct()
-    )
+    """One row per report and distinct `recipient` listed for it; a null key matches a null key."""
+    addresses = _addresses(recipients, by)
     matched = reports.join(addresses, same_keys(reports, addresses, by))
     return matched.select(reports["*"], "recipient")
 
 
+def delivery_gaps(churned: DataFrame, recipients: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The groups that get no message: a report with no_recipient, or recipients with no_report."""
+    both = exposure(churned, *by).unionByName(_addresses(recipients, by), allowMissingColumns=True)
+    gap = F.when(F.col("recipients") == 0, "no_recipient").when(
+        F.col("churned_customers") == 0, "no_report"
+    )
+    return (
+        both.groupBy(*by)
+        .agg(
+            or_zero(F.sum("customers")).alias("churned_customers"),
+            *summed("revenue_at_risk"),
+            F.count("recipient").alias("recipients"),
+        )
+        .withColumn("gap", gap)
+        .where(F.col("gap").isNotNull())
+    )
+
+
 def compose_messages(
     addressed: DataFrame, sender: str = DEFAULT_SENDER, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -64,3 +75,11 @@ def compose_messages(
         F.encode(F.concat("report", F.lit("\n")), "UTF-8").alias("attachment"),
         "run_stamp",
     )
+
+
+def _addresses(recipients: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The list is kept by hand, so addresses are tidied and entries without an @ are dropped."""
+    if not by:
+        raise ValueError("a recipient list needs the columns that identify a report")
+    tidied = recipients.select(*by, tidy("recipient").alias("recipient"))
+    return tidied.where(F.col("recipient").contains("@")).distinct()

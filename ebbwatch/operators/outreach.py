@@ -1,12 +1,19 @@
 """Whom to approach: call lists, early warnings, relative grades and a control group."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.calendars import days_since
 from ebbwatch.functions.numeric import MONEY, array_median, ceil_div, or_zero, percent_of
 from ebbwatch.functions.rules import churn_date, is_churned
-from ebbwatch.operators.activity import join_customers
+from ebbwatch.operators.activity import (
+    attributed_orders,
+    join_customers,
+    totals_by_view,
+    view_state,
+)
 from ebbwatch.operators.ordering import with_position
 from ebbwatch.operators.timeline import order_rhythm
 from ebbwatch.policy import STANDARD, ChurnPolicy
@@ -31,6 +38,23 @@ def call_lists(churned: DataFrame, by: str, length: int = STANDARD.top_n) -> Dat
     )
 
 
+def state_changes(
+    customers: DataFrame, orders: DataFrame, since: date, policy: ChurnPolicy = STANDARD
+) -> DataFrame:
+    """The buyers who churned, changed tier or came back between `since` and the anchor date."""
+    views = {"then": F.col("o_orderdate") <= F.lit(since), "now": F.lit(True)}
+    totals = totals_by_view(attributed_orders(orders, through=policy.as_of), views)
+    days = days_since("now_last", policy.as_of)
+    moves = totals.where(F.col("then_last").isNotNull()).select(
+        "o_custkey",
+        view_state("then", since, policy).alias("from_state"),
+        view_state("now", policy.as_of, policy).alias("to_state"),
+        F.col("now_revenue").alias("total_revenue"),
+        days.alias("days_since_last_order"),
+    )
+    return join_customers(customers, moves.where(F.col("from_state") != F.col("to_state")))
+
+
 def overdue_customers(
     customers: DataFrame, orders: DataFrame, policy: ChurnPolicy = STANDARD, warning_days: int = 31
 ) -> DataFrame:

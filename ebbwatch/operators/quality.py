@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.calendars import days_since
 from ebbwatch.functions.numeric import money_sum, or_zero
 from ebbwatch.functions.rules import risk_state
-from ebbwatch.operators.activity import join_customers, totals_by_view
+from ebbwatch.operators.activity import join_customers, totals_by_view, view_state
 from ebbwatch.operators.risk import summed
 from ebbwatch.policy import STANDARD, ChurnPolicy
 
@@ -133,8 +133,8 @@ def repeat_impact(
         removed.alias("rows_removed"),
         F.col("before_revenue").alias("revenue_before"),
         F.col("after_revenue").alias("revenue_after"),
-        _state("before", policy).alias("state_before"),
-        _state("after", policy).alias("state_after"),
+        view_state("before", policy.as_of, policy).alias("state_before"),
+        view_state("after", policy.as_of, policy).alias("state_after"),
     )
 
 
@@ -147,14 +147,10 @@ def late_order_restatement(
     totals = totals_by_view(orders.where(F.col("o_orderdate") <= anchor), views)
     misjudged = totals.select(
         "o_custkey",
-        _state("reported", policy).alias("reported_state"),
-        _state("restated", policy).alias("restated_state"),
+        view_state("reported", policy.as_of, policy).alias("reported_state"),
+        view_state("restated", policy.as_of, policy).alias("restated_state"),
         "reported_revenue",
         "restated_revenue",
         (F.col("restated_orders") - F.col("reported_orders")).alias("late_orders"),
     ).where(F.col("reported_state") != F.col("restated_state"))
     return join_customers(customers.select("c_custkey", "c_mktsegment"), misjudged)
-
-
-def _state(view: str, policy: ChurnPolicy) -> Column:
-    return risk_state(days_since(f"{view}_last", policy.as_of), F.col(f"{view}_revenue"), policy)

@@ -86,39 +86,47 @@ def chosen_summaries(screened: DataFrame) -> DataFrame:
 
 
 def fact_check(calls: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """Compare the totals that each summary claims with the `figures` that its request quoted.
+    """Compare the totals that each logged reply claims with the `figures` of its request."""
+    # Exploding in place of filtering keeps Spark from parsing each reply again for the filter.
+    summaries = with_first_choice(calls).select(
+        "call_id", "figures", F.explode(F.array_compact(F.array("content"))).alias("summary")
+    )
+    revenue = array_sum(F.col("figures.amount"), MONEY)
+    customers = array_sum(F.col("figures.accounts"), "bigint")
+    return with_verdicts(summaries, revenue, customers, tolerance).drop("figures", "summary")
+
+
+def with_verdicts(
+    summaries: DataFrame, revenue: Column, customers: Column, tolerance: Decimal = TOLERANCE
+) -> DataFrame:
+    """Add, for revenue and for customers, the claim of each `summary`, the actual and a verdict.
 
     The revenue claim is the first dollar amount in the prose, and the customer claim is the first
     number before the word customers.
     """
-    prose = F.col("content")
-    scale = F.lower(F.regexp_extract(prose, _REVENUE_CLAIM, 2))
+    scale = F.lower(F.regexp_extract("summary", _REVENUE_CLAIM, 2))
     exponent = F.coalesce(*(F.when(scale == word, power) for word, power in _EXPONENTS.items()))
+    dollars = F.concat_ws("", F.regexp_extract("summary", _REVENUE_CLAIM, 1), exponent)
     # Matching every number keeps the tail of a longer one from passing for a claim.
-    numbers = F.regexp_extract_all(prose, F.lit(f"{_NUMBER}(?: customers)?"), 0)
+    numbers = F.regexp_extract_all("summary", F.lit(f"{_NUMBER}(?: customers)?"), 0)
     head_count = F.get(F.filter(numbers, lambda text: text.endswith(" customers")), 0)
-    # Exploding in place of filtering keeps Spark from parsing each reply again for the filter.
-    usable = F.explode(F.array_compact(F.array("content"))).alias("content")
-    claims = (
-        with_first_choice(calls)
-        .select("call_id", "figures", usable)
-        .select(
-            "call_id",
-            F.concat_ws("", F.regexp_extract(prose, _REVENUE_CLAIM, 1), exponent).alias("revenue"),
-            F.substring_index(head_count, " ", 1).alias("customers"),
-            array_sum(F.col("figures.amount"), MONEY).alias("actual_revenue"),
-            array_sum(F.col("figures.accounts"), "bigint").alias("actual_customers"),
-        )
+    claims = summaries.withColumns(
+        {
+            "revenue_claim": dollars,
+            "customers_claim": F.substring_index(head_count, " ", 1),
+            "actual_revenue": revenue,
+            "actual_customers": customers,
+        }
     )
     checks = []
     for name in ("revenue", "customers"):
-        claim, actual = F.translate(name, ",", ""), F.col(f"actual_{name}")
+        claim, actual = F.translate(f"{name}_claim", ",", ""), F.col(f"actual_{name}")
         checks += [
             claim.try_cast("double").alias(f"claimed_{name}"),
             actual,
             _verdict(claim, actual, tolerance).alias(f"{name}_verdict"),
         ]
-    return claims.select("call_id", *checks)
+    return claims.select(*summaries.columns, *checks)
 
 
 def _verdict(claim: Column, actual: Column, tolerance: Decimal) -> Column:

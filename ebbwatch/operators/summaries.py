@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from ebbwatch.functions.numeric import MONEY, array_sum, percent_of
 from ebbwatch.functions.rules import TIERS
 from ebbwatch.functions.text import cell, currency, lines, percentage
-from ebbwatch.operators.replies import with_first_choice
+from ebbwatch.operators.replies import with_first_choice, with_verdicts
 from ebbwatch.operators.reporting import segment_table, tier_table
 from ebbwatch.sources.scratch import materialize
 
@@ -26,6 +26,15 @@ ChatModel = Callable[[dict[str, Any]], str | Mapping[str, Any]]
 
 MAX_TOKENS = 1024
 
+# Who wrote a summary, how the model fared, and whether its totals are right.
+PROVENANCE = (
+    "summary_source",
+    "finish_reason",
+    "model_error",
+    "revenue_verdict",
+    "customers_verdict",
+)
+
 _BRIEF = """\
 Draft the executive summary of a customer retention report for the head of sales.
 Use 250-300 words and put the most critical finding first. Cover the totals, the most exposed
@@ -139,8 +148,8 @@ def with_model_summary(
 
     The model runs on the executors, with as many calls at a time as the `concurrency` that its
     service allows. A call that raises is tried again after a doubling pause. A report without a
-    usable answer keeps its computed summary; `summary_source` and `model_error` say so. Answers
-    are stored before use, so every reader sees the same text and the model is not asked again.
+    usable answer keeps its computed summary, which the PROVENANCE columns record. Answers are
+    stored before use, so every reader sees the same text and the model is not asked again.
     """
     if attempts < 1:
         raise ValueError("attempts must be at least 1")
@@ -165,21 +174,28 @@ def with_model_summary(
                 batch = batch.append_column(name, column)
             yield batch
 
-    prompted = with_prompt(with_computed_summary(facts))
+    computed = with_computed_summary(facts)
+    prompted = with_prompt(computed)
     schema = StructType(list(prompted.schema)).add("reply", "string").add("model_error", "string")
     answered = materialize(prompted.repartition(concurrency).mapInArrow(ask_all, schema))
     usable = F.col("content").isNotNull()
-    return (
-        with_first_choice(answered)
-        .withColumns(
-            {
-                "summary": F.coalesce("content", "summary"),
-                "summary_source": F.when(usable, "model").otherwise("computed"),
-                "model_error": F.when(~usable, F.coalesce("model_error", F.lit("unusable reply"))),
-            }
-        )
-        .drop("reply", "content", "is_valid_json")
+    written = with_first_choice(answered).withColumns(
+        {
+            "summary": F.coalesce("content", "summary"),
+            "summary_source": F.when(usable, "model").otherwise("computed"),
+            "model_error": F.when(~usable, F.coalesce("model_error", F.lit("unusable reply"))),
+        }
     )
+    checked = with_verdicts(written, F.col("revenue_at_risk"), F.col("churned_customers"))
+    return checked.select(*computed.columns, *PROVENANCE)
+
+
+def with_summary(facts: DataFrame, model: ChatModel | None) -> DataFrame:
+    """The model's summary if there is a model, else the computed one, with the same columns."""
+    if model is not None:
+        return with_model_summary(facts, model)
+    unasked = dict.fromkeys(PROVENANCE, F.lit(None).cast("string"))
+    return with_computed_summary(facts).withColumns(unasked | {"summary_source": F.lit("computed")})
 
 
 def _revenue_of(rows: Column) -> Column:

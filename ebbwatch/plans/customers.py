@@ -1,12 +1,14 @@
 """Lists of customers: their activity, who has stopped, and whom to approach."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.operators import activity, linkage, outreach
 from ebbwatch.plans.year_end import read_buyers, read_churned, read_everyone, read_tables
+from ebbwatch.policy import STANDARD
 from ebbwatch.sources.warehouse import Warehouse
 
 
@@ -70,6 +72,12 @@ def outreach_holdout_sample(spark: SparkSession, folder: str) -> DataFrame:
     return outreach.holdout_sample(read_churned(spark, folder))
 
 
+def weekly_tier_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The buyers who churned, changed tier or came back in the last seven days."""
+    week_ago = STANDARD.as_of - timedelta(weeks=1)
+    return outreach.state_changes(*read_tables(spark, folder), since=week_ago)
+
+
 def overdue_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Active customers far beyond their usual gap between orders, or due to churn in January."""
     return outreach.overdue_customers(*read_tables(spark, folder))

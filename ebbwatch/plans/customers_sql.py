@@ -46,6 +46,13 @@ SELECT c_nationkey,
     days AS days_since_last_order
 FROM {CHURNED} WHERE state <> 'LOW' QUALIFY seq <= 20"""
 
+WEEKLY_TIER_CHANGES = f"""
+SELECT c_custkey, now.c_name, now.c_mktsegment, was.state AS from_state, now.state AS to_state,
+    now.revenue AS total_revenue, now.days AS days_since_last_order
+FROM {activity(orders_through(f"{ANCHOR} - 7"), f"({ANCHOR} - 7)")} was
+JOIN {activity(orders_through())} now USING (c_custkey)
+WHERE was.state NOT IN ('NONE', now.state)"""
+
 OVERDUE_CUSTOMERS = f"""
 WITH gaps AS (
     SELECT o_custkey,

@@ -16,7 +16,8 @@ from ebbwatch.jobs.report_run import (
 )
 from ebbwatch.jobs.requested_runs import run_requested_reports
 from ebbwatch.operators import replies, reporting, summaries
-from ebbwatch.operators.outbox import address_reports, compose_messages
+from ebbwatch.operators.activity import order_totals
+from ebbwatch.operators.outbox import address_reports, compose_messages, delivery_gaps
 from ebbwatch.plans.year_end import RUN_TIME, read_buyers, read_churned, read_tables
 from ebbwatch.policy import STANDARD
 from ebbwatch.sources.configured import Sources
@@ -27,8 +28,8 @@ from ebbwatch.sources.warehouse import Warehouse
 def risk_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole report run, with its totals, saved file and outbox message read back."""
     sources = Sources.in_folder(folder)
-    output = fresh_folder(spark, "report-run")
-    archive = run_report(sources.customers(spark), sources.orders(spark), output, RUN_TIME)
+    customers, totals = sources.customers(spark), order_totals(sources.orders(spark))
+    archive = run_report(customers, totals, fresh_folder(spark, "report-run"), RUN_TIME)
     figures = ("churned_customers", "revenue_at_risk", "alerts", "summary")
     return (
         archive.saved_reports()
@@ -86,9 +87,7 @@ def model_written_summaries(
         "churned_customers",
         "revenue_at_risk",
         "summary",
-        "summary_source",
-        "finish_reason",
-        "model_error",
+        *summaries.PROVENANCE,
     )
     return _stored("summaries", written)
 
@@ -107,6 +106,12 @@ def report_outbox(spark: SparkSession, folder: str) -> DataFrame:
     return _stored("outbox", compose_messages(addressed, by=BY_TERRITORY))
 
 
+def report_delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Territories whose report reaches nobody, or whose recipients have no report to receive."""
+    recipients = Warehouse(spark, folder).table("report_recipients")
+    return delivery_gaps(read_churned(spark, folder, *BY_TERRITORY), recipients, BY_TERRITORY)
+
+
 def report_sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The report files left by a run, its correction within the minute, and the next week's run."""
     runs = (

@@ -83,15 +83,27 @@ FROM (
     SELECT *, sum(revenue) OVER (PARTITION BY c_nationkey, c_mktsegment) AS exposure FROM {CHURNED})
 GROUP BY c_nationkey"""
 
+_ADDRESSES = """(
+    SELECT DISTINCT c_nationkey AS listed_for,
+        translate(trim(recipient, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS recipient
+    FROM report_recipients WHERE contains(recipient, '@'))"""
+
 OUTBOX_ENVELOPES = f"""
-SELECT DISTINCT r.c_nationkey,
-    translate(trim(recipient, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-        AS recipient,
-    'reports@head-office.example' AS sender, 'Churn Risk Report - January 04, 1999' AS subject,
-    alerts, 'churn_report_1999-01-04_08-00.txt' AS attachment_name
-FROM ({TERRITORY_ALERT_LINES}) r
-JOIN report_recipients listed ON listed.c_nationkey IS NOT DISTINCT FROM r.c_nationkey
-WHERE contains(recipient, '@')"""
+SELECT c_nationkey, recipient, 'reports@head-office.example' AS sender,
+    'Churn Risk Report - January 04, 1999' AS subject, alerts,
+    'churn_report_1999-01-04_08-00.txt' AS attachment_name
+FROM ({TERRITORY_ALERT_LINES}) JOIN {_ADDRESSES} ON listed_for IS NOT DISTINCT FROM c_nationkey"""
+
+REPORT_DELIVERY_GAPS = f"""
+SELECT c_nationkey, count(*) AS churned_customers, sum(revenue) AS revenue_at_risk, 0 AS recipients,
+    'no_recipient' AS gap
+FROM {CHURNED} ANTI JOIN {_ADDRESSES} ON listed_for IS NOT DISTINCT FROM c_nationkey
+GROUP BY c_nationkey
+UNION ALL
+SELECT listed_for, 0, NULL, count(*), 'no_report'
+FROM {_ADDRESSES} ANTI JOIN {CHURNED} ON listed_for IS NOT DISTINCT FROM c_nationkey
+GROUP BY listed_for"""
 
 REPORT_SINK_ROUNDTRIP = f"""
 SELECT unnest(['1999-01-04_08-00', '1999-01-11_08-00']) AS run_stamp, c_nationkey,

@@ -8,6 +8,7 @@ import pytest
 from ebbwatch import STANDARD
 from ebbwatch.jobs.report_run import ReportArchive, run_report, run_territory_reports
 from ebbwatch.jobs.requested_runs import run_requested_reports
+from ebbwatch.operators.activity import order_totals
 from ebbwatch.plans import reports, reports_sql, segments_sql
 from ebbwatch.plans.year_end import RUN_TIME, read_tables
 from ebbwatch.sources.warehouse import Warehouse
@@ -40,7 +41,8 @@ def test_the_report_run_reads_back_its_file_and_message(spark, request, warehous
 
 
 def test_a_rerun_replaces_its_minute_and_adds_no_second_message(spark, odd_folder, tmp_path):
-    tables = read_tables(spark, odd_folder)
+    customers, orders = read_tables(spark, odd_folder)
+    tables = customers, order_totals(orders)
     archive = run_report(*tables, str(tmp_path), RUN_TIME, sender="me@x.example")
     for name, sql in (
         ("segments", segments_sql.SEGMENT_RISK),
@@ -68,7 +70,8 @@ def test_territory_files_and_messages_carry_one_model_answer(spark, odd_folder,
         return {"choices": [{"message": {"content": f"Written at {datetime.now()}."}}]}
 
     recipients = Warehouse(spark, odd_folder).table("report_recipients")
-    tables = read_tables(spark, odd_folder, "c_nationkey")
+    customers, orders = read_tables(spark, odd_folder, "c_nationkey")
+    tables = customers, order_totals(orders)
     archive = run_territory_reports(*tables, recipients, str(tmp_path), RUN_TIME, model=model)
     free = ["message_id", "body", "attachment", "run_stamp"]
     assert_matches_sql(archive.table("outbox"), reports_sql.OUTBOX_ENVELOPES, odd_folder, free)

@@ -7,7 +7,7 @@ from uuid import uuid4
 import pytest
 
 from ebbwatch.operators.reporting import report_facts
-from ebbwatch.operators.summaries import with_computed_summary, with_model_summary
+from ebbwatch.operators.summaries import with_computed_summary, with_model_summary, with_summary
 from ebbwatch.plans import reports, reports_sql, year_end_sql
 from ebbwatch.plans.year_end import read_churned
 from tests.support import assert_matches_sql, rows, run_sql
@@ -118,6 +118,18 @@ def test_the_model_is_asked_once_and_its_first_choice_is_kept(spark, odd_folder,
     assert sorted((request["messages"][0]["content"],) for request in requests) == prompts
 
 
+def test_an_answer_with_a_wrong_total_is_kept_but_flagged(facts):
+    # The reply is made up for the test: right about the customers, far off about the revenue.
+    def model(request):
+        count = request["messages"][0]["content"].split("Churned customers: ")[1].split()[0]
+        return {"choices": [{"message": {"content": f"{count} customers, worth $900 billion."}}]}
+
+    written = with_model_summary(facts, model)
+    verdicts = rows(written, "summary_source", "revenue_verdict", "customers_verdict")
+    assert set(verdicts) == {("model", "overstated", "ok")}
+    assert with_summary(facts, None).dtypes == written.dtypes
+
+
 def test_a_failed_call_is_tried_again(facts):
     seen = set()
 
