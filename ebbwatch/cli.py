@@ -48,17 +48,17 @@ def report(args: Namespace) -> None:
     """Run the churn report: tables, alerts, a summary, a text file and an outbox message."""
     policy, sources, spark = _policy(args), _sources(args), _spark(args)
     run_time = args.run_time or datetime.now()
+    customers = sources.customers(spark, *(BY_TERRITORY if args.by_territory else ()))
     if args.totals:
         totals = KeyedTable(spark, args.totals, ["o_custkey"]).read()
     else:
         totals = order_totals(sources.orders(spark))
     settings = (args.output, run_time, policy, args.sender, args.model)
     if args.by_territory:
-        customers = sources.customers(spark, *BY_TERRITORY)
         recipients = sources.load(spark, "report_recipients")
         run_territory_reports(customers, totals, recipients, *settings)
     else:
-        run_report(sources.customers(spark), totals, *settings)
+        run_report(customers, totals, *settings)
     print(f"Saved under {args.output}/reports/run_stamp={run_stamp(run_time)}")
 
 

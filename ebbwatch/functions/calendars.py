@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 
 class Calendar(ABC):
-    """An ascending series of reporting moments, none of them after the day `end`."""
+    """An ascending series of reporting moments."""
 
-    end: date
+    @property
+    @abstractmethod
+    def last(self) -> date:
+        """The date of the last period."""
 
     @abstractmethod
     def __len__(self) -> int:
@@ -49,8 +52,12 @@ class Mondays(Calendar):
     def first(self) -> date:
         return self.start + timedelta(days=-self.start.weekday() % 7)
 
+    @property
+    def last(self) -> date:
+        return self.end - timedelta(days=self.end.weekday())
+
     def __len__(self) -> int:
-        return (self.end - self.first).days // 7 + 1
+        return (self.last - self.first).days // 7 + 1
 
     def dates(self) -> list[date]:
         return [self.first + timedelta(weeks=week) for week in range(len(self))]
@@ -76,6 +83,11 @@ class QuarterEnds(Calendar):
 
     end: date
 
+    @property
+    def last(self) -> date:
+        years, quarters = divmod(len(self), 4)
+        return date(years + 1, 3 * quarters + 1, 1) - timedelta(days=1)
+
     def __len__(self) -> int:
         following = self.end + timedelta(days=1)
         return (following.year - 1) * 4 + (following.month - 1) // 3
@@ -101,7 +113,7 @@ class RunTimes(Calendar):
             raise ValueError("run times must be ascending, distinct and at least one")
 
     @property
-    def end(self) -> date:
+    def last(self) -> date:
         return self.times[-1].date()
 
     def __len__(self) -> int:

@@ -1,14 +1,19 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node moves into the member of its neighbourhood with the lowest hash. That
-shrinks the graph by a constant factor whatever its shape, so a chain of n nodes takes about log n
-passes, and all passes together cost little more than the first.
+In each pass every node moves into the member of its neighbourhood that comes first in a random
+order. That shrinks the graph by a constant factor whatever its shape, so a chain of n nodes takes
+about log n passes, and all passes together cost a small multiple of the first.
+
+Two changes make short work of stars, which a fresh order per pass would only wear down slowly.
+The first pass orders nodes by their id, and each random order after it is kept for two passes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.joins import spread_join
+from ebbwatch.functions.joins import fits_broadcast, spread_join
 from ebbwatch.sources.scratch import Scratch, materialize
 
 
@@ -22,23 +27,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = scratch.materialize(edges.select("a", "b"))
         passes = []
         while not passes or not edges.isEmpty():
-            passes.append(scratch.materialize(_choose_hosts(edges, seed=len(passes))))
+            passes.append(scratch.materialize(_choose_hosts(edges, order=(len(passes) + 1) // 2)))
             edges = scratch.materialize(_contract(edges, passes[-1]))
 
-        labels = passes.pop()
-        while passes:
-            labels = _move(passes.pop(), ["host"], labels)
-            labels = scratch.materialize(labels) if passes else labels
-        return materialize(labels.withColumnRenamed("host", "component"))
+        # Going back from the last pass, each large table of hosts is joined only once.
+        later = []
+        for hosts in reversed(passes[1:]):
+            if fits_broadcast(hosts):
+                later.insert(0, hosts)
+            else:
+                later = [scratch.materialize(_follow(hosts, later))]
+        return materialize(_follow(passes[0], later).withColumnRenamed("host", "component"))
 
 
-def _choose_hosts(edges: DataFrame, seed: int) -> DataFrame:
-    def lot(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+def _choose_hosts(edges: DataFrame, order: int) -> DataFrame:
+    def place(node: str) -> Column:
+        return F.xxhash64(F.lit(order), node) if order else F.col(node)
 
-    lower_end = F.when(lot("a") <= lot("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("host"))
-    return offers.groupBy("node").agg(F.min_by("host", lot("host")).alias("host"))
+    first_end = F.when(place("a") <= place("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("host"))
+    return offers.groupBy("node").agg(F.min_by("host", place("host")).alias("host"))
 
 
 def _contract(edges: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -46,7 +54,13 @@ def _contract(edges: DataFrame, hosts: DataFrame) -> DataFrame:
     return moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _move(rows: DataFrame, columns: list[str], hosts: DataFrame) -> DataFrame:
+def _follow(hosts: DataFrame, later_passes: Sequence[DataFrame]) -> DataFrame:
+    for later in later_passes:
+        hosts = _move(hosts, ["host"], later)
+    return hosts
+
+
+def _move(rows: DataFrame, columns: Sequence[str], hosts: DataFrame) -> DataFrame:
     """Replace the nodes in `columns` by their hosts. A node without one is finished and stays."""
     moved = rows
     for column in columns:

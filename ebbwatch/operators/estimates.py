@@ -30,7 +30,7 @@ def active_customers(
     """
     day = F.col("o_orderdate")
     recent = (
-        orders.where(day.between(F.date_sub(F.lit(weeks.first), policy.silent_days), weeks.end))
+        orders.where(day.between(F.date_sub(F.lit(weeks.first), policy.silent_days), weeks.last))
         .groupBy(
             "o_custkey",
             weeks.period_of(day).alias("start"),

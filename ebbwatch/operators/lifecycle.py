@@ -14,7 +14,7 @@ from ebbwatch.functions.calendars import QuarterEnds, days_since
 from ebbwatch.functions.numeric import fraction, money_sum, or_zero
 from ebbwatch.functions.rules import TIERS, churn_date, is_churned, risk_tier
 from ebbwatch.operators.activity import join_customers, totals_by_view, view_state
-from ebbwatch.operators.timeline import churned_from, order_rhythm, span_totals, standings
+from ebbwatch.operators.timeline import churned_from, order_rhythm, span, span_totals, standings
 from ebbwatch.policy import STANDARD, ChurnPolicy
 
 BUYER_STATES = ("ACTIVE", *TIERS)
@@ -130,22 +130,18 @@ def cohort_retention(
 ) -> DataFrame:
     """Follow the customers who first ordered in a quarter through every complete quarter since."""
     quarters = QuarterEnds(policy.as_of)
-    spans = join_customers(customers.select("c_custkey"), standings(orders, quarters))
-
-    def span(start: Column, members: int, revenue: Column, churned: int) -> Column:
-        return F.struct(
-            start.alias("start"),
-            F.lit(members).alias("members"),
-            revenue.alias("revenue"),
-            F.lit(churned).alias("churned"),
-        )
-
+    start, members, churned = F.col("start"), F.col("members"), F.col("churned")
+    spans = (
+        join_customers(customers.select("c_custkey"), standings(orders, quarters))
+        .groupBy("first_start", start, churned_from(quarters, policy).alias("churns"), "stop")
+        .agg(F.count("*").alias("members"), F.sum("new_revenue").alias("revenue"))
+    )
     # A member's standings follow each other without a gap, and one starts in each buying quarter.
-    whole = span(F.col("start"), 1, F.col("new_revenue"), 0)
-    churned_tail = span(churned_from(quarters, policy), 0, F.lit(None), 1)
-    parts = spans.select("first_start", "stop", F.inline(F.array(whole, churned_tail)))
     measures = {name: F.col(name) for name in ("members", "revenue", "churned")}
-    members, churned = F.col("members"), F.col("churned")
+    zero, stop = F.lit(0), F.col("stop")
+    whole = span(start, stop, members=members, revenue=F.col("revenue"), churned=zero)
+    churned_tail = span(F.col("churns"), stop, members=zero, revenue=zero, churned=members)
+    parts = spans.select("first_start", F.inline(F.array(whole, churned_tail)))
     return span_totals(parts, quarters, ["first_start"], measures).select(
         quarters.first_day_of(F.col("first_start")).alias("cohort"),
         (F.col("period") - F.col("first_start")).alias("quarter_offset"),

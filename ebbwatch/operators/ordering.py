@@ -1,7 +1,7 @@
-"""Exact positions and neighbours in groups too large for one task.
+"""Exact positions, neighbours and quantiles in groups too large for one task.
 
-A window function sorts each group in a single task. Here the rows are cut into ordered slices
-instead; tasks work on their own slice, and only one summary row per slice crosses the borders.
+A window function sorts each group in a single task. Here the rows are cut into ordered slices or
+bins instead, and only one summary row for each crosses the borders.
 """
 
 from collections.abc import Sequence
@@ -9,9 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numeric import or_zero
+from ebbwatch.functions.numeric import ceil_div, or_zero
 from ebbwatch.sources.scratch import materialize
 
+# Each bin of values is about 1/4096 as wide as its values are large.
+_BINS_PER_E_FOLD = 4096
+
 
 def slice_in_order(rows: DataFrame, *order: str | Column) -> DataFrame:
     """Add `slice` and `slice_row`, which both rise with `order`; the latter by 1 within a slice.
@@ -54,3 +57,37 @@ def with_position(
     offsets = materialize(offsets) if by else F.broadcast(offsets)
     position = (F.col("slice_row") + F.col("offset")).alias("position")
     return sliced.join(offsets, ["group", "slice"]).select(*rows.columns, position, "group_size")
+
+
+def quantile_borders(rows: DataFrame, value: str, parts: int, by: str) -> DataFrame:
+    """For each group of n values, those at the positions ceil(k * n / parts), 0 < k < parts.
+
+    Nothing is sorted but counts. One pass finds the logarithmic bin of each border and a second
+    counts the distinct values in those bins, which for money or whole numbers do not grow with n.
+    Neither column may be null.
+    """
+    magnitude = F.floor(F.log1p(F.abs(value)) * _BINS_PER_E_FOLD)
+    binned = rows.withColumn("bin", F.when(F.col(value) < 0, -magnitude).otherwise(magnitude))
+    count, reached, position = F.col("count"), F.col("reached"), F.col("position")
+
+    bins = Window.partitionBy(by).orderBy("bin")
+    all_bins = bins.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    positions = (ceil_div(k * F.col("total"), F.lit(parts)) for k in range(1, parts))
+    border_bins = materialize(
+        binned.groupBy(by, "bin")
+        .count()
+        .withColumns({"reached": F.sum(count).over(bins), "total": F.sum(count).over(all_bins)})
+        .withColumn("position", F.explode(F.array(*positions)))
+        .where(position.between(reached - count + 1, reached))
+        .groupBy(by, "bin")
+        .agg(F.collect_list(position - reached + count).alias("positions_in_bin"))
+    )
+    return (
+        binned.join(border_bins, [by, "bin"])
+        .groupBy(by, "bin", "positions_in_bin", value)
+        .count()
+        .withColumn("reached", F.sum(count).over(Window.partitionBy(by, "bin").orderBy(value)))
+        .withColumn("position", F.explode("positions_in_bin"))
+        .where(position.between(reached - count + 1, reached))
+        .select(by, value)
+    )

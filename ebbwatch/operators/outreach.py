@@ -14,7 +14,7 @@ from ebbwatch.operators.activity import (
     totals_by_view,
     view_state,
 )
-from ebbwatch.operators.ordering import with_position
+from ebbwatch.operators.ordering import quantile_borders, with_position
 from ebbwatch.operators.timeline import order_rhythm
 from ebbwatch.policy import STANDARD, ChurnPolicy
 from ebbwatch.sources.scratch import materialize
@@ -101,17 +101,8 @@ def rfm_scores(activity: DataFrame) -> DataFrame:
     values = buyers.select(
         "c_custkey", *(merit.cast(MONEY).alias(score) for score, merit in merits.items())
     ).unpivot("c_custkey", list(merits), "score", "merit")
-    border_positions = F.array(
-        *(ceil_div(grade * F.col("group_size"), F.lit(GRADES)) for grade in range(1, GRADES))
-    )
-    borders = (
-        with_position(values, ["merit", "c_custkey"], by=["score"])
-        .select("score", "merit", "position", F.explode(border_positions).alias("border"))
-        .where(F.col("position") == F.col("border"))
-        .collect()
-    )
     scores = dict.fromkeys(merits, F.lit(1))
-    for border in borders:
+    for border in quantile_borders(values, "merit", GRADES, by="score").collect():
         scores[border.score] += (merits[border.score] > border.merit).cast("int")
     return buyers.withColumns(scores)
 

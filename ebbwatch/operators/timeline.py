@@ -28,19 +28,18 @@ def standings(
     new_revenue is what the span added. A `stride` folds that many periods at a time; a span's
     totals then hold only from its last order on.
     """
-    period = calendar.period_of(F.col("moment"))
     added = (
-        attributed_orders(orders, through=calendar.end)
+        attributed_orders(orders, through=calendar.last)
         .withColumn("moment", F.col("o_orderdate") if counts_from is None else counts_from)
-        .withColumn("period", period)
-        .where(F.col("period") < len(calendar))
-        .groupBy("o_custkey", F.ceil(F.col("period") / stride).alias("fold"))
+        .withColumn("period", calendar.period_of(F.col("moment")))
+        .groupBy("o_custkey", F.ceil(F.col("period") / stride).cast("int").alias("fold"))
         .agg(
             F.min("period").alias("start"),
             F.count("*").alias("new_orders"),
             money_sum("o_totalprice").alias("new_revenue"),
             F.max("o_orderdate").alias("latest"),
         )
+        .where(F.col("start") < len(calendar))
     )
     history = Window.partitionBy("o_custkey").orderBy("start")
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -105,6 +104,12 @@ def snapshots(
     )
 
 
+def span(start: Column, stop: Column, **details: Column) -> Column:
+    """A span as a struct, for turning one row into several spans."""
+    named = (detail.alias(name) for name, detail in details.items())
+    return F.struct(start.alias("start"), stop.alias("stop"), *named)
+
+
 def span_totals(
     spans: DataFrame, calendar: Calendar, keys: Sequence[str], measures: Mapping[str, Column]
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from ebbwatch.functions.rules import risk_state, state_change_days
 from ebbwatch.operators.activity import join_customers
 from ebbwatch.operators.alerts import row_alerts
 from ebbwatch.operators.risk import SEGMENT_COLUMNS, with_segment_metrics
-from ebbwatch.operators.timeline import churn_spans, span_totals, standings
+from ebbwatch.operators.timeline import churn_spans, span, span_totals, standings
 from ebbwatch.policy import STANDARD, ChurnPolicy
 
 
@@ -48,7 +48,7 @@ def alert_episodes(trend: DataFrame, weeks: Mondays, policy: ChurnPolicy = STAND
             F.max("as_of").alias("last_week"),
             F.count("*").cast("int").alias("weeks"),
             F.max("observed").alias("peak"),
-            (F.max("as_of") == F.lit(weeks.dates()[-1])).alias("is_open"),
+            (F.max("as_of") == F.lit(weeks.last)).alias("is_open"),
         )
         .drop("episode")
     )
@@ -131,14 +131,18 @@ def tier_transitions(
     calendar = weeks.with_lead_in(1)
     state, start, stop = F.col("state"), F.col("start"), F.col("stop")
     before = F.lag(state, 1, "NONE").over(Window.partitionBy("c_custkey").orderBy(start))
-    first_week = _span(start, start + 1, from_state=F.col("before"))
-    later_weeks = _span(start + 1, stop, from_state=state)
+    first_week = span(start, start + 1, from_state=F.col("before"))
+    later_weeks = span(start + 1, stop, from_state=state)
+    measures = _customers_and_revenue()
     pairs = (
         _state_spans(customers, orders, calendar, policy)
-        .withColumns({"before": before, "to_state": state})
-        .select("to_state", "total_revenue", F.inline(F.array(first_week, later_weeks)))
+        .withColumn("before", before)
+        .groupBy("before", state, start, stop)
+        .agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
+        .select(state.alias("to_state"), *measures, F.inline(F.array(first_week, later_weeks)))
     )
-    totals = span_totals(pairs, calendar, ["from_state", "to_state"], _customers_and_revenue())
+    sums = {name: F.col(name) for name in measures}
+    totals = span_totals(pairs, calendar, ["from_state", "to_state"], sums)
     return _dated(totals.where(F.col("customers") > 0), calendar, weeks).select(
         "as_of", "from_state", "to_state", "customers", _revenue_if_any().alias("total_revenue")
     )
@@ -156,9 +160,9 @@ def _state_spans(
     for days in state_change_days(policy):
         reached = calendar.period_of(F.date_add("last_order_date", days))
         cuts.append(F.least(F.greatest(reached, start), stop))
-    pieces = [_span(low, high, is_buyer=F.lit(True)) for low, high in zip(cuts, [*cuts[1:], stop])]
+    pieces = [span(low, high, is_buyer=F.lit(True)) for low, high in zip(cuts, [*cuts[1:], stop])]
     until_first_order = F.when(start == F.col("first_start"), start).otherwise(0)
-    pieces.append(_span(F.lit(0), until_first_order, is_buyer=F.lit(False)))
+    pieces.append(span(F.lit(0), until_first_order, is_buyer=F.lit(False)))
 
     days = F.when(F.col("is_buyer"), days_since("last_order_date", calendar.date_of(start)))
     return (
@@ -173,11 +177,6 @@ def _state_spans(
     )
 
 
-def _span(start: Column, stop: Column, **labels: Column) -> Column:
-    named = (label.alias(name) for name, label in labels.items())
-    return F.struct(start.alias("start"), stop.alias("stop"), *named)
-
-
 def _customers_and_revenue() -> dict[str, Column]:
     revenue = F.col("total_revenue")
     return {

@@ -51,9 +51,10 @@ class BuyingPeriodStream(StreamJob):
             money_sum("o_totalprice").alias("total_revenue"),
         )
         with Scratch(self.spark) as scratch:
-            pieces = scratch.materialize(pieces.drop("stretch"))
-            earlier = self.periods.read(version - 1, matching=pieces.select("o_custkey"))
-            pieces = pieces.unionByName(earlier.select(*pieces.columns))
+            if version > 1:
+                pieces = scratch.materialize(pieces.drop("stretch"))
+                earlier = self.periods.read(version - 1, matching=pieces.select("o_custkey"))
+                pieces = pieces.unionByName(earlier.select(*pieces.columns))
             self.periods.upsert(fuse_periods(pieces, self.policy), version=version)
 
 

@@ -79,7 +79,7 @@ def test_a_stamp_keeps_the_hour_that_daylight_saving_skips(spark):
 
 def test_a_day_belongs_to_the_first_monday_on_or_after_it(spark):
     weeks = Mondays(date(1998, 1, 1), date(1998, 1, 18))
-    assert weeks.dates() == [date(1998, 1, 5), date(1998, 1, 12)]
+    assert weeks.dates() == [weeks.first, weeks.last] == [date(1998, 1, 5), date(1998, 1, 12)]
     days = [F.lit(date(1998, 1, day)) for day in (1, 5, 6, 12, 13)]
     assert evaluate(spark, *map(weeks.period_of, days)) == [0, 0, 1, 1, 2]
     assert [monday.day for monday in evaluate(spark, *map(week_end, days))] == [5, 5, 12, 12, 19]
@@ -96,6 +96,7 @@ def test_a_range_without_a_monday_is_refused():
 )
 def test_only_complete_quarters_are_in_the_calendar(spark, end, last):
     quarters = QuarterEnds(end)
+    assert quarters.last == last
     assert evaluate(spark, quarters.date_of(F.lit(len(quarters) - 1))) == [last]
 
 

@@ -1,7 +1,9 @@
 """The operators that split a group over tasks, run so that small groups are split as well."""
 
+import math
 import random
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import pairwise
 
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.joins import spread_join
 from ebbwatch.operators.components import connected_components
 from ebbwatch.operators.linkage import account_links
-from ebbwatch.operators.ordering import slice_in_order, with_position
+from ebbwatch.operators.ordering import quantile_borders, slice_in_order, with_position
 from ebbwatch.operators.outreach import holdout_sample
 from ebbwatch.plans import customers, customers_sql, segments, segments_sql, upkeep, upkeep_sql
 from ebbwatch.plans.year_end import read_churned
@@ -58,6 +60,26 @@ def test_positions_agree_with_a_plain_sort(spark):
     assert rows(placed, "id", "position", "group_size") == sorted(expected)
 
 
+def test_quantile_borders_agree_with_a_plain_sort(spark):
+    pick = random.Random(8)
+    cents = {
+        "one": [5],
+        "two": [-1, 1],
+        "tied": [0] * 90 + [7] * 3,
+        "around_zero": [pick.randint(-30, 30) for _ in range(101)],
+        "one_bin": [10**22 + pick.randrange(50) for _ in range(99)],
+        "wide": [(-1) ** n * pick.randrange(10 ** pick.randint(1, 20)) for n in range(500)],
+    }
+    groups = {name: sorted(Decimal(n).scaleb(-2) for n in values) for name, values in cents.items()}
+    records = [(name, value) for name, values in groups.items() for value in values]
+    table = literal_frame(spark, records, "name string, amount decimal(38,2)")
+    assert rows(quantile_borders(table, "amount", 5, by="name")) == sorted(
+        (name, values[math.ceil(k * len(values) / 5) - 1])
+        for name, values in groups.items()
+        for k in range(1, 5)
+    )
+
+
 @pytest.mark.parametrize(
     ("plan", "sql"),
     [
