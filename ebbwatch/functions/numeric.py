@@ -57,7 +57,11 @@ def array_sum(values: Column, kind: str) -> Column:
 
 
 def array_median(values: Column) -> Column:
-    """The median of a sorted array, averaging the two middle values; null if it is empty."""
-    size = F.size(values)
-    lower, upper = F.get(values, F.shiftright(size - 1, 1)), F.get(values, F.shiftright(size, 1))
-    return (lower + upper) / 2
+    """The median of an array, averaging the two middle values; null if it is empty."""
+
+    def middle(ordered: Column) -> Column:
+        lower, upper = (F.get(ordered, F.shiftright(F.size(ordered) - n, 1)) for n in (1, 0))
+        return (lower + upper) / 2
+
+    # Passing the sorted array through a lambda sorts it once, however often it is used.
+    return F.transform(F.array(F.sort_array(values)), middle)[0]

@@ -92,6 +92,7 @@ class ActivityTable:
             self.table.upsert(totals.withColumn("refreshed", F.lit(True)), clearing=affected)
 
     def read(self) -> DataFrame:
+        """The stored totals; `refreshed` marks the customers that corrections have touched."""
         return self.table.read()
 
 

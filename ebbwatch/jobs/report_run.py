@@ -41,9 +41,11 @@ class ReportArchive:
     by: Sequence[str] = ()
 
     def table(self, name: str) -> DataFrame:
+        """One of the tables, with the rows of all runs."""
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
     def saved_reports(self) -> DataFrame:
+        """The text files of all runs, read back."""
         return read_reports(self.spark, f"{self.folder}/reports", subset(CUSTOMERS, *self.by))
 
     def store(self, name: str, rows: DataFrame, stamps: Sequence[str]) -> DataFrame:
@@ -52,6 +54,7 @@ class ReportArchive:
         return table.where(F.col("run_stamp").isin(*stamps))
 
     def save_files(self, reports: DataFrame, stamps: Sequence[str]) -> None:
+        """Replace the text files of the given runs."""
         save_reports(reports, f"{self.folder}/reports", stamps, self.by)
 
     def publish(
@@ -71,7 +74,7 @@ class ReportArchive:
         reports = self.store("summaries", reports, stamps)
         keys = ["run_stamp", *self.by]
         self.store("segments", reports.select(*keys, F.inline("segments")), stamps)
-        self.store("tiers", numbered_rows(reports, F.col("tiers"), keys).drop("is_unnamed"), stamps)
+        self.store("tiers", numbered_rows(reports, F.col("tiers"), keys), stamps)
         self.store("alerts", numbered_rows(reports, F.col("alert_rows"), keys), stamps)
         self.save_files(reports, stamps)
         if recipients is None:

@@ -22,6 +22,8 @@ SMOOTHING_DAYS = 180
 
 
 class Examples(NamedTuple):
+    """The buyers one horizon before the scoring date, and those at that date."""
+
     training: DataFrame
     scoring: DataFrame
 

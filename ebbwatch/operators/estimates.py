@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.calendars import Mondays
@@ -14,6 +14,8 @@ from ebbwatch.policy import STANDARD, ChurnPolicy
 
 # The smallest share for which Spark's frequent-items sketch can be asked.
 _MIN_HEAVY_SHARE = Decimal("0.0001")
+# Smaller amounts have at most the 15 digits that survive a conversion to double and back.
+_EXACT_IN_A_DOUBLE = 10**13
 
 
 def active_customers(
@@ -62,30 +64,32 @@ def risk_quantiles(
 ) -> DataFrame:
     """Percentiles of lifetime revenue and of silence among each segment's buyers.
 
-    Each estimate is one of the values, at most 1/accuracy of them away from the exact place.
+    Each estimate is one of the values, at most 1/accuracy of them away from the exact place. The
+    sketch holds doubles, so a revenue too large for them to keep its cents is looked up again.
     """
-
-    def summary(measure: str, column: str) -> Column:
-        values = F.percentile_approx(column, [point / 100 for point in points], accuracy)
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(column).alias("customers"),
-            values.cast(f"array<{MONEY}>").alias("values"),
-        )
-
-    both = F.array(summary("revenue", "total_revenue"), summary("days", "days_since_last_order"))
-    return (
-        activity.groupBy("c_mktsegment")
-        .agg(both.alias("summaries"))
-        .select("c_mktsegment", F.inline("summaries"))
-        .select("*", F.posexplode("values").alias("place", "estimate"))
-        .select(
-            "c_mktsegment",
-            "measure",
-            F.get(F.lit(list(points)), F.col("place")).alias("percentile_point"),
-            "customers",
-            "estimate",
-        )
+    measures = {"revenue": "total_revenue", "days": "days_since_last_order"}
+    group, amount = F.struct("c_mktsegment", "measure").alias("group"), F.col("amount")
+    amounts = (
+        activity.withColumns({name: F.col(column).cast(MONEY) for name, column in measures.items()})
+        .unpivot("c_mktsegment", list(measures), "measure", "amount")
+        .withColumn("value", amount.cast("double"))
+    )
+    quantiles = F.percentile_approx("value", [point / 100 for point in points], accuracy)
+    sketched = (
+        amounts.groupBy("c_mktsegment", "measure")
+        .agg(F.count(amount).alias("customers"), quantiles.alias("values"))
+        .select(group, "customers", F.posexplode("values").alias("place", "value"))
+    )
+    huge = (
+        amounts.where(F.abs("value") >= _EXACT_IN_A_DOUBLE)
+        .groupBy(group, "value")
+        .agg(F.min(amount).alias("exact"))
+    )
+    return sketched.join(huge, ["group", "value"], "left").select(
+        "group.*",
+        F.get(F.lit(list(points)), F.col("place")).alias("percentile_point"),
+        "customers",
+        F.coalesce("exact", F.col("value").cast(MONEY)).alias("estimate"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.calendars import days_since
-from ebbwatch.functions.numeric import MONEY, array_median, ceil_div, or_zero, percent_of
+from ebbwatch.functions.numeric import MONEY, array_median, or_zero
 from ebbwatch.functions.rules import churn_date, is_churned
 from ebbwatch.operators.activity import (
     attributed_orders,
@@ -58,13 +58,12 @@ def state_changes(
 def overdue_customers(
     customers: DataFrame, orders: DataFrame, policy: ChurnPolicy = STANDARD, warning_days: int = 31
 ) -> DataFrame:
-    """Active customers silent for over twice their median gap, or due to churn within days."""
+    """Active customers silent for over twice their median gap, or `warning_days` from churn."""
     days = F.col("days_since_last_order")
     active = (
         order_rhythm(orders, policy.as_of)
         .withColumn("days_since_last_order", days_since("last_order_date", policy.as_of))
         .where(~is_churned(days, policy))
-        .withColumn("gaps", F.sort_array("gaps"))
         .withColumn("median_gap", array_median(F.col("gaps")))
     )
     judged = active.select(
@@ -107,34 +106,6 @@ def rfm_scores(activity: DataFrame) -> DataFrame:
     return buyers.withColumns(scores)
 
 
-def risk_concentration(churned: DataFrame) -> DataFrame:
-    """The revenue at risk in each percent of the churned customers, largest first, and its total.
-
-    Customers without any priced order are left out.
-    """
-    valued = churned.where(F.col("total_revenue").isNotNull()).select("c_custkey", "total_revenue")
-    ranked = with_position(valued, [F.desc("total_revenue"), "c_custkey"])
-    percent = ceil_div(100 * F.col("position"), F.col("group_size")).cast("int")
-    curve = Window.orderBy("top_percent")
-    whole_curve = curve.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        ranked.groupBy(percent.alias("top_percent"))
-        .agg(
-            F.count("*").alias("customers"),
-            F.sum("total_revenue").alias("revenue_at_risk"),
-            F.min("total_revenue").alias("min_revenue"),
-        )
-        .withColumns(
-            {
-                "so_far": F.sum("revenue_at_risk").over(curve),
-                "total": F.sum("revenue_at_risk").over(whole_curve),
-            }
-        )
-        .withColumn("cumulative_pct", percent_of(F.col("so_far"), F.col("total")))
-        .drop("so_far", "total")
-    )
-
-
 def holdout_sample(churned: DataFrame, percent: int = 10, seed: int = 0) -> DataFrame:
     """Mark `percent` of each segment and tier, to within one customer, as a control group.
 

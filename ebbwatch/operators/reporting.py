@@ -90,6 +90,7 @@ def report_facts(
             F.sort_array(F.collect_list("row")).alias("segments"),
             F.sort_array(F.flatten(F.collect_list("tiers"))).alias("tiers"),
         )
+        .withColumn("tiers", F.transform("tiers", lambda row: row.dropFields("is_unnamed")))
         .withColumn("alert_rows", report_alerts(F.col("segments"), policy))
         .withColumn("alerts", F.array_join("alert_rows.message", "\n"))
     )

@@ -1,7 +1,7 @@
 """Risk tiers, and the revenue at risk by segment, tier and territory.
 
 `by` names further columns that identify one report, such as a territory or a date, so that one job
-serves many reports. Windows here run over aggregated rows only: a report's segments and tiers.
+serves many reports. Windows here run only over a few aggregated rows, never over customers.
 """
 
 from collections.abc import Sequence
@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numeric import fraction, or_zero, percent_of, rounded_ratio
+from ebbwatch.functions.numeric import ceil_div, fraction, or_zero, percent_of, rounded_ratio
 from ebbwatch.functions.rules import is_churned, risk_tier
+from ebbwatch.operators.ordering import with_position
 from ebbwatch.policy import STANDARD, ChurnPolicy
 
 RECENCY_MEASURES = ("customers", "valued_customers", "revenue_at_risk")
@@ -177,6 +178,34 @@ def territory_rollup(churned: DataFrame, territories: DataFrame) -> DataFrame:
     )
 
 
+def risk_concentration(churned: DataFrame) -> DataFrame:
+    """The revenue at risk in each percent of the churned customers, largest first, as a curve.
+
+    Customers without any priced order are left out.
+    """
+    valued = churned.where(F.col("total_revenue").isNotNull()).select("c_custkey", "total_revenue")
+    ranked = with_position(valued, [F.desc("total_revenue"), "c_custkey"])
+    percent = ceil_div(100 * F.col("position"), F.col("group_size")).cast("int")
+    curve = Window.orderBy("top_percent")
+    whole_curve = curve.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        ranked.groupBy(percent.alias("top_percent"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("total_revenue").alias("revenue_at_risk"),
+            F.min("total_revenue").alias("min_revenue"),
+        )
+        .withColumns(
+            {
+                "so_far": F.sum("revenue_at_risk").over(curve),
+                "total": F.sum("revenue_at_risk").over(whole_curve),
+            }
+        )
+        .withColumn("cumulative_pct", percent_of(F.col("so_far"), F.col("total")))
+        .drop("so_far", "total")
+    )
+
+
 def segment_churn_rates(activity: DataFrame, policy: ChurnPolicy = STANDARD) -> DataFrame:
     """Test each segment's churn rate against the overall rate.
 

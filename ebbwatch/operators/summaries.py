@@ -153,30 +153,10 @@ def with_model_summary(
     """
     if attempts < 1:
         raise ValueError("attempts must be at least 1")
-
-    def ask(prompt: str) -> tuple[str | None, str | None]:
-        request = {"messages": [{"role": "user", "content": prompt}], "max_tokens": MAX_TOKENS}
-        for attempt in range(attempts):
-            if attempt:
-                time.sleep(pause_seconds * 2 ** (attempt - 1))
-            try:
-                reply = model(request)
-                return (reply if isinstance(reply, str) else json.dumps(reply)), None
-            except Exception as error:
-                failure = f"{type(error).__name__}: {error}"
-        return None, failure
-
-    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            answers = [ask(prompt) for prompt in batch["prompt"].to_pylist()]
-            for place, name in enumerate(("reply", "model_error")):
-                column = pa.array([answer[place] for answer in answers], batch["prompt"].type)
-                batch = batch.append_column(name, column)
-            yield batch
-
     computed = with_computed_summary(facts)
     prompted = with_prompt(computed)
     schema = StructType(list(prompted.schema)).add("reply", "string").add("model_error", "string")
+    ask_all = _asker(model, attempts, pause_seconds)
     answered = materialize(prompted.repartition(concurrency).mapInArrow(ask_all, schema))
     usable = F.col("content").isNotNull()
     written = with_first_choice(answered).withColumns(
@@ -198,5 +178,33 @@ def with_summary(facts: DataFrame, model: ChatModel | None) -> DataFrame:
     return with_computed_summary(facts).withColumns(unasked | {"summary_source": F.lit("computed")})
 
 
+def _asker(
+    model: ChatModel, attempts: int, pause_seconds: float
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function that adds `reply` and `model_error` to batches of prompts on a worker."""
+
+    def ask(prompt: str) -> tuple[str | None, str | None]:
+        request = {"messages": [{"role": "user", "content": prompt}], "max_tokens": MAX_TOKENS}
+        for attempt in range(attempts):
+            if attempt:
+                time.sleep(pause_seconds * 2 ** (attempt - 1))
+            try:
+                reply = model(request)
+                return (reply if isinstance(reply, str) else json.dumps(reply)), None
+            except Exception as error:
+                failure = f"{type(error).__name__}: {error}"
+        return None, failure
+
+    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            answers = [ask(prompt) for prompt in batch["prompt"].to_pylist()]
+            for place, name in enumerate(("reply", "model_error")):
+                column = pa.array([answer[place] for answer in answers], batch["prompt"].type)
+                batch = batch.append_column(name, column)
+            yield batch
+
+    return ask_all
+
+
 def _revenue_of(rows: Column) -> Column:
     return array_sum(rows.revenue_at_risk, MONEY)

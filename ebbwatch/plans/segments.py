@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numeric import or_zero
-from ebbwatch.operators import alerts, outreach, policies, risk
+from ebbwatch.operators import alerts, policies, risk
 from ebbwatch.plans.year_end import read_buyers, read_churned
 from ebbwatch.policy import STANDARD
 from ebbwatch.sources.warehouse import Warehouse
@@ -55,7 +55,7 @@ def territory_risk_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """How few customers hold most of the revenue at risk, as a cumulative curve."""
-    return outreach.risk_concentration(read_churned(spark, folder))
+    return risk.risk_concentration(read_churned(spark, folder))
 
 
 def segment_churn_rates(spark: SparkSession, folder: str) -> DataFrame:

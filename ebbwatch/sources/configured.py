@@ -40,6 +40,7 @@ class Source:
             raise SourceError("a source needs a location, a table name or connection options")
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The table as the source has it, not yet conformed."""
         if self.table:
             return spark.read.options(**self.options).table(self.table)
         options = {**_FORMAT_DEFAULTS.get(self.format, {}), **self.options}
@@ -87,6 +88,7 @@ class Sources:
         return customers
 
     def orders(self, spark: SparkSession, *extra_columns: str) -> DataFrame:
+        """The orders' key, customer, price and date, and any `extra_columns`."""
         return self.load(spark, "dw_orders", *ORDER_CORE, *extra_columns)
 
 

@@ -21,6 +21,7 @@ class Warehouse:
     folder: str
 
     def table(self, name: str) -> DataFrame:
+        """A table under its declared schema, which spares the job that would infer one."""
         return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -30,6 +31,7 @@ class Warehouse:
         return arriving_files(self.spark, pattern, name, files_per_batch)
 
     def customers(self, *extra_columns: str) -> DataFrame:
+        """The customers' key, name and segment, and any `extra_columns`."""
         return self.table("dw_customers").select(*CUSTOMER_CORE, *extra_columns)
 
     def orders(self) -> DataFrame:

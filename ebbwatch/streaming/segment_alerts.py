@@ -73,6 +73,7 @@ class SegmentAlertStream(StreamJob):
             self.publish()
 
     def publish(self) -> None:
+        """Score the stored counts under this job's policy and replace the summary."""
         days = days_since("last_order_date", self.policy.as_of)
         churned = self.recency.read().where(is_churned(days, self.policy))
         segments = with_segment_metrics(exposure_of_recency(churned, days, "c_mktsegment"))

@@ -11,7 +11,16 @@ from ebbwatch.models import outlook
 from ebbwatch.models.clusters import churned_clusters
 from ebbwatch.plans import estimates, estimates_sql
 from ebbwatch.plans.year_end import PREVIOUS_YEAR_END, read_churned, read_tables
-from tests.support import assert_matches_sql, customer, days_ago, frame, order, rows, run_sql
+from tests.support import (
+    assert_matches_sql,
+    customer,
+    days_ago,
+    frame,
+    order,
+    rows,
+    run_sql,
+    write_warehouse,
+)
 
 ANY_WAREHOUSE = pytest.mark.parametrize(
     "folder", ["sample_folder", "large_sample_folder", "odd_folder", "empty_folder"], indirect=True
@@ -50,6 +59,15 @@ def test_quantiles_are_values_near_the_right_place(spark, folder):
         assert any(abs(n - point * customers / 100) <= 0.001 * customers + 1 for n in places)
 
 
+def test_a_quantile_keeps_the_cents_of_a_huge_revenue(spark, tmp_path):
+    prices = ["9999999999999.99", "9876543210987654.32"]
+    orders = [order(n, n, 10, price) for n, price in enumerate(prices)]
+    accounts = [customer(0, "A"), customer(1, None)]
+    folder = write_warehouse(tmp_path, dw_customers=accounts, dw_orders=orders)
+    found = estimates.approx_risk_quantiles(spark, folder).where("measure = 'revenue'")
+    assert {str(estimate) for (estimate,) in rows(found, "estimate")} == set(prices)
+
+
 @ANY_WAREHOUSE
 def test_churn_scores_rank_better_than_silence_alone(spark, folder):
     scored = estimates.churn_propensity(spark, folder)

@@ -49,7 +49,7 @@ def test_a_ratio_of_null_or_over_zero_is_null(spark):
 
 
 def test_array_median(spark):
-    arrays = [F.lit(values).cast("array<int>") for values in ([], [4], [1, 2], [1, 2, 9])]
+    arrays = [F.lit(values).cast("array<int>") for values in ([], [4], [2, 1], [2, 9, 1])]
     assert evaluate(spark, *map(array_median, arrays)) == [None, 4.0, 1.5, 2.0]
 
 

@@ -10,7 +10,7 @@ from ebbwatch.operators.changes import (
     corrected_totals,
     latest_changes,
 )
-from ebbwatch.plans import customers, history, reports, segments, upkeep
+from ebbwatch.plans import customers, estimates, history, reports, segments, upkeep
 from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.warehouse import Warehouse
 
@@ -20,7 +20,14 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 @pytest.fixture
 def executed(capsys, configure):
     """Runs a query and returns the plan that adaptive execution ended up with."""
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    # A branch that turns out empty has still been read, so it must stay in the plan.
+    prunes_empty = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    configure(
+        {
+            "spark.sql.adaptive.optimizer.excludedRules": prunes_empty,
+            "spark.sql.maxMetadataStringLength": "1000",
+        }
+    )
 
     def final_plan(result):
         result.collect()
@@ -50,6 +57,7 @@ def order_scans(plan):
         reports.display_tables,
         reports.risk_reports,
         upkeep.late_order_restatement,
+        estimates.approx_risk_quantiles,
     ],
 )
 def test_orders_are_read_once_and_folded_before_any_shuffle(spark, odd_folder, executed, query):
