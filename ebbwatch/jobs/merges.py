@@ -47,19 +47,24 @@ class MergedTable:
             winners = scratch.materialize(latest_changes(changes, self.feed))
             stored = self.table.read()
             kept = [name for name in stored.columns if name not in (*winners.columns, "origin")]
-            # Copies of a key are folded before any shuffle. A small feed is broadcast instead, and
-            # Catalyst then applies the semi-join first.
+            # Copies of a key, which no change has touched yet, are folded before any shuffle. A
+            # small feed is broadcast instead, and Catalyst then applies the semi-join first.
             held = (
                 stored.groupBy(key)
-                .agg(F.max(F.struct(*sequence, "origin", *kept)).alias("held"))
+                .agg(
+                    F.struct(*(F.max(name).alias(name) for name in sequence)).alias("applied"),
+                    F.bool_or(F.col("origin") != "inserted").alias("was_on_file"),
+                    (F.max(F.struct(*kept)) if kept else F.lit(None)).alias("kept"),
+                )
                 .join(winners.select(key), key, "left_semi")
             )
-
-            old = F.col("held")
-            is_newer = F.struct(*sequence) > F.struct(*(old[name].alias(name) for name in sequence))
-            origin = F.when(old.origin != "inserted", "updated").otherwise("inserted")
-            merged = winners.join(held, key, "left").where(is_newer)
-            self.table.upsert(merged.withColumns({"origin": origin, **{n: old[n] for n in kept}}))
+            is_newer = F.col("applied").isNull() | (F.struct(*sequence) > F.col("applied"))
+            self.table.upsert(
+                winners.join(held, key, "left")
+                .where(is_newer)
+                .withColumn("origin", F.when(F.col("was_on_file"), "updated").otherwise("inserted"))
+                .withColumns({name: F.col("kept")[name] for name in kept})
+            )
 
     def read(self) -> DataFrame:
         """The surviving rows. Their `origin` is 'unchanged', 'updated' or 'inserted'."""

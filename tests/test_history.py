@@ -1,5 +1,6 @@
 """Replays under other policies and ranges than the plans use, against one plain run per Monday."""
 
+import random
 from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
@@ -13,23 +14,35 @@ from ebbwatch.functions.rules import risk_state
 from ebbwatch.jobs.snapshots import backfill_mondays
 from ebbwatch.operators import weekly
 from ebbwatch.operators.activity import customer_activity
-from ebbwatch.operators.timeline import snapshots
+from ebbwatch.operators.timeline import snapshots, span_totals
 from ebbwatch.plans.year_end import read_tables
-from tests.support import files_under, in_order, rows
+from tests.odd_tables import KEYS, PRICES
+from tests.support import files_under, in_order, literal_frame, order, rows, write_warehouse
 
 WEEKS = Mondays(date(1998, 3, 9), date(1998, 4, 13))
 BRISK = ChurnPolicy(silent_days=9, high_days=30, medium_min_days=17, medium_max_days=23)
 
 
 @pytest.fixture(scope="module")
-def tables(spark, odd_folder):
-    return read_tables(spark, odd_folder)
+def tables(spark, tmp_path_factory, odd):
+    """The odd tables, with further orders on every day in and around the weeks replayed."""
+    pick = random.Random(7)
+    dense = [order(n, pick.choice(KEYS), 250 + n % 90, pick.choice(PRICES)) for n in range(270)]
+    folder = tmp_path_factory.mktemp("dense")
+    orders = odd["dw_orders"] + dense
+    return read_tables(spark, write_warehouse(folder, **{**odd, "dw_orders": orders}))
+
+
+@pytest.fixture(scope="module", params=[9, 20], ids=lambda days: f"{days}_days")
+def policy(request):
+    """Orders are folded week by week under the first threshold, and by three weeks otherwise."""
+    return replace(BRISK, silent_days=request.param)
 
 
 @pytest.fixture(scope="module")
-def states(tables):
+def states(tables, policy):
     """Each customer's state and revenue on each Monday, and on the Monday before the first."""
-    state = risk_state(F.col("days_since_last_order"), F.col("total_revenue"), BRISK)
+    state = risk_state(F.col("days_since_last_order"), F.col("total_revenue"), policy)
     return {
         (monday, key): (label, revenue)
         for monday in WEEKS.with_lead_in(1).dates()
@@ -39,8 +52,8 @@ def states(tables):
     }
 
 
-def test_each_snapshot_equals_a_run_on_that_monday(tables, states):
-    found = snapshots(*tables, WEEKS, BRISK)
+def test_each_snapshot_equals_a_run_on_that_monday(tables, policy, states):
+    found = snapshots(*tables, WEEKS, policy)
     assert rows(found, "as_of", "c_custkey", "churn_risk_tier", "total_revenue") == in_order(
         (monday, key, state, revenue)
         for (monday, key), (state, revenue) in states.items()
@@ -48,16 +61,51 @@ def test_each_snapshot_equals_a_run_on_that_monday(tables, states):
     )
 
 
-def test_transitions_equal_a_comparison_of_consecutive_runs(tables, states):
+def test_transitions_equal_a_comparison_of_consecutive_runs(tables, policy, states):
     expected = Counter(
         (monday, states[monday - timedelta(weeks=1), key][0], state)
         for (monday, key), (state, _) in states.items()
         if monday >= WEEKS.first
     )
-    found = rows(weekly.tier_transitions(*tables, WEEKS, BRISK))
+    found = rows(weekly.tier_transitions(*tables, WEEKS, policy))
     assert {row[:3]: row[3] for row in found} == expected
 
 
+def test_the_bridge_follows_the_sets_of_churned_customers(tables, policy, states):
+    churned = {key for key, (state, _) in states.items() if state not in ("NONE", "ACTIVE")}
+    expected = []
+    for monday in WEEKS.dates():
+        before = {key for day, key in churned if day == monday - timedelta(weeks=1)}
+        after = {key for day, key in churned if day == monday}
+        expected.append((monday, len(before), len(after - before), len(before - after), len(after)))
+    counts = [f"{step}_customers" for step in ("opening", "entered", "returned", "closing")]
+    bridge = weekly.risk_bridge(*tables, WEEKS, policy)
+    assert rows(bridge.groupBy("as_of").sum(*counts)) == expected
+
+
+def test_span_totals_equal_a_sum_for_every_period(spark):
+    pick, periods = random.Random(9), range(len(WEEKS) + 1)
+    spans = [
+        (pick.choice(["a", None]), pick.choice(periods), pick.choice(periods), pick.randint(-5, 5))
+        for _ in range(30)
+    ]
+    spans += [(None, 2, 3, 7), (None, 5, 6, -1), ("only empty spans", 3, 3, 9)]
+    table = literal_frame(spark, spans, "team string, start int, stop int, amount int")
+    found = span_totals(table, WEEKS, ["team"], {"amount": F.col("amount")})
+    real = [span for span in spans if span[1] < span[2]]
+    assert rows(found) == in_order(
+        (
+            team,
+            period,
+            sum(n for of, start, stop, n in real if of == team and start <= period < stop),
+            sum(n for of, start, _, n in real if (of, start) == (team, period)),
+            sum(n for of, _, stop, n in real if (of, stop) == (team, period)),
+        )
+        for team in {span[0] for span in real}
+        for period in range(min(start for of, start, _, _ in real if of == team), len(WEEKS))
+    )
+
+
 def test_rerunning_some_mondays_replaces_only_those(tables, tmp_path):
     first, *later = WEEKS.dates()
     before = rows(backfill_mondays(*tables, str(tmp_path), WEEKS, BRISK))
