@@ -27,13 +27,15 @@ class Folder:
         return self.file_system.getContentSummary(self._child(relative)).getLength()
 
     def claim(self, owner: str) -> None:
-        """Mark this folder as the output of `owner`, and fail if it is somebody else's."""
+        """Mark a new or empty folder as the output of `owner`; refuse one with foreign content."""
         mark = f"_owner-{owner}"
-        marks = self.find("_owner-*")
-        if marks not in ([], [mark]):
-            raise ValueError(f"{self.hadoop_path} belongs to another job or to other settings")
-        if not marks:
-            self.file_system.mkdirs(self._child(mark))
+        if self.has(mark):
+            return
+        if self.find("[^.]*"):
+            raise ValueError(
+                f"{self.hadoop_path} is not empty and belongs to another job or to other settings"
+            )
+        self.file_system.mkdirs(self._child(mark))
 
     def rename(self, old: str, new: str) -> None:
         if not self.file_system.rename(self._child(old), self._child(new)):

@@ -14,9 +14,11 @@ def replace_partitions(
     """Make `rows` the whole content of the partitions `values`, and return the stored table.
 
     Other partitions are not touched. Dynamic overwrite alone would keep the old rows of a
-    partition for which a rerun finds nothing, so such a partition is written with no rows.
+    partition for which a rerun finds nothing, so such a partition is written with no rows. A
+    folder that holds anything but such a table is refused.
     """
     table = Folder(rows.sparkSession, path)
+    table.claim(f"partitions-by-{column}")
     partitions = {f"{column}={value}" for value in values}
     # Every write names its files afresh, so one surviving file shows that its partition was missed.
     witnesses = [

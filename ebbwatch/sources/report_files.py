@@ -20,6 +20,8 @@ def save_reports(
     The files replace all that the minutes `run_stamps` held before, also for groups of `by` that
     no longer have a report; other minutes stay. Without `by`, each minute must have its report.
     """
+    files = Folder(reports.sparkSession, folder)
+    files.claim("-by-".join(["report-files", *by]))
     if by:
         for stamp in run_stamps:
             texts = reports.where(F.col("run_stamp") == stamp).select(*by, "report")
@@ -28,7 +30,6 @@ def save_reports(
         _write(reports.select("run_stamp", "report"), folder, ["run_stamp"], "dynamic")
 
     # Spark chooses its own file names; one report per partition means one file to rename in each.
-    files = Folder(reports.sparkSession, folder)
     for stamp in run_stamps:
         for written in files.find(f"run_stamp={stamp}/{'*/' * len(by)}part-*"):
             files.rename(written, f"{written.rpartition('/')[0]}/{FILE_NAME % stamp}")

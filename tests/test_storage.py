@@ -120,6 +120,18 @@ def test_report_files_come_back_exactly_and_a_rerun_replaces_its_minute(spark, t
     assert save("08-00") == [("09-00", 1, "another minute")]
 
 
+def test_a_folder_that_somebody_else_filled_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "run_stamp=08-00").mkdir()
+    (tmp_path / "run_stamp=08-00" / "part-0").write_text("not ours")
+    before = files_under(tmp_path)
+    reports = literal_frame(spark, [("08-00", "ours")], "run_stamp string, report string")
+    with pytest.raises(ValueError, match="is not empty"):
+        replace_partitions(reports, str(tmp_path), "run_stamp", ["08-00"])
+    with pytest.raises(ValueError, match="is not empty"):
+        save_reports(reports, str(tmp_path), ["08-00"])
+    assert files_under(tmp_path) == before
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
