@@ -6,6 +6,7 @@ ones in vectorised rounds (see `merge_rounds`) and gathers their ids back into t
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -143,14 +144,21 @@ class PieceCodec:
         ids = pc.fill_null(flat, 0).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
         is_shown = ~self._is_control[ids] & flat.is_valid().to_numpy(zero_copy_only=False)
-        ids, id_bounds = ids[is_shown], bounds_of(is_shown)[bounds_of(_list_lengths(id_lists))]
+        ids, shown_before = ids[is_shown], bounds_of(is_shown)
+        id_bounds = shown_before[bounds_of(_list_lengths(id_lists))]
 
         data, piece_bounds = flat_bytes(self._surfaces.take(ids))
-        bounds = piece_bounds[id_bounds]
         # The space that encoding put before the text goes again.
-        starts = bounds[:-1] + np.append(self._opens_word[ids], False)[id_bounds[:-1]]
-        spans = zip(starts.tolist(), bounds[1:].tolist(), strict=True)
-        return pa.array([_as_text(data[a:b].tobytes()) for a, b in spans], pa.string())
+        opens_word = np.append(self._opens_word[ids], False)[id_bounds[:-1]]
+        starts, ends = piece_bounds[id_bounds[:-1]] + opens_word, piece_bounds[id_bounds[1:]]
+        # Bytes on the two sides of a control id do not form one character.
+        breaks = piece_bounds[shown_before[:-1][~is_shown]]
+        inner = zip(np.searchsorted(breaks, starts), np.searchsorted(breaks, ends), strict=True)
+        texts = (
+            "".join(_as_text(data[a:b].tobytes()) for a, b in pairwise([start, *breaks[i:j], end]))
+            for start, end, (i, j) in zip(starts, ends, inner, strict=True)
+        )
+        return pa.array(texts, pa.string())
 
     def _symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """One symbol for each character of the words, or one per byte if the model lacks it."""
