@@ -50,7 +50,7 @@ def hashed_features(texts: pa.Array) -> pa.ListArray:
     shares = [np.diff(before) / sizes for before in characters]
     shares += [(tokens - new) / np.maximum(tokens, 1) for new in (unlike_all, unlike_previous)]
     rungs = np.column_stack(shares)[:, :, None] > SHARE_RUNGS
-    text, rung = np.nonzero(rungs.reshape(len(texts), -1))
+    text, rung = np.nonzero(rungs.reshape(len(texts), -1) & (tokens > 0)[:, None])
     found.append(_keys(text, scramble(rung.astype(np.uint64) + 1)))
 
     keys = _distinct(np.concatenate(found))
