@@ -8,7 +8,7 @@ builds the suffix array of each bucket.
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ebbwatch.llm.arrays import ranges, run_heads
+from ebbwatch.llm.arrays import owners_of, ranges, run_heads
 from ebbwatch.llm.deep_shallow import is_tied, rank_suffixes
 from ebbwatch.llm.repeats import Balance, Block, RepeatSearch
 from ebbwatch.llm.symbols import Bytes, CharacterBytes
@@ -41,6 +41,6 @@ def tied_suffixes(block: Block, length: int) -> tuple[np.ndarray, np.ndarray]:
     # Equal strings have the same anchor at the same distance, which makes the first buckets.
     distance = np.repeat(bounds[:-1] + block.lead, counts) - starts
     buckets = np.repeat(np.cumsum(run_heads(block.anchor)) - 1, counts) * length + distance
-    tied = starts[is_tied(rank_suffixes(block.symbols.data, starts, buckets, length))]
-    opens = run_heads(tied - np.arange(len(tied)))
-    return tied[opens], tied[np.roll(opens, -1)] + length
+    tied = np.flatnonzero(is_tied(rank_suffixes(block.symbols.data, starts, buckets, length)))
+    opens = run_heads(tied - np.arange(len(tied))) | run_heads(owners_of(counts)[tied])
+    return starts[tied[opens]], starts[tied[np.roll(opens, -1)]] + length
