@@ -32,14 +32,15 @@ def assign_shards(
     `weight` are each within one row of the mean. Without `weight`, counts differ by one at most.
     A cell is split like any other stretch of the curve, however many rows it holds.
 
-    A null comes before every value of its dimension, and a null or negative weight counts as 0.
+    A null shares the cell of its dimension's least value, and a null or negative weight is 0.
     Texts are not read, so they may be null, empty or of any length. Repeated rows get consecutive
     slots. An empty table gives an empty result, and fewer rows than shards leave shards empty.
     Other columns pass through unless they have the name of a result.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("expected at least one shard and a curve index of 1 to 63 bits")
-    axes = {f"axis_{n}": _cell(rows, name, bits) for n, name in enumerate(dimensions)}
+    coordinates = (_cell(rows, name, bits) for name in dimensions)
+    axes = {f"axis_{n}": cell for n, cell in enumerate(coordinates) if cell is not None}
     order = {f"tie_{n}": quoted(name) for n, name in enumerate(ties)}
     load = F.greatest(quoted(weight).cast("long"), F.lit(0)) if weight else F.lit(1)
     # The input split comes last in the order, so that even equal rows can be sorted by many tasks.
@@ -66,6 +67,8 @@ def with_hilbert_index(cells: DataFrame, axes: Sequence[str], bits: int) -> Data
     This is Skilling's transform (AIP Conf. Proc. 707, 2004): from the top bit down, reflect or
     swap the lower bits of the axes; then interleave all bits and undo the Gray code.
     """
+    if not axes:
+        return cells.withColumn("curve_index", F.lit(0).cast("long"))
     first = F.col(axes[0])
     for level in range(bits - 1, 0, -1):
         lower = (1 << level) - 1
@@ -88,8 +91,8 @@ def with_hilbert_index(cells: DataFrame, axes: Sequence[str], bits: int) -> Data
     return cells
 
 
-def _cell(rows: DataFrame, dimension: str, bits: int) -> Column:
-    """A value's cell: its exact quantile among all rows, in steps of 2^-`bits`."""
+def _cell(rows: DataFrame, dimension: str, bits: int) -> Column | None:
+    """A value's exact quantile among all rows, in steps of 2^-`bits`; None if all are in one step."""
     value = quoted(dimension)
     counts = rows.groupBy(value.alias("value")).agg(F.count("*").alias("weight"))
     counts = counts.where(F.col("value").isNotNull())
@@ -103,7 +106,7 @@ def _cell(rows: DataFrame, dimension: str, bits: int) -> Column:
         is_above = value >= F.lit(borders[middle][1]).cast(counts.schema["value"].dataType)
         return F.when(is_above, search(middle, high)).otherwise(search(low, middle))
 
-    return (search(0, len(borders)) if borders else F.lit(0)).cast("long")
+    return search(0, len(borders)).cast("long") if len(borders) > 1 else None
 
 
 def _with_parts(sliced: DataFrame, parts: int) -> DataFrame:
