@@ -1,6 +1,6 @@
 """Declared schemas of the input tables, as column names mapped to Spark SQL types."""
 
-from collections.abc import Mapping
+from collections.abc import Container, Iterable, Mapping
 
 Schema = Mapping[str, str]
 
@@ -87,6 +87,27 @@ TABLES: Mapping[str, Schema] = {
 # All that a source has to offer for the churn report.
 CUSTOMER_CORE = ("c_custkey", "c_name", "c_mktsegment")
 ORDER_CORE = ("o_orderkey", "o_custkey", "o_totalprice", "o_orderdate")
+# The columns without which a table says nothing about who bought what and when.
+ESSENTIAL = {
+    "dw_customers": ("c_custkey",),
+    "dw_orders": ORDER_CORE,
+    "order_changes": ("change_id", "op", *ORDER_CORE),
+}
+# The columns that only describe, and that may well be null in every row.
+DESCRIPTIVE = (
+    *(column for column in CUSTOMERS if column != "c_custkey"),
+    *(column for column in ORDERS if column not in (*ORDER_CORE, "o_loaded_at")),
+)
+
+
+class SourceError(ValueError):
+    """An input is not fit for use."""
+
+
+def require_columns(name: str, required: Iterable[str], present: Container[str]) -> None:
+    missing = [column for column in required if column not in present]
+    if missing:
+        raise SourceError(f"{name} lacks required columns: {', '.join(missing)}")
 
 
 def subset(schema: Schema, *columns: str) -> Schema:

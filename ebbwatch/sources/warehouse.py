@@ -2,12 +2,23 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ebbwatch.sources.schemas import CUSTOMER_CORE, TABLES, ddl
+from ebbwatch.sources.schemas import CUSTOMER_CORE, ESSENTIAL, PRICE, TABLES, ddl, require_columns
 
 # A backlog is taken in batches of this many files, so that a stop loses little work.
 FILES_PER_BATCH = 10_000
+# Spark would otherwise ignore a file that is a week older than the newest, as a backfill's are.
+_ANY_FILE_AGE = "365000d"
+# For each type, a value that no warehouse holds. It stands in for a column that a file lacks.
+_ABSENT = {
+    "bigint": "-9123456789012345678L",
+    "string": "'column absent from file'",
+    "date": "DATE'1603-02-07'",
+    PRICE: "-9123456789012345.67BD",
+}
 
 
 @dataclass(frozen=True)
@@ -21,8 +32,15 @@ class Warehouse:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        """A table under its declared schema, which spares the job that would infer one."""
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
+        """Those declared columns that a table has; to use any other is an error that names it.
+
+        A declared schema alone would fill a missing column with nulls, and the report all-clear.
+        """
+        stored = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        present = {column.lower() for column in stored.columns}
+        require_columns(name, ESSENTIAL.get(name, ()), present)
+        declared = ((column, kind) for column, kind in TABLES[name].items() if column in present)
+        return stored.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in declared))
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table's present and future files as a stream."""
@@ -39,6 +57,20 @@ class Warehouse:
 
 
 def arriving_files(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files at `path` as a stream with the declared schema of the table `name`."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    """The Parquet files at `path`, of any age, as a stream with the schema of the table `name`.
+
+    A file that lacks an essential column which the stream uses stops it, naming both.
+    """
+    schema = StructType.fromDDL(ddl(TABLES[name]))
+    marks = {column: _ABSENT[TABLES[name][column]] for column in ESSENTIAL.get(name, ())}
+    for column, mark in marks.items():
+        schema[column].metadata = {"EXISTS_DEFAULT": mark}
+
+    def checked(column: str) -> Column:
+        complaint = F.concat("_metadata.file_path", F.lit(f" lacks the required column {column}"))
+        is_absent = F.col(column) == F.expr(marks[column])
+        return F.when(is_absent, F.raise_error(complaint)).otherwise(F.col(column))
+
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_FILE_AGE}
+    files = spark.readStream.schema(schema).options(**options).parquet(path)
+    return files.withColumns({column: checked(column) for column in marks})
