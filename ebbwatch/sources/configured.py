@@ -1,5 +1,6 @@
 """Inputs chosen by configuration, checked and converted to the declared schemas."""
 
+import re
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -10,23 +11,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, StringType, StructField, TimestampType
 
-from ebbwatch.sources.schemas import CUSTOMER_CORE, ORDER_CORE, PRICE, TABLES, Schema, subset
+from ebbwatch.sources.schemas import (
+    CUSTOMER_CORE,
+    DESCRIPTIVE,
+    ORDER_CORE,
+    PRICE,
+    TABLES,
+    Schema,
+    SourceError,
+    require_columns,
+    subset,
+)
 
 # Text formats are read as strings, so that no amount passes through a guessed type. Setting the
 # CSV null marker to a character that never occurs keeps a quoted "" apart from a missing value.
+# A line with too few or too many fields is noticed only if all of its columns are parsed.
 _FORMAT_DEFAULTS = {
-    "csv": {"header": "true", "enforceSchema": "false", "nullValue": "\0"},
+    "csv": {
+        "header": "true",
+        "enforceSchema": "false",
+        "nullValue": "\0",
+        "multiLine": "true",
+        "mode": "FAILFAST",
+        "columnPruning": "false",
+        "unescapedQuoteHandling": "RAISE_ERROR",
+    },
     "json": {"primitivesAsString": "true", "mode": "FAILFAST"},
 }
 
 
-class SourceError(ValueError):
-    """An input is not fit for use."""
-
-
 @dataclass(frozen=True)
 class Source:
-    """Where one table comes from: a catalog `table`, or any Spark `format` with its options."""
+    """Where one table comes from: a catalog `table`, or any Spark `format` with its options.
+
+    A CSV field may hold line breaks, which leaves each file to one task; if none does, the option
+    multiLine = false lets Spark split large files. Quotes within a field may be doubled or follow a
+    backslash. Finding out which costs a pass over the text, unless the option `escape` says so.
+    """
 
     location: str | None = None
     table: str | None = None
@@ -43,7 +64,10 @@ class Source:
         """The table as the source has it, not yet conformed."""
         if self.table:
             return spark.read.options(**self.options).table(self.table)
-        options = {**_FORMAT_DEFAULTS.get(self.format, {}), **self.options}
+        given = (*_FORMAT_DEFAULTS.get(self.format, {}).items(), *self.options.items())
+        options = {name.lower(): value for name, value in given}
+        if self.format == "csv" and self.location and "escape" not in options:
+            options["escape"] = _quote_escape(spark.read.text(self.location), options)
         return spark.read.format(self.format).options(**options).load(self.location)
 
 
@@ -54,9 +78,9 @@ class Sources:
     by_table: Mapping[str, Source]
 
     @classmethod
-    def in_folder(cls, folder: str, format: str = "parquet") -> "Sources":
-        """Every table at `<folder>/<name>.<format>`."""
-        return cls({name: Source(f"{folder}/{name}.{format}", format=format) for name in TABLES})
+    def in_folder(cls, folder: str, format: str = "parquet", **options: str) -> "Sources":
+        """Every table at `<folder>/<name>.<format>`, read with the same options."""
+        return cls({n: Source(f"{folder}/{n}.{format}", None, format, options) for n in TABLES})
 
     @classmethod
     def from_toml(cls, path: str) -> "Sources":
@@ -79,7 +103,13 @@ class Sources:
         if name not in self.by_table:
             raise SourceError(f"no source is configured for {name}")
         schema = subset(TABLES[name], *columns) or TABLES[name]
-        return conform(self.by_table[name].read(spark), schema, name)
+        rows = self.by_table[name].read(spark)
+        if self.by_table[name].format == "json":
+            # JSON writers leave out null fields, and so any column that is null in every row.
+            optional = schema.keys() & DESCRIPTIVE if rows.columns else schema.keys()
+            unwritten = optional - {column.lower() for column in rows.columns}
+            rows = rows.withColumns(dict.fromkeys(unwritten, F.lit(None)))
+        return conform(rows, schema, name)
 
     def customers(self, spark: SparkSession, *extra_columns: str) -> DataFrame:
         """The customers, after checking that their key identifies them."""
@@ -92,12 +122,24 @@ class Sources:
         return self.load(spark, "dw_orders", *ORDER_CORE, *extra_columns)
 
 
+def _quote_escape(lines: DataFrame, options: Mapping[str, str]) -> str:
+    """A backslash if some line is well-formed only with it, as Spark writes them; else a quote."""
+    quote = options.get("quote", '"')
+    q, separator = map(re.escape, (quote, options.get("sep", options.get("delimiter", ","))))
+
+    def is_well_formed(inside_quotes: str) -> Column:
+        field = f"(?:{q}(?:{inside_quotes})*+{q}|[^{q}{separator}]*+)"
+        return F.col("value").rlike(f"^{field}(?:{separator}{field})*+$")
+
+    needs_backslash = is_well_formed(rf"[^{q}\\]++|\\.") & ~is_well_formed(f"[^{q}]++|{q}{q}")
+    proof = lines.where(F.col("value").contains(f"\\{quote}") & needs_backslash)
+    return quote if proof.isEmpty() else "\\"
+
+
 def conform(rows: DataFrame, schema: Schema, name: str = "the input") -> DataFrame:
     """Pick the declared columns, whatever their order or case, and convert their types."""
     found = {column.name.lower(): column for column in rows.schema}
-    missing = [column for column in schema if column not in found]
-    if missing:
-        raise SourceError(f"{name} lacks required columns: {', '.join(missing)}")
+    require_columns(name, schema, found)
     converted = (_convert(found[column], kind).alias(column) for column, kind in schema.items())
     return rows.select(*converted)
 

@@ -1,3 +1,4 @@
+import csv
 from datetime import date, datetime
 
 import pytest
@@ -45,6 +46,34 @@ def test_every_kind_of_source_gives_the_same_rows(spark, tmp_path, foreign_table
     assert rows(customers) == [(1, 'a "b", c', ""), (2, None, None), (3, "é", " pad ")]
 
 
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+def test_standard_csv_keeps_quotes_commas_and_line_breaks(spark, tmp_path, line_end):
+    names = ['Acme "Best", Ltd', "two\nlines", '"', "ends in \\", 'a, \\"b\\"', "c, \\", "", None]
+    customers = [(key, name, "BUILDING") for key, name in enumerate(names)]
+    with open(tmp_path / "dw_customers.csv", "w", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_STRINGS)
+        writer.writerows([("c_custkey", "c_name", "c_mktsegment"), *customers])
+    assert rows(Sources.in_folder(str(tmp_path), "csv").customers(spark)) == customers
+
+
+@pytest.mark.parametrize("line", ["2,short", "2,one,too,many", '2,"stray" quote,MARINE'])
+def test_a_malformed_csv_line_stops_the_load(spark, tmp_path, line):
+    (tmp_path / "dw_customers.csv").write_text(f"c_custkey,c_name,c_mktsegment\n1,a,b\n{line}\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        Sources.in_folder(str(tmp_path), "csv").customers(spark)
+
+
+def test_json_may_leave_out_a_description_but_not_a_key_or_a_date(spark, tmp_path):
+    sources = Sources.in_folder(str(tmp_path), "json")
+    (tmp_path / "dw_customers.json").write_text('{"C_CUSTKEY": 1, "c_name": "a"}\n')
+    assert rows(sources.customers(spark)) == [(1, "a", None)]
+    (tmp_path / "dw_orders.json").write_text('{"o_orderkey": 1, "o_totalprice": 5}\n')
+    with pytest.raises(SourceError, match="lacks required columns: o_custkey, o_orderdate"):
+        sources.orders(spark)
+    (tmp_path / "dw_orders.json").write_text("")
+    assert rows(sources.orders(spark)) == []
+
+
 def test_blank_text_is_null_except_in_a_text_column(spark):
     source = spark.sql("SELECT ' 7 ' AS key, '' AS day, ' ' AS price, ' ' AS name, 1.005F AS fee")
     schema = {"key": "bigint", "day": "date", "price": PRICE, "name": "string", "fee": PRICE}
