@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more than this share of the rows is spread over this many tasks.
 HOT_SHARE = 0.001
 SALTS = 256
+# Up to this many keys are handed to a data source as a list, by which it can skip files.
+LISTED_KEYS = 200
 
 
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
@@ -35,6 +38,30 @@ def spread_join(
     digest = F.xxhash64(*keys)
     digests = (rows if keyed_like is None else keyed_like).select(digest.alias("digest"))
     is_hot = digest.isin(digests.freqItems(["digest"], HOT_SHARE).first()[0])
+    return _salted_join(rows, table, keys, how, is_hot)
+
+
+def few_keys_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join on keys with so few values that each is hot. A small `table` is broadcast."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys))
+    return _salted_join(rows, table, keys, "inner", F.lit(True))
+
+
+def narrow_to(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Prepare `rows` for a join with `keys`: if these are few, they become a filter on the scan."""
+    listed = [value for (value,) in keys.select(key).take(LISTED_KEYS + 1)]
+    return rows.where(F.col(key).isin(listed)) if len(listed) <= LISTED_KEYS else rows
+
+
+def only_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` is among `keys`."""
+    return spread_join(narrow_to(rows, keys, key), keys.select(key), [key], "left_semi")
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, is_hot: Column
+) -> DataFrame:
     # The task's number tells exact copies apart, and is the same again when a task is retried.
     salted = rows.withColumn("salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
@@ -44,5 +71,17 @@ def spread_join(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table's size, which Spark takes from its files, is within the session's limit."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    size = _estimated_bytes(table._jdf.queryExecution().optimizedPlan())
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """Spark's estimate for `rows`, but no more than the largest source whose size it knows."""
+    plan, unknown = rows._jdf.queryExecution().optimizedPlan(), 2**63 - 1
+    leaves = plan.collectLeaves()
+    sources = (_estimated_bytes(leaves.apply(n)) for n in range(leaves.size()))
+    return min(_estimated_bytes(plan), max((size for size in sources if size < unknown), default=0))
+
+
+def _estimated_bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -9,20 +9,31 @@ import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbwatch.functions.joins import same_keys, spread_join
+from ebbwatch.functions.joins import same_keys, source_bytes, spread_join
 from ebbwatch.sources.files import Folder
 
+# The least number of partitions for a table whose keys are looked up batch after batch.
+LOOKUP_BUCKETS = 16
+_BUCKET_BYTES = 256 << 20
+_MOST_BUCKETS = 8192
 _COMPACT_SHARE = 0.25
 _MOST_UPSERTS = 200
+# The keys of upserts whose files are no larger than this together are broadcast to a reader.
+BROADCAST_BYTES = 32 << 20
+# From version 100 on, writes lie in nested folders named by these digits of their number. No
+# listing then has more than about a hundred entries, however old the table is.
+_SHELF_DIGITS = (slice(0, 4), slice(4, 6), slice(6, 8))
 
 
 class _Write(NamedTuple):
     version: int
+    attempt: str
     is_full: bool
+    buckets: int
     folder: str
 
 
@@ -30,9 +41,13 @@ class KeyedTable:
     """A stored table whose rows are replaced key by key. It takes one writer at a time.
 
     A job that may repeat a step, as a stream does after a restart, names the version it writes
-    and derives it from the one before. Writing a version twice then has the effect of once.
-    Without a `schema`, the table takes that of its first rows. `hot_keys` says that one key can
-    have any number of rows; such keys must not be null.
+    and derives it from the one before. Of a version that is written twice, the later write counts.
+    Without a `schema`, the table takes that of its first rows.
+
+    With `buckets`, full versions are partitioned by a hash of the key, so that a lookup reads only
+    the partitions of its keys; their number grows with the table. `hot_keys` says that one key can
+    have any number of rows; such keys must not be null. That table is compacted as soon as its
+    upserts outgrow a broadcast, so that no reader has to shuffle it.
     """
 
     def __init__(
@@ -43,12 +58,14 @@ class KeyedTable:
         schema: str | None = None,
         compact_after: int = 8,
         hot_keys: bool = False,
+        buckets: int = 1,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.compact_after = compact_after
         self.hot_keys = hot_keys
+        self.buckets = buckets
         self._schema = StructType.fromDDL(schema) if schema else None
         self._folder = Folder(spark, path)
 
@@ -63,7 +80,8 @@ class KeyedTable:
             writes = self._live_writes()
             if not writes:
                 raise FileNotFoundError(f"no table has been stored at {self.path}")
-            self._schema = self.spark.read.parquet(f"{self.path}/{writes[0].folder}").schema
+            stored = self.spark.read.parquet(f"{self.path}/{writes[0].folder}")
+            self._schema = stored.drop("_bucket").schema
         return self._schema
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -73,41 +91,49 @@ class KeyedTable:
         a small lookup does not shuffle the table.
         """
 
-        def scan(writes: Sequence[_Write], schema: StructType) -> DataFrame:
-            folders = (f"{self.path}/{write.folder}" for write in writes)
-            rows = self.spark.read.schema(schema).parquet(*folders)
+        def scan(folders: Sequence[str], schema: StructType) -> DataFrame:
+            if not folders:
+                return self.spark.createDataFrame([], schema).limit(0)
+            paths = (f"{self.path}/{folder}" for folder in folders)
+            rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
             if matching is None:
                 return rows
             return rows.join(matching, same_keys(rows, matching, self.keys), "left_semi")
 
         writes = self._live_writes(version)
-        if not writes:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        base, upserts = scan(writes[:1], self.schema), writes[1:]
+        base = scan(self._partitions(writes[0], matching) if writes else [], self.schema)
+        upserts = writes[1:]
         if not upserts:
             return base
 
         marked = StructType(list(self.schema)).add("_version", "long").add("_is_marker", "boolean")
-        touched = newest = scan(upserts, marked)
+        touched = newest = scan([write.folder for write in upserts], marked)
         if len(upserts) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
             newest = touched.withColumn("_age", age).where(F.col("_age") == 1)
-        if self.hot_keys:
+        is_touched = same_keys(base, touched, self.keys)
+        if self._size(upserts) <= BROADCAST_BYTES:
+            untouched = base.join(F.broadcast(touched), is_touched, "left_anti")
+        elif self.hot_keys:
             untouched = spread_join(base, touched.select(*self.keys), self.keys, "left_anti")
         else:
-            untouched = base.join(touched, same_keys(base, touched, self.keys), "left_anti")
+            untouched = base.join(touched, is_touched, "left_anti")
         return newest.where(~F.col("_is_marker")).select(*base.columns).unionByName(untouched)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
-        self._write(self._typed(rows), self._or_next(version), "full")
+        version, buckets = self._or_next(version), self.buckets
+        if buckets > 1:
+            needed = self._expected_bytes(rows, version) // _BUCKET_BYTES
+            buckets = max(buckets, min(needed, _MOST_BUCKETS))
+        self._write(self._typed(rows), version, "full", buckets)
 
     def upsert(
         self, rows: DataFrame, clearing: DataFrame | None = None, version: int | None = None
     ) -> None:
         """Replace all rows of the keys in `rows`. Keys that are only in `clearing` lose theirs."""
         version = self._or_next(version)
-        if not self._live_writes(version - 1):
+        if next(self._newest_first(version - 1), None) is None:
             self.replace(rows, version)
             return
         marked = self._typed(rows).withColumn("_is_marker", F.lit(False))
@@ -127,28 +153,62 @@ class KeyedTable:
 
     def _is_worth_compacting(self, writes: Sequence[_Write]) -> bool:
         """Rewriting waits for a fair share of change, so its cost follows that of the upserts."""
+        full, upserts = writes[:1], writes[1:]
+        if self.hot_keys and self._size(upserts) > BROADCAST_BYTES:
+            return True
         if len(writes) <= self.compact_after:
             return False
-        full, *upserts = (self._folder.size(write.folder) for write in writes)
-        return sum(upserts) >= full * _COMPACT_SHARE or len(upserts) >= _MOST_UPSERTS
+        is_much = self._size(upserts) >= self._size(full) * _COMPACT_SHARE
+        return is_much or len(upserts) >= _MOST_UPSERTS
+
+    def _size(self, writes: Sequence[_Write]) -> int:
+        return sum(self._folder.size(write.folder) for write in writes)
+
+    def _expected_bytes(self, rows: DataFrame, version: int) -> int:
+        """The size of the table so far or, for its first write, of the files behind `rows`."""
+        return self._size(self._live_writes(version)) or source_bytes(rows)
+
+    def _bucket(self, buckets: int) -> Column:
+        keys = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+    def _partitions(self, full: _Write, matching: DataFrame | None) -> list[str]:
+        """The folders of a full write that can hold the keys in `matching`."""
+        if matching is None or full.buckets == 1:
+            return [full.folder]
+        buckets = matching.select(self._bucket(full.buckets)).distinct().collect()
+        folders = (f"{full.folder}/_bucket={bucket}" for (bucket,) in buckets)
+        return list(filter(self._folder.has, folders))
 
     def _newest_first(self, up_to: int | None = None) -> Iterator[_Write]:
-        """The complete writes; of one version, a full write comes before an upsert."""
-        attempts = []
-        for folder in self._folder.find("[0-9]*-{full,upsert}-*"):
-            version, kind, _ = folder.split("-")
-            attempts.append(_Write(int(version), kind == "full", folder))
-        for write in sorted(attempts, reverse=True):
-            in_range = up_to is None or write.version <= up_to
-            if in_range and self._folder.has(f"{write.folder}/_SUCCESS"):
-                yield write
+        """The complete writes, by version and then by attempt."""
+        for shelf in self._shelves(up_to):
+            for write in sorted(self._attempts(shelf), reverse=True):
+                in_range = up_to is None or write.version <= up_to
+                if in_range and self._folder.has(f"{write.folder}/_SUCCESS"):
+                    yield write
+
+    def _shelves(self, up_to: int | None, parent: str = "later/") -> Iterator[str]:
+        """The folders that hold writes, newest first and each listed only when it is reached."""
+        if parent.count("/") > len(_SHELF_DIGITS):
+            yield parent
+            return
+        for child in reversed(self._folder.find(f"{parent}[0-9]*")):
+            if up_to is None or child <= _shelf(up_to):
+                yield from self._shelves(up_to, f"{child}/")
+        if parent.count("/") == 1:
+            yield ""
+
+    def _attempts(self, shelf: str) -> Iterator[_Write]:
+        for folder in self._folder.find(f"{shelf}[0-9]*-{{full,upsert}}-*"):
+            version, kind, attempt, *buckets = folder.removeprefix(shelf).split("-")
+            yield _Write(int(version), attempt, kind == "full", int(*buckets or [1]), folder)
 
     def _live_writes(self, version: int | None = None) -> list[_Write]:
         """The last full write up to `version`, followed by one upsert of each later version."""
         live: dict[int, _Write] = {}
         for write in self._newest_first(version):
-            live.setdefault(write.version, write)
-            if write.is_full:
+            if live.setdefault(write.version, write).is_full:
                 break
         return sorted(live.values())
 
@@ -163,6 +223,21 @@ class KeyedTable:
             self._schema = rows.schema
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}")
+    def _write(self, rows: DataFrame, version: int, kind: str, buckets: int = 1) -> None:
+        number = f"{_shelf(version)}{version:010d}"
+        attempt = f"{len(self._folder.find(f'{number}-*')):04d}{uuid.uuid4().hex[:8]}"
+        folder, writer = f"{number}-{kind}-{attempt}-{buckets}", rows.write
+        if buckets > 1:
+            # Rebalancing gives a large or hot bucket as many tasks as it needs.
+            dealt = rows.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", "_bucket")
+            writer = dealt.write.partitionBy("_bucket")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{folder}")
+        if buckets > 1 and not self._folder.find(f"{folder}/_bucket=*"):
+            # A partitioned write of no rows leaves no file, and with it no schema.
+            self._write(rows.limit(0), version, kind)
+
+
+def _shelf(version: int) -> str:
+    digits = f"{version:010d}"
+    return "" if version < 100 else "/".join(["later", *(digits[d] for d in _SHELF_DIGITS), ""])

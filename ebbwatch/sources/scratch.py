@@ -24,8 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """A new, empty folder in the shared one, which is removed when the application ends."""
+    path = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folder = Folder(spark, path)
+    folder.file_system.mkdirs(folder.hadoop_path)
+    folder.file_system.deleteOnExit(folder.hadoop_path)
+    return path
 
 
 class Scratch:
@@ -44,7 +48,6 @@ class Scratch:
         """
         path = f"{self._path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        self._folder.file_system.deleteOnExit(self._folder.hadoop_path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":

@@ -8,7 +8,7 @@ from ebbwatch.functions.rules import churn_date, is_churned
 from ebbwatch.operators.activity import attributed_orders
 from ebbwatch.operators.risk import summed
 from ebbwatch.policy import STANDARD, ChurnPolicy
-from ebbwatch.sources.keyed_table import KeyedTable
+from ebbwatch.sources.keyed_table import LOOKUP_BUCKETS, KeyedTable
 from ebbwatch.sources.scratch import Scratch
 from ebbwatch.streaming.job import StreamJob
 
@@ -31,7 +31,9 @@ class BuyingPeriodStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, policy: ChurnPolicy = STANDARD) -> None:
         super().__init__(spark, folder)
         self.policy = policy
-        self.periods = KeyedTable(spark, f"{folder}/periods", ["o_custkey"], _PERIODS)
+        self.periods = KeyedTable(
+            spark, f"{folder}/periods", ["o_custkey"], _PERIODS, buckets=LOOKUP_BUCKETS
+        )
 
     def fixed_settings(self) -> str:
         return f"{self.policy.as_of} {self.policy.silent_days}"

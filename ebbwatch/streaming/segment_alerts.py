@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.calendars import days_since
+from ebbwatch.functions.joins import narrow_to
 from ebbwatch.functions.rules import is_churned
 from ebbwatch.operators.activity import join_customers, order_totals
 from ebbwatch.operators.alerts import with_alert_flags
@@ -16,7 +17,7 @@ from ebbwatch.operators.risk import (
     with_segment_metrics,
 )
 from ebbwatch.policy import STANDARD, ChurnPolicy
-from ebbwatch.sources.keyed_table import KeyedTable
+from ebbwatch.sources.keyed_table import LOOKUP_BUCKETS, KeyedTable
 from ebbwatch.sources.scratch import Scratch
 from ebbwatch.streaming.job import StreamJob
 
@@ -45,7 +46,9 @@ class SegmentAlertStream(StreamJob):
         super().__init__(spark, folder)
         self.customers = customers
         self.policy = policy
-        self.buyers = KeyedTable(spark, f"{folder}/buyers", ["c_custkey"], _BUYERS)
+        self.buyers = KeyedTable(
+            spark, f"{folder}/buyers", ["c_custkey"], _BUYERS, buckets=LOOKUP_BUCKETS
+        )
         self.recency = KeyedTable(
             spark, f"{folder}/recency", ["c_mktsegment", "last_order_date"], _RECENCY
         )
@@ -57,11 +60,14 @@ class SegmentAlertStream(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         with Scratch(self.spark) as scratch:
             totals = scratch.materialize(batch)
-            self.buyers.upsert(join_customers(self.customers, totals), version=version)
-
             changed = totals.select(F.col("o_custkey").alias("c_custkey"))
+            customers = narrow_to(self.customers, changed, "c_custkey")
+            buyers = join_customers(customers.select("c_custkey", "c_mktsegment"), totals)
+            buyers = scratch.materialize(buyers)
+            self.buyers.upsert(buyers, version=version)
+
             was = recency_counts(self.buyers.read(version - 1, matching=changed))
-            now = recency_counts(self.buyers.read(version, matching=changed))
+            now = recency_counts(buyers)
             self.recency.replace(_moved(self.recency.read(version - 1), was, now), version)
         self.publish()
 

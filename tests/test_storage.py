@@ -8,18 +8,20 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from ebbwatch.sources.files import Folder
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.partitions import replace_partitions
 from ebbwatch.sources.report_files import read_reports, save_reports
-from ebbwatch.sources.scratch import Scratch, shared_folder
+from ebbwatch.sources.scratch import Scratch, fresh_folder, shared_folder
 from tests.support import files_under, in_order, literal_frame, rows
 
 PAIRS = "key int, value int"
 
 
-def test_upserts_and_compaction_agree_with_a_dictionary(spark, tmp_path):
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_upserts_and_compaction_agree_with_a_dictionary(spark, tmp_path, buckets):
     pick, keys = random.Random(3), [None, *range(6)]
-    table = KeyedTable(spark, str(tmp_path), ["key"], PAIRS, compact_after=3)
+    table = KeyedTable(spark, str(tmp_path), ["key"], PAIRS, compact_after=3, buckets=buckets)
     expected, history = {}, []
     assert rows(table.read()) == []
     for step in range(9):
@@ -33,6 +35,8 @@ def test_upserts_and_compaction_agree_with_a_dictionary(spark, tmp_path):
 
     reopened = KeyedTable(spark, str(tmp_path), ["key"])
     assert rows(reopened.read(version=4)) == history[4]
+    wanted = literal_frame(spark, [(None,), (2,), (5,)], "key bigint")
+    assert rows(reopened.read(matching=wanted)) == [r for r in history[-1] if r[0] in (None, 2, 5)]
     needed = {*table.read().inputFiles(), *table.read(table.version - 1).inputFiles()}
     spare = table.superseded_folders()
     assert spare and not any(folder in file for folder in spare for file in needed)
@@ -69,6 +73,28 @@ def test_writing_a_version_twice_counts_once(spark, tmp_path):
     assert rows(table.read()) == [(1, 2)]
 
 
+def test_of_two_different_writes_of_a_version_the_later_counts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], PAIRS)
+    table.replace(literal_frame(spark, [(1, 1)], PAIRS), version=0)
+    table.replace(literal_frame(spark, [(9, 9)], PAIRS), version=1)
+    for value in range(4):
+        table.upsert(literal_frame(spark, [(2, value)], PAIRS), version=1)
+        assert rows(table.read()) == [(1, 1), (2, value)]
+
+
+def test_listings_do_not_grow_with_the_age_of_a_table(spark, tmp_path, monkeypatch):
+    table, find, listed = KeyedTable(spark, str(tmp_path), ["key"], PAIRS), Folder.find, []
+    for version in (99, 100, 9_999, 10_000):
+        table.upsert(literal_frame(spark, [(version, 0)], PAIRS), version=version)
+    assert [table.read(version).count() for version in (98, 99, 150, 9_999, None)] == [0, 1, 2, 3, 4]
+    for version in range(10_100, 12_100, 100):
+        table.replace(literal_frame(spark, [(version, 0)], PAIRS), version)
+
+    monkeypatch.setattr(Folder, "find", lambda *call: listed.append(call[1]) or find(*call))
+    assert rows(table.read()) == [(12_000, 0)]
+    assert len(listed) == 4 and all(pattern.startswith("later/") for pattern in listed)
+
+
 def test_a_write_without_its_completion_mark_is_not_seen(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], PAIRS)
     table.replace(literal_frame(spark, [(1, 1)], PAIRS))
@@ -141,6 +167,11 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
     assert set(shared.iterdir()) == before
 
 
+def test_a_fresh_folder_goes_when_the_application_ends(spark):
+    folder = Folder(spark, fresh_folder(spark, "copy"))
+    assert folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
