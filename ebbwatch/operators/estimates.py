@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.calendars import Mondays
+from ebbwatch.functions.joins import spread_join
 from ebbwatch.functions.numeric import MONEY
 from ebbwatch.functions.rules import churn_date
-from ebbwatch.operators.activity import join_customers
 from ebbwatch.policy import STANDARD, ChurnPolicy
 
 # The smallest share for which Spark's frequent-items sketch can be asked.
@@ -28,24 +28,24 @@ def active_customers(
     """Per Monday and segment: the orders recent enough to keep a customer active, and their buyers.
 
     order_rows is exact. active_customers merges weekly HyperLogLog sketches of 2**precision
-    buckets; at the default the standard error is 0.8%.
+    buckets; at the default the standard error is 0.8%. The orders are shuffled at most once, to
+    find their segment; after that only sketches are.
     """
     day = F.col("o_orderdate")
     recent = (
         orders.where(day.between(F.date_sub(F.lit(weeks.first), policy.silent_days), weeks.last))
-        .groupBy(
-            "o_custkey",
-            weeks.period_of(day).alias("start"),
-            F.least(weeks.period_of(churn_date(day, policy)), F.lit(len(weeks))).alias("stop"),
-        )
-        .agg(F.count("*").alias("order_rows"))
-        .where(F.col("start") < F.col("stop"))
+        .select(F.col("o_custkey").alias("c_custkey"), day)
+        .dropna()
     )
+    segments = customers.select("c_custkey", "c_mktsegment")
+    stop = F.least(weeks.period_of(churn_date(day, policy)), F.lit(len(weeks)))
     sketches = (
-        join_customers(customers, recent)
+        spread_join(recent, segments, ["c_custkey"], "inner")
+        .withColumns({"start": weeks.period_of(day), "stop": stop})
+        .where(F.col("start") < F.col("stop"))
         .groupBy("c_mktsegment", "start", "stop")
         .agg(
-            F.sum("order_rows").alias("order_rows"),
+            F.count("*").alias("order_rows"),
             F.hll_sketch_agg("c_custkey", precision).alias("buyers"),
         )
     )

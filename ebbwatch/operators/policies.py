@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.calendars import days_since
+from ebbwatch.functions.joins import few_keys_join
 from ebbwatch.functions.numeric import or_zero
 from ebbwatch.functions.rules import TIERS, all_clear, is_churned, risk_tier
 from ebbwatch.operators.alerts import row_alerts
@@ -56,17 +57,18 @@ def policy_alerts(activity: DataFrame, policies: DataFrame) -> DataFrame:
 def _churned_under(policies: DataFrame, buyers: DataFrame) -> DataFrame:
     """Match rows with a last_order_date to the policies that call them churned.
 
-    This is a range join on the date. Keying it by year makes it an equi-join, for which Spark
-    broadcasts the policies if they are small and shuffles them otherwise.
+    This is a range join on the date. Keying it by year makes it an equi-join. The policies are
+    broadcast if they are small; otherwise the few years are salted.
     """
     cutoff = F.date_sub("as_of", F.col("silent_days"))
     years = F.sequence(F.lit(_FIRST_KEYED_YEAR), _year_key(cutoff))
     by_year = policies.select(
         "policy_name", F.struct(*policies.columns).alias("policy"), F.explode(years).alias("year")
     )
+    last_order = F.col("last_order_date")
+    dated = buyers.where(last_order.isNotNull()).withColumn("year", _year_key(last_order))
     return (
-        buyers.where(F.col("last_order_date").isNotNull())
-        .join(by_year, _year_key(F.col("last_order_date")) == F.col("year"))
+        few_keys_join(dated, by_year, ["year"])
         .withColumn("days", days_since("last_order_date", F.col("policy.as_of")))
         .where(is_churned(F.col("days"), F.col("policy")))
     )
