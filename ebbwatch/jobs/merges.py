@@ -5,15 +5,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.jobs.corrections import CorrectionLog, OrderLookup
 from ebbwatch.operators.activity import ORDER_TOTALS_SCHEMA, order_totals
-from ebbwatch.operators.changes import (
-    DELETE,
-    ORDER_FEED,
-    Feed,
-    affected_customers,
-    corrected_totals,
-    latest_changes,
-)
+from ebbwatch.operators.changes import DELETE, Feed, latest_changes
 from ebbwatch.operators.segment_history import segment_history
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.schemas import subset
@@ -25,7 +19,8 @@ class MergedTable:
 
     Each changed row remembers the change that set it, and a deleted row stays behind unseen. A
     redelivered or older change is therefore recognised and ignored, also after a delete. A merge
-    writes only the changed keys and takes effect at once or not at all.
+    writes only the changed keys and takes effect at once or not at all. Reading needs no shuffle:
+    the table is rewritten before the changed keys outgrow a broadcast.
     """
 
     def __init__(self, spark: SparkSession, path: str, feed: Feed) -> None:
@@ -40,12 +35,15 @@ class MergedTable:
             self.table.replace(rows.withColumns({"origin": F.lit("unchanged"), **unset}))
         return self
 
-    def merge(self, changes: DataFrame) -> None:
-        """Apply each key's latest change. Columns that the feed lacks keep their values."""
+    def merge(self, changes: DataFrame, version: int | None = None) -> None:
+        """Apply each key's latest change. Columns that the feed lacks keep their values.
+
+        Given a `version`, that one is written anew from the one before it.
+        """
         key, sequence = self.feed.key, self.feed.sequence
         with Scratch(self.table.spark) as scratch:
             winners = scratch.materialize(latest_changes(changes, self.feed))
-            stored = self.table.read()
+            stored = self.table.read(version and version - 1)
             kept = [name for name in stored.columns if name not in (*winners.columns, "origin")]
             # Copies of a key, which no change has touched yet, are folded before any shuffle. A
             # small feed is broadcast instead, and Catalyst then applies the semi-join first.
@@ -63,7 +61,8 @@ class MergedTable:
                 winners.join(held, key, "left")
                 .where(is_newer)
                 .withColumn("origin", F.when(F.col("was_on_file"), "updated").otherwise("inserted"))
-                .withColumns({name: F.col("kept")[name] for name in kept})
+                .withColumns({name: F.col("kept")[name] for name in kept}),
+                version=version,
             )
 
     def read(self) -> DataFrame:
@@ -78,6 +77,7 @@ class ActivityTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{ORDER_TOTALS_SCHEMA}, refreshed boolean"
         self.table = KeyedTable(spark, path, ["o_custkey"], schema)
+        self._log = CorrectionLog(spark, f"{path}/corrections")
 
     def start_from(self, orders: DataFrame) -> Self:
         """Store the totals of the uncorrected orders, unless the table is there already."""
@@ -85,16 +85,24 @@ class ActivityTable:
             self.table.replace(order_totals(orders).withColumn("refreshed", F.lit(False)))
         return self
 
-    def refresh(self, orders: DataFrame, changes: DataFrame) -> None:
-        """Recompute the customers that `changes` affect, and delete those left without orders.
-
-        `changes` are all the corrections that `orders` does not show yet.
+    def refresh(
+        self,
+        orders: DataFrame,
+        changes: DataFrame,
+        new_orders: DataFrame | None = None,
+        version: int | None = None,
+    ) -> None:
+        """Recompute the customers that a delivery affects, and delete those left without orders.
+
+        `orders` are all uncorrected orders, and `new_orders` those among them that came after the
+        last refresh. `changes` may or may not repeat earlier deliveries; those are remembered. The
+        totals are written last, so a refresh that stopped is done again from the start.
         """
+        version = (self.table.version or 0) + 1 if version is None else version
         with Scratch(self.table.spark) as scratch:
-            winners = scratch.materialize(latest_changes(changes, ORDER_FEED))
-            affected = scratch.materialize(affected_customers(orders, winners))
-            totals = corrected_totals(orders, winners, affected)
-            self.table.upsert(totals.withColumn("refreshed", F.lit(True)), clearing=affected)
+            totals = self._log.apply(changes, OrderLookup(orders), version, scratch, new_orders)
+            has_orders = F.col("total_orders") > 0
+            self.table.upsert(totals.where(has_orders), totals.where(~has_orders), version)
 
     def read(self) -> DataFrame:
         """The stored totals; `refreshed` marks the customers that corrections have touched."""

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.joins import spread_join
-from ebbwatch.operators.activity import order_totals
+from ebbwatch.functions.joins import only_keys, spread_join
+from ebbwatch.functions.numeric import money_sum
+from ebbwatch.operators.activity import attributed_orders
 from ebbwatch.sources.schemas import CUSTOMER_CHANGES, ORDER_CHANGES, Schema
 
 DELETE = "D"
@@ -42,24 +43,50 @@ def latest_changes(changes: DataFrame, feed: Feed) -> DataFrame:
     return changes.groupBy(feed.key).agg(latest.alias("change")).select(feed.key, "change.*")
 
 
-def affected_customers(orders: DataFrame, winners: DataFrame) -> DataFrame:
-    """The o_custkey of everyone who owns a changed order or is given one by a winning change."""
-    changed = spread_join(orders, winners.select("o_orderkey"), ["o_orderkey"], "left_semi")
-    owners = changed.select("o_custkey").union(_surviving(winners).select("o_custkey"))
-    return owners.dropna().distinct()
+def totals_of_few(their_orders: DataFrame, winners: DataFrame, named: DataFrame) -> DataFrame:
+    """The corrected totals of the `named` customers, from their own uncorrected orders alone."""
+    given = only_keys(_surviving(winners), named, "o_custkey")
+    return _corrected_totals(their_orders, winners, given, named)
 
 
-def corrected_totals(orders: DataFrame, winners: DataFrame, customer_keys: DataFrame) -> DataFrame:
-    """The `order_totals` of the given customers once the winning changes are applied.
+def totals_of_many(orders: DataFrame, winners: DataFrame, named: DataFrame) -> DataFrame:
+    """The corrected totals of the `named` customers and of all whom a winning change touches.
 
-    They are added up afresh, because a cancelled latest order cannot be subtracted from a stored
-    maximum. If the customers are few enough to broadcast, Catalyst moves their filter below the
-    aggregate, and the orders of all others are dropped where they are read.
+    One join of the orders both finds the owners of changed orders and applies the changes.
     """
-    changed = _surviving(winners)
-    untouched = spread_join(orders, winners.select("o_orderkey"), ["o_orderkey"], "left_anti")
-    totals = order_totals(untouched.select(*changed.columns).union(changed))
-    return totals.join(customer_keys, "o_custkey", "left_semi")
+    return _corrected_totals(orders, winners, _surviving(winners), named)
+
+
+def _corrected_totals(
+    orders: DataFrame, winners: DataFrame, given: DataFrame, named: DataFrame
+) -> DataFrame:
+    """`order_totals` without the orders that `winners` replace and with those that they have `given`.
+
+    Totals are added up afresh, because a cancelled latest order cannot be subtracted from a stored
+    maximum. `refreshed` marks who lost or gained an order. Who has none left has 0 `total_orders`.
+    """
+    replaced = winners.select(ORDER_FEED.key, F.lit(True).alias("refreshed"))
+    filed = spread_join(attributed_orders(orders), replaced, [ORDER_FEED.key], "left")
+    yes = F.lit(True)
+    rows = (
+        filed.select(*ORDER_FEED.values, "refreshed", F.col("refreshed").isNull().alias("counts"))
+        .unionByName(attributed_orders(given).withColumns({"refreshed": yes, "counts": yes}))
+        .unionByName(named.withColumn("is_named", yes), allowMissingColumns=True)
+    )
+    price, day = (F.when(F.col("counts"), F.col(c)) for c in ("o_totalprice", "o_orderdate"))
+    return (
+        rows.groupBy("o_custkey")
+        .agg(
+            F.count_if("counts").alias("total_orders"),
+            money_sum(price).alias("total_revenue"),
+            F.max(day).alias("last_order_date"),
+            F.min(day).alias("first_order_date"),
+            (F.count("refreshed") > 0).alias("refreshed"),
+            (F.count("is_named") > 0).alias("is_named"),
+        )
+        .where(F.col("refreshed") | F.col("is_named"))
+        .drop("is_named")
+    )
 
 
 def _surviving(winners: DataFrame) -> DataFrame:

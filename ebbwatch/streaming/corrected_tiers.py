@@ -3,21 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.joins import narrow_to
+from ebbwatch.jobs.corrections import WINNERS, CorrectionLog, StoredOrderLookup
 from ebbwatch.operators.activity import activity_from_totals, order_totals
-from ebbwatch.operators.changes import (
-    ORDER_FEED,
-    affected_customers,
-    corrected_totals,
-    latest_changes,
-)
 from ebbwatch.operators.risk import customer_risk_tiers
 from ebbwatch.policy import STANDARD, ChurnPolicy
 from ebbwatch.sources.keyed_table import KeyedTable
-from ebbwatch.sources.schemas import ORDER_CHANGES, ddl, subset
 from ebbwatch.sources.scratch import Scratch
 from ebbwatch.streaming.job import StreamJob
 
-_WINNERS = subset(ORDER_CHANGES, ORDER_FEED.key, *ORDER_FEED.sequence, "op", *ORDER_FEED.values)
 _TIERS = (
     "c_custkey bigint, total_revenue decimal(38,2), days_since_last_order bigint, "
     "churn_risk_tier string"
@@ -27,8 +21,8 @@ _TIERS = (
 class CorrectedTierStream(StreamJob):
     """Maintains `tiers` over fixed customers and orders, rescoring only the customers affected.
 
-    The orders are never rewritten. `winners` holds the latest change of each order, deletes
-    included, so an older change that arrives later loses.
+    `log` holds the latest change of each order, deletes included, so an older change that arrives
+    later loses. A small batch reads only the partitions of the orders that it needs.
     """
 
     name = "tiers"
@@ -43,35 +37,29 @@ class CorrectedTierStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.customers = customers
-        self.orders = orders
         self.policy = policy
-        self.winners = KeyedTable(spark, f"{folder}/winners", [ORDER_FEED.key], ddl(_WINNERS))
+        self.lookup = StoredOrderLookup(orders, folder)
+        self.log = CorrectionLog(spark, f"{folder}/winners")
         self.tiers = KeyedTable(spark, f"{folder}/tiers", ["c_custkey"], _TIERS)
 
     def fixed_settings(self) -> str:
         return repr(self.policy)
 
     def seed(self) -> None:
+        self.lookup.store()
         if self.tiers.version is None:
-            self.tiers.replace(self._score(self.customers, order_totals(self.orders)), version=0)
+            totals = order_totals(self.lookup.orders)
+            self.tiers.replace(self._score(self.customers, totals), version=0)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*_WINNERS)
+        return stream.select(*WINNERS)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with Scratch(self.spark) as scratch:
-            arrived = scratch.materialize(latest_changes(batch, ORDER_FEED))
-            earlier = self.winners.read(version - 1, matching=arrived.select(ORDER_FEED.key))
-            winning = latest_changes(arrived.unionByName(earlier), ORDER_FEED)
-            self.winners.upsert(winning, version=version)
-
-            earlier_owners = earlier.select("o_custkey").dropna()
-            affected = affected_customers(self.orders, arrived).union(earlier_owners).distinct()
-            affected = scratch.materialize(affected)
-            totals = corrected_totals(self.orders, self.winners.read(version), affected)
-            is_affected = F.col("c_custkey") == F.col("o_custkey")
-            customers = self.customers.join(affected, is_affected, "left_semi")
-            self.tiers.upsert(self._score(customers, totals), affected.toDF("c_custkey"), version)
+            totals = self.log.apply(batch, self.lookup, version, scratch)
+            affected = totals.select(F.col("o_custkey").alias("c_custkey"))
+            customers = narrow_to(self.customers, affected, "c_custkey")
+            self.tiers.upsert(self._score(customers, totals), affected, version)
 
     def _score(self, customers: DataFrame, totals: DataFrame) -> DataFrame:
         activity = activity_from_totals(customers, totals, self.policy.as_of)

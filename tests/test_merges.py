@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.jobs.merges import ActivityTable, MergedTable
+from ebbwatch.operators.activity import order_totals
 from ebbwatch.operators.changes import CUSTOMER_FEED, ORDER_FEED
 from ebbwatch.plans import upkeep_sql
+from ebbwatch.sources import keyed_table
 from ebbwatch.sources.keyed_table import KeyedTable
 from tests.support import (
     assert_matches_sql,
@@ -62,8 +64,9 @@ def test_a_stop_during_the_merge_leaves_the_earlier_table(
     table = MergedTable(spark, str(tmp_path), ORDER_FEED).start_from(orders)
     upsert = KeyedTable.upsert
 
-    def fail_while_writing(self, merged):
-        upsert(self, merged.where(F.assert_true(F.col("o_orderkey") < 100, "stopped").isNull()))
+    def fail_while_writing(self, merged, version):
+        stops = F.assert_true(F.col("o_orderkey") < 100, "stopped")
+        upsert(self, merged.where(stops.isNull()), version=version)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
         patch.setattr(KeyedTable, "upsert", fail_while_writing)
@@ -86,3 +89,50 @@ def test_a_refresh_follows_cancelled_and_moved_orders_and_can_be_repeated(spark,
             (3, 100, days_ago(40), False),
             (4, 7, days_ago(30), True),
         ]
+
+
+@pytest.mark.parametrize(("repeats_earlier", "limit"), [(True, "10m"), (False, "10m"), (True, "-1")])
+def test_every_delivery_leaves_the_totals_of_a_full_recompute(
+    spark, tmp_path, configure, repeats_earlier, limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    placed = [order(1, 1, 10, 7), order(2, 3, 20, 8), *(order(10 + n, n, 600) for n in range(1, 8))]
+    orders = frame(spark, "dw_orders", placed).select(ORDER_FEED.key, *ORDER_FEED.values)
+    # Order 1 moves and is cancelled, order 2 moves twice, and order 3 is inserted and cancelled.
+    moves = [order_change(1, "U", 1, 2, 10, 7), order_change(2, "U", 2, 4, 20, 8)]
+    first = [*moves, order_change(3, "I", 3, 9, 30, 9)]
+    second = [order_change(4, "D", 1), order_change(5, "U", 2, 5, 20, 8), order_change(6, "D", 3)]
+    table = ActivityTable(spark, str(tmp_path / "activity")).start_from(orders)
+    merged = MergedTable(spark, str(tmp_path / "orders"), ORDER_FEED).start_from(orders)
+    for delivery in (first, first * repeats_earlier + second, first):
+        table.refresh(orders, frame(spark, "order_changes", delivery))
+        merged.merge(frame(spark, "order_changes", delivery))
+        recomputed = order_totals(merged.read())
+        assert rows(table.read(), *recomputed.columns) == rows(recomputed)
+    assert rows(table.read().where("refreshed"), "o_custkey") == [(1,), (3,), (5,)]
+
+
+def test_a_refresh_that_stopped_after_logging_its_changes_is_done_again(spark, tmp_path, monkeypatch):
+    orders = frame(spark, "dw_orders", [order(1, 1, 10)])
+    table = ActivityTable(spark, str(tmp_path)).start_from(orders)
+    moves = [order_change(n, "U", 1, buyer=n, days=10, price=n) for n in (2, 3, 4)]
+    table.refresh(orders, frame(spark, "order_changes", moves[:1]))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(table.table, "upsert", lambda *arguments: 1 / 0)
+        table.refresh(orders, frame(spark, "order_changes", moves[:2]))
+    table.refresh(orders, frame(spark, "order_changes", moves))
+    assert rows(table.read(), "o_custkey", "total_revenue") == [(4, 4)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10, keyed_table.BROADCAST_BYTES])
+def test_a_merged_table_is_read_without_a_shuffle_or_a_sketch(
+    spark, tmp_path, odd, odd_folder, as_if_large, monkeypatch, capsys, broadcast_bytes
+):
+    monkeypatch.setattr(keyed_table, "BROADCAST_BYTES", broadcast_bytes)
+    orders = frame(spark, "dw_orders", odd["dw_orders"]).select(ORDER_FEED.key, *ORDER_FEED.values)
+    table = MergedTable(spark, str(tmp_path), ORDER_FEED).start_from(orders)
+    table.merge(frame(spark, "order_changes", odd["order_changes"]))
+    monkeypatch.setattr(type(orders), "freqItems", None)
+    table.read().explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert_matches_sql(table.read(), upkeep_sql.ORDER_CHANGE_MERGE, odd_folder)

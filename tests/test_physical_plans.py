@@ -4,12 +4,8 @@ import re
 
 import pytest
 
-from ebbwatch.operators.changes import (
-    ORDER_FEED,
-    affected_customers,
-    corrected_totals,
-    latest_changes,
-)
+from ebbwatch.jobs.corrections import OrderLookup
+from ebbwatch.operators.changes import ORDER_FEED, latest_changes, totals_of_few, totals_of_many
 from ebbwatch.plans import customers, estimates, history, reports, segments, upkeep
 from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.warehouse import Warehouse
@@ -88,12 +84,50 @@ def test_top_lists_are_cut_before_the_shuffle(spark, odd_folder, executed):
     assert re.search("WindowGroupLimit.*Partial", per_territory)
 
 
-def test_a_small_feed_needs_no_shuffle_of_the_orders(spark, odd_folder, configure, executed):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
-    warehouse = Warehouse(spark, odd_folder)
+@pytest.fixture
+def corrections(spark, sample_folder):
+    """The orders, the winning changes and one affected customer."""
+    warehouse = Warehouse(spark, sample_folder)
     winners = materialize(latest_changes(warehouse.table("order_changes"), ORDER_FEED))
-    affected = materialize(affected_customers(warehouse.orders(), winners))
-    plan = executed(corrected_totals(warehouse.orders(), winners, affected))
+    return warehouse.orders(), winners, materialize(winners.select("o_custkey").dropna().limit(1))
+
+
+def stage_of(scan, plan):
+    """The operators between a scan and the first shuffle after it."""
+    return plan[: plan.index(scan)].rpartition("Exchange hashpartitioning")[2]
+
+
+def test_a_small_feed_needs_no_shuffle_of_the_orders(configure, executed, corrections):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    orders, winners, affected = corrections
+    plan = executed(totals_of_few(OrderLookup(orders).orders_of(affected), winners, affected))
     (scan,) = order_scans(plan)
-    first_stage = plan[: plan.index(scan)].rpartition("Exchange hashpartitioning")[2]
-    assert re.search("(?s)partial_.*BroadcastHashJoin.*LeftSemi.*LeftAnti", first_stage)
+    assert re.search("(?s)partial_.*BroadcastHashJoin.*LeftOuter.*LeftSemi", stage_of(scan, plan))
+
+
+def test_a_long_log_meets_only_the_affected_customers_orders(configure, executed, corrections):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    orders, winners, affected = corrections
+    plan = executed(totals_of_few(OrderLookup(orders).orders_of(affected), winners, affected))
+    (scan,) = order_scans(plan)
+    assert stage_of(scan, plan).startswith("(o_orderkey") and "EqualTo(o_custkey" in scan
+
+
+def test_a_large_feed_shuffles_the_orders_once(executed, corrections):
+    plan = executed(totals_of_many(*corrections))
+    (scan,) = order_scans(plan)
+    _, to_customers, to_winners = plan[: plan.index(scan)].split("Exchange hashpartitioning")
+    assert "partial_" in to_customers and to_winners.startswith("(o_orderkey")
+
+
+def test_active_customers_are_sketched_after_one_shuffle_of_the_orders(spark, odd_folder, executed):
+    plan = executed(estimates.approx_active_customers(spark, odd_folder))
+    (scan,) = order_scans(plan)
+    _, *later, first = plan[: plan.index(scan)].split("Exchange hashpartitioning")
+    assert re.match(r"\(c_custkey\S+ salt", first) and all("partial_hll" in s for s in later)
+
+
+def test_no_shuffle_is_keyed_by_the_year_alone(spark, odd_folder, executed):
+    plan = executed(segments.policy_comparison(spark, odd_folder))
+    by_year = re.findall(r"hashpartitioning\(year.*", plan)
+    assert by_year and all("salt" in shuffle for shuffle in by_year)

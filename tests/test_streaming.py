@@ -1,5 +1,7 @@
 """Each stream must end where the batch query does, however it is cut, stopped and replayed."""
 
+import os
+import time
 from dataclasses import replace
 from uuid import uuid4
 
@@ -41,17 +43,19 @@ JOBS = {
 def deliver(spark, tmp_path):
     """Adds one file to a table, and returns that table as a stream of one file per batch."""
 
-    def add_file(table, records):
+    def add_file(table, records, days_old=0, without=()):
         folder = tmp_path / f"{table}.parquet"
         folder.mkdir(exist_ok=True)
-        pq.write_table(arrow_table(table, records), folder / f"{uuid4().hex}.parquet")
+        file = folder / f"{uuid4().hex}.parquet"
+        pq.write_table(arrow_table(table, records).drop_columns(list(without)), file)
+        os.utime(file, (time.time() - days_old * 86_400,) * 2)
         return Warehouse(spark, str(tmp_path)).stream(table, files_per_batch=1)
 
     return add_file
 
 
 @pytest.mark.parametrize("kind", JOBS)
-def test_batches_restarts_and_a_replay_end_at_the_batch_result(
+def test_batches_restarts_a_replay_and_a_back_dated_file_end_at_the_batch_result(
     spark, tmp_path, odd, odd_folder, deliver, kind
 ):
     inputs, source, result, sql = JOBS[kind]
@@ -68,7 +72,7 @@ def test_batches_restarts_and_a_replay_end_at_the_batch_result(
         StopsBeforeItsSecondCommit(*arguments).catch_up(deliver(source, odd[source][1::3]))
     deliver(source, [])
     job = kind(*arguments)
-    job.catch_up(deliver(source, odd[source][2::3]))
+    job.catch_up(deliver(source, odd[source][2::3], days_old=30))
     assert_matches_sql(getattr(job, result).read(), sql, odd_folder, ["seq", "avg_customer_value"])
 
 
@@ -144,3 +148,27 @@ def test_a_folder_is_not_taken_over_by_other_thresholds_or_another_job(spark, tm
     for intruder in (stricter, ActivityStream(spark, folder)):
         with pytest.raises(ValueError, match="belongs to another job"):
             intruder.catch_up(stream)
+
+
+def test_a_later_file_without_a_column_stops_the_stream_by_name(spark, tmp_path, deliver):
+    job = ActivityStream(spark, str(tmp_path / "job"))
+    job.catch_up(deliver("dw_orders", [order(1, 1, 700), order(2, 1, None)], without=["o_clerk"]))
+    with pytest.raises(StreamingQueryException, match="lacks the required column o_orderdate"):
+        job.catch_up(deliver("dw_orders", [order(3, 1, 5)], without=["o_orderdate"]))
+    assert rows(job.totals.read(), "total_orders", "last_order_date") == [(2, days_ago(700))]
+
+
+def test_one_customer_is_looked_up_in_a_fraction_of_the_files(spark, tmp_path, odd_folder):
+    customers, orders = read_tables(spark, odd_folder)
+    alerts = SegmentAlertStream(spark, str(tmp_path / "alerts"), customers)
+    periods = BuyingPeriodStream(spark, str(tmp_path / "periods"))
+    tiers = CorrectedTierStream(spark, str(tmp_path / "tiers"), customers, orders)
+    for job in (alerts, periods):
+        job.catch_up(Warehouse(spark, odd_folder).stream("dw_orders"))
+    tiers.seed()
+    for table in (alerts.buyers, periods.periods, tiers.lookup.by_order, tiers.lookup.by_customer):
+        (key,) = table.keys
+        value = table.read().first()[key]
+        found = table.read(matching=spark.range(value, value + 1).toDF(key))
+        assert rows(found) == rows(table.read().where(f"{key} = {value}"))
+        assert len(found.inputFiles()) <= len(table.read().inputFiles()) / 10
