@@ -13,7 +13,7 @@ from ebbwatch.operators.alerts import numbered_rows
 from ebbwatch.operators.outbox import DEFAULT_SENDER, address_reports, compose_messages
 from ebbwatch.operators.reporting import report_facts, territory_title, with_report_text
 from ebbwatch.operators.risk import customer_risk_tiers
-from ebbwatch.operators.summaries import ChatModel, with_summary
+from ebbwatch.operators.summaries import Model, with_summary
 from ebbwatch.policy import STANDARD, ChurnPolicy
 from ebbwatch.sources.files import Folder
 from ebbwatch.sources.partitions import replace_partitions
@@ -92,12 +92,12 @@ def run_report(
     run_time: datetime,
     policy: ChurnPolicy = STANDARD,
     sender: str = DEFAULT_SENDER,
-    model: ChatModel | None = None,
+    model: Model | None = None,
 ) -> ReportArchive:
     """Publish one report on all customers, addressed to its sender; all-clear if none churned.
 
     `totals` are `order_totals`: of the orders themselves, or as a stream keeps them stored, in
-    which case the run reads no order at all.
+    which case the run reads no order at all. To set attempts or concurrency, pass a `ModelService`.
     """
     churned = customer_risk_tiers(activity_from_totals(customers, totals, policy.as_of), policy)
     facts = report_facts(churned, policy)
@@ -111,7 +111,7 @@ def territory_reports(
     activity: DataFrame,
     run_time: datetime,
     policy: ChurnPolicy = STANDARD,
-    model: ChatModel | None = None,
+    model: Model | None = None,
 ) -> DataFrame:
     """The finished report of every territory with churned customers, not yet stored."""
     facts = report_facts(customer_risk_tiers(activity, policy), policy, BY_TERRITORY)
@@ -126,7 +126,7 @@ def run_territory_reports(
     run_time: datetime,
     policy: ChurnPolicy = STANDARD,
     sender: str = DEFAULT_SENDER,
-    model: ChatModel | None = None,
+    model: Model | None = None,
 ) -> ReportArchive:
     """Publish one report per territory, with a message to each of its `recipients`."""
     activity = activity_from_totals(customers, totals, policy.as_of)

@@ -10,7 +10,7 @@ from ebbwatch.functions.text import minute_stamp
 from ebbwatch.jobs.report_run import ReportArchive, run_stamp
 from ebbwatch.operators.outbox import DEFAULT_SENDER
 from ebbwatch.operators.reporting import report_facts, with_report_text
-from ebbwatch.operators.summaries import ChatModel, with_summary
+from ebbwatch.operators.summaries import Model, with_summary
 from ebbwatch.operators.timeline import snapshots
 from ebbwatch.policy import STANDARD, ChurnPolicy
 from ebbwatch.sources.keyed_table import KeyedTable
@@ -28,7 +28,7 @@ def run_requested_reports(
     folder: str,
     policy: ChurnPolicy = STANDARD,
     sender: str = DEFAULT_SENDER,
-    model: ChatModel | None = None,
+    model: Model | None = None,
     runs_per_pass: int = 64,
 ) -> DataFrame:
     """Carry out every request that is not done yet, and return the record of finished runs.
@@ -64,7 +64,7 @@ def _reports(
     customers: DataFrame,
     orders: DataFrame,
     policy: ChurnPolicy,
-    model: ChatModel | None,
+    model: Model | None,
 ) -> DataFrame:
     calendar, period = RunTimes(tuple(run.requested_at for run in runs)), F.col("period")
     loaded_and_due = F.greatest("o_loaded_at", F.col("o_orderdate").cast("timestamp_ntz"))

@@ -1,7 +1,9 @@
 """Reading and checking what a language-model service answered."""
 
+import json
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,22 +21,26 @@ _CLAIM = "decimal(38,12)"
 def with_first_choice(calls: DataFrame) -> DataFrame:
     """Add `is_valid_json`, and the `content` and `finish_reason` of each `reply`'s first choice.
 
-    content is null unless the reply is one complete JSON value with a non-empty string there. An
-    object that repeats a key is ambiguous and counts as malformed.
+    content is null unless the reply is one complete JSON value with a non-empty string there. Of a
+    repeated key, the last value counts. Spark's parser refuses such keys, very long numbers and deep
+    nesting, so the few replies that it refuses get a second reading in Python.
     """
-    # Spark's parser ignores what follows a complete value. Listing the reply before a seal that
-    # it cannot contain itself shows whether it ended where it should.
-    seal = F.xxhash64("reply").cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "reply", F.lit(',"'), seal, F.lit('"]')))
+
+    @F.arrow_udf("string")
+    def simplified(replies: pa.Array) -> pa.Array:
+        return pa.array(map(_only_first_choice, replies.to_pylist()), pa.string())
+
+    refused = F.when(F.col("sealed").isNull(), F.col("reply"))
 
     def at(path: str, kind: str = "string") -> Column:
         return F.try_variant_get("sealed", path, kind)
 
-    is_valid = at("$[1]").eqNullSafe(seal)
+    is_valid = at("$[1]").eqNullSafe(_seal())
     content_path = "$[0].choices[0].message.content"
     is_text = F.schema_of_variant(at(content_path, "variant")) == "STRING"
     return (
-        calls.withColumn("sealed", sealed)
+        calls.withColumn("sealed", _parse_sealed(F.col("reply")))
+        .withColumn("sealed", F.coalesce("sealed", _parse_sealed(simplified(refused))))
         .withColumns(
             {
                 "is_valid_json": is_valid,
@@ -46,6 +52,41 @@ def with_first_choice(calls: DataFrame) -> DataFrame:
     )
 
 
+def _parse_sealed(text: Column) -> Column:
+    """The text and a seal that it cannot contain, parsed as one list.
+
+    Spark's parser ignores what follows a complete value; the seal shows where the text ended.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _seal(), F.lit('"]')))
+
+
+def _seal() -> Column:
+    return F.xxhash64("reply").cast("string")
+
+
+def _only_first_choice(reply: str | None) -> str | None:
+    """The reply reduced to the two strings of its first choice, or None if it is not JSON."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    def text_at(value: object, *path: str | int) -> str | None:
+        for step in path:
+            inner = dict(enumerate(value)) if isinstance(value, list) else value
+            value = inner.get(step) if isinstance(inner, dict) else None
+        return value if isinstance(value, str) else None
+
+    if reply is None:
+        return None
+    try:
+        body = json.loads(reply, parse_int=float, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return None
+    message = {"content": text_at(body, "choices", 0, "message", "content")}
+    reason = text_at(body, "choices", 0, "finish_reason")
+    return json.dumps({"choices": [{"message": message, "finish_reason": reason}]})
+
+
 def screen_calls(calls: DataFrame) -> DataFrame:
     """Add the first choice and a `fault`, which is null for a usable call."""
     fault = (

@@ -7,6 +7,7 @@ computed summary quotes them, and the prompt hands them over ready to be quoted.
 import json
 import time
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
@@ -26,6 +27,28 @@ ChatModel = Callable[[dict[str, Any]], str | Mapping[str, Any]]
 
 MAX_TOKENS = 1024
 
+
+@dataclass(frozen=True)
+class ModelService:
+    """A chat model with the limits of its service.
+
+    At most `concurrency` calls run at a time. A call that raises, or whose reply is an error or no
+    JSON, is made up to `attempts` times, with a pause that starts at `pause_seconds` and doubles.
+    """
+
+    ask: ChatModel
+    attempts: int = 3
+    pause_seconds: float = 1.0
+    concurrency: int = 4
+
+    def __post_init__(self) -> None:
+        if self.attempts < 1 or self.concurrency < 1 or self.pause_seconds < 0:
+            raise ValueError("attempts and concurrency must be at least 1, and the pause at least 0")
+
+
+# A bare chat model is called with the default limits.
+Model = ChatModel | ModelService
+
 # Who wrote a summary, how the model fared, and whether its totals are right.
 PROVENANCE = (
     "summary_source",
@@ -137,27 +160,19 @@ def with_prompt(facts: DataFrame) -> DataFrame:
     )
 
 
-def with_model_summary(
-    facts: DataFrame,
-    model: ChatModel,
-    attempts: int = 3,
-    pause_seconds: float = 1.0,
-    concurrency: int = 4,
-) -> DataFrame:
+def with_model_summary(facts: DataFrame, model: Model) -> DataFrame:
     """Add a `summary` that is the first choice of the model's answer to each report's prompt.
 
-    The model runs on the executors, with as many calls at a time as the `concurrency` that its
-    service allows. A call that raises is tried again after a doubling pause. A report without a
-    usable answer keeps its computed summary, which the PROVENANCE columns record. Answers are
-    stored before use, so every reader sees the same text and the model is not asked again.
+    The model runs on the executors. A report without a usable answer keeps its computed summary,
+    which the PROVENANCE columns record. Answers are stored before use, so every reader sees the
+    same text and the model is not asked again.
     """
-    if attempts < 1:
-        raise ValueError("attempts must be at least 1")
+    service = model if isinstance(model, ModelService) else ModelService(model)
     computed = with_computed_summary(facts)
     prompted = with_prompt(computed)
     schema = StructType(list(prompted.schema)).add("reply", "string").add("model_error", "string")
-    ask_all = _asker(model, attempts, pause_seconds)
-    answered = materialize(prompted.repartition(concurrency).mapInArrow(ask_all, schema))
+    ask_all = _asker(service.ask, service.attempts, service.pause_seconds)
+    answered = materialize(prompted.repartition(service.concurrency).mapInArrow(ask_all, schema))
     usable = F.col("content").isNotNull()
     written = with_first_choice(answered).withColumns(
         {
@@ -170,7 +185,7 @@ def with_model_summary(
     return checked.select(*computed.columns, *PROVENANCE)
 
 
-def with_summary(facts: DataFrame, model: ChatModel | None) -> DataFrame:
+def with_summary(facts: DataFrame, model: Model | None) -> DataFrame:
     """The model's summary if there is a model, else the computed one, with the same columns."""
     if model is not None:
         return with_model_summary(facts, model)
@@ -190,11 +205,19 @@ def _asker(
                 time.sleep(pause_seconds * 2 ** (attempt - 1))
             try:
                 reply = model(request)
-                return (reply if isinstance(reply, str) else json.dumps(reply)), None
+                reply = reply if isinstance(reply, str) else json.dumps(reply)
+                failure = reported_error(reply)
             except Exception as error:
                 failure = f"{type(error).__name__}: {error}"
+            if failure is None:
+                return reply, None
         return None, failure
 
+    def reported_error(reply: str) -> str | None:
+        body = json.loads(reply)
+        is_error = isinstance(body, dict) and "error" in body and not body.get("choices")
+        return f"error reply: {json.dumps(body['error'])}" if is_error else None
+
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             answers = [ask(prompt) for prompt in batch["prompt"].to_pylist()]

@@ -78,9 +78,7 @@ def executive_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return _stored("summaries", written)
 
 
-def model_written_summaries(
-    spark: SparkSession, folder: str, model: summaries.ChatModel
-) -> DataFrame:
+def model_written_summaries(spark: SparkSession, folder: str, model: summaries.Model) -> DataFrame:
     """A stored summary per territory by the given model, or the computed one where it fails."""
     written = summaries.with_model_summary(_territory_facts(spark, folder), model).select(
         "c_nationkey",

@@ -55,6 +55,20 @@ def test_unusable_calls_are_set_aside_with_their_raw_reply(spark, tmp_path):
     assert [row[1:] for row in rows(unusable, "call_id", "reply", "http_status", "fault")] == cases
 
 
+def test_valid_replies_that_sparks_parser_refuses_are_usable(spark, tmp_path):
+    text = "$5 from 2 customers, café"
+    usages = ['{"t": 1, "t": 1}', "9" * 6000, "[" * 1200 + "]" * 1200]
+    usable = [f'{reply(text)[:-1]}, "usage": {usage}}}' for usage in usages]
+    usable.append(f'{{"choices": [], {reply(text)[1:]}')
+    unusable = [f'{reply(text)[:-1]}, "choices": []}}', f"{usable[0]} x"]
+    unusable.append(usable[0].replace("1}", "NaN}"))
+    calls = frame(spark, "summary_calls", map(call, range(7), [*usable, *unusable]))
+    summaries, set_aside = take_in_replies(calls, str(tmp_path))
+    assert rows(summaries.dropna(), "call_id", "summary") == [(n, text) for n in range(4)]
+    assert rows(set_aside, "call_id", "fault") == [(4, "no_content"), (5, "malformed"), (6, "malformed")]
+    assert rows(fact_check(calls), "call_id", "claimed_customers") == [(n, 2) for n in range(4)]
+
+
 def test_the_latest_usable_call_wins_and_its_text_is_unchanged(spark, tmp_path):
     text = ' "café" \U0001f4c1\tend\r\n'
     calls = [

@@ -7,7 +7,12 @@ from uuid import uuid4
 import pytest
 
 from ebbwatch.operators.reporting import report_facts
-from ebbwatch.operators.summaries import with_computed_summary, with_model_summary, with_summary
+from ebbwatch.operators.summaries import (
+    ModelService,
+    with_computed_summary,
+    with_model_summary,
+    with_summary,
+)
 from ebbwatch.plans import reports, reports_sql, year_end_sql
 from ebbwatch.plans.year_end import read_churned
 from tests.support import assert_matches_sql, rows, run_sql
@@ -130,17 +135,20 @@ def test_an_answer_with_a_wrong_total_is_kept_but_flagged(facts):
     assert with_summary(facts, None).dtypes == written.dtypes
 
 
-def test_a_failed_call_is_tried_again(facts):
+@pytest.mark.parametrize("bad_reply", [None, {"error": {"type": "busy"}}, '{"choices": ['])
+def test_a_failed_call_is_tried_again(facts, bad_reply):
     seen = set()
 
     # The failure and the reply are made up for the test.
     def model(request):
         if str(request) not in seen:
             seen.add(str(request))
-            raise TimeoutError("busy")
+            if bad_reply is None:
+                raise TimeoutError("busy")
+            return bad_reply
         return '{"choices": [{"message": {"content": "second try"}}]}'
 
-    written = with_model_summary(facts, model, attempts=2, pause_seconds=0)
+    written = with_model_summary(facts, ModelService(model, attempts=2, pause_seconds=0))
     assert set(rows(written, "summary", "model_error")) == {("second try", None)}
 
 
@@ -149,10 +157,11 @@ def test_a_failed_call_is_tried_again(facts):
     [
         (lambda request: 1 / 0, "ZeroDivisionError: division by zero"),
         (lambda request: {"choices": []}, "unusable reply"),
+        (lambda request: {"error": "quota"}, 'error reply: "quota"'),
     ],
 )
 def test_no_report_is_lost_when_the_model_fails(facts, model, error):
-    written = with_model_summary(facts, model, pause_seconds=0)
+    written = with_model_summary(facts, ModelService(model, pause_seconds=0))
     assert set(rows(written, "summary_source", "model_error")) == {("computed", error)}
     columns = ("c_nationkey", "summary")
     assert rows(written, *columns) == rows(with_computed_summary(facts), *columns)
