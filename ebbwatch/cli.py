@@ -7,19 +7,21 @@ from dataclasses import fields
 from datetime import date, datetime
 from pkgutil import resolve_name
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import SparkSession
 
 from ebbwatch.functions.calendars import Mondays
+from ebbwatch.jobs.customer_lists import store_customer_lists
 from ebbwatch.jobs.intake import load_order_export, store_cleaned_orders, take_in_replies
 from ebbwatch.jobs.merges import ActivityTable, MergedTable, store_segment_history
 from ebbwatch.jobs.report_run import BY_TERRITORY, run_report, run_stamp, run_territory_reports
 from ebbwatch.jobs.requested_runs import run_requested_reports
 from ebbwatch.jobs.snapshots import backfill_mondays
+from ebbwatch.jobs.weekly_refresh import Deliveries, WeeklyRefresh
 from ebbwatch.operators.activity import order_totals
 from ebbwatch.operators.changes import CUSTOMER_FEED, ORDER_FEED
 from ebbwatch.operators.outbox import DEFAULT_SENDER
-from ebbwatch.operators.summaries import ChatModel
+from ebbwatch.operators.summaries import ChatModel, ModelService
 from ebbwatch.plans.catalog import catalog
 from ebbwatch.policy import ChurnPolicy
 from ebbwatch.session import build_session
@@ -34,11 +36,11 @@ from ebbwatch.streaming.weekly_orders import WeeklyOrderStream
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Bad settings or inputs end it with status 2 before anything is written."""
+    """Run one command. Bad settings or inputs end it with status 2 before a result is written."""
     args = _parser().parse_args(arguments)
     try:
         args.command(args)
-    except (ValueError, FileNotFoundError, AnalysisException) as error:
+    except (ValueError, FileNotFoundError, AnalysisException, StreamingQueryException) as error:
         print(f"ebbwatch: {error}", file=sys.stderr)
         return 2
     return 0
@@ -53,7 +55,7 @@ def report(args: Namespace) -> None:
         totals = KeyedTable(spark, args.totals, ["o_custkey"]).read()
     else:
         totals = order_totals(sources.orders(spark))
-    settings = (args.output, run_time, policy, args.sender, args.model)
+    settings = (args.output, run_time, policy, args.sender, _service(args))
     if args.by_territory:
         recipients = sources.load(spark, "report_recipients")
         run_territory_reports(customers, totals, recipients, *settings)
@@ -62,12 +64,28 @@ def report(args: Namespace) -> None:
     print(f"Saved under {args.output}/reports/run_stamp={run_stamp(run_time)}")
 
 
+def lists(args: Namespace) -> None:
+    """Store the ranked lists of lapsed and silent customers, replacing only their anchor date."""
+    policy, sources = _policy(args), _sources(args)
+    store_customer_lists(_spark(args), sources, args.output, policy, args.nulls == "first")
+    print(f"Saved under {args.output}/as_of={policy.as_of}")
+
+
+def weekly(args: Namespace) -> None:
+    """Take in new orders, branch files and changes, update the stored activity and report on it."""
+    policy, sources, spark = _policy(args), _sources(args), _spark(args)
+    settings = (args.run_time or datetime.now(), policy, args.sender, _service(args))
+    is_new = WeeklyRefresh(spark, args.output).run(Deliveries.from_sources(spark, sources), *settings)
+    print(f"Saved under {args.output}/report" if is_new else "That day's run is already finished")
+
+
 def requests(args: Namespace) -> None:
     """Carry out the requested report runs that are not done yet."""
     policy, sources, spark = _policy(args), _sources(args), _spark(args)
     requested = sources.load(spark, "run_requests", "run_id", "requested_at")
     tables = sources.customers(spark), sources.orders(spark, "o_loaded_at")
-    done = run_requested_reports(requested, *tables, args.output, policy, args.sender, args.model)
+    settings = (args.output, policy, args.sender, _service(args))
+    done = run_requested_reports(requested, *tables, *settings)
     print(f"{done.count()} runs are finished")
 
 
@@ -157,14 +175,24 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    job, thresholds, delivery = _job_options(), _threshold_options(), _delivery_options()
+    job, delivery = _job_options(), _delivery_options()
+    of_lists = ("lapse_cutoff", "top_n")
+    of_reports = [field.name for field in fields(ChurnPolicy) if field.name not in of_lists]
+    thresholds = _threshold_options(*of_reports)
 
     options = add(report, job, thresholds, delivery)
     options.add_argument("--run-time", type=datetime.fromisoformat, help="by default, now")
     options.add_argument("--by-territory", action="store_true", help="one report per territory")
     options.add_argument("--totals", metavar="FOLDER", help="stored activity, in place of orders")
 
-    add(requests, job, thresholds, delivery)
+    options = add(lists, job, _threshold_options("as_of", "silent_days", *of_lists))
+    options.add_argument("--nulls", choices=["first", "last"], default="first", help="no revenue")
+
+    undated = _threshold_options(*(name for name in of_reports if name != "as_of"))
+    options = add(weekly, job, undated, delivery)
+    options.add_argument("--run-time", type=datetime.fromisoformat, help="by default, now")
+
+    add(requests, job, undated, delivery)
 
     options = add(snapshots, job, thresholds)
     options.add_argument("--start", type=date.fromisoformat, required=True, metavar="DATE")
@@ -196,14 +224,17 @@ def _job_options() -> ArgumentParser:
     where.add_argument("--source", metavar="FOLDER", help="holds each table as NAME.FORMAT")
     where.add_argument("--config", metavar="FILE", help="TOML with a source for each table")
     options.add_argument("--format", default="parquet", help="of the tables in --source")
+    options.add_argument(
+        "--option", action="append", default=[], metavar="NAME=VALUE", help="for reading --source"
+    )
     options.add_argument("--output", required=True, metavar="FOLDER")
     return options
 
 
-def _threshold_options() -> ArgumentParser:
+def _threshold_options(*names: str) -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     group = options.add_argument_group("thresholds")
-    for field in fields(ChurnPolicy):
+    for field in (field for field in fields(ChurnPolicy) if field.name in names):
         flag, kind = f"--{field.name.replace('_', '-')}", field.type.__name__.upper()
         group.add_argument(flag, default=field.default, metavar=kind, help="default %(default)s")
     return options
@@ -213,6 +244,9 @@ def _delivery_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--sender", default=DEFAULT_SENDER, metavar="ADDRESS")
     options.add_argument("--model", type=_model, metavar="MODULE:FUNCTION", help="writes summaries")
+    for field in fields(ModelService)[1:]:
+        flag, about = f"--model-{field.name.replace('_', '-')}", "default %(default)s"
+        options.add_argument(flag, type=field.type, default=field.default, metavar="N", help=about)
     return options
 
 
@@ -223,15 +257,24 @@ def _model(name: str) -> ChatModel:
         raise ArgumentTypeError(str(error)) from None
 
 
+def _service(args: Namespace) -> ModelService | None:
+    limits = (args.model_attempts, args.model_pause_seconds, args.model_concurrency)
+    return args.model and ModelService(args.model, *limits)
+
+
 def _policy(args: Namespace) -> ChurnPolicy:
-    return ChurnPolicy(**{field.name: getattr(args, field.name) for field in fields(ChurnPolicy)})
+    given = (field.name for field in fields(ChurnPolicy) if field.name in args)
+    return ChurnPolicy(**{name: getattr(args, name) for name in given})
 
 
 def _sources(args: Namespace) -> Sources:
+    if args.option and (args.config or not all("=" in option for option in args.option)):
+        raise ValueError("--option takes NAME=VALUE and goes with --source")
     if args.config:
         return Sources.from_toml(args.config)
     if args.source:
-        return Sources.in_folder(args.source, args.format)
+        options = dict(option.split("=", 1) for option in args.option)
+        return Sources.in_folder(args.source, args.format, **options)
     raise ValueError("give --source or --config")
 
 

@@ -11,6 +11,8 @@ from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.order_files import FIELDS, parse_order_lines
 from ebbwatch.sources.scratch import Scratch
 
+_LINE_KEYS = ("file_name", "line_id")
+
 
 class Intake(NamedTuple):
     """The two stored tables of an intake, read back."""
@@ -24,18 +26,28 @@ def load_order_export(lines: DataFrame, folder: str) -> Intake:
 
     Both tables are keyed by file and line, so loading the same files again adds nothing.
     """
-    spark, keys, status = lines.sparkSession, ["file_name", "line_id"], F.col("status")
-    orders = KeyedTable(spark, f"{folder}/orders", keys)
-    quarantine = KeyedTable(spark, f"{folder}/quarantine", keys)
-    is_bad = ~status.isin("ok", "header")
+    spark = lines.sparkSession
+    orders = KeyedTable(spark, f"{folder}/orders", _LINE_KEYS)
+    quarantine = KeyedTable(spark, f"{folder}/quarantine", _LINE_KEYS)
     with Scratch(spark) as scratch:
-        parsed = parse_order_lines(lines).withColumn("raw_line", F.when(is_bad, F.col("raw_line")))
-        parsed = scratch.materialize(parsed)
-        orders.upsert(parsed.where(status == "ok").select(*keys, *FIELDS))
-        quarantine.upsert(parsed.where(is_bad).select(*keys, "raw_line", status.alias("reason")))
+        good, bad = split_order_lines(lines, scratch)
+        orders.upsert(good)
+        quarantine.upsert(bad)
     return Intake(orders.read(), quarantine.read())
 
 
+def split_order_lines(lines: DataFrame, scratch: Scratch) -> Intake:
+    """Parse the lines once: the good ones as typed rows, the bad ones raw and with a `reason`."""
+    status = F.col("status")
+    is_bad = ~status.isin("ok", "header")
+    parsed = parse_order_lines(lines).withColumn("raw_line", F.when(is_bad, F.col("raw_line")))
+    parsed = scratch.materialize(parsed)
+    return Intake(
+        parsed.where(status == "ok").select(*_LINE_KEYS, *FIELDS),
+        parsed.where(is_bad).select(*_LINE_KEYS, "raw_line", status.alias("reason")),
+    )
+
+
 def take_in_replies(calls: DataFrame, folder: str) -> Intake:
     """Store each report's summary in `summaries`, and unusable calls as they came in `unusable`.
 

@@ -1,14 +1,23 @@
 """Lists of customers: their activity, who has stopped, and whom to approach."""
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.jobs.customer_lists import store_customer_lists
 from ebbwatch.operators import activity, linkage, outreach
-from ebbwatch.plans.year_end import read_buyers, read_churned, read_everyone, read_tables
-from ebbwatch.policy import STANDARD
+from ebbwatch.plans.year_end import (
+    foreign_sources,
+    read_buyers,
+    read_churned,
+    read_everyone,
+    read_tables,
+)
+from ebbwatch.policy import STANDARD, ChurnPolicy
+from ebbwatch.sources.configured import Sources
+from ebbwatch.sources.scratch import fresh_folder
 from ebbwatch.sources.warehouse import Warehouse
 
 
@@ -41,6 +50,15 @@ def silent_customers(spark: SparkSession, folder: str) -> DataFrame:
     return _both_lists(activity.silent_customers, read_buyers(spark, folder))
 
 
+def customer_list_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored lapsed and silent lists of two runs, each with its own source, dates and length."""
+    path = fresh_folder(spark, "customer-lists")
+    short = ChurnPolicy(as_of=date(2001, 8, 1), lapse_cutoff=date(2001, 2, 1), top_n=20)
+    long = ChurnPolicy(as_of=date(1999, 3, 31), lapse_cutoff=date(1998, 10, 1), top_n=100)
+    store_customer_lists(spark, foreign_sources(folder), path, short, nulls_first=True)
+    return store_customer_lists(spark, Sources.in_folder(folder), path, long, nulls_first=False)
+
+
 def customer_risk_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Every churned customer with its tier: HIGH, MEDIUM or LOW."""
     return read_churned(spark, folder)

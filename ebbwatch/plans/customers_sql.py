@@ -17,6 +17,23 @@ def _both_top_lists(columns: str, condition: str) -> str:
     )
 
 
+def _dated_lists(tables: str, as_of: str, cutoff: str, length: int, nulls: str) -> str:
+    everyone = f"""
+        SELECT c_custkey, c_name, c_mktsegment, count(o_custkey) AS orders,
+            sum(TRY_CAST(CAST(o_totalprice AS VARCHAR) AS DECIMAL(18, 2))) AS revenue,
+            CAST(max(o_orderdate) AS DATE) AS last_day, CAST(min(o_orderdate) AS DATE) AS first_day,
+            DATE '{as_of}' - last_day AS days
+        FROM {tables} ON o_custkey = c_custkey GROUP BY c_custkey, c_name, c_mktsegment"""
+    conditions = {"lapsed": f"coalesce(last_day < DATE '{cutoff}', true)", "silent": "days > 300"}
+    return " UNION ALL ".join(
+        f"""SELECT DATE '{as_of}' AS as_of, '{name}' AS list_name,
+            CAST(row_number() OVER (ORDER BY revenue DESC NULLS {nulls}, c_custkey) AS INT) AS seq,
+            {_ACTIVITY_COLUMNS}
+        FROM ({everyone}) WHERE {condition} QUALIFY seq <= {length}"""
+        for name, condition in conditions.items()
+    )
+
+
 CUSTOMER_ACTIVITY = f"SELECT {_ACTIVITY_COLUMNS} FROM {activity()}"
 
 NEVER_ORDERED = """
@@ -31,6 +48,11 @@ LAPSED_CUSTOMERS = _both_top_lists(
 
 SILENT_CUSTOMERS = _both_top_lists(_ACTIVITY_COLUMNS, "days > 300")
 
+CUSTOMER_LIST_RUN = f"""
+{_dated_lists("customer LEFT JOIN orders", "2001-08-01", "2001-02-01", 20, "FIRST")}
+UNION ALL
+{_dated_lists("dw_customers LEFT JOIN dw_orders", "1999-03-31", "1998-10-01", 100, "LAST")}"""
+
 CUSTOMER_RISK_TIERS = f"SELECT {_ACTIVITY_COLUMNS}, state AS churn_risk_tier FROM {CHURNED}"
 
 INACTIVITY_OVERLAP = f"""

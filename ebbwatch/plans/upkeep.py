@@ -1,29 +1,31 @@
 """Getting the inputs right: loads, audits, reconciliation and change feeds."""
 
+from dataclasses import replace
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.jobs.intake import load_order_export, store_cleaned_orders
 from ebbwatch.jobs.merges import ActivityTable, MergedTable, store_segment_history
+from ebbwatch.jobs.weekly_refresh import Deliveries, WeeklyRefresh
 from ebbwatch.operators import quality, segment_history
 from ebbwatch.operators.activity import orders_with_customers
 from ebbwatch.operators.changes import CUSTOMER_FEED, ORDER_FEED
-from ebbwatch.plans.year_end import read_churned, read_tables
-from ebbwatch.sources.configured import Source, Sources
+from ebbwatch.plans.year_end import foreign_sources, read_churned, read_tables
+from ebbwatch.sources.configured import Sources
 from ebbwatch.sources.order_files import is_header
 from ebbwatch.sources.schemas import ORDER_CORE
 from ebbwatch.sources.scratch import fresh_folder
 from ebbwatch.sources.warehouse import Warehouse
 
+WEEKLY_RUNS = [datetime(1999, 2, 15, 8) + timedelta(weeks=week) for week in range(7)]
+BRANCH_FILES_ARRIVE = datetime(1999, 3, 1)
+
 
 def source_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Orders with their customers from a source with other types, conformed to the schemas."""
-    sources = Sources(
-        {
-            "dw_customers": Source(f"{folder}/customer.parquet"),
-            "dw_orders": Source(f"{folder}/orders.parquet"),
-        }
-    )
+    sources = foreign_sources(folder)
     orders = sources.orders(spark).select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
     return orders_with_customers(sources.customers(spark), orders)
 
@@ -100,3 +102,13 @@ def segment_at_last_order(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue at risk by the segment on file and the segment at the customer's last order."""
     changes = Warehouse(spark, folder).table("customer_changes")
     return segment_history.segment_at_last_order(read_churned(spark, folder), changes)
+
+
+def weekly_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven weekly runs on arriving orders and changes: customers by segment and risk state."""
+    everything = Deliveries.from_sources(spark, Sources.in_folder(folder))
+    before_the_files = replace(everything, branch_lines=everything.branch_lines.where(F.lit(False)))
+    job = WeeklyRefresh(spark, fresh_folder(spark, "weekly-refresh"))
+    for run_time in WEEKLY_RUNS:
+        job.run(everything if run_time >= BRANCH_FILES_ARRIVE else before_the_files, run_time)
+    return job.states()

@@ -1,6 +1,6 @@
 """The results of `plans.upkeep` in DuckDB SQL."""
 
-from ebbwatch.plans.year_end_sql import ANCHOR, CHURNED, activity, orders_through
+from ebbwatch.plans.year_end_sql import ANCHOR, CHURNED, activity, orders_through, state
 
 SOURCE_CONTRACT = """
 SELECT o_orderkey, o_custkey, CAST(o_orderdate AS DATE) AS o_orderdate,
@@ -144,3 +144,37 @@ WITH placed AS (
         PARTITION BY filed.c_custkey ORDER BY changed_at DESC, change_id DESC) = 1)
 SELECT segment_on_file, segment_then, count(*) AS churned_customers, sum(revenue) AS revenue_at_risk
 FROM placed GROUP BY ALL"""
+
+WEEKLY_REFRESH_RUN = f"""
+WITH runs AS (
+    SELECT unnest(generate_series(
+        TIMESTAMP '1999-02-15 08:00', TIMESTAMP '1999-03-29 08:00', INTERVAL 7 DAY)) AS run),
+received AS (
+    SELECT o_orderkey, o_custkey, o_totalprice, o_orderdate, o_loaded_at FROM dw_orders
+    UNION ALL
+    SELECT o_orderkey, o_custkey, o_totalprice, o_orderdate, TIMESTAMP '1999-03-01'
+    FROM ({ORDER_EXPORT_LOAD}) WHERE status = 'ok'),
+corrections AS (
+    SELECT * FROM runs JOIN order_changes ON changed_at <= run
+    QUALIFY row_number() OVER (PARTITION BY run, o_orderkey ORDER BY change_id DESC) = 1),
+edits AS (
+    SELECT * FROM runs JOIN customer_changes ON changed_at <= run
+    QUALIFY row_number() OVER (
+        PARTITION BY run, c_custkey ORDER BY changed_at DESC, change_id DESC) = 1),
+placed AS (
+    SELECT run, o_custkey AS c_custkey, o_totalprice, o_orderdate, 1 AS one
+    FROM (FROM runs JOIN received ON o_loaded_at <= run) ANTI JOIN corrections USING (run, o_orderkey)
+    UNION ALL
+    SELECT run, o_custkey, o_totalprice, o_orderdate, 1 FROM corrections WHERE op <> 'D'),
+accounts AS (
+    SELECT run, c_custkey, c_mktsegment
+    FROM (FROM runs, dw_customers) ANTI JOIN edits USING (run, c_custkey)
+    UNION ALL
+    SELECT run, c_custkey, c_mktsegment FROM edits WHERE op <> 'D'),
+totals AS (
+    SELECT CAST(run AS DATE) AS as_of, c_mktsegment, count(one) AS orders,
+        sum(o_totalprice) AS revenue, CAST(run AS DATE) - max(o_orderdate) AS days
+    FROM accounts LEFT JOIN placed USING (run, c_custkey) GROUP BY run, c_custkey, c_mktsegment)
+SELECT as_of, c_mktsegment, {state()} AS risk_state, count(*) AS customers,
+    CAST(sum(orders) AS BIGINT) AS total_orders, sum(revenue) AS total_revenue
+FROM totals GROUP BY ALL"""

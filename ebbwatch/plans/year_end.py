@@ -8,6 +8,7 @@ from ebbwatch.functions.calendars import Mondays
 from ebbwatch.operators.activity import customer_activity
 from ebbwatch.operators.risk import customer_risk_tiers
 from ebbwatch.policy import STANDARD
+from ebbwatch.sources.configured import Source, Sources
 from ebbwatch.sources.warehouse import Warehouse
 
 RUN_TIME = datetime(1999, 1, 4, 8, 0)
@@ -16,6 +17,12 @@ REPORT_YEAR = Mondays(date(1998, 1, 1), STANDARD.as_of)
 SIX_YEARS = Mondays(date(1993, 1, 1), STANDARD.as_of)
 
 
+def foreign_sources(folder: str) -> Sources:
+    """The folder's second pair of tables, which comes from a system with other names and types."""
+    tables = {"dw_customers": "customer", "dw_orders": "orders"}
+    return Sources({name: Source(f"{folder}/{file}.parquet") for name, file in tables.items()})
+
+
 def read_tables(spark: SparkSession, folder: str, *extra: str) -> tuple[DataFrame, DataFrame]:
     """The customers, with `extra` columns beyond key, name and segment, and the orders."""
     warehouse = Warehouse(spark, folder)

@@ -9,7 +9,7 @@ from ebbwatch.sources.files import Folder
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, column: str, values: Iterable[date | str]
+    rows: DataFrame, path: str, column: str, values: Iterable[date | str | int]
 ) -> DataFrame:
     """Make `rows` the whole content of the partitions `values`, and return the stored table.
 
