@@ -75,7 +75,8 @@ def weekly(args: Namespace) -> None:
     """Take in new orders, branch files and changes, update the stored activity and report on it."""
     policy, sources, spark = _policy(args), _sources(args), _spark(args)
     settings = (args.run_time or datetime.now(), policy, args.sender, _service(args))
-    is_new = WeeklyRefresh(spark, args.output).run(Deliveries.from_sources(spark, sources), *settings)
+    deliveries = Deliveries.from_sources(spark, sources)
+    is_new = WeeklyRefresh(spark, args.output).run(deliveries, *settings)
     print(f"Saved under {args.output}/report" if is_new else "That day's run is already finished")
 
 

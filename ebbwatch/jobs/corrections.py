@@ -1,4 +1,4 @@
-"""Order corrections that arrive delivery by delivery, and the customers' totals that they change."""
+"""Order corrections that arrive delivery by delivery, and the totals that they change."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +35,8 @@ class StoredOrderLookup(OrderLookup):
         super().__init__(orders)
 
         def copy(name: str, *columns: str) -> KeyedTable:
-            spark, schema = orders.sparkSession, ddl(subset(ORDERS, *columns))
-            return KeyedTable(spark, f"{folder}/{name}", columns[:1], schema, buckets=LOOKUP_BUCKETS)
+            path, key, schema = f"{folder}/{name}", columns[:1], ddl(subset(ORDERS, *columns))
+            return KeyedTable(orders.sparkSession, path, key, schema, buckets=LOOKUP_BUCKETS)
 
         self.by_order = copy("owners", "o_orderkey", "o_custkey")
         self.by_customer = copy("orders", "o_custkey", "o_orderkey", "o_totalprice", "o_orderdate")
@@ -91,7 +91,7 @@ class CorrectionLog:
         return scratch.materialize(totals_of_many(lookup.orders, winners, named))
 
     def _record(self, changes: DataFrame, version: int, scratch: Scratch) -> DataFrame:
-        """Log the changes that win, and return them with each order's `earlier_owner` in the log."""
+        """Log the changes that win, and return them with each order's logged `earlier_owner`."""
         key = ORDER_FEED.key
         arrived = scratch.materialize(latest_changes(changes, ORDER_FEED))
         earlier = self.table.read(version - 1, matching=arrived.select(key)).select(

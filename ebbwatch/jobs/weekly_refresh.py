@@ -25,8 +25,6 @@ from ebbwatch.sources.partitions import replace_partitions
 from ebbwatch.sources.schemas import ORDER_CORE
 from ebbwatch.sources.scratch import Scratch
 
-_STATE_COLUMNS = ("as_of", "c_mktsegment", "risk_state", "customers", "total_orders", "total_revenue")
-
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -102,16 +100,16 @@ class WeeklyRefresh:
         return True
 
     def states(self) -> DataFrame:
-        """Customers, orders and revenue by segment and risk state, as each finished run saw them."""
+        """Customers, orders and revenue by segment and risk state, for each finished run."""
         stored = self.spark.read.parquet(self._states_path)
-        return stored.join(self.runs.read(), "run", "left_semi").select(*_STATE_COLUMNS)
+        return stored.join(self.runs.read(), "run", "left_semi").drop("run")
 
     @property
     def _states_path(self) -> str:
         return f"{self.folder}/states"
 
     def _add_orders(self, loaded: DataFrame, lines: DataFrame, run: int) -> DataFrame:
-        """Store the loaded orders and those of unseen branch lines; return the orders of all runs."""
+        """Store the loaded orders and those of unseen branch lines; return all orders so far."""
         marked = spread_join(lines, self._files.read(run - 1), ["file_name"], "left")
         unseen = marked.where(F.coalesce(F.col("line_id") > F.col("last_line"), F.lit(True)))
         with Scratch(self.spark) as scratch:
@@ -127,8 +125,7 @@ class WeeklyRefresh:
 
 def _state_counts(activity: DataFrame, policy: ChurnPolicy) -> DataFrame:
     state = risk_state(F.col("days_since_last_order"), F.col("total_revenue"), policy)
-    return (
-        activity.groupBy("c_mktsegment", state.alias("risk_state"))
-        .agg(F.count("*").alias("customers"), *summed("total_orders", "total_revenue"))
-        .withColumn("as_of", F.lit(policy.as_of))
+    groups = activity.groupBy(
+        F.lit(policy.as_of).alias("as_of"), "c_mktsegment", state.alias("risk_state")
     )
+    return groups.agg(F.count("*").alias("customers"), *summed("total_orders", "total_revenue"))

@@ -60,7 +60,7 @@ def totals_of_many(orders: DataFrame, winners: DataFrame, named: DataFrame) -> D
 def _corrected_totals(
     orders: DataFrame, winners: DataFrame, given: DataFrame, named: DataFrame
 ) -> DataFrame:
-    """`order_totals` without the orders that `winners` replace and with those that they have `given`.
+    """`order_totals` without the orders that `winners` replace, and with those `given` instead.
 
     Totals are added up afresh, because a cancelled latest order cannot be subtracted from a stored
     maximum. `refreshed` marks who lost or gained an order. Who has none left has 0 `total_orders`.

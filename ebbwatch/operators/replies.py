@@ -22,8 +22,8 @@ def with_first_choice(calls: DataFrame) -> DataFrame:
     """Add `is_valid_json`, and the `content` and `finish_reason` of each `reply`'s first choice.
 
     content is null unless the reply is one complete JSON value with a non-empty string there. Of a
-    repeated key, the last value counts. Spark's parser refuses such keys, very long numbers and deep
-    nesting, so the few replies that it refuses get a second reading in Python.
+    repeated key, the last value counts. Spark's parser refuses such keys, very long numbers and
+    deep nesting, so the few replies that it refuses get a second reading in Python.
     """
 
     @F.arrow_udf("string")

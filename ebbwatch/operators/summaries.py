@@ -43,7 +43,7 @@ class ModelService:
 
     def __post_init__(self) -> None:
         if self.attempts < 1 or self.concurrency < 1 or self.pause_seconds < 0:
-            raise ValueError("attempts and concurrency must be at least 1, and the pause at least 0")
+            raise ValueError("attempts and concurrency must be positive, the pause not negative")
 
 
 # A bare chat model is called with the default limits.

@@ -51,7 +51,7 @@ def silent_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_list_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored lapsed and silent lists of two runs, each with its own source, dates and length."""
+    """The stored lapsed and silent lists of two runs with different sources, dates and lengths."""
     path = fresh_folder(spark, "customer-lists")
     short = ChurnPolicy(as_of=date(2001, 8, 1), lapse_cutoff=date(2001, 2, 1), top_n=20)
     long = ChurnPolicy(as_of=date(1999, 3, 31), lapse_cutoff=date(1998, 10, 1), top_n=100)

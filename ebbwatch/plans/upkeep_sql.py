@@ -163,7 +163,8 @@ edits AS (
         PARTITION BY run, c_custkey ORDER BY changed_at DESC, change_id DESC) = 1),
 placed AS (
     SELECT run, o_custkey AS c_custkey, o_totalprice, o_orderdate, 1 AS one
-    FROM (FROM runs JOIN received ON o_loaded_at <= run) ANTI JOIN corrections USING (run, o_orderkey)
+    FROM (FROM runs JOIN received ON o_loaded_at <= run)
+    ANTI JOIN corrections USING (run, o_orderkey)
     UNION ALL
     SELECT run, o_custkey, o_totalprice, o_orderdate, 1 FROM corrections WHERE op <> 'D'),
 accounts AS (

@@ -65,7 +65,8 @@ def test_valid_replies_that_sparks_parser_refuses_are_usable(spark, tmp_path):
     calls = frame(spark, "summary_calls", map(call, range(7), [*usable, *unusable]))
     summaries, set_aside = take_in_replies(calls, str(tmp_path))
     assert rows(summaries.dropna(), "call_id", "summary") == [(n, text) for n in range(4)]
-    assert rows(set_aside, "call_id", "fault") == [(4, "no_content"), (5, "malformed"), (6, "malformed")]
+    faults = rows(set_aside, "call_id", "fault")
+    assert faults == [(4, "no_content"), (5, "malformed"), (6, "malformed")]
     assert rows(fact_check(calls), "call_id", "claimed_customers") == [(n, 2) for n in range(4)]
 
 

@@ -91,7 +91,9 @@ def test_a_refresh_follows_cancelled_and_moved_orders_and_can_be_repeated(spark,
         ]
 
 
-@pytest.mark.parametrize(("repeats_earlier", "limit"), [(True, "10m"), (False, "10m"), (True, "-1")])
+@pytest.mark.parametrize(
+    ("repeats_earlier", "limit"), [(True, "10m"), (False, "10m"), (True, "-1")]
+)
 def test_every_delivery_leaves_the_totals_of_a_full_recompute(
     spark, tmp_path, configure, repeats_earlier, limit
 ):
@@ -112,7 +114,7 @@ def test_every_delivery_leaves_the_totals_of_a_full_recompute(
     assert rows(table.read().where("refreshed"), "o_custkey") == [(1,), (3,), (5,)]
 
 
-def test_a_refresh_that_stopped_after_logging_its_changes_is_done_again(spark, tmp_path, monkeypatch):
+def test_a_refresh_that_stopped_half_way_is_done_again(spark, tmp_path, monkeypatch):
     orders = frame(spark, "dw_orders", [order(1, 1, 10)])
     table = ActivityTable(spark, str(tmp_path)).start_from(orders)
     moves = [order_change(n, "U", 1, buyer=n, days=10, price=n) for n in (2, 3, 4)]

@@ -86,7 +86,8 @@ def test_listings_do_not_grow_with_the_age_of_a_table(spark, tmp_path, monkeypat
     table, find, listed = KeyedTable(spark, str(tmp_path), ["key"], PAIRS), Folder.find, []
     for version in (99, 100, 9_999, 10_000):
         table.upsert(literal_frame(spark, [(version, 0)], PAIRS), version=version)
-    assert [table.read(version).count() for version in (98, 99, 150, 9_999, None)] == [0, 1, 2, 3, 4]
+    counts = [table.read(version).count() for version in (98, 99, 150, 9_999, None)]
+    assert counts == [0, 1, 2, 3, 4]
     for version in range(10_100, 12_100, 100):
         table.replace(literal_frame(spark, [(version, 0)], PAIRS), version)
 

@@ -36,7 +36,7 @@ def deliveries(spark, tmp_path):
             order_changes=[order_change(1, "U", 2, 2, 10, 7), order_change(2000, "D", 2)],
             customer_changes=[customer_change(1, "U", 3, -58, "D")],
             order_export=[
-                {"line_id": n, "file_name": "a.tbl", "raw_line": text} for n, text in enumerate(texts)
+                dict(line_id=n, file_name="a.tbl", raw_line=text) for n, text in enumerate(texts)
             ],
         )
         return Deliveries.from_sources(spark, Sources.in_folder(folder))
