@@ -135,7 +135,9 @@ def _search_tile(
         rerank(queries[query], row)
 
 
-def _cosines(left: np.ndarray, at_left: np.ndarray, right: np.ndarray, at_right: np.ndarray):
+def _cosines(
+    left: np.ndarray, at_left: np.ndarray, right: np.ndarray, at_right: np.ndarray
+) -> np.ndarray:
     """Pair by pair, so that equal vectors get the very same score wherever they lie."""
     scores = np.empty(len(at_left))
     step = max(1, _NUMBERS_AT_ONCE // left.shape[1])

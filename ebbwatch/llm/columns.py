@@ -24,7 +24,7 @@ def row_key() -> Column:
     Copies of a text get different keys, so a join on the key spreads them over the cluster.
     """
     digest = F.md5(F.concat_ws("\n", F.col("doc_id").cast("string"), F.lit(""), text_or_empty()))
-    # Spark adds no null filter to a join on a key that cannot be null, and so can share its shuffle.
+    # A key that cannot be null gets no null filter, so inner and outer joins can share a shuffle.
     return F.coalesce(F.unhex(F.substring(digest, 1, 24)), F.lit(b""))
 
 

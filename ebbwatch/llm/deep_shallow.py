@@ -43,7 +43,9 @@ def is_tied(ranks: np.ndarray) -> np.ndarray:
     return np.bincount(ranks)[ranks] > 1
 
 
-def _multikey_quicksort(data: np.ndarray, starts: np.ndarray, ranks: np.ndarray, depth: int) -> None:
+def _multikey_quicksort(
+    data: np.ndarray, starts: np.ndarray, ranks: np.ndarray, depth: int
+) -> None:
     """Refine `ranks` by the first `depth` bytes, with eight bytes as one key.
 
     A group splits three ways around its pivot, and only the middle part moves to the next key.
@@ -78,7 +80,9 @@ class _BlindTries:
     A link is a node's number, or the complement of a suffix's number for a leaf.
     """
 
-    def __init__(self, data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int) -> None:
+    def __init__(
+        self, data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int
+    ) -> None:
         self._data, self._starts = data, starts
         self._prefixes = sliding_window_view(data, depth)
         self._roots = 2 * len(starts) + groups

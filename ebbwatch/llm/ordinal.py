@@ -44,7 +44,7 @@ def known_features(lists: pa.ListArray, features: np.ndarray) -> tuple[np.ndarra
 def fit_ordinal(
     lists: pa.ListArray, ratings: np.ndarray, features: np.ndarray, penalty: float
 ) -> OrdinalModel:
-    """Maximise the log likelihood less `penalty` times the weights' L1 norm, by proximal AdaGrad."""
+    """Maximise the log likelihood less `penalty` times the L1 norm, by proximal AdaGrad."""
     grades, levels = np.unique(ratings, return_inverse=True)
     weights = np.zeros(len(features))
     if len(grades) < 2:

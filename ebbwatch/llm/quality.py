@@ -53,9 +53,13 @@ def train_quality_model(
 
     with Scratch(docs.sparkSession) as scratch:
         texts = docs.select("doc_id", text_or_empty().alias("text"))
-        one_each = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "grade")
-        hashed = one_each.agg(F.max("text").alias("text")).withColumn("features", features_of("text"))
-        examples = scratch.materialize(hashed.drop("text")).where(F.size("features") > 0)
+        hashed = (
+            texts.join(F.broadcast(sample), "doc_id")
+            .groupBy("doc_id", "grade")
+            .agg(F.max("text").alias("text"))
+            .select("doc_id", "grade", features_of("text").alias("features"))
+        )
+        examples = scratch.materialize(hashed).where(F.size("features") > 0)
         features = _strongest_features(examples, most_features)
 
         @F.arrow_udf("array<int>")
@@ -106,14 +110,14 @@ def grade_documents(
 def _strongest_features(examples: DataFrame, most: int) -> np.ndarray:
     """The features with the largest Cochran-Armitage statistic for a trend in the grade."""
     count, total = examples.agg(F.count("*"), F.sum("grade")).first()
-    having = F.count("*")
-    excess = F.sum("grade") * count - having * F.lit(total)
+    having = F.col("having")
+    excess = F.col("grades") * count - having * F.lit(total)
     return (
         examples.select(F.explode("features").alias("feature"), "grade")
         .groupBy("feature")
-        .agg(F.try_divide(excess * excess, having * (count - having)).alias("trend"), having)
-        .where(F.col("count(1)") > 1)
-        .orderBy(F.desc_nulls_last("trend"), "feature")
+        .agg(F.count("*").alias("having"), F.sum("grade").alias("grades"))
+        .where(having > 1)
+        .orderBy(F.try_divide(excess * excess, having * (count - having)).desc(), "feature")
         .limit(most)
         .toArrow()["feature"]
         .to_numpy()

@@ -126,7 +126,7 @@ def graded_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def standard_mix(docs: DataFrame) -> DataFrame:
-    """One and a half times all words, no document more than twice, fragments a little less often."""
+    """150% of all words, no document more than twice, and fragments a little less often."""
     weights = cyclic_weights(docs, SOURCE_WEIGHTS)
     return mix_sources(docs, weights, budget=1.5, most_copies=2, length_bias=0.1)
 

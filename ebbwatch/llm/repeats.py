@@ -158,7 +158,8 @@ class RepeatSearch:
                 rows = batch[part]
                 symbols = self.unit(rows["content"])
                 counts = np.diff(symbols.bounds) - self.window + 1
-                at, start = (ranges(s, counts) for s in (symbols.bounds[:-1], rows["start"].to_numpy()))
+                at = ranges(symbols.bounds[:-1], counts)
+                start = ranges(rows["start"].to_numpy(), counts)
                 hashes = sliding_hashes(symbols.values(0, len(symbols)), self.window)
                 spans = _span_columns(rows["key"], owners_of(counts), start, start + self.window)
                 anchors = hashes[at].view(np.int64), np.zeros(len(at), np.int32)
@@ -182,7 +183,8 @@ class RepeatSearch:
 
             base = symbols.bounds[owner]
             low, high = symbols.byte_spans(base + starts, base + ends)
-            stretches = np.diff(np.column_stack([low, high]).ravel(), 1, 0, 0, len(symbols.data))
+            cuts = np.column_stack([low, high]).ravel()
+            stretches = np.diff(cuts, prepend=0, append=len(symbols.data))
             kept = symbols.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
             kept_bounds = symbols.byte_bounds - bounds_of(high - low)[firsts]
             yield pa.record_batch(

@@ -92,7 +92,7 @@ def with_hilbert_index(cells: DataFrame, axes: Sequence[str], bits: int) -> Data
 
 
 def _cell(rows: DataFrame, dimension: str, bits: int) -> Column | None:
-    """A value's exact quantile among all rows, in steps of 2^-`bits`; None if all are in one step."""
+    """A value's exact quantile among all rows in steps of 2^-`bits`, or None if it never varies."""
     value = quoted(dimension)
     counts = rows.groupBy(value.alias("value")).agg(F.count("*").alias("weight"))
     counts = counts.where(F.col("value").isNotNull())

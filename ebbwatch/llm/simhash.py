@@ -106,7 +106,8 @@ def _least_in_component(prints: DataFrame, name: str, radius: int, cell_variants
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(name).alias("own")))
     links = hamming_links(distinct.select("fingerprint"), radius, cell_variants)
     members = connected_components(links).withColumnRenamed("node", "fingerprint")
-    least = members.join(distinct, "fingerprint").groupBy("component").agg(F.min("own").alias("min"))
-    linked = spread_join(members, materialize(least), ["component"], "inner")
+    components = members.join(distinct, "fingerprint").groupBy("component")
+    least = materialize(components.agg(F.min("own").alias("min")))
+    linked = spread_join(members, least, ["component"], "inner")
     labelled = distinct.join(linked, "fingerprint", "left")
     return labelled.select("fingerprint", "own", F.coalesce("min", "own").alias("least"))

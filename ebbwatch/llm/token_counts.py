@@ -6,7 +6,7 @@ only its length is kept. Natural text repeats its words so much that this spares
 """
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -63,10 +63,10 @@ class TokenCounter:
             tokenizer = Tokenizer.from_buffer(model)
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            self._encode = lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            self._encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
         else:
             processor = SentencePieceProcessor(model_proto=model)
-            self._encode = lambda texts: processor.encode(texts, num_threads=1)
+            self._encode = partial(processor.encode, num_threads=1)
         # SentencePiece puts a space before each text, which stands in for the one at the cut.
         self._skipped_at_cut = int(kind == ".model")
         # A tokenizer that counts the probe differently once it is cut is given whole texts.

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import places_in_runs, run_heads
@@ -94,7 +94,7 @@ def search_in_blocks(
     score_type: str,
     blocking: Blocking,
 ) -> DataFrame:
-    """Each query's k best by `search`, which takes a block of rows, one of queries and the width."""
+    """Each query's k best by `search`, which takes blocks of rows and queries and their width."""
     if k < 1:
         raise ValueError("k must be at least 1")
     (n_rows, row_width), (n_queries, query_width) = map(count_and_width, (rows, queries))
@@ -103,7 +103,9 @@ def search_in_blocks(
     to_use_all_cores = rows.sparkSession.sparkContext.defaultParallelism / query_blocks
     row_blocks = math.ceil(max(to_use_all_cores, 8 * width * n_rows / blocking.row_bytes))
 
-    def deal(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
+    def deal(
+        side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int
+    ) -> GroupedData:
         home = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int")
         partners = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
         dealt = side.withColumn(own, home).withColumn(other, partners)

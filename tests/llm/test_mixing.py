@@ -22,7 +22,8 @@ WEIGHTS = dict(zip(SOURCES, [3, 1, 2] * 3))
 def docs(spark):
     pick = random.Random(5)
     sources = pick.choices(SOURCES, [1, 4, 6, 14, 3, 2, 5, 4], k=3000)
-    return documents(spark, [(n, "w " * pick.randint(1, 60), "en", s) for n, s in enumerate(sources)])
+    records = [(n, "w " * pick.randint(1, 60), "en", source) for n, source in enumerate(sources)]
+    return documents(spark, records)
 
 
 def test_weights_repeat_over_the_sources_by_code_point(docs):
@@ -47,7 +48,8 @@ def test_the_draw_follows_the_seed_and_not_the_partitioning(docs):
     weights = cyclic_weights(docs, (3, 1, 2))
 
     def draw(table, seed):
-        return rows(mix_sources(table, weights, 0.9, length_bias=0.1, seed=seed), "doc_id", "copies")
+        mixed = mix_sources(table, weights, 0.9, length_bias=0.1, seed=seed)
+        return rows(mixed, "doc_id", "copies")
 
     assert draw(docs, 1) == draw(docs.repartition(7), 1) != draw(docs, 2)
 
@@ -64,8 +66,8 @@ def test_documents_are_drawn_with_their_unequal_chances(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()), "size", "copies")
-    weights = literal_frame(spark, [("web", 1.0), (None, 1.0), ("gone", 9.0)], "source string, weight double")
-    mixed = mix_sources(docs, weights, budget=1.5)
+    weights = [("web", 1.0), (None, 1.0), ("gone", 9.0)]
+    mixed = mix_sources(docs, literal_frame(spark, weights, "source string, weight double"), 1.5)
     found = mixed.collect()
     assert len(found) == len(odd_rows())
     assert all(row.size == len(brute_force.words(row.text)) for row in found)

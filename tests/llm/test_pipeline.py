@@ -29,7 +29,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_folder, tmp_
     fresh, passage = " ".join(reversed(first)), " ".join(reversed(first[:80]))
     other = " ".join(reversed(second))
     planted = {-1: fresh, -2: fresh, -3: f"{passage} é {other}", -4: f"{other} idiot scum loser"}
-    extra = [{"doc_id": n, "text": t, "source": "src0", "n_chars": len(t)} for n, t in planted.items()]
+    extra = [dict(doc_id=n, text=t, source="src0", n_chars=len(t)) for n, t in planted.items()]
     table = pa.concat_tables([table, pa.Table.from_pylist(extra, table.schema)])
     pq.write_table(table, tmp_path / "documents.parquet")
     pq.write_table(labels, tmp_path / "labels.parquet")
@@ -50,7 +50,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_folder, tmp_
     assert passage not in cut[-2] and cut[-3].endswith(other) and cut.keys() <= unique.keys()
     assert all(row.text == cut[row.doc_id] and row.n_chars == len(row.text) for row in mixed)
     words = sum(len(brute_force.words(text)) for text in cut.values())
-    assert sum(len(brute_force.words(r.text)) for r in mixed) == pytest.approx(1.5 * words, rel=0.02)
+    taken = sum(len(brute_force.words(row.text)) for row in mixed)
+    assert taken == pytest.approx(1.5 * words, rel=0.02)
     library = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))
     assert len(encoded) == len(mixed)
     assert all(r.token_ids == library.encode(cut[r.doc_id]) and r.is_lossless for r in encoded)

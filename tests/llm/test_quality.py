@@ -64,7 +64,8 @@ def test_odd_rows_and_clashing_columns(spark, corpus):
     assert_clashing_columns_survive(found)
 
     ratings = [(1, 9.0), (3, 9.0), (4, 2.0), (4, 1.0), (5, 0.0), (6, None), (None, 9.0), (99, 9.0)]
-    assert train_quality_model(docs, literal_frame(spark, ratings, RATINGS)).grades.tolist() == [0, 1]
+    model = train_quality_model(docs, literal_frame(spark, ratings, RATINGS))
+    assert model.grades.tolist() == [0, 1]
 
 
 def test_five_grades_share_one_set_of_weights(spark):

@@ -78,7 +78,7 @@ def test_crowded_buckets_are_dealt_again_without_loss(spark, as_if_large, remove
 
 def test_cuts_can_be_widened_to_whole_characters(spark):
     docs = documents(spark, [(1, "1ä-same-é1"), (2, "2Ĥ-same-è2")])
-    split, whole = (remove_repeated_bytes(docs, 8, flag).orderBy("doc_id") for flag in (False, True))
+    split, whole = (remove_repeated_bytes(docs, 8, flag).sort("doc_id") for flag in (False, True))
     assert [row.kept_bytes for row in split.collect()] == [b"1\xc3\xa91", b"2\xc4\xa82"]
     assert [row.kept_bytes for row in whole.collect()] == [b"11", b"22"]
 
@@ -127,15 +127,15 @@ def test_the_parse_is_greedy_and_never_matches_a_position_with_itself():
 def test_text_around_a_common_line_is_not_gathered_under_it():
     line = prose(0, 30)
     texts = Bytes(pa.array([f"{prose(n, 40)} {line} {prose(-n - 500, 40)}" for n in range(1, 300)]))
-    grams = sliding_hashes(np.frombuffer(line.encode(), np.uint8).astype(np.uint64), gram_length(200))
     everywhere = sliding_hashes(texts.values(0, len(texts)), gram_length(200))
     hashes, counts = np.unique(everywhere, return_counts=True)
 
     def largest_bucket(common):
-        anchors = np.concatenate([p.anchor for p in Anchoring.avoiding(200, common).passages(texts)])
+        passages = Anchoring.avoiding(200, common).passages(texts)
+        anchors = np.concatenate([some.anchor for some in passages])
         return np.unique(anchors, return_counts=True)[1].max()
 
-    assert largest_bucket(grams[:0]) >= 299
+    assert largest_bucket(hashes[:0]) >= 299
     assert largest_bucket(hashes[counts > 5]) < 30
 
 

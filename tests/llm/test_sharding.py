@@ -53,7 +53,8 @@ def test_shards_are_even_although_one_row_is_a_third_of_the_table(spark, as_if_l
 
 
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
-    grid = spark.range(4096).selectExpr("id AS doc_id", "id % 64 AS x", "format_string('%02d', id div 64) AS y")
+    columns = ("id AS doc_id", "id % 64 AS x", "format_string('%02d', id div 64) AS y")
+    grid = spark.range(4096).selectExpr(*columns)
     write_shards(assign_shards(grid, ("x", "y"), 16), str(tmp_path / "shards"))
     files = [pq.ParquetFile(file).read().to_pydict() for file in tmp_path.rglob("*.parquet")]
     assert sorted(sum((file["doc_id"] for file in files), [])) == list(range(4096))

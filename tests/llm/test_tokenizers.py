@@ -67,7 +67,8 @@ def test_counts_of_odd_rows(spark, counting):
     found = count_tokens(docs, path).collect()
     assert len(found) == len(odd_rows())
     for row in found:
-        assert (row.n_bytes, row.n_tokens) == (len((row.text or "").encode()), whole(row.text or ""))
+        text = row.text or ""
+        assert (row.n_bytes, row.n_tokens) == (len(text.encode()), whole(text))
     assert_clashing_columns_survive(found)
     assert count_tokens(documents(spark, []), path).collect() == []
 
@@ -121,5 +122,6 @@ def test_odd_rows_make_the_round_trip(spark, library):
 def test_null_and_foreign_ids_have_a_defined_text(spark, library):
     word = library.encode("word")
     lists = [(0, None), (1, []), (2, [None, *word]), (3, [-1, 99_999])]
-    decoded = decode(literal_frame(spark, lists, "n int, token_ids array<int>"), tokenizer_path(PIECE_MODEL))
-    assert rows(decoded, "n", "decoded") == list(enumerate(["", "", "word", library.decode([0, 0])]))
+    table = literal_frame(spark, lists, "n int, token_ids array<int>")
+    decoded = rows(decode(table, tokenizer_path(PIECE_MODEL)), "n", "decoded")
+    assert decoded == list(enumerate(["", "", "word", library.decode([0, 0])]))

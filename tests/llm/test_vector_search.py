@@ -72,10 +72,11 @@ def test_bit_codes_find_the_true_neighbours_with_exact_scores(spark, width, shif
     result = found(nearest_by_cosine(rows, rows.where(F.col("vec_id") % 25 == 0), 5))
     expected = brute_force.top_k(vectors, range(0, 1500, 25), 5, brute_force.cosine)
     assert [row[:2] for row in result] == [row[:2] for row in expected]
-    assert len({row[::2] for row in result} & {row[::2] for row in expected}) >= 0.97 * len(expected)
+    recalled = {row[::2] for row in result} & {row[::2] for row in expected}
+    assert len(recalled) >= 0.97 * len(expected)
     assert [row[2] for row in result[:10]] == [1, 2, 3, 4, 5, 0, 1, 2, 3, 4]
     for query, _, vec_id, score in result:
-        assert score == pytest.approx(brute_force.cosine(vectors[query], vectors[vec_id]), abs=1e-14)
+        assert abs(score - brute_force.cosine(vectors[query], vectors[vec_id])) < 1e-14
 
 
 def test_estimates_are_unbiased_and_within_their_bounds():
