@@ -20,6 +20,8 @@ from ebbwatch.llm.suffix_dedup import remove_repeated_bytes
 from ebbwatch.session import build_session
 from ebbwatch.sources.scratch import materialize
 
+_READ_BY_OPERATORS = ("doc_id", "text", "source")
+
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier learned from the corpus's `labels` takes for toxic or junk.
@@ -96,9 +98,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
-_READ_BY_OPERATORS = ("doc_id", "text", "source")
-
-
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Move all other columns into the struct `others`, where no result can replace them."""
     others = [quoted(name) for name in docs.columns if name not in _READ_BY_OPERATORS]
@@ -107,8 +106,8 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 def _restore(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of `docs` again, in their order."""
-    others = F.col("others")
-    return rows.select(*(c if c in _READ_BY_OPERATORS else others[c].alias(c) for c in docs.columns))
+    aside = {name: F.col("others")[name].alias(name) for name in docs.columns}
+    return rows.select(*(name if name in _READ_BY_OPERATORS else aside[name] for name in aside))
 
 
 def main() -> None:
