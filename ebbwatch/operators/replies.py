@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numeric import MONEY, array_sum
+from ebbwatch.session import show_package_to_workers
 
 MIN_WORDS, MAX_WORDS = 250, 300
 TOLERANCE = Decimal("0.05")
@@ -25,6 +26,7 @@ def with_first_choice(calls: DataFrame) -> DataFrame:
     repeated key, the last value counts. Spark's parser refuses such keys, very long numbers and
     deep nesting, so the few replies that it refuses get a second reading in Python.
     """
+    show_package_to_workers(calls.sparkSession)
 
     @F.arrow_udf("string")
     def simplified(replies: pa.Array) -> pa.Array:

@@ -1,6 +1,8 @@
 """The Spark session that the command line uses."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +24,15 @@ def build_session(
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("ebbwatch").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def show_package_to_workers(spark: SparkSession) -> None:
+    """Let Python workers import the library from where this process found it.
+
+    That serves a notebook which has only extended its own `sys.path`. Workers on other machines
+    still need the package installed or shipped with --py-files.
+    """
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in known:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, root]))
