@@ -20,6 +20,7 @@ from ebbwatch.llm.sharding import assign_shards
 from ebbwatch.llm.simhash import near_duplicate_groups
 from ebbwatch.llm.suffix_dedup import remove_repeated_bytes
 from ebbwatch.llm.token_counts import count_tokens
+from ebbwatch.session import show_package_to_workers
 from ebbwatch.sources.scratch import materialize
 
 REPEATED_WORDS = 35
@@ -141,6 +142,7 @@ def piece_digests() -> list[Column]:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    show_package_to_workers(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
