@@ -14,7 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ebbwatch.llm.arrays import places_in_runs, run_heads, sliding_hashes, sliding_minima
+from ebbwatch.llm.arrays import run_heads, sliding_hashes, sliding_minima
+from ebbwatch.llm.batches import earlier_copies
 from ebbwatch.llm.symbols import Bytes
 
 # Windows are scanned in tiles that stay in the processor's cache.
@@ -86,8 +87,6 @@ def surplus_copies(symbols: Bytes, passages: Passages) -> np.ndarray:
     _, group, sizes = np.unique(passages.anchor, return_inverse=True, return_counts=True)
     suspects = np.flatnonzero(sizes[group] > 2)
     contents = symbols.excerpts(passages.start[suspects], passages.end[suspects])
-    codes = contents.dictionary_encode().indices.to_numpy()
-    order = np.argsort(codes, kind="stable")
     is_surplus = np.zeros(len(group), dtype=bool)
-    is_surplus[suspects[order]] = places_in_runs(codes[order]) >= 2
+    is_surplus[suspects] = earlier_copies(contents) >= 2
     return is_surplus

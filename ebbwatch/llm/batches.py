@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ebbwatch.llm.arrays import even_slices, run_heads
+from ebbwatch.llm.arrays import even_slices, places_in_runs, run_heads
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -27,6 +27,15 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return np.diff(flat_bytes(texts)[1])
 
 
+def earlier_copies(values: pa.Array) -> np.ndarray:
+    """For each value, how many equal ones come anywhere before it."""
+    codes = values.dictionary_encode().indices.to_numpy()
+    order = np.argsort(codes, kind="stable")
+    counts = np.empty(len(codes), np.int64)
+    counts[order] = places_in_runs(codes[order])
+    return counts
+
+
 def text_chunks(columns: Iterable[pa.Array], limit: int) -> Iterator[pa.Array]:
     """The same texts in chunks of about `limit` bytes; a longer text stays whole."""
     for texts in columns:

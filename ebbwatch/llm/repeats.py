@@ -30,7 +30,7 @@ from ebbwatch.llm.arrays import (
     ranges,
     sliding_hashes,
 )
-from ebbwatch.llm.batches import cut_bytes, row_chunks, whole_groups
+from ebbwatch.llm.batches import cut_bytes, earlier_copies, row_chunks, whole_groups
 from ebbwatch.llm.columns import pack, quoted, row_key, shuffle_partitions
 from ebbwatch.llm.symbols import Bytes
 from ebbwatch.sources.scratch import materialize
@@ -142,7 +142,9 @@ class RepeatSearch:
         """The passages at `locations`, with their `content`."""
 
         def excerpt(batches: Batches) -> Batches:
-            for chunk in row_chunks(batches, _CHUNK_BYTES):
+            for rows in row_chunks(batches, _CHUNK_BYTES):
+                # Repeated rows share their key and so their spans: two can speak for all.
+                chunk = rows.filter(earlier_copies(rows["key"]) < 2)
                 symbols = self.unit(chunk["text"])
                 owner, starts, ends = _flat_spans(chunk["spans"], symbols)
                 columns = [chunk["key"].take(owner), *chunk["spans"].flatten().flatten()]

@@ -76,6 +76,13 @@ def test_crowded_buckets_are_dealt_again_without_loss(spark, as_if_large, remove
     assert_exact(remove, docs, 20, balance=Balance(sample_documents=0, bucket_passages=3))
 
 
+@BOTH
+def test_a_third_of_the_rows_may_be_one_row(spark, remove):
+    records = [(n, prose(n, 50)) for n in range(200)]
+    found = assert_exact(remove, documents(spark, [*records, *records[:1] * 100]), 30)
+    assert [row.doc_id for row in found if row.n_removed] == [0] * 101
+
+
 def test_cuts_can_be_widened_to_whole_characters(spark):
     docs = documents(spark, [(1, "1ä-same-é1"), (2, "2Ĥ-same-è2")])
     split, whole = (remove_repeated_bytes(docs, 8, flag).sort("doc_id") for flag in (False, True))
