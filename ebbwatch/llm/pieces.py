@@ -24,11 +24,11 @@ from ebbwatch.llm.merge_rounds import MergeTable
 _CHUNK_BYTES = 3 << 20
 _CHUNK_IDS = 1 << 20
 # How a model writes a space.
-_SPACE_MARK = "▁"
+_SPACE_MARK = "\u2581"
 # A made-up text that shows whether a model normalises characters or white space.
-_PROBE = "  The ﬁrst\tＡ  été́ 1234 internationalisation\n漢\U000e0100 "
+_PROBE = "  The \ufb01rst\t\uff21  e\u0301té 1234 internationalisation\n漢\U000e0100 "
 # Each byte that is not part of a character decodes as the replacement character.
-_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:

@@ -11,9 +11,9 @@ from tests.support import literal_frame
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use while they work, and names that need quoting.
 CLASHING = (
-    "row", "result", "key", "spans", "anchor", "start", "score", "rank", "group", "weight", "salt",
-    "slice", "position", "part", "fingerprint", "place", "vector", "others", "a.b", "c`d",
-)
+    "row result key spans anchor start score rank group weight salt slice position part "
+    "fingerprint place vector others a.b c`d"
+).split()
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -14,7 +14,7 @@ from tests.llm.corpus import (
 from tests.support import literal_frame, rows
 
 # In order of code points, with null last.
-SOURCES = ["", "Z", "a", "hot", "é", "￿", "\U0001f4c1", None]
+SOURCES = ["", "Z", "a", "hot", "é", "\uffff", "\U0001f4c1", None]
 WEIGHTS = dict(zip(SOURCES, [3, 1, 2] * 3))
 
 
