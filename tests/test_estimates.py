@@ -1,6 +1,7 @@
 """Sketches against exact figures, and learned models against later orders."""
 
 from bisect import bisect_left, bisect_right
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -90,6 +91,20 @@ def test_return_scores_rank_better_than_silence_alone(spark, folder):
         assert area_under_curve(table.return_score, table.did_return) > baseline
 
 
+def test_the_models_hold_up_on_outcomes_that_had_no_say_in_their_design(spark, large_sample_folder):
+    """The features were chosen on the outcomes of 1998; these all end before that year."""
+    tables = read_tables(spark, large_sample_folder, "c_acctbal")
+    churn = outlook.churn_propensity(*tables, date(1997, 3, 5)).toPandas()
+    baseline = area_under_curve(churn.days_since_last_order, churn.did_churn)
+    assert area_under_curve(churn.churn_score, churn.did_churn) > baseline
+    back = outlook.win_back_propensity(*tables, date(1997, 6, 30), 184).toPandas()
+    baseline = area_under_curve(-back.days_since_last_order, back.did_return)
+    assert area_under_curve(back.return_score, back.did_return) > baseline
+    forecast = outlook.revenue_forecast(*tables, date(1996, 12, 31))
+    _, prior, expected, actual = np.array(rows(forecast), float).T
+    assert np.abs(expected - actual).mean() < np.abs(prior - actual).mean()
+
+
 @ANY_WAREHOUSE
 def test_the_forecast_beats_last_years_revenue(spark, folder):
     result = estimates.customer_revenue_forecast(spark, folder)
