@@ -86,9 +86,15 @@ class CorrectionLog:
         named = scratch.materialize(named.dropna().distinct())
 
         winners = self.table.read(version)
-        if is_small and fits_broadcast(named):
-            return scratch.materialize(totals_of_few(lookup.orders_of(named), winners, named))
-        return scratch.materialize(totals_of_many(lookup.orders, winners, named))
+        if not (is_small and fits_broadcast(named)):
+            return scratch.materialize(totals_of_many(lookup.orders, winners, named))
+        their_orders = scratch.materialize(lookup.orders_of(named))
+        if fits_broadcast(their_orders) and not fits_broadcast(winners):
+            # Of a long log, only the changes that take an order from them or give them one matter.
+            taken = self.table.read(version, matching=their_orders.select(ORDER_FEED.key))
+            given = only_keys(winners, named, "o_custkey")
+            winners = scratch.materialize(taken.unionByName(given).distinct())
+        return scratch.materialize(totals_of_few(their_orders, winners, named))
 
     def _record(self, changes: DataFrame, version: int, scratch: Scratch) -> DataFrame:
         """Log the changes that win, and return them with each order's logged `earlier_owner`."""

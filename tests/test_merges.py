@@ -138,3 +138,17 @@ def test_a_merged_table_is_read_without_a_shuffle_or_a_sketch(
     table.read().explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
     assert_matches_sql(table.read(), upkeep_sql.ORDER_CHANGE_MERGE, odd_folder)
+
+
+def test_one_change_after_a_long_log_equals_a_full_recompute(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "12k"})
+    orders = frame(spark, "dw_orders", [order(n, n % 900, n % 700, n) for n in range(4000)])
+    orders = orders.select(ORDER_FEED.key, *ORDER_FEED.values)
+    many = [order_change(n, "U", n, n % 800, n % 500, 2 * n) for n in range(3000)]
+    table = ActivityTable(spark, str(tmp_path / "activity")).start_from(orders)
+    merged = MergedTable(spark, str(tmp_path / "orders"), ORDER_FEED).start_from(orders)
+    for delivery in (many, [order_change(3000, "U", 1000, 7, 0, 1)]):
+        table.refresh(orders, frame(spark, "order_changes", delivery))
+        merged.merge(frame(spark, "order_changes", delivery))
+    recomputed = order_totals(merged.read())
+    assert rows(table.read(), *recomputed.columns) == rows(recomputed)
