@@ -15,6 +15,8 @@ from ebbwatch.llm.columns import pack, quoted
 from ebbwatch.operators.ordering import slice_in_order
 
 RESULTS = ("curve_index", "shard", "slot")
+# The borders of a dimension's cells become part of the plan, so there must not be too many.
+_MOST_BITS = 10
 
 
 def assign_shards(
@@ -37,8 +39,8 @@ def assign_shards(
     slots. An empty table gives an empty result, and fewer rows than shards leave shards empty.
     Other columns pass through unless they have the name of a result.
     """
-    if shards < 1 or not 0 < bits * len(dimensions) < 64:
-        raise ValueError("expected at least one shard and a curve index of 1 to 63 bits")
+    if shards < 1 or not 1 <= bits <= _MOST_BITS or bits * len(dimensions) > 63:
+        raise ValueError(f"expected a shard, and 1 to {_MOST_BITS} bits a dimension, 63 in all")
     coordinates = (_cell(rows, name, bits) for name in dimensions)
     axes = {f"axis_{n}": cell for n, cell in enumerate(coordinates) if cell is not None}
     order = {f"tie_{n}": quoted(name) for n, name in enumerate(ties)}
