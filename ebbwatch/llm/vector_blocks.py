@@ -115,7 +115,11 @@ def search_in_blocks(
     def best_of_pair(row_block: pa.Table, query_block: pa.Table) -> pa.Table:
         return search(row_block, query_block, width).table()
 
-    pairs = deal(rows, "row_block", row_blocks, "query_block", query_blocks).cogroup(
+    # Equal vectors tie, so only their k smallest ids, and one more for the query's own, can be
+    # found. Spark applies that limit in every task before it shuffles.
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    eligible = rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+    pairs = deal(eligible, "row_block", row_blocks, "query_block", query_blocks).cogroup(
         deal(queries, "query_block", query_blocks, "row_block", row_blocks)
     )
     found = pairs.applyInArrow(best_of_pair, f"query_id long, vec_id long, score {score_type}")
