@@ -4,12 +4,13 @@ A window is any run of a fixed number of symbols. Its anchor is its least gram,
 long, in a pseudo-random order (a minimiser: Roberts et al., 2004). The anchor depends on nothing
 but the window's content. Consecutive windows mostly share theirs, and together form a passage.
 
-Grams that are common in the corpus come last in the order (Jain et al., 2020). Text around a
+The more common a gram is, the later it comes in the order (Chikhi et al., 2014). Text around a
 frequent line is then anchored by what sets it apart, instead of all gathering under that line.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -40,35 +41,37 @@ def gram_length(window: int) -> int:
 
 @dataclass(frozen=True)
 class Anchoring:
-    """A window length and the common grams, as a bitmap of 256 KB whatever their number."""
+    """A window length, and the hashes of the common grams with how often each was seen."""
 
     window: int
-    common_bitmap: np.ndarray
+    common_grams: np.ndarray
+    counts: np.ndarray
 
-    @classmethod
-    def avoiding(cls, window: int, common_grams: np.ndarray) -> "Anchoring":
-        is_common = np.zeros(_COMMON_SLOTS, dtype=bool)
-        is_common[common_grams & (_COMMON_SLOTS - 1)] = True
-        return cls(window, np.packbits(is_common))
+    @cached_property
+    def _commonness(self) -> np.ndarray:
+        """The logarithm of a gram's count, in four bits, by the low bits of its hash."""
+        levels = np.zeros(_COMMON_SLOTS, np.uint8)
+        found = np.minimum(np.log2(self.counts), 15).astype(np.uint8)
+        np.maximum.at(levels, self.common_grams & (_COMMON_SLOTS - 1), found)
+        return levels
 
     def passages(self, symbols: Bytes) -> Iterator[Passages]:
         """Passages that hold each window of the texts exactly once, a bounded number at a time."""
-        is_common = np.unpackbits(self.common_bitmap)
         lows = range(0, len(symbols) - self.window + 1, _TILE)
         tiles, count = [], 0
         for low in lows:
-            tiles.append(self._tile(symbols, low, is_common))
+            tiles.append(self._tile(symbols, low))
             count += len(tiles[-1].start)
             if count >= _TILE or low == lows[-1]:
                 yield Passages(*map(np.concatenate, zip(*tiles, strict=True)))
                 tiles, count = [], 0
 
-    def _tile(self, symbols: Bytes, low: int, is_common: np.ndarray) -> Passages:
+    def _tile(self, symbols: Bytes, low: int) -> Passages:
         window, gram, bounds = self.window, gram_length(self.window), symbols.bounds
         grams = sliding_hashes(symbols.values(low, low + _TILE + window - 1), gram)
-        penalty = is_common[(grams & (_COMMON_SLOTS - 1)).view(np.int64)].astype(np.uint64) << 63
+        level = self._commonness[(grams & (_COMMON_SLOTS - 1)).view(np.int64)].astype(np.uint64)
         places = np.arange(len(grams), dtype=np.uint64)
-        order = penalty | (grams >> (_PLACE_BITS + 1) << _PLACE_BITS) | places
+        order = level << 60 | grams >> (_PLACE_BITS + 4) << _PLACE_BITS | places
         chosen = sliding_minima(order, window - gram + 1).view(np.int64) & ((1 << _PLACE_BITS) - 1)
 
         # Windows that cross from one text into the next form runs of their own, which are dropped.

@@ -106,7 +106,7 @@ class RepeatSearch:
         Two copies of a passage show a matcher all there is to find. A task marks further copies
         `is_surplus`, and these join no bucket, however large their group is.
         """
-        anchoring = Anchoring.avoiding(self.window, self._common_grams(texts))
+        anchoring = self._anchoring(texts)
 
         def locate(batches: Batches) -> Batches:
             for chunk in row_chunks(batches, _CHUNK_BYTES):
@@ -120,8 +120,8 @@ class RepeatSearch:
             .where(F.col("is_surplus") | (F.col("company") > 1))
         )
 
-    def _common_grams(self, texts: DataFrame) -> np.ndarray:
-        """The hashes of at most 2^17 grams that recur most within a sample of the texts."""
+    def _anchoring(self, texts: DataFrame) -> Anchoring:
+        """An anchoring that knows the grams, 2^17 at most, which recur most in a sample."""
         gram = gram_length(self.window)
 
         def recurring(batches: Batches) -> Batches:
@@ -136,7 +136,8 @@ class RepeatSearch:
         # A few tasks take the whole sample, so that each sees enough of it to notice what recurs.
         sample = texts.select("text").sample(share, seed=0).repartition(4)
         counts = sample.mapInArrow(recurring, "gram long, n long").groupBy("gram").sum("n")
-        return counts.orderBy(F.desc("sum(n)")).limit(1 << 17).toArrow()["gram"].to_numpy()
+        common = counts.orderBy(F.desc("sum(n)")).limit(1 << 17).toArrow()
+        return Anchoring(self.window, *(column.to_numpy() for column in common.columns))
 
     def _fetch(self, keyed: DataFrame, locations: DataFrame) -> DataFrame:
         """The passages at `locations`, with their `content`."""

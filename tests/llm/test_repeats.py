@@ -137,13 +137,13 @@ def test_text_around_a_common_line_is_not_gathered_under_it():
     everywhere = sliding_hashes(texts.values(0, len(texts)), gram_length(200))
     hashes, counts = np.unique(everywhere, return_counts=True)
 
-    def largest_bucket(common):
-        passages = Anchoring.avoiding(200, common).passages(texts)
+    def largest_bucket(is_common):
+        passages = Anchoring(200, hashes[is_common], counts[is_common]).passages(texts)
         anchors = np.concatenate([some.anchor for some in passages])
         return np.unique(anchors, return_counts=True)[1].max()
 
-    assert largest_bucket(hashes[:0]) >= 299
-    assert largest_bucket(hashes[counts > 5]) < 30
+    assert largest_bucket(counts < 0) >= 299
+    assert largest_bucket(counts > 5) < 30
 
 
 @MANY_CASES
