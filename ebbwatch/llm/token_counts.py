@@ -23,8 +23,12 @@ from ebbwatch.llm.columns import text_or_empty
 _CHUNK_BYTES = 4 << 20
 _REMEMBERED_SEGMENTS = 600_000
 _REMEMBERED_BYTES = 32
-# A made-up text with the kinds of context in which a tokenizer might join across a space.
-_PROBE = "In the end of it,  we're 1 23 ... <s> a\t b \n c été ́ да 漢字 ! 's  "
+# Made-up texts with the kinds of context in which a tokenizer might join across white space.
+_PROBES = [
+    f"{before}{gap}{after}"
+    for before, after in (("of", "the"), ("we", "'re"), ("1", "23"), ("...", "<s>"), ("é", "漢"))
+    for gap in (" ", "  ", "\t", "\n", "\n\n", "\r\n", " \n ")
+]
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, batch_bytes: int = 32 << 10) -> DataFrame:
@@ -69,13 +73,15 @@ class TokenCounter:
             self._encode = partial(processor.encode, num_threads=1)
         # SentencePiece puts a space before each text, which stands in for the one at the cut.
         self._skipped_at_cut = int(kind == ".model")
-        # A tokenizer that counts the probe differently once it is cut is given whole texts.
-        self._may_cut = True
-        self._may_cut = self.count(pa.array([_PROBE]))[0] == len(self._encode([_PROBE])[0])
+        # Cut at all white space, at spaces only or nowhere: the first that counts the probe right.
+        for gaps in (b" \t\n\r", b" ", b""):
+            self._gaps = gaps
+            if self.count(pa.array(_PROBES)).tolist() == list(map(len, self._encode(_PROBES))):
+                break
 
     def count(self, texts: pa.Array) -> np.ndarray:
         data, bounds = flat_bytes(texts)
-        cuts = safe_cuts(data, bounds) if self._may_cut else bounds[:0]
+        cuts = safe_cuts(data, bounds, self._gaps)
         first_cut = np.searchsorted(cuts, bounds)
         starts = np.insert(cuts + self._skipped_at_cut, first_cut[:-1], bounds[:-1])
         ends = np.insert(cuts, first_cut[1:], bounds[1:])
@@ -103,13 +109,15 @@ def _counter_of_worker(model: bytes, kind: str, batch_bytes: int) -> TokenCounte
     return TokenCounter(model, kind, batch_bytes)
 
 
-def safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The spaces inside texts that follow a character which is certainly not white space.
+def safe_cuts(data: np.ndarray, bounds: np.ndarray, gaps: bytes) -> np.ndarray:
+    """Where one of the characters `gaps` follows something other than white space, inside a text.
 
-    That is a visible ASCII character or one from U+00C0 to U+07FF, which covers most alphabets.
+    Beyond ASCII, all white space and SentencePiece's space mark lie in U+0080 to U+00BF or in
+    U+1000 to U+3000, so a cut is never made after a character from there.
     """
-    is_space = np.append(data == 0x20, False)
-    is_space[bounds] = is_space[bounds - 1] = False
-    spaces = np.flatnonzero(is_space)
-    last, lead = data[spaces - 1], data[spaces - 2]
-    return spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+    is_gap = np.append(np.isin(np.arange(256), list(gaps))[data], False)
+    is_gap[bounds] = is_gap[bounds - 1] = False
+    at = np.flatnonzero(is_gap)
+    last, second, third = (data.take(at - back, mode="clip") for back in (1, 2, 3))
+    is_wide_blank = (third == 0xE1) | (third == 0xE2) | ((third == 0xE3) & (last == 0x80))
+    return at[(last > 0x20) & (second != 0xC2) & ~is_wide_blank]

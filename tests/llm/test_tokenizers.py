@@ -22,8 +22,9 @@ from tests.llm.corpus import (
 from tests.support import literal_frame, rows
 
 AWKWARD = [
-    " ", "  ", " " * 17, "\n", "\t", "\x1c", "\x85", " ", " ", "▁", "'s", "'", "́",
-    "Σ", "é", "the", "aaa", "123", "...", "漢", "\U0001f4c1", "\0", "�", "<s>", "<|endoftext|>",
+    *(" ", "  ", " " * 17, "\n", "\r", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u2581"),
+    *("'s", "'", "\u0301", "Σ", "é", "the", "aaa", "123", "...", "漢", "。", "\U0001f4c1"),
+    *("\0", "\ufffd", "\ufeff", "<s>", "<|endoftext|>"),
 ]
 TEXTS = st.lists(
     st.lists(st.sampled_from(AWKWARD) | st.text(max_size=4), max_size=25).map("".join),
@@ -81,6 +82,17 @@ def test_a_tokenizer_that_joins_across_spaces_gets_whole_texts():
     assert counter.count(pa.array([text])).tolist() == [len(tokenizer.encode(text))]
 
 
+@pytest.mark.parametrize("line", ["漢字の行。\n", "строка текста ", "a\tb\r\n"])
+def test_long_texts_of_any_script_are_encoded_in_small_batches(line):
+    tokenizer, sizes = Tokenizer.from_file(tokenizer_path(COUNTING_TOKENIZER)), []
+    counter = TokenCounter(tokenizer.to_str().encode(), ".json", batch_bytes=256)
+    encode_batch = counter._encode
+    counter._encode = lambda some: sizes.append(len("".join(some).encode())) or encode_batch(some)
+    text = "".join(f"{number}{line}" for number in range(2000))
+    assert counter.count(pa.array([text])).tolist() == [len(tokenizer.encode(text))]
+    assert 256 - 32 < min(sizes[:-1]) and max(sizes) < 256 + 32
+
+
 def test_a_file_of_another_kind_is_refused(spark):
     with pytest.raises(ValueError, match="neither"):
         count_tokens(documents(spark, []), tokenizer_path("byte_bpe_50k.tiktoken"))
