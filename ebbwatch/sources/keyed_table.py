@@ -111,7 +111,7 @@ class KeyedTable:
         if len(upserts) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
             newest = touched.withColumn("_age", age).where(F.col("_age") == 1)
-        is_touched = same_keys(base, touched, self.keys)
+        is_touched = self.keys if self.hot_keys else same_keys(base, touched, self.keys)
         if self._size(upserts) <= BROADCAST_BYTES:
             untouched = base.join(F.broadcast(touched), is_touched, "left_anti")
         elif self.hot_keys:
