@@ -62,15 +62,12 @@ def nearest_by_cosine(
     def code_of(vectors: pa.Array) -> pa.Array:
         return coder.encode(as_matrix(vectors, len(coder.centre)))
 
-    def search(block: pa.Table, asked: pa.Table, width: int) -> TopK:
-        best = TopK(asked["vec_id"].to_numpy(), k, np.float64(-np.inf))
-        vectors = as_matrix(asked["vector"], width)
+    def search(block: pa.Table, vectors: np.ndarray, best: TopK) -> None:
         for tile in block.combine_chunks().to_batches(_ROWS_AT_ONCE) if len(block) else ():
             _search_tile(coder, tile, vectors, confidence, best)
-        return best
 
     index = with_fields(rows, code_of("vector"), _CODE_FIELDS)
-    return search_in_blocks(index, asking, k, search, "double", blocking)
+    return search_in_blocks(index, asking, k, search, np.float64(-np.inf), blocking)
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,9 @@
 """Exact search for the largest inner products, with a KD-tree per shard (Friedman et al., 1977).
 
 Each query always opens the node whose box promises the highest score, and stops when no box can
-reach its kth score. That score carries over from one shard of a block to the next. In many
-dimensions without structure the boxes exclude little, and the search becomes a blocked scan.
+reach its kth score. That score carries over from shard to shard, and from one wave of tasks to the
+next. In many dimensions without structure the boxes exclude little, and the search becomes a
+blocked scan.
 """
 
 import math
@@ -48,16 +49,13 @@ def largest_inner_products(
         whole = F.transform("vector", lambda x: F.floor(x * scale))
         return materialize(usable_vectors(side, fits).withColumn("vector", whole))
 
-    def search(rows: pa.Table, asking: pa.Table, width: int) -> TopK:
-        best = TopK(asking["vec_id"].to_numpy(), k, LOWEST)
-        vectors = as_matrix(asking["vector"], width)
+    def search(rows: pa.Table, vectors: np.ndarray, best: TopK) -> None:
         for low in range(0, len(rows), shard_rows):
             shard = rows[low : low + shard_rows]
-            tree = KdTree(shard["vec_id"].to_numpy(), as_matrix(shard["vector"], width), leaf_rows)
-            tree.search(vectors, best)
-        return best
+            points = as_matrix(shard["vector"], vectors.shape[1])
+            KdTree(shard["vec_id"].to_numpy(), points, leaf_rows).search(vectors, best)
 
-    return search_in_blocks(quantised(table), quantised(queries), k, search, "long", blocking)
+    return search_in_blocks(quantised(table), quantised(queries), k, search, LOWEST, blocking)
 
 
 class KdTree:

@@ -2,10 +2,14 @@
 
 Both sides grow with the data, so neither is broadcast. Each is dealt by hash into blocks of a
 bounded size, and one task searches one pair of blocks. Only its k best per query leave the task.
+
+The blocks of rows are searched in waves. The first just fills the cluster, and each later one takes
+several times the rows searched so far. A query brings its kth score from all earlier waves to every
+task, where it prunes from the start and holds back the rows that could not enter the result.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +19,9 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import places_in_runs, run_heads
 from ebbwatch.llm.columns import shuffle_partitions
+from ebbwatch.sources.scratch import materialize
+
+_WAVE_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -26,22 +33,28 @@ class Blocking:
 
 
 class TopK:
-    """The k best rows found so far for each query: highest score first, then smallest id."""
+    """The k best rows found so far for each query: highest score first, then smallest id.
+
+    `floors` are the kth scores that the queries have reached elsewhere; nothing below them is kept.
+    """
 
-    def __init__(self, query_ids: np.ndarray, k: int, lowest: np.number) -> None:
+    def __init__(
+        self, query_ids: np.ndarray, k: int, lowest: np.number, floors: np.ndarray | None = None
+    ) -> None:
         self.query_ids, self.k, self.lowest = query_ids, k, lowest
+        self._floors = np.full(len(query_ids), lowest) if floors is None else floors
         self._scores = np.full((len(query_ids), k), lowest)
         self._ids = np.zeros((len(query_ids), k), np.int64)
 
     def kth(self, queries: np.ndarray) -> np.ndarray:
         """The score that a row must reach to matter; `lowest` until k rows have been found."""
-        return self._scores[queries, -1]
+        return np.maximum(self._scores[queries, -1], self._floors[queries])
 
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in scored pairs, each offered only once. A query's own row is ignored."""
-        kth = self.kth(queries)
-        enters = (scores > kth) | ((scores == kth) & (ids < self._ids[queries, -1]))
-        enters &= ids != self.query_ids[queries]
+        last = self._scores[queries, -1]
+        enters = (scores > last) | ((scores == last) & (ids < self._ids[queries, -1]))
+        enters &= (scores >= self._floors[queries]) & (ids != self.query_ids[queries])
         touched = np.sort(queries[enters])
         touched = touched[run_heads(touched)]
         queries = np.append(np.repeat(touched, self.k), queries[enters])
@@ -90,38 +103,79 @@ def search_in_blocks(
     rows: DataFrame,
     queries: DataFrame,
     k: int,
-    search: Callable[[pa.Table, pa.Table, int], TopK],
-    score_type: str,
+    search: Callable[[pa.Table, np.ndarray, TopK], None],
+    lowest: np.number,
     blocking: Blocking,
 ) -> DataFrame:
-    """Each query's k best by `search`, which takes blocks of rows and queries and their width."""
+    """Each query's k best rows, with scores of the type of `lowest` and above it.
+
+    `search` takes a block of rows and the matrix of a block of queries, and offers what it finds.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
     (n_rows, row_width), (n_queries, query_width) = map(count_and_width, (rows, queries))
     width = max(row_width, query_width)
     query_blocks = max(1, math.ceil(8 * width * n_queries / blocking.query_bytes))
-    to_use_all_cores = rows.sparkSession.sparkContext.defaultParallelism / query_blocks
-    row_blocks = math.ceil(max(to_use_all_cores, 8 * width * n_rows / blocking.row_bytes))
-
-    def deal(
-        side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int
-    ) -> GroupedData:
-        home = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int")
-        partners = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-        dealt = side.withColumn(own, home).withColumn(other, partners)
-        pair = ("row_block", "query_block")
-        return dealt.repartition(shuffle_partitions(side), *pair).groupBy(*pair)
-
-    def best_of_pair(row_block: pa.Table, query_block: pa.Table) -> pa.Table:
-        return search(row_block, query_block, width).table()
-
-    # Equal vectors tie, so only their k smallest ids, and one more for the query's own, can be
-    # found. Spark applies that limit in every task before it shuffles.
+    to_use_all_cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / query_blocks)
+    row_blocks = max(to_use_all_cores, math.ceil(8 * width * n_rows / blocking.row_bytes))
+    first_wave, *later_waves = _waves(to_use_all_cores, row_blocks)
+
+    eligible = _findable_copies(rows, k).withColumn("row_block", _block(row_blocks))
+    if later_waves:
+        eligible = materialize(eligible)
+    queries = queries.withColumn("query_block", _block(query_blocks))
+    score_type = "long" if isinstance(lowest, np.integer) else "double"
+
+    def best_of_pair(row_block: pa.Table, asking: pa.Table) -> pa.Table:
+        floors = asking["floor"].fill_null(lowest).to_numpy()
+        best = TopK(asking["vec_id"].to_numpy(), k, lowest, floors)
+        search(row_block, as_matrix(asking["vector"], width), best)
+        return best.table()
+
+    def found_in(wave: range, asking: DataFrame) -> DataFrame:
+        searched = eligible.where(F.col("row_block").between(wave[0], wave[-1]))
+        pairs = _copied_for(searched, "query_block", range(query_blocks)).cogroup(
+            _copied_for(asking, "row_block", wave)
+        )
+        return pairs.applyInArrow(best_of_pair, f"query_id long, vec_id long, score {score_type}")
+
+    without_floors = queries.withColumn("floor", F.lit(None).cast(score_type))
+    ranked = _first_k(found_in(first_wave, without_floors), k)
+    for wave in later_waves:
+        so_far = materialize(ranked)
+        kth = so_far.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        found = found_in(wave, queries.join(kth, "vec_id", "left"))
+        ranked = _first_k(found.unionByName(so_far.drop("rank")), k)
+    return ranked
+
+
+def _waves(first: int, blocks: int) -> Iterator[range]:
+    low, high = 0, first
+    while low < blocks:
+        yield range(low, min(high, blocks))
+        low, high = high, high * _WAVE_GROWTH
+
+
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+
+
+def _findable_copies(rows: DataFrame, k: int) -> DataFrame:
+    """Equal vectors tie, so only their k least ids, and one for the query's own, can be found.
+
+    Spark applies that limit in every task before it shuffles.
+    """
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-    eligible = rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
-    pairs = deal(eligible, "row_block", row_blocks, "query_block", query_blocks).cogroup(
-        deal(queries, "query_block", query_blocks, "row_block", row_blocks)
-    )
-    found = pairs.applyInArrow(best_of_pair, f"query_id long, vec_id long, score {score_type}")
+    return rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+
+
+def _copied_for(side: DataFrame, other_side: str, blocks: range) -> GroupedData:
+    """One copy of `side` for each of the other side's `blocks`, grouped by pair of blocks."""
+    copied = side.withColumn(other_side, F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))))
+    pair = ("row_block", "query_block")
+    return copied.repartition(shuffle_partitions(side), *pair).groupBy(*pair)
+
+
+def _first_k(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

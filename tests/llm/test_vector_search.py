@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.bit_code_search import BitCoder, nearest_by_cosine
 from ebbwatch.llm.kd_search import LOWEST, KdTree, largest_inner_products
-from ebbwatch.llm.vector_blocks import Blocking, TopK
+from ebbwatch.llm.vector_blocks import Blocking, TopK, as_matrix, search_in_blocks
 from tests.llm import brute_force
 from tests.llm.corpus import with_clashing_columns
 from tests.support import literal_frame
 
 SMALL_BLOCKS = Blocking(row_bytes=4000, query_bytes=1000)
+SEVERAL_WAVES = Blocking(row_bytes=20_000, query_bytes=8000)
 UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0]]
 
 
@@ -64,12 +65,42 @@ def test_boxes_and_a_propagated_score_spare_most_leaves():
     ]
 
 
-@pytest.mark.parametrize(("width", "shift"), [(3, 0), (64, 0), (100, 2)])
-def test_bit_codes_find_the_true_neighbours_with_exact_scores(spark, width, shift):
+def test_a_row_that_ties_with_the_floor_is_kept_for_its_id():
+    best = TopK(np.array([0]), 3, LOWEST, floors=np.array([7]))
+    best.offer(np.zeros(3, int), np.array([1, 2, 3]), np.array([6, 7, 8]))
+    assert best.kth(np.array([0])).tolist() == [7]
+    assert best.table()["vec_id"].to_pylist() == [3, 2]
+
+
+def test_later_waves_return_only_rows_that_reach_the_kth_score_so_far(spark):
+    count, blocks, k, asking = 4000, 200, 5, range(10)
+    points = np.random.default_rng(2).integers(-1000, 1000, (count, 4))
+    rows = spark.createDataFrame(enumerate(points.tolist()), "vec_id long, vector array<long>")
+    returned = spark.sparkContext.accumulator(0)
+
+    def scan(block, vectors, best):
+        scores = vectors @ as_matrix(block["vector"], 4).T
+        query, row = np.indices(scores.shape).reshape(2, -1)
+        best.offer(query, block["vec_id"].to_numpy()[row], scores.ravel())
+        returned.add(len(best.table()))
+
+    blocking = Blocking(row_bytes=points.nbytes // blocks, query_bytes=points[:3].nbytes)
+    queries = rows.where(F.col("vec_id").isin(*asking))
+    result = found(search_in_blocks(rows, queries, k, scan, LOWEST, blocking))
+    assert result == brute_force.top_k(dict(enumerate(points)), asking, k, lambda a, b: int(a @ b))
+    assert returned.value < 0.25 * blocks * len(asking) * k
+
+
+@pytest.mark.parametrize(
+    ("width", "shift", "blocking"),
+    [(3, 0, Blocking()), (64, 0, Blocking()), (100, 2, Blocking()), (64, 0, SEVERAL_WAVES)],
+)
+def test_bit_codes_find_the_true_neighbours_with_exact_scores(spark, width, shift, blocking):
     vectors = random_vectors(1500, width, copies=500)
     vectors = {n: (v + shift).astype(np.float32).astype(np.float64) for n, v in vectors.items()}
     rows = table(spark, [(n, v.tolist()) for n, v in vectors.items()])
-    result = found(nearest_by_cosine(rows, rows.where(F.col("vec_id") % 25 == 0), 5))
+    queries = rows.where(F.col("vec_id") % 25 == 0)
+    result = found(nearest_by_cosine(rows, queries, 5, blocking=blocking))
     expected = brute_force.top_k(vectors, range(0, 1500, 25), 5, brute_force.cosine)
     assert [row[:2] for row in result] == [row[:2] for row in expected]
     recalled = {row[::2] for row in result} & {row[::2] for row in expected}
