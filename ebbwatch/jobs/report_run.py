@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.calendars import local_time
+from ebbwatch.jobs.together import run_together
 from ebbwatch.operators.activity import activity_from_totals
 from ebbwatch.operators.alerts import numbered_rows
 from ebbwatch.operators.outbox import DEFAULT_SENDER, address_reports, compose_messages
@@ -73,10 +74,13 @@ class ReportArchive:
         Folder(self.spark, self.folder).claim("-by-".join(["reports", *self.by]))
         reports = self.store("summaries", reports, stamps)
         keys = ["run_stamp", *self.by]
-        self.store("segments", reports.select(*keys, F.inline("segments")), stamps)
-        self.store("tiers", numbered_rows(reports, F.col("tiers"), keys), stamps)
-        self.store("alerts", numbered_rows(reports, F.col("alert_rows"), keys), stamps)
-        self.save_files(reports, stamps)
+        run_together(
+            self.spark,
+            lambda: self.store("segments", reports.select(*keys, F.inline("segments")), stamps),
+            lambda: self.store("tiers", numbered_rows(reports, F.col("tiers"), keys), stamps),
+            lambda: self.store("alerts", numbered_rows(reports, F.col("alert_rows"), keys), stamps),
+            lambda: self.save_files(reports, stamps),
+        )
         if recipients is None:
             addressed = reports.withColumn("recipient", F.lit(sender))
         else:

@@ -12,6 +12,7 @@ from ebbwatch.functions.rules import risk_state
 from ebbwatch.jobs.intake import split_order_lines
 from ebbwatch.jobs.merges import ActivityTable, MergedTable
 from ebbwatch.jobs.report_run import run_report
+from ebbwatch.jobs.together import run_together
 from ebbwatch.operators.activity import activity_from_totals
 from ebbwatch.operators.changes import CUSTOMER_FEED
 from ebbwatch.operators.outbox import DEFAULT_SENDER
@@ -80,22 +81,31 @@ class WeeklyRefresh:
         if since is not None and run_time.date() <= since.date():
             return False
         run, now = (finished or 0) + 1, local_time(run_time)
-
-        loaded = deliveries.orders.where(F.col("o_loaded_at") <= now)
-        if since is not None:
-            loaded = loaded.where(F.col("o_loaded_at") > local_time(since))
-        orders = self._add_orders(loaded, deliveries.branch_lines, run)
         is_due = F.col("changed_at") <= now
-        new_orders = orders.where(F.col("run") == run)
-        self.activity.refresh(orders, deliveries.order_changes.where(is_due), new_orders, run)
-        self.customers.start_from(deliveries.customers)
-        self.customers.merge(deliveries.customer_changes.where(is_due), run)
+
+        def update_activity() -> None:
+            loaded = deliveries.orders.where(F.col("o_loaded_at") <= now)
+            if since is not None:
+                loaded = loaded.where(F.col("o_loaded_at") > local_time(since))
+            orders = self._add_orders(loaded, deliveries.branch_lines, run)
+            new_orders = orders.where(F.col("run") == run)
+            self.activity.refresh(orders, deliveries.order_changes.where(is_due), new_orders, run)
+
+        def update_customers() -> None:
+            self.customers.start_from(deliveries.customers)
+            self.customers.merge(deliveries.customer_changes.where(is_due), run)
+
+        run_together(self.spark, update_activity, update_customers)
 
         policy = replace(policy, as_of=run_time.date())
         customers, totals = self.customers.read().drop("origin"), self.activity.read()
         states = _state_counts(activity_from_totals(customers, totals, policy.as_of, True), policy)
-        replace_partitions(states.withColumn("run", F.lit(run)), self._states_path, "run", [run])
-        run_report(customers, totals, f"{self.folder}/report", run_time, policy, sender, model)
+        states, archive = states.withColumn("run", F.lit(run)), f"{self.folder}/report"
+        run_together(
+            self.spark,
+            lambda: replace_partitions(states, self._states_path, "run", [run]),
+            lambda: run_report(customers, totals, archive, run_time, policy, sender, model),
+        )
         self.runs.upsert(self.spark.range(1).select(F.lit(run), now).toDF("run", "run_time"))
         return True
 
@@ -114,13 +124,17 @@ class WeeklyRefresh:
         unseen = marked.where(F.coalesce(F.col("line_id") > F.col("last_line"), F.lit(True)))
         with Scratch(self.spark) as scratch:
             good, bad = split_order_lines(unseen.select(*lines.columns), scratch)
-            self.quarantine.upsert(bad, version=run)
             taken = good.select("file_name", "line_id").union(bad.select("file_name", "line_id"))
             ends = taken.union(self._files.read(run - 1)).groupBy("file_name").agg(F.max("line_id"))
-            self._files.replace(ends.toDF("file_name", "last_line"), run)
             new = loaded.select(*ORDER_CORE).unionByName(good.select(*ORDER_CORE))
             new = new.withColumn("run", F.lit(run))
-            return replace_partitions(new, f"{self.folder}/orders", "run", [run])
+            orders, *_ = run_together(
+                self.spark,
+                lambda: replace_partitions(new, f"{self.folder}/orders", "run", [run]),
+                lambda: self.quarantine.upsert(bad, version=run),
+                lambda: self._files.replace(ends.toDF("file_name", "last_line"), run),
+            )
+        return orders
 
 
 def _state_counts(activity: DataFrame, policy: ChurnPolicy) -> DataFrame:
