@@ -14,6 +14,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from ebbwatch.llm.arrays import run_heads, sliding_hashes, sliding_minima
 from ebbwatch.llm.batches import earlier_copies
@@ -24,6 +25,7 @@ _TILE = 1 << 15
 _PLACE_BITS = 20
 LONGEST_WINDOW = (1 << _PLACE_BITS) - _TILE
 _COMMON_SLOTS = 1 << 21
+_TALLY_SLOTS = 1 << 21
 
 
 class Passages(NamedTuple):
@@ -85,6 +87,26 @@ class Anchoring:
         return Passages(start[inside], end[inside], grams[at].view(np.int64), low + at)
 
 
+class AnchorTally:
+    """How often a task has met each anchor, up to twice, in a table of fixed size.
+
+    An anchor is forgotten when another takes its slot, so a count may be low but is never high.
+    """
+
+    def __init__(self, slots: int = _TALLY_SLOTS) -> None:
+        self._anchors, self._counts = np.zeros(slots, np.int64), np.zeros(slots, np.uint8)
+
+    def met_twice_before(self, anchors: np.ndarray) -> np.ndarray:
+        """Count the anchors, and tell for each whether two equal ones are known to precede it."""
+        slots = anchors % len(self._anchors)
+        remembered = np.where(self._anchors[slots] == anchors, self._counts[slots], 0)
+        earlier = remembered + earlier_copies(pa.array(anchors))
+        last_in_slot = len(slots) - 1 - np.unique(slots[::-1], return_index=True)[1]
+        self._anchors[slots[last_in_slot]] = anchors[last_in_slot]
+        self._counts[slots[last_in_slot]] = np.minimum(earlier[last_in_slot] + 1, 2)
+        return earlier >= 2
+
+
 def surplus_copies(symbols: Bytes, passages: Passages) -> np.ndarray:
     """Whether each passage is, byte for byte, the third or a later copy among `passages`."""
     _, group, sizes = np.unique(passages.anchor, return_inverse=True, return_counts=True)

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbwatch.llm.anchors import LONGEST_WINDOW, Anchoring, gram_length, surplus_copies
+from ebbwatch.functions.joins import spread_join
+from ebbwatch.llm.anchors import LONGEST_WINDOW, Anchoring, AnchorTally, gram_length, surplus_copies
 from ebbwatch.llm.arrays import (
     bounds_of,
     even_slices,
@@ -39,6 +40,7 @@ _CHUNK_BYTES = 2 << 20
 _BLOCK_PASSAGES = 2048
 _SPAN = "key binary, start int, end int"
 _LOCATION = f"{_SPAN}, anchor long, lead int"
+_SIGHTING = f"{_LOCATION}, has_company boolean"
 _PASSAGE = f"{_LOCATION}, content binary"
 _CUT = "n_symbols long, n_removed long, removed_spans array<struct<start:int,end:int>>, kept binary"
 
@@ -83,14 +85,18 @@ class RepeatSearch:
         keyed = pack(docs, (*results, "text"), key=row_key(), text=text)
         located = materialize(self._locations_with_company(keyed.select("key", "text")))
 
-        is_crowded = F.col("company") > self.balance.bucket_passages
-        spans = located.where("is_surplus").select("key", "start", "end")
-        passages = self._fetch(keyed, located.where(~F.col("is_surplus") & ~is_crowded))
-        crowded = located.where(~F.col("is_surplus") & is_crowded)
-        if not crowded.isEmpty():
-            distinct, copies = _two_of_each(self._fetch(keyed, crowded))
+        is_surplus = F.col("anchor").isNull()
+        spans = located.where(is_surplus).select("key", "start", "end")
+        anchored = located.where(~is_surplus)
+        is_crowded = F.col("count") > self.balance.bucket_passages
+        crowded = materialize(anchored.groupBy("anchor").count().where(is_crowded).drop("count"))
+        if crowded.isEmpty():
+            passages = self._fetch(keyed, anchored)
+        else:
+            calm, hot = (spread_join(anchored, crowded, ["anchor"], by) for by in ("anti", "semi"))
+            distinct, copies = _two_of_each(self._fetch(keyed, hot))
             windows, more_copies = _two_of_each(distinct.mapInArrow(self._single_windows, _PASSAGE))
-            passages = passages.unionByName(windows)
+            passages = self._fetch(keyed, calm).unionByName(windows)
             spans = spans.unionByName(copies).unionByName(more_copies)
 
         buckets = passages.repartition(shuffle_partitions(docs), "anchor")
@@ -101,24 +107,24 @@ class RepeatSearch:
         return named.select(*map(quoted, docs.drop(*results).columns), *results)
 
     def _locations_with_company(self, texts: DataFrame) -> DataFrame:
-        """Where the passages are that share their anchor, and the `company` under each anchor.
+        """Where the passages are that share their anchor with another.
 
-        Two copies of a passage show a matcher all there is to find. A task marks further copies
-        `is_surplus`, and these join no bucket, however large their group is.
+        Two passages prove that an anchor is shared, so a task sends only its first two to be
+        counted, however frequent the anchor is. Likewise two copies of a passage show a matcher all
+        there is to find: further copies are surplus, lose their anchor and join no bucket.
         """
         anchoring = self._anchoring(texts)
 
         def locate(batches: Batches) -> Batches:
+            tally = AnchorTally()
             for chunk in row_chunks(batches, _CHUNK_BYTES):
-                yield from _locations(chunk["key"], self.unit(chunk["text"]), anchoring)
+                yield from _locations(chunk["key"], self.unit(chunk["text"]), anchoring, tally)
 
-        is_surplus = F.col("anchor").isNull()
-        bucket = Window.partitionBy(F.coalesce("anchor", F.xxhash64("key", "start")))
-        return (
-            texts.mapInArrow(locate, _LOCATION)
-            .withColumns({"company": F.count("*").over(bucket), "is_surplus": is_surplus})
-            .where(F.col("is_surplus") | (F.col("company") > 1))
-        )
+        is_known = F.col("has_company")
+        counted_under = F.when(is_known, F.xxhash64("key", "start")).otherwise(F.col("anchor"))
+        company = F.count("*").over(Window.partitionBy(counted_under))
+        sightings = texts.mapInArrow(locate, _SIGHTING).withColumn("company", company)
+        return sightings.where(is_known | (F.col("company") > 1)).drop("has_company", "company")
 
     def _anchoring(self, texts: DataFrame) -> Anchoring:
         """An anchoring that knows the grams, 2^17 at most, which recur most in a sample."""
@@ -202,7 +208,7 @@ class RepeatSearch:
             )
 
 
-def _locations(keys: pa.Array, symbols: Bytes, anchoring: Anchoring) -> Batches:
+def _locations(keys: pa.Array, symbols: Bytes, anchoring: Anchoring, tally: AnchorTally) -> Batches:
     """The passages of a chunk of texts; stretches of surplus copies come without an anchor."""
     for passages in anchoring.passages(symbols):
         is_surplus = surplus_copies(symbols, passages)
@@ -210,11 +216,13 @@ def _locations(keys: pa.Array, symbols: Bytes, anchoring: Anchoring) -> Batches:
         owner = np.searchsorted(symbols.bounds, start, "right") - 1
         base = symbols.bounds[owner]
         spans = _span_columns(keys, owner, start - base, end - base)
-        yield _batch(_LOCATION, *spans, anchor, (anchor_at - start).astype(np.int32))
+        lead = (anchor_at - start).astype(np.int32)
+        yield _batch(_SIGHTING, *spans, anchor, lead, tally.met_twice_before(anchor))
 
         copies = _spans_by_text(symbols, passages.start[is_surplus], passages.end[is_surplus])
-        nothing = (pa.nulls(len(copies[0]), kind) for kind in (pa.int64(), pa.int32()))
-        yield _batch(_LOCATION, *_span_columns(keys, *copies), *nothing)
+        count = len(copies[0])
+        nothing = (pa.nulls(count, kind) for kind in (pa.int64(), pa.int32()))
+        yield _batch(_SIGHTING, *_span_columns(keys, *copies), *nothing, np.ones(count, bool))
 
 
 def _two_of_each(passages: DataFrame) -> tuple[DataFrame, DataFrame]:

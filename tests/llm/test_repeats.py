@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ebbwatch.llm.anchors import Anchoring, gram_length
+from ebbwatch.llm.anchors import Anchoring, AnchorTally, gram_length
 from ebbwatch.llm.arrays import bounds_of, merge_spans, sliding_hashes
 from ebbwatch.llm.batches import whole_groups
 from ebbwatch.llm.deep_shallow import rank_suffixes
@@ -83,6 +83,16 @@ def test_a_third_of_the_rows_may_be_one_row(spark, remove):
     assert [row.doc_id for row in found if row.n_removed] == [0] * 101
 
 
+@BOTH
+def test_a_lone_copy_meets_the_many_that_another_task_holds(spark, remove):
+    def around_a_passage(ids):
+        texts = [(n, f"{prose(n, 30)} {prose(-1, 25)} {prose(1000 + n, 30)}") for n in ids]
+        return documents(spark, texts).coalesce(1)
+
+    found = assert_exact(remove, around_a_passage(range(2, 60)).union(around_a_passage([99])), 20)
+    assert all(row.n_removed for row in found)
+
+
 def test_cuts_can_be_widened_to_whole_characters(spark):
     docs = documents(spark, [(1, "1ä-same-é1"), (2, "2Ĥ-same-è2")])
     split, whole = (remove_repeated_bytes(docs, 8, flag).sort("doc_id") for flag in (False, True))
@@ -146,6 +156,19 @@ def test_text_around_a_common_line_is_not_gathered_under_it():
     assert largest_bucket(counts > 5) < 30
 
 
+@MANY_CASES
+@given(st.lists(st.lists(st.integers(-4, 4), max_size=12), min_size=1, max_size=6))
+def test_a_tally_is_exact_with_room_and_never_too_high_without(batches):
+    anchors = sum(batches, [])
+    expected = np.array([anchors[:n].count(anchor) >= 2 for n, anchor in enumerate(anchors)], bool)
+
+    def told_by(tally):
+        return np.concatenate([tally.met_twice_before(np.array(b, np.int64)) for b in batches])
+
+    assert (told_by(AnchorTally(slots=16)) == expected).all()
+    assert (told_by(AnchorTally(slots=2)) <= expected).all()
+
+
 @MANY_CASES
 @given(st.lists(st.integers(0, 6), max_size=40), st.integers(1, 9), st.integers(1, 9))
 def test_blocks_hold_whole_groups_however_the_batches_are_cut(keys, batch_rows, block_rows):
