@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.joins import narrow_to
 from ebbwatch.jobs.corrections import WINNERS, CorrectionLog, StoredOrderLookup
 from ebbwatch.operators.activity import activity_from_totals, order_totals
 from ebbwatch.operators.risk import customer_risk_tiers
 from ebbwatch.policy import STANDARD, ChurnPolicy
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.scratch import Scratch
-from ebbwatch.streaming.job import StreamJob
+from ebbwatch.streaming.customer_lookup import CustomerLookupJob
 
 _TIERS = (
     "c_custkey bigint, total_revenue decimal(38,2), days_since_last_order bigint, "
@@ -18,7 +17,7 @@ _TIERS = (
 )
 
 
-class CorrectedTierStream(StreamJob):
+class CorrectedTierStream(CustomerLookupJob):
     """Maintains `tiers` over fixed customers and orders, rescoring only the customers affected.
 
     `log` holds the latest change of each order, deletes included, so an older change that arrives
@@ -35,8 +34,7 @@ class CorrectedTierStream(StreamJob):
         orders: DataFrame,
         policy: ChurnPolicy = STANDARD,
     ) -> None:
-        super().__init__(spark, folder)
-        self.customers = customers
+        super().__init__(spark, folder, customers)
         self.policy = policy
         self.lookup = StoredOrderLookup(orders, folder)
         self.log = CorrectionLog(spark, f"{folder}/winners")
@@ -58,8 +56,7 @@ class CorrectedTierStream(StreamJob):
         with Scratch(self.spark) as scratch:
             totals = self.log.apply(batch, self.lookup, version, scratch)
             affected = totals.select(F.col("o_custkey").alias("c_custkey"))
-            customers = narrow_to(self.customers, affected, "c_custkey")
-            self.tiers.upsert(self._score(customers, totals), affected, version)
+            self.tiers.upsert(self._score(self.customers_for(affected), totals), affected, version)
 
     def _score(self, customers: DataFrame, totals: DataFrame) -> DataFrame:
         activity = activity_from_totals(customers, totals, self.policy.as_of)

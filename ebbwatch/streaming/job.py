@@ -45,6 +45,9 @@ class StreamJob(ABC):
     def seed(self) -> None:
         """Write version 0 of the tables that do not start empty, unless it is there."""
 
+    def expect_many_batches(self) -> None:
+        """Do once what makes each batch cheaper, for a run that stays up."""
+
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
         """Write `version` of the job's tables from one prepared batch."""
@@ -54,6 +57,8 @@ class StreamJob(ABC):
         settings = hashlib.sha256(self.fixed_settings().encode()).hexdigest()[:16]
         Folder(self.spark, self.folder).claim(f"{self.name}-{settings}")
         self.seed()
+        if every:
+            self.expect_many_batches()
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)

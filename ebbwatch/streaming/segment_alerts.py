@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.calendars import days_since
-from ebbwatch.functions.joins import narrow_to
 from ebbwatch.functions.rules import is_churned
 from ebbwatch.operators.activity import join_customers, order_totals
 from ebbwatch.operators.alerts import with_alert_flags
@@ -19,7 +18,7 @@ from ebbwatch.operators.risk import (
 from ebbwatch.policy import STANDARD, ChurnPolicy
 from ebbwatch.sources.keyed_table import LOOKUP_BUCKETS, KeyedTable
 from ebbwatch.sources.scratch import Scratch
-from ebbwatch.streaming.job import StreamJob
+from ebbwatch.streaming.customer_lookup import CustomerLookupJob
 
 _BUYERS = "c_custkey bigint, c_mktsegment string, last_order_date date, total_revenue decimal(38,2)"
 _RECENCY = (
@@ -28,7 +27,7 @@ _RECENCY = (
 )
 
 
-class SegmentAlertStream(StreamJob):
+class SegmentAlertStream(CustomerLookupJob):
     """Publishes `summary`, the segment summary with its alert flags, anew after every batch.
 
     Churn is the absence of orders, so it cannot be part of the stream's state. Each batch instead
@@ -43,8 +42,7 @@ class SegmentAlertStream(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, customers: DataFrame, policy: ChurnPolicy = STANDARD
     ) -> None:
-        super().__init__(spark, folder)
-        self.customers = customers
+        super().__init__(spark, folder, customers.select("c_custkey", "c_mktsegment"))
         self.policy = policy
         self.buyers = KeyedTable(
             spark, f"{folder}/buyers", ["c_custkey"], _BUYERS, buckets=LOOKUP_BUCKETS
@@ -61,9 +59,7 @@ class SegmentAlertStream(StreamJob):
         with Scratch(self.spark) as scratch:
             totals = scratch.materialize(batch)
             changed = totals.select(F.col("o_custkey").alias("c_custkey"))
-            customers = narrow_to(self.customers, changed, "c_custkey")
-            buyers = join_customers(customers.select("c_custkey", "c_mktsegment"), totals)
-            buyers = scratch.materialize(buyers)
+            buyers = scratch.materialize(join_customers(self.customers_for(changed), totals))
             self.buyers.upsert(buyers, version=version)
 
             was = recency_counts(self.buyers.read(version - 1, matching=changed))

@@ -8,12 +8,13 @@ from ebbwatch.operators.activity import join_customers
 from ebbwatch.operators.risk import summed
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.schemas import ORDER_CORE
-from ebbwatch.streaming.job import StreamJob
+from ebbwatch.sources.scratch import Scratch
+from ebbwatch.streaming.customer_lookup import CustomerLookupJob
 
 _WEEKS = "week_end date, c_mktsegment string, order_count bigint, revenue decimal(38,2)"
 
 
-class WeeklyOrderStream(StreamJob):
+class WeeklyOrderStream(CustomerLookupJob):
     """Maintains `weeks`. A late order counts in its own week, and a redelivered one not again.
 
     Orders already seen are remembered by an aggregate rather than by dropDuplicates, because an
@@ -24,8 +25,7 @@ class WeeklyOrderStream(StreamJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self.customers = customers
+        super().__init__(spark, folder, customers.select("c_custkey", "c_mktsegment"))
         self.weeks = KeyedTable(spark, f"{folder}/weeks", ["week_end", "c_mktsegment"], _WEEKS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -43,7 +43,12 @@ class WeeklyOrderStream(StreamJob):
             .groupBy("o_custkey", week_end("o_orderdate").alias("week_end"))
             .agg(F.count("*").alias("order_count"), F.sum("o_totalprice").alias("revenue"))
         )
-        added = join_customers(self.customers.select("c_custkey", "c_mktsegment"), per_customer)
+        with Scratch(self.spark) as scratch:
+            per_customer = scratch.materialize(per_customer)
+            buyers = self.customers_for(per_customer.select(F.col("o_custkey").alias("c_custkey")))
+            self._add(join_customers(buyers, per_customer), version)
+
+    def _add(self, added: DataFrame, version: int) -> None:
         changed = (
             added.withColumn("is_added", F.lit(True))
             .unionByName(self.weeks.read(version - 1), allowMissingColumns=True)

@@ -172,3 +172,23 @@ def test_one_customer_is_looked_up_in_a_fraction_of_the_files(spark, tmp_path, o
         found = table.read(matching=spark.range(value, value + 1).toDF(key))
         assert rows(found) == rows(table.read().where(f"{key} = {value}"))
         assert len(found.inputFiles()) <= len(table.read().inputFiles()) / 10
+
+
+@pytest.mark.parametrize("kind", [SegmentAlertStream, WeeklyOrderStream, CorrectedTierStream])
+def test_a_stream_that_stays_up_reads_one_partition_of_the_customers_for_one_key(
+    spark, tmp_path, odd, odd_folder, deliver, kind
+):
+    inputs, source, result, sql = JOBS[kind]
+    job = kind(spark, str(tmp_path / "job"), *read_tables(spark, odd_folder)[:inputs])
+    deliver(source, odd[source][:-1])
+    query = job.start(deliver(source, odd[source][-1:]), every="0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(getattr(job, result).read(), sql, odd_folder, ["seq", "avg_customer_value"])
+
+    every_key = job.customers.select("c_custkey")
+    one = job.customers_for(every_key.where(every_key.c_custkey == every_key.first()[0]))
+    assert one.count() == 1
+    assert len(one.inputFiles()) <= len(job.customers_for(every_key).inputFiles()) / 5
