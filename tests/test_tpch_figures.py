@@ -72,7 +72,8 @@ def test_the_tables_as_text(churned):
     assert texts["segment"].splitlines() == [
         laid_out(line, (12, 18, 18, 18, 16, 17))
         for line in (
-            " ".join(risk.SEGMENT_COLUMNS).upper(),
+            "C_MKTSEGMENT CHURNED_CUSTOMERS REVENUE_AT_RISK AVG_CUSTOMER_VALUE AVG_DAYS_SILENT "
+            "PCT_OF_TOTAL_RISK",
             "HOUSEHOLD 8310 $15,757,301,101.40 $1,896,185.45 499 20.20%",
             "FURNITURE 8238 $15,716,134,431.66 $1,907,760.92 498 20.15%",
             "BUILDING 8147 $15,584,278,622.23 $1,912,885.56 494 19.98%",
@@ -83,7 +84,7 @@ def test_the_tables_as_text(churned):
     assert texts["tier"].splitlines()[:4] == [
         laid_out(line, (12, 15, 10, 17))
         for line in (
-            " ".join(risk.TIER_COLUMNS).upper(),
+            "C_MKTSEGMENT CHURN_RISK_TIER CUSTOMERS REVENUE_AT_RISK",
             "AUTOMOBILE HIGH 2453 $5,633,634,471.53",
             "AUTOMOBILE LOW 2674 $2,723,991,120.85",
             "AUTOMOBILE MEDIUM 3048 $7,024,280,716.83",
