@@ -112,6 +112,10 @@ class RepeatSearch:
         Two passages prove that an anchor is shared, so a task sends only its first two to be
         counted, however frequent the anchor is. Likewise two copies of a passage show a matcher all
         there is to find: further copies are surplus, lose their anchor and join no bucket.
+
+        Which two come first depends on the order of the rows. A task that is repeated with another
+        order would send a passage to a receiver that has already finished, so unless files fix that
+        order, the sightings are stored before they are shuffled.
         """
         anchoring = self._anchoring(texts)
 
@@ -123,8 +127,11 @@ class RepeatSearch:
         is_known = F.col("has_company")
         counted_under = F.when(is_known, F.xxhash64("key", "start")).otherwise(F.col("anchor"))
         company = F.count("*").over(Window.partitionBy(counted_under))
-        sightings = texts.mapInArrow(locate, _SIGHTING).withColumn("company", company)
-        return sightings.where(is_known | (F.col("company") > 1)).drop("has_company", "company")
+        sightings = texts.mapInArrow(locate, _SIGHTING)
+        if not _is_file_scan(texts):
+            sightings = materialize(sightings)
+        counted = sightings.withColumn("company", company)
+        return counted.where(is_known | (F.col("company") > 1)).drop("has_company", "company")
 
     def _anchoring(self, texts: DataFrame) -> Anchoring:
         """An anchoring that knows the grams, 2^17 at most, which recur most in a sample."""
@@ -208,6 +215,15 @@ class RepeatSearch:
             )
 
 
+def _is_file_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from files, and so in the same order on every reading."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    is_source = plan.nodeName() == "LogicalRelation"
+    return is_source and plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
+
+
 def _locations(keys: pa.Array, symbols: Bytes, anchoring: Anchoring, tally: AnchorTally) -> Batches:
     """The passages of a chunk of texts; stretches of surplus copies come without an anchor."""
     for passages in anchoring.passages(symbols):

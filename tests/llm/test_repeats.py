@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ebbwatch.llm import repeats
 from ebbwatch.llm.anchors import Anchoring, AnchorTally, gram_length
 from ebbwatch.llm.arrays import bounds_of, merge_spans, sliding_hashes
 from ebbwatch.llm.batches import whole_groups
@@ -16,6 +17,7 @@ from ebbwatch.llm.relative_lz import ReferenceBlock, duplicate_spans, remove_rep
 from ebbwatch.llm.repeats import Balance, Block
 from ebbwatch.llm.suffix_dedup import remove_repeated_bytes
 from ebbwatch.llm.symbols import Bytes, Words
+from ebbwatch.sources.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
@@ -93,6 +95,21 @@ def test_a_lone_copy_meets_the_many_that_another_task_holds(spark, remove):
     assert all(row.n_removed for row in found)
 
 
+@pytest.mark.parametrize("is_shuffled", [False, True])
+def test_sightings_are_stored_unless_files_fix_the_order_of_rows(spark, monkeypatch, is_shuffled):
+    stored_columns = []
+
+    def recording(rows):
+        stored_columns.extend(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(repeats, "materialize", recording)
+    texts = [(n, f"{prose(n, 30)} {prose(-1, 25)}") for n in range(20)]
+    docs = materialize(documents(spark, texts)).where("doc_id > 2")
+    assert_exact(remove_repeated_words, docs.distinct() if is_shuffled else docs, 20)
+    assert ("has_company" in stored_columns) == is_shuffled
+
+
 def test_cuts_can_be_widened_to_whole_characters(spark):
     docs = documents(spark, [(1, "1ä-same-é1"), (2, "2Ĥ-same-è2")])
     split, whole = (remove_repeated_bytes(docs, 8, flag).sort("doc_id") for flag in (False, True))
