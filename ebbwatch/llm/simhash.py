@@ -47,7 +47,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
     """Exactly one row of each group of `near_duplicate_groups`, with all its columns.
 
     The row with the least id stays, null counting as greatest. A digest of the row breaks ties, and
-    of repeated rows one stays. Null, empty and blank texts are copies of each other, and a very long
+    of repeated rows one stays. Null, empty and blank texts all count as copies, and a very long
     text is hashed in full. An empty table gives an empty result. Other columns may have any name.
     """
     claim = F.struct(F.col("doc_id").isNull(), "doc_id", row_key().alias("key")).alias("claim")
