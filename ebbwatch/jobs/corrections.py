@@ -75,32 +75,44 @@ class CorrectionLog:
         """Write `version` of the log, and return the corrected totals of all whom that affects.
 
         The customers in `new_buyers` are recomputed too. If few are affected, only their orders
-        are looked up and meet the log. Otherwise all orders meet it, in a single join.
+        are looked up and meet the log. Otherwise all orders meet it, in a single join. The result
+        is not stored, and can be read only as long as `scratch` lasts.
         """
-        news = self._record(changes, version, scratch)
+        news = self.record(changes, version, scratch)
         named = news.select(F.explode(F.array("o_custkey", "earlier_owner")).alias("o_custkey"))
         if new_buyers is not None:
             named = named.union(new_buyers.select("o_custkey"))
-        if is_small := fits_broadcast(news):
-            named = named.union(lookup.owners_of(news.select(ORDER_FEED.key)))
-        named = scratch.materialize(named.dropna().distinct())
+        named = named.dropna()
+        if not fits_broadcast(news):
+            return totals_of_many(lookup.orders, self.table.read_by_key(version), named)
+
+        # The join of all orders finds the owners too, so many new buyers make the lookup needless.
+        if new_buyers is not None:
+            named = scratch.materialize(named.distinct())
+        if new_buyers is None or fits_broadcast(named):
+            owners = lookup.owners_of(news.select(ORDER_FEED.key)).dropna()
+            named = scratch.materialize(named.union(owners).distinct())
 
         winners = self.table.read(version)
-        if not (is_small and fits_broadcast(named)):
-            return scratch.materialize(totals_of_many(lookup.orders, winners, named))
+        if not fits_broadcast(named):
+            return totals_of_many(lookup.orders, winners, named)
         their_orders = scratch.materialize(lookup.orders_of(named))
         if fits_broadcast(their_orders) and not fits_broadcast(winners):
             # Of a long log, only the changes that take an order from them or give them one matter.
             taken = self.table.read(version, matching=their_orders.select(ORDER_FEED.key))
             given = only_keys(winners, named, "o_custkey")
             winners = scratch.materialize(taken.unionByName(given).distinct())
-        return scratch.materialize(totals_of_few(their_orders, winners, named))
+        return totals_of_few(their_orders, winners, named)
 
-    def _record(self, changes: DataFrame, version: int, scratch: Scratch) -> DataFrame:
+    def record(self, changes: DataFrame, version: int, scratch: Scratch) -> DataFrame:
         """Log the changes that win, and return them with each order's logged `earlier_owner`."""
         key = ORDER_FEED.key
         arrived = scratch.materialize(latest_changes(changes, ORDER_FEED))
-        earlier = self.table.read(version - 1, matching=arrived.select(key)).select(
+        if fits_broadcast(arrived.select(key)):
+            logged = self.table.read(version - 1, matching=arrived.select(key))
+        else:
+            logged = self.table.read_by_key(version - 1)
+        earlier = logged.select(
             key, F.col("change_id").alias("earlier_id"), F.col("o_custkey").alias("earlier_owner")
         )
         wins = F.coalesce(F.col("change_id") > F.col("earlier_id"), F.lit(True))

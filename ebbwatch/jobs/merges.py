@@ -5,9 +5,10 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.joins import fits_broadcast
 from ebbwatch.jobs.corrections import CorrectionLog, OrderLookup
 from ebbwatch.operators.activity import ORDER_TOTALS_SCHEMA, order_totals
-from ebbwatch.operators.changes import DELETE, Feed, latest_changes
+from ebbwatch.operators.changes import DELETE, Feed, latest_changes, totals_of_all
 from ebbwatch.operators.segment_history import segment_history
 from ebbwatch.sources.keyed_table import KeyedTable
 from ebbwatch.sources.schemas import subset
@@ -45,17 +46,15 @@ class MergedTable:
             winners = scratch.materialize(latest_changes(changes, self.feed))
             stored = self.table.read(version and version - 1)
             kept = [name for name in stored.columns if name not in (*winners.columns, "origin")]
-            # Copies of a key, which no change has touched yet, are folded before any shuffle. A
-            # small feed is broadcast instead, and Catalyst then applies the semi-join first.
-            held = (
-                stored.groupBy(key)
-                .agg(
-                    F.struct(*(F.max(name).alias(name) for name in sequence)).alias("applied"),
-                    F.bool_or(F.col("origin") != "inserted").alias("was_on_file"),
-                    (F.max(F.struct(*kept)) if kept else F.lit(None)).alias("kept"),
-                )
-                .join(winners.select(key), key, "left_semi")
+            # Copies of a key, which no change has touched yet, are folded before any shuffle.
+            held = stored.groupBy(key).agg(
+                F.struct(*(F.max(name).alias(name) for name in sequence)).alias("applied"),
+                F.bool_or(F.col("origin") != "inserted").alias("was_on_file"),
+                (F.max(F.struct(*kept)) if kept else F.lit(None)).alias("kept"),
             )
+            if fits_broadcast(winners.select(key)):
+                # Catalyst moves only a broadcast semi-join before the fold; no other saves work.
+                held = held.join(winners.select(key), key, "left_semi")
             is_newer = F.col("applied").isNull() | (F.struct(*sequence) > F.col("applied"))
             self.table.upsert(
                 winners.join(held, key, "left")
@@ -67,8 +66,14 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The surviving rows. Their `origin` is 'unchanged', 'updated' or 'inserted'."""
-        alive = self.table.read().where(~F.col("op").eqNullSafe(DELETE))
-        return alive.drop("op", *self.feed.sequence)
+        return self._surviving(self.table.read())
+
+    def read_by_key(self) -> DataFrame:
+        """The rows of `read`, for a join that shuffles them by a key which is not hot."""
+        return self._surviving(self.table.read_by_key())
+
+    def _surviving(self, stored: DataFrame) -> DataFrame:
+        return stored.where(~F.col("op").eqNullSafe(DELETE)).drop("op", *self.feed.sequence)
 
 
 class ActivityTable:
@@ -85,6 +90,13 @@ class ActivityTable:
             self.table.replace(order_totals(orders).withColumn("refreshed", F.lit(False)))
         return self
 
+    def rebuild(self, orders: DataFrame, changes: DataFrame, version: int) -> None:
+        """Log the `changes`, and write `version` with the corrected totals of all customers."""
+        with Scratch(self.table.spark) as scratch:
+            self._log.record(changes, version, scratch)
+        totals = totals_of_all(orders, self._log.table.read(version))
+        self.table.replace(totals.where(F.col("total_orders") > 0), version)
+
     def refresh(
         self,
         orders: DataFrame,
@@ -101,8 +113,7 @@ class ActivityTable:
         version = (self.table.version or 0) + 1 if version is None else version
         with Scratch(self.table.spark) as scratch:
             totals = self._log.apply(changes, OrderLookup(orders), version, scratch, new_orders)
-            has_orders = F.col("total_orders") > 0
-            self.table.upsert(totals.where(has_orders), totals.where(~has_orders), version)
+            self.table.upsert(totals, F.col("total_orders") == 0, version)
 
     def read(self) -> DataFrame:
         """The stored totals; `refreshed` marks the customers that corrections have touched."""

@@ -91,7 +91,7 @@ class ReportArchive:
 
 def run_report(
     customers: DataFrame,
-    totals: DataFrame,
+    totals: DataFrame | None,
     folder: str,
     run_time: datetime,
     policy: ChurnPolicy = STANDARD,
@@ -102,9 +102,11 @@ def run_report(
 
     `totals` are `order_totals`: of the orders themselves, or as a stream keeps them stored, in
     which case the run reads no order at all. To set attempts or concurrency, pass a `ModelService`.
+    Without `totals`, the `customers` must already carry their activity as of the policy's date.
     """
-    churned = customer_risk_tiers(activity_from_totals(customers, totals, policy.as_of), policy)
-    facts = report_facts(churned, policy)
+    if totals is not None:
+        customers = activity_from_totals(customers, totals, policy.as_of)
+    facts = report_facts(customer_risk_tiers(customers, policy), policy)
     report = with_report_text(with_summary(facts, model), local_time(run_time))
     archive = ReportArchive(customers.sparkSession, folder)
     archive.publish(report, [run_stamp(run_time)], sender)

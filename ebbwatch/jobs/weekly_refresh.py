@@ -26,6 +26,9 @@ from ebbwatch.sources.partitions import replace_partitions
 from ebbwatch.sources.schemas import ORDER_CORE
 from ebbwatch.sources.scratch import Scratch
 
+# All that the state counts and the report need to know of a customer.
+_SCORED_COLUMNS = ("c_mktsegment", "total_orders", "total_revenue", "days_since_last_order")
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -88,8 +91,11 @@ class WeeklyRefresh:
             if since is not None:
                 loaded = loaded.where(F.col("o_loaded_at") > local_time(since))
             orders = self._add_orders(loaded, deliveries.branch_lines, run)
-            new_orders = orders.where(F.col("run") == run)
-            self.activity.refresh(orders, deliveries.order_changes.where(is_due), new_orders, run)
+            changes = deliveries.order_changes.where(is_due)
+            if since is None:
+                self.activity.rebuild(orders, changes, run)
+            else:
+                self.activity.refresh(orders, changes, orders.where(F.col("run") == run), run)
 
         def update_customers() -> None:
             self.customers.start_from(deliveries.customers)
@@ -97,15 +103,17 @@ class WeeklyRefresh:
 
         run_together(self.spark, update_activity, update_customers)
 
-        policy = replace(policy, as_of=run_time.date())
-        customers, totals = self.customers.read().drop("origin"), self.activity.read()
-        states = _state_counts(activity_from_totals(customers, totals, policy.as_of, True), policy)
-        states, archive = states.withColumn("run", F.lit(run)), f"{self.folder}/report"
-        run_together(
-            self.spark,
-            lambda: replace_partitions(states, self._states_path, "run", [run]),
-            lambda: run_report(customers, totals, archive, run_time, policy, sender, model),
-        )
+        policy, archive = replace(policy, as_of=run_time.date()), f"{self.folder}/report"
+        customers, totals = self.customers.read_by_key(), self.activity.table.read_by_key()
+        joined = activity_from_totals(customers, totals, policy.as_of, keep_non_buyers=True)
+        with Scratch(self.spark) as scratch:
+            activity = scratch.materialize(joined.select(*_SCORED_COLUMNS))
+            states = _state_counts(activity, policy).withColumn("run", F.lit(run))
+            run_together(
+                self.spark,
+                lambda: replace_partitions(states, self._states_path, "run", [run]),
+                lambda: run_report(activity, None, archive, run_time, policy, sender, model),
+            )
         self.runs.upsert(self.spark.range(1).select(F.lit(run), now).toDF("run", "run_time"))
         return True
 

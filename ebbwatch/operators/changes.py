@@ -57,8 +57,13 @@ def totals_of_many(orders: DataFrame, winners: DataFrame, named: DataFrame) -> D
     return _corrected_totals(orders, winners, _surviving(winners), named)
 
 
+def totals_of_all(orders: DataFrame, winners: DataFrame) -> DataFrame:
+    """The corrected totals of every customer, with no pass over the orders to name them first."""
+    return _corrected_totals(orders, winners, _surviving(winners), None)
+
+
 def _corrected_totals(
-    orders: DataFrame, winners: DataFrame, given: DataFrame, named: DataFrame
+    orders: DataFrame, winners: DataFrame, given: DataFrame, named: DataFrame | None
 ) -> DataFrame:
     """`order_totals` without the orders that `winners` replace, and with those `given` instead.
 
@@ -71,8 +76,10 @@ def _corrected_totals(
     rows = (
         filed.select(*ORDER_FEED.values, "refreshed", F.col("refreshed").isNull().alias("counts"))
         .unionByName(attributed_orders(given).withColumns({"refreshed": yes, "counts": yes}))
-        .unionByName(named.withColumn("is_named", yes), allowMissingColumns=True)
+        .withColumn("is_named", F.lit(named is None))
     )
+    if named is not None:
+        rows = rows.unionByName(named.withColumn("is_named", yes), allowMissingColumns=True)
     price, day = (F.when(F.col("counts"), F.col(c)) for c in ("o_totalprice", "o_orderdate"))
     return (
         rows.groupBy("o_custkey")
@@ -82,7 +89,7 @@ def _corrected_totals(
             F.max(day).alias("last_order_date"),
             F.min(day).alias("first_order_date"),
             (F.count("refreshed") > 0).alias("refreshed"),
-            (F.count("is_named") > 0).alias("is_named"),
+            F.bool_or("is_named").alias("is_named"),
         )
         .where(F.col("refreshed") | F.col("is_named"))
         .drop("is_named")

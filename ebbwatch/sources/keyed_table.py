@@ -94,8 +94,7 @@ class KeyedTable:
         def scan(folders: Sequence[str], schema: StructType) -> DataFrame:
             if not folders:
                 return self.spark.createDataFrame([], schema).limit(0)
-            paths = (f"{self.path}/{folder}" for folder in folders)
-            rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+            rows = self._scan(folders, schema)
             if matching is None:
                 return rows
             return rows.join(matching, same_keys(rows, matching, self.keys), "left_semi")
@@ -106,8 +105,7 @@ class KeyedTable:
         if not upserts:
             return base
 
-        marked = StructType(list(self.schema)).add("_version", "long").add("_is_marker", "boolean")
-        touched = newest = scan([write.folder for write in upserts], marked)
+        touched = newest = scan([write.folder for write in upserts], self._marked_schema)
         if len(upserts) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
             newest = touched.withColumn("_age", age).where(F.col("_age") == 1)
@@ -120,6 +118,24 @@ class KeyedTable:
             untouched = base.join(touched, is_touched, "left_anti")
         return newest.where(~F.col("_is_marker")).select(*base.columns).unionByName(untouched)
 
+    def read_by_key(self, version: int | None = None) -> DataFrame:
+        """The rows of `read`, for a join that shuffles all of them by their key anyway.
+
+        The newest rows are picked after that same shuffle, so each write is scanned once and
+        nothing is broadcast. All rows of a key meet in one task, so no key should be hot.
+        """
+        writes = self._live_writes(version)
+        if len(writes) < 2:
+            return self.read(version)
+        # A full write has neither mark, so its rows read them as null.
+        rows = self._scan([write.folder for write in writes], self._marked_schema)
+        newest = F.max("_version").over(Window.partitionBy(*self.keys))
+        return (
+            rows.withColumn("_is_newest", F.col("_version").eqNullSafe(newest))
+            .where(F.col("_is_newest") & ~F.col("_is_marker").eqNullSafe(True))
+            .select(*self.schema.names)
+        )
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
         version, buckets = self._or_next(version), self.buckets
@@ -129,15 +145,23 @@ class KeyedTable:
         self._write(self._typed(rows), version, "full", buckets)
 
     def upsert(
-        self, rows: DataFrame, clearing: DataFrame | None = None, version: int | None = None
+        self,
+        rows: DataFrame,
+        clearing: DataFrame | Column | None = None,
+        version: int | None = None,
     ) -> None:
-        """Replace all rows of the keys in `rows`. Keys that are only in `clearing` lose theirs."""
+        """Replace all rows of the keys in `rows`. Keys that are only in `clearing` lose theirs.
+
+        `clearing` may also be a condition on the table's columns. The `rows` that meet it only
+        clear their key, so that one pass over `rows` serves for both.
+        """
         version = self._or_next(version)
+        is_marker = clearing.eqNullSafe(True) if isinstance(clearing, Column) else F.lit(False)
         if next(self._newest_first(version - 1), None) is None:
-            self.replace(rows, version)
+            self.replace(rows.where(~is_marker), version)
             return
-        marked = self._typed(rows).withColumn("_is_marker", F.lit(False))
-        if clearing is not None:
+        marked = self._typed(rows).withColumn("_is_marker", is_marker)
+        if isinstance(clearing, DataFrame):
             markers = clearing.select(*self.keys, F.lit(True).alias("_is_marker"))
             marked = marked.unionByName(markers, allowMissingColumns=True)
         self._write(marked.withColumn("_version", F.lit(version).cast("long")), version, "upsert")
@@ -151,6 +175,14 @@ class KeyedTable:
         spare = (write for write in self._newest_first(latest) if write not in needed)
         return [f"{self.path}/{write.folder}" for write in spare]
 
+    @property
+    def _marked_schema(self) -> StructType:
+        return StructType(list(self.schema)).add("_version", "long").add("_is_marker", "boolean")
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
     def _is_worth_compacting(self, writes: Sequence[_Write]) -> bool:
         """Rewriting waits for a fair share of change, so its cost follows that of the upserts."""
         full, upserts = writes[:1], writes[1:]

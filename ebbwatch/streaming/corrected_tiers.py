@@ -54,7 +54,7 @@ class CorrectedTierStream(CustomerLookupJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with Scratch(self.spark) as scratch:
-            totals = self.log.apply(batch, self.lookup, version, scratch)
+            totals = scratch.materialize(self.log.apply(batch, self.lookup, version, scratch))
             affected = totals.select(F.col("o_custkey").alias("c_custkey"))
             self.tiers.upsert(self._score(self.customers_for(affected), totals), affected, version)
 

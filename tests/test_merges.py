@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ebbwatch.jobs.corrections import OrderLookup
 from ebbwatch.jobs.merges import ActivityTable, MergedTable
 from ebbwatch.operators.activity import order_totals
 from ebbwatch.operators.changes import CUSTOMER_FEED, ORDER_FEED
@@ -152,3 +153,14 @@ def test_one_change_after_a_long_log_equals_a_full_recompute(spark, tmp_path, co
         merged.merge(frame(spark, "order_changes", delivery))
     recomputed = order_totals(merged.read())
     assert rows(table.read(), *recomputed.columns) == rows(recomputed)
+
+
+def test_many_new_buyers_need_no_lookup_of_owners(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "12k"})
+    orders = frame(spark, "dw_orders", [order(n, n, n % 700, n) for n in range(8000)])
+    table = ActivityTable(spark, str(tmp_path)).start_from(orders.where("o_orderkey < 2"))
+    cancelled = frame(spark, "order_changes", [order_change(1, "D", 0)])
+    monkeypatch.setattr(OrderLookup, "owners_of", None)
+    table.refresh(orders, cancelled, orders.where("o_orderkey >= 2"))
+    recomputed = order_totals(orders.where("o_orderkey > 0"))
+    assert rows(table.read(), *recomputed.columns) == rows(recomputed)

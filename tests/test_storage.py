@@ -178,3 +178,18 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_read_by_key_gives_the_same_rows_from_one_scan(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), ["key"], PAIRS, buckets=4)
+    for written in (
+        [(None, 0), (1, 0), (1, 0), (2, 0), (3, 0), (4, 0), (5, -1)],
+        [(None, 1), (2, -1), (3, -1), (4, 1)],
+        [(3, None), (4, 2), (4, 2)],
+    ):
+        table.upsert(literal_frame(spark, written, PAIRS), clearing=F.col("value") < 0)
+    assert rows(table.read_by_key()) == [(1, 0), (1, 0), (3, None), (4, 2), (4, 2), (None, 1)]
+    assert all(rows(table.read_by_key(n)) == rows(table.read(n)) for n in range(-1, 3))
+    table.read_by_key().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Broadcast" not in plan

@@ -1,8 +1,10 @@
 """The weekly job across deliveries and stops. The branch lines are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ebbwatch.jobs.weekly_refresh import Deliveries, WeeklyRefresh
 from ebbwatch.sources.configured import Sources
@@ -10,6 +12,7 @@ from tests.support import (
     customer,
     customer_change,
     files_under,
+    frame,
     order,
     order_change,
     rows,
@@ -75,3 +78,64 @@ def test_a_stopped_run_loses_and_repeats_no_delivery(spark, tmp_path, deliveries
     before = files_under(tmp_path / "job")
     assert not restarted.run(late, THIRD) and not restarted.run(late, SECOND)
     assert files_under(tmp_path / "job") == before
+
+
+@pytest.fixture
+def scans(monkeypatch, capsys, configure):
+    """Returns the file scans in the plans of all tables written since it was last called."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return lambda: [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+
+
+def test_the_writes_of_a_run_scan_the_stored_orders_and_activity_once(
+    spark, tmp_path, deliveries, as_if_large, scans
+):
+    job = WeeklyRefresh(spark, str(tmp_path / "job"))
+    for delivered, run_time in zip(deliveries, (FIRST, THIRD)):
+        job.run(delivered, run_time)
+        whole = [scan for scan in scans() if "PartitionFilters: []" in scan]
+        assert sum("/job/orders" in scan for scan in whole) == 1
+        assert sum("/job/activity/0" in scan for scan in whole) == 1
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_odd_rows_and_changes_that_arrive_late_are_counted(
+    spark, tmp_path, deliveries, configure, limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    placed = [order(1, 1, 600)] * 2 + [order(2, None, 10), order(3, 2, None, None), order(4, 3, 10)]
+    cancelled, claimed = order_change(1, "D", 4), order_change(2, "U", 2, 3, 10, 5)
+    early = replace(
+        deliveries[0],
+        orders=frame(spark, "dw_orders", placed),
+        branch_lines=frame(spark, "order_export", []),
+        order_changes=frame(spark, "order_changes", [cancelled] * 2),
+        customer_changes=frame(spark, "customer_changes", []),
+    )
+    # These changes are all dated before the run that missed them.
+    late = replace(
+        early,
+        order_changes=frame(spark, "order_changes", [cancelled, claimed, order_change(3, "D", 3)]),
+        customer_changes=frame(spark, "customer_changes", [customer_change(1, "U", 1, 5, None)]),
+    )
+    job = WeeklyRefresh(spark, str(tmp_path / "job"))
+    job.run(early, SECOND)
+    job.run(late, THIRD)
+    assert [row[1:] for row in rows(job.states())] == [
+        ("A", "LOW", 1, 2, 200),
+        ("B", "NONE", 1, 1, None),
+        ("C", "NONE", 1, 0, None),
+        ("B", "NONE", 1, 0, None),
+        ("C", "ACTIVE", 1, 1, 5),
+        (None, "LOW", 1, 2, 200),
+    ]
+    assert rows(job.activity.read(), "o_custkey", "refreshed") == [(1, False), (3, True)]
+    reported = spark.read.parquet(f"{job.folder}/report/segments")
+    assert rows(reported, "c_mktsegment", "revenue_at_risk") == [("A", 200), (None, 200)]
