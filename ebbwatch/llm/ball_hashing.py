Shuffle four rows per fingerprint in simhash_groups

Symptom: The shuffle of the near-duplicate search grew faster than the corpus: 15 MB on 0.10 GB, 132 MB on 0.51 GB.
Evidence: Ball hashing sent a row for every way to flip the bits that name a cell, and a larger corpus needs more such bits. On 0.51 GB that was 37 rows per fingerprint, 8.7M rows and 116 MB.
Fix: Send each variant by one of four blocks of bits that it leaves unchanged. All variants are still made and collided, and the groups are the same.
Effect: at 0.6 GB of input CPU 379 -> 345 s, shuffle 0.24 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 76 -> 68 MB; at 6 GB of input CPU 2237 -> 1531 s, shuffle 4.12 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 6.35 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 202 -> 84 MB; with hot keys, at 0.6 GB of input CPU 314 -> 291 s, shuffle 0.21 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 76 -> 68 MB.

@@ -4,9 +4,14 @@ Every fingerprint emits all variants within half the radius, rounded up. Two fin
 the radius share a variant that is within half the radius, rounded down, of one of them. All that
 meet at a variant are linked to one such near member, so no variant yields all its pairs.
 
-Variants are shuffled by their leading bits, which name a cell. All variants that one fingerprint
-has in one cell travel as a single row and are spelled out on arrival. At radius 3 that is a few
-dozen rows per fingerprint, a few hundred for billions of them, in place of 2,081.
+Variants are shuffled by a block of their bits, which names a cell. All variants that one
+fingerprint has in one cell travel as a single row and are spelled out on arrival.
+
+A larger table needs a wider block, and each way to flip bits in it would take another row. So there
+are radius + 1 blocks, and a variant travels by one that it leaves as it is; two fingerprints within
+the radius have at least one in common. At radius 3 that is four rows for the 2,081 variants, and
+more only in a crowded cell. An even radius has no outer variants to share out among the blocks,
+each of which would repeat the whole ball, so it takes one block and a row for each flip.
 """
 
 import math
@@ -17,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.joins import spread_join
@@ -27,6 +32,10 @@ from ebbwatch.sources.scratch import materialize
 
 CELL_VARIANTS = 1 << 23
 _VARIANTS_AT_ONCE = 1 << 19
+_CELL = ("cell", "block")
+
+# The masks that a row still has to apply, by the number of bits that it has flipped already.
+Flips = list[np.ndarray]
 
 
 def hamming_links(prints: DataFrame, radius: int, cell_variants: int = CELL_VARIANTS) -> DataFrame:
@@ -37,54 +46,86 @@ def hamming_links(prints: DataFrame, radius: int, cell_variants: int = CELL_VARI
     """
     if not 0 <= radius <= 6:
         raise ValueError("the radius must be from 0 to 6 bits")
-    reach = (radius + 1) // 2
-    flipped = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("variant")))
-    rows = prints.select("fingerprint", F.col("fingerprint").alias("variant"))
-    links, free, largest = [], 64, prints.count() * len(_flips(64, reach))
-    while True:
+
+    def bits_to_split(variants: int) -> int:
         # Cells aim at a quarter of the limit, which leaves room for their uneven sizes.
-        step = min(free, max(1, math.ceil(math.log2(1 + 4 * largest / cell_variants))))
-        free -= step
-        flips = (_flips(step, reach) << free).tolist()
-        rows = (
-            rows.withColumn("flip", F.explode(F.lit(flips).cast("array<long>")))
-            .select("fingerprint", F.col("variant").bitwiseXOR(F.col("flip")).alias("variant"))
-            .where(flipped <= reach)
-            .withColumn("cell", F.shiftrightunsigned("variant", free))
-        )
-        sizes = F.lit([len(_flips(free, reach - used)) for used in range(reach + 1)])
-        cells = rows.groupBy("cell").agg(F.sum(sizes[flipped]).alias("size"))
+        return max(1, math.ceil(math.log2(1 + 4 * variants / cell_variants)))
+
+    reach, blocks = (radius + 1) // 2, radius + 1 if radius % 2 else 1
+    width = min(64 // blocks, bits_to_split(prints.count() * len(_flips(64, reach))))
+    links, free = [], 64 - width
+    # Each row is rotated so that its block leads, which changes no distance.
+    rotated = _rotated("fingerprint", F.col("block") * width)
+    rows = prints.withColumn("block", F.explode(F.lit(list(range(blocks)))))
+    rows = rows.select("block", rotated.alias("fingerprint"), rotated.alias("variant"))
+    if blocks == 1:
+        rows = _with_flips(rows, width, free, reach)
+    while True:
+        flips = [_block_flips(block, width, free, radius) for block in range(blocks)]
+        size = F.lit([list(map(len, by_used)) for by_used in flips])[F.col("block")][_flipped()]
+        rows = rows.where(size > 0).withColumn("cell", F.shiftrightunsigned("variant", free))
+        cells = rows.groupBy(*_CELL).agg(F.sum(size).alias("size"))
         crowded = materialize(cells.where(F.col("size") > cell_variants))
         largest = crowded.agg(F.max("size")).first()[0]
         if largest is None or free == 0:
-            links.append(_links_in_cells(rows, free, radius))
-            return reduce(lambda a, b: a.unionByName(b), links).distinct()
-        names = crowded.select("cell")
-        links.append(_links_in_cells(spread_join(rows, names, ["cell"], "anti"), free, radius))
-        rows = materialize(spread_join(rows, names, ["cell"], "semi"))
+            links.append(_links_in_cells(rows, flips, free, radius))
+            break
+        names = crowded.select(*_CELL)
+        links.append(_links_in_cells(spread_join(rows, names, _CELL, "anti"), flips, free, radius))
+        step = min(free, bits_to_split(largest))
+        free -= step
+        rows = _with_flips(materialize(spread_join(rows, names, _CELL, "semi")), step, free, reach)
+    ends = (_rotated(end, -F.col("block") * width).alias(end) for end in ("a", "b"))
+    return reduce(lambda a, b: a.unionByName(b), links).select(*ends).distinct()
 
 
-def _links_in_cells(rows: DataFrame, free: int, radius: int) -> DataFrame:
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell in whole_groups(batches, "cell", rows=1):
-            prints = cell["fingerprint"].to_numpy()
-            roots = _collide(prints, cell["variant"].to_numpy(), free, radius)
-            linked = np.flatnonzero(roots != np.arange(len(roots)))
-            yield pa.record_batch({"a": prints[roots[linked]], "b": prints[linked]})
+def _rotated(column: str, bits: Column) -> Column:
+    """A 64-bit value rotated to the left, or to the right by a negative number of bits."""
+    left = F.call_function("shiftleft", column, bits)
+    return left.bitwiseOR(F.call_function("shiftrightunsigned", column, -bits))
+
+
+def _flipped() -> Column:
+    return F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("variant")))
 
-    cells = rows.repartition(shuffle_partitions(rows), "cell")
-    return cells.sortWithinPartitions("cell", "fingerprint").mapInArrow(link, "a long, b long")
 
+def _with_flips(rows: DataFrame, bits: int, free: int, reach: int) -> DataFrame:
+    """A row for each variant within `reach` that flips only the `bits` above the `free` ones."""
+    flips = F.lit((_flips(bits, reach) << free).tolist()).cast("array<long>")
+    return (
+        rows.withColumn("flip", F.explode(flips))
+        .select("block", "fingerprint", F.col("variant").bitwiseXOR(F.col("flip")).alias("variant"))
+        .where(_flipped() <= reach)
+    )
 
-def _collide(prints: np.ndarray, stems: np.ndarray, free: int, radius: int) -> np.ndarray:
+
+def _links_in_cells(rows: DataFrame, flips: list[Flips], free: int, radius: int) -> DataFrame:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for namesakes in whole_groups(batches, "cell", rows=1):
+            for cell in whole_groups([namesakes], "block", rows=1):
+                prints, stems = cell["fingerprint"].to_numpy(), cell["variant"].to_numpy()
+                roots = _collide(prints, stems, flips[cell["block"][0].as_py()], free, radius)
+                linked = np.flatnonzero(roots != np.arange(len(roots)))
+                ends = {"a": prints[roots[linked]], "b": prints[linked]}
+                yield pa.record_batch({"block": cell["block"].take(linked), **ends})
+
+    cells = rows.repartition(shuffle_partitions(rows), *_CELL)
+    cells = cells.sortWithinPartitions(*_CELL, "fingerprint")
+    return cells.mapInArrow(link, "block int, a long, b long")
+
+
+def _collide(
+    prints: np.ndarray, stems: np.ndarray, flips: Flips, free: int, radius: int
+) -> np.ndarray:
     """For each fingerprint of a cell, the first one that it reaches over collisions there."""
     roots = np.arange(len(prints))
-    near = list(_variants(prints, stems, free, radius // 2))
+    near_flips = [_flips(free, radius // 2 - used) for used in range(radius // 2 + 1)]
+    near = list(_variants(prints, stems, near_flips))
     if not near:
         return roots
     hubs, meeting_points = map(np.concatenate, zip(*near, strict=True))
     meeting_points = pa.array(meeting_points)
-    for owners, variants in _variants(prints, stems, free, (radius + 1) // 2):
+    for owners, variants in _variants(prints, stems, flips):
         met = pc.index_in(variants, value_set=meeting_points).fill_null(-1).to_numpy()
         hits = np.flatnonzero(met >= 0)
         a, b = owners[hits], hubs[met[hits]]
@@ -95,16 +136,34 @@ def _collide(prints: np.ndarray, stems: np.ndarray, free: int, radius: int) -> n
 
 
 def _variants(
-    prints: np.ndarray, stems: np.ndarray, free: int, reach: int
+    prints: np.ndarray, stems: np.ndarray, flips: Flips
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers and variants within `reach` that differ from the stems in the `free` low bits."""
+    """Row numbers, and the variants that the `flips` make of those rows' stems."""
     flipped = np.bitwise_count((prints ^ stems).view(np.uint64))
-    for used in range(reach + 1):
-        rows, flips = np.flatnonzero(flipped == used), _flips(free, reach - used)
-        step = max(1, _VARIANTS_AT_ONCE // len(flips))
+    for used, masks in enumerate(flips):
+        rows = np.flatnonzero(flipped == used)
+        step = max(1, _VARIANTS_AT_ONCE // max(1, len(masks)))
         for low in range(0, len(rows), step):
             some = rows[low : low + step]
-            yield np.repeat(some, len(flips)), (stems[some, None] ^ flips).ravel()
+            yield np.repeat(some, len(masks)), (stems[some, None] ^ masks).ravel()
+
+
+def _block_flips(block: int, width: int, free: int, radius: int) -> Flips:
+    """The flips of the `free` low bits that the rows of one block spell out.
+
+    A pair that no earlier block has linked differs in each of them. So an outer variant, one beyond
+    half the radius, is needed only if it flips a bit in as many of these as it can. After the
+    rotation they are the lowest blocks.
+    """
+    reach, by_used = (radius + 1) // 2, []
+    for used in range(reach + 1):
+        masks = _flips(free, reach - used).view(np.uint64)
+        is_near = used + np.bitwise_count(masks) <= radius // 2
+        is_needed = np.ones(len(masks), bool)
+        for earlier in range(min(block, reach, free // width)):
+            is_needed &= (masks >> (earlier * width)) % (1 << width) > 0
+        by_used.append(masks[is_near | is_needed].view(np.int64))
+    return by_used
 
 
 @cache

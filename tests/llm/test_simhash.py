@@ -1,7 +1,10 @@
 import random
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from ebbwatch.llm import ball_hashing
 from ebbwatch.llm.ball_hashing import CELL_VARIANTS, hamming_links
 from ebbwatch.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm import brute_force
@@ -73,3 +76,32 @@ def test_chains_are_linked_up_to_the_radius_and_no_further(spark, radius, cell_v
     links = rows(hamming_links(prints, radius, cell_variants))
     all_pairs = brute_force.close_pairs(dict(zip(signed, signed)), radius)
     assert brute_force.components(signed, links) == brute_force.components(signed, all_pairs)
+
+
+@pytest.mark.parametrize(("radius", "cell_variants"), [(3, 1 << 19), (3, 40_000), (5, 1 << 26)])
+def test_a_pair_is_linked_wherever_its_bits_differ(spark, radius, cell_variants):
+    places = [*range(63, 20, -2), 1, 0] if radius == 3 else [*range(63, 43, -2), 0]
+    pick, values = random.Random(radius), set()
+    for number, bits in enumerate(combinations(places, radius)):
+        # Every other pair starts from the same leading bits, which crowds their cells.
+        value = pick.getrandbits(64 if number % 2 else 24)
+        values |= {value, value ^ sum(1 << bit for bit in bits)}
+    signed = [(value + 2**63) % 2**64 - 2**63 for value in values]
+
+    prints = literal_frame(spark, [(value,) for value in signed], "fingerprint long")
+    links = rows(hamming_links(prints, radius, cell_variants))
+    all_pairs = brute_force.close_pairs(dict(zip(signed, signed)), radius)
+    assert brute_force.components(signed, links) == brute_force.components(signed, all_pairs)
+
+
+@pytest.mark.parametrize("count", [2000, 200_000])
+def test_a_fingerprint_is_shuffled_as_four_rows_whatever_the_size(spark, monkeypatch, count):
+    link, shuffled = ball_hashing._links_in_cells, []
+
+    def count_and_link(cells, *settings):
+        shuffled.append(cells.count())
+        return link(cells, *settings)
+
+    monkeypatch.setattr(ball_hashing, "_links_in_cells", count_and_link)
+    hamming_links(spark.range(count).select(F.xxhash64("id").alias("fingerprint")), radius=3)
+    assert shuffled == [4 * count]
