Shuffle the orders once in silence_spells

Symptom: silence_spells shuffled 80 MB for 2.5M orders of which it reads three columns.
Evidence: The orders went through two shuffles of 39 MB, by customer and day and then by customer. Adding them up per day still left 2.1M rows.
Fix: Fold only the busiest customers per day, at most 10,000 named by a sketch, and send all other orders straight to the window by customer.
Effect: at 1 GB of input CPU 262 -> 230 s, shuffle 0.82 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.60 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 851 -> 592 s, shuffle 4.91 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 3.57 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 245 -> 229 s, shuffle 0.69 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.57 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 210 -> 101 MB.

@@ -11,46 +11,89 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.calendars import QuarterEnds, days_since
-from ebbwatch.functions.numeric import fraction, money_sum, or_zero
+from ebbwatch.functions.numeric import MONEY, fraction, money_sum, or_zero
 from ebbwatch.functions.rules import TIERS, churn_date, is_churned, risk_tier
-from ebbwatch.operators.activity import join_customers, totals_by_view, view_state
+from ebbwatch.operators.activity import (
+    attributed_orders,
+    join_customers,
+    totals_by_view,
+    view_state,
+)
 from ebbwatch.operators.timeline import churned_from, order_rhythm, span, span_totals, standings
 from ebbwatch.policy import STANDARD, ChurnPolicy
+from ebbwatch.sources.scratch import materialize
 
 BUYER_STATES = ("ACTIVE", *TIERS)
+# A customer is busy if its orders would make up this share of an average task's rows.
+_BUSY_SHARE_OF_TASK = 0.01
+# The smallest share of all rows that Spark's sketch can look for. It names at most 10,000 keys.
+_FINEST_SHARE = 1e-4
 
 
 def silence_spells(
     customers: DataFrame, orders: DataFrame, policy: ChurnPolicy = STANDARD
 ) -> DataFrame:
-    """Every silence long enough to count as churn, and the order day that ended it, if any."""
-    days = (
-        orders.where(F.col("o_orderdate") <= F.lit(policy.as_of))
-        .groupBy("o_custkey", F.col("o_orderdate").alias("last_order_date"))
-        .agg(money_sum("o_totalprice").alias("revenue"))
+    """Every silence long enough to count as churn, and the order day that ended it, if any.
+
+    The orders are shuffled once, by customer. Only the busiest customers' orders are added up per
+    day before that, so that none of them fills a task; that costs two more scans.
+    """
+    placed = attributed_orders(orders, policy.as_of).select(
+        "o_custkey", F.col("o_orderdate").alias("last_order_date"), "o_totalprice"
     )
+    busiest = F.broadcast(_busiest_customers(placed))
+    ordinary = placed.join(busiest, "o_custkey", "left_anti")
+    folded = (
+        placed.join(busiest, "o_custkey", "left_semi")
+        .groupBy("o_custkey", "last_order_date")
+        .agg(money_sum("o_totalprice").alias("o_totalprice"))
+    )
+    # An earlier union would widen every price to the type of the sums before it is shuffled.
+    spells = _spells(ordinary, policy).unionByName(_spells(folded, policy))
+    # The few spells move to a stage of their own, or one task would hold all sorts at once.
+    spells = spells.hint("rebalance", "o_custkey")
+    return join_customers(customers.select("c_custkey", "c_mktsegment"), spells)
+
+
+def _busiest_customers(orders: DataFrame) -> DataFrame:
+    """The o_custkey of every busy customer, and perhaps of some others."""
+    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sketch = orders.freqItems(["o_custkey"], max(_BUSY_SHARE_OF_TASK / tasks, _FINEST_SHARE))
+    # The sketch depends on the order of the rows. Stored, it splits them the same way every time.
+    return materialize(sketch.select(F.explode(sketch[0]).alias("o_custkey")))
+
+
+def _spells(placed: DataFrame, policy: ChurnPolicy) -> DataFrame:
+    """Of a day's rows only the last can start a silence, and its running sum covers that day."""
     history = Window.partitionBy("o_custkey").orderBy("last_order_date")
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same_day = Window.partitionBy("o_custkey", "last_order_date")
+    previous_date = F.lag("last_order_date").over(history)
     end = F.coalesce("return_date", F.lit(policy.as_of))
+    starts_silence = is_churned(F.col("silent_days"), policy)
+    may_end_silence = is_churned(F.col("days_before"), policy) | (F.col("days_before") == 0)
     spells = (
-        days.withColumns(
+        placed.withColumns(
             {
+                "days_before": F.datediff("last_order_date", previous_date),
                 "return_date": F.lead("last_order_date").over(history),
-                "revenue_before": F.sum("revenue").over(so_far),
-                "return_revenue": F.lead("revenue").over(history),
+                "revenue_before": F.sum("o_totalprice").over(so_far),
             }
         )
         .withColumn("silent_days", days_since("last_order_date", end))
-        .where(is_churned(F.col("silent_days"), policy))
+        # A return day stays whole: its first order follows a silence, the others a gap of 0 days.
+        .where(starts_silence | may_end_silence)
+        .withColumn("day_revenue", F.sum("o_totalprice").over(same_day))
+        .withColumn("return_revenue", F.lead("day_revenue").over(history))
+        .where(starts_silence)
     )
-    return join_customers(customers, spells).select(
-        "c_custkey",
-        "c_mktsegment",
+    return spells.select(
+        "o_custkey",
         "last_order_date",
         "return_date",
         "silent_days",
-        "revenue_before",
-        "return_revenue",
+        F.col("revenue_before").cast(MONEY),
+        F.col("return_revenue").cast(MONEY),
     )
 
 
